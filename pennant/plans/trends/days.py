@@ -1,0 +1,52 @@
+"""A team's days, on which all series of running totals are built.
+
+A day holds the greatest wins and the greatest losses among the rows of one feed, team and date. However
+often a day was loaded, a team thus has at most one row per calendar date, which bounds every window here.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from pennant.schemas import FEED_TEAM
+
+TOTALS = ["wins", "losses"]
+TEAM_DAY = [*FEED_TEAM, "snapshot_date"]
+
+
+def team_days(history: DataFrame, *extra: Column) -> DataFrame:
+    """One row per feed, team and date with its wins and losses, and any `extra` aggregates of its rows."""
+    totals = (F.max(name).alias(name) for name in TOTALS)
+    return history.dropna(subset="snapshot_date").groupBy(TEAM_DAY).agg(*totals, *extra)
+
+
+def in_date_order() -> WindowSpec:
+    """A team's days, oldest first."""
+    return Window.partitionBy(FEED_TEAM).orderBy("snapshot_date")
+
+
+def with_gains(days: DataFrame) -> DataFrame:
+    """Add `previous_date` and the wins and losses gained since; all are null on a team's first day."""
+    gains = {f"{name}_gained": F.col(name) - F.lag(name).over(in_date_order()) for name in TOTALS}
+    return days.withColumns({"previous_date": F.lag("snapshot_date").over(in_date_order()), **gains})
+
+
+def records_on(history: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Per team, `records`: for each of the dates, the (wins, losses) of its latest day up to then, or null.
+
+    Each row competes only within its own stretch between two dates, so a few rows per team are shuffled.
+    """
+    day = F.col("snapshot_date")
+    stretch = F.coalesce(*(F.when(day <= end, end) for end in sorted(dates))).alias("stretch_end")
+    latest = (F.max(F.struct(day, name))[name].alias(name) for name in TOTALS)
+    stretches = history.where(day <= max(dates)).groupBy(*FEED_TEAM, stretch).agg(*latest)
+    end = F.col("stretch_end")
+    records = F.array(*(F.max_by(F.struct(*TOTALS), F.when(end <= wanted, end)) for wanted in dates))
+    return stretches.groupBy(FEED_TEAM).agg(records.alias("records"))
+
+
+def share_won(wins_gained: Column, losses_gained: Column) -> Column:
+    """The share of games won in a period; null if none were played or a total was corrected downwards."""
+    return F.when((wins_gained >= 0) & (losses_gained >= 0), F.try_divide(wins_gained, wins_gained + losses_gained))
