@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def moment(value: datetime) -> Column:
     """A zoneless timestamp literal; `lit` would read the value in the machine's zone."""
@@ -13,7 +15,7 @@ def moment(value: datetime) -> Column:
 
 def earliness(time: Column) -> Column:
     """A sort key that is greatest for the earliest time."""
-    return moment(datetime(1970, 1, 1)) - time
+    return moment(_EPOCH) - time
 
 
 def hour_start(time: Column) -> Column:
@@ -25,3 +27,13 @@ def hours_between(start: Column, end: Column) -> Column:
     """Fractional hours from `start` to `end`; a date stands for its midnight."""
     elapsed = end.cast("timestamp_ntz") - start.cast("timestamp_ntz")
     return elapsed.cast("decimal(20, 6)").cast("double") / 3600
+
+
+def epoch_hours(time: Column) -> Column:
+    """A time as a number: its fractional hours since 1970."""
+    return hours_between(moment(_EPOCH), time)
+
+
+def as_utc(instant: Column) -> Column:
+    """The zoneless UTC time of a timestamp with a zone."""
+    return moment(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")

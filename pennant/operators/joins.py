@@ -1,65 +1,70 @@
 """Joins of many rows to a coarser table, such as teams to their league."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennant.session import broadcast_bytes, group_rows
+from pennant.operators.skew import hot_keys
+from pennant.session import broadcast_bytes
 from pennant.sources.scratch import pin_measured
 
-# A group as large as one task should take leaves about this many rows in a sample.
-SAMPLES_PER_TASK = 32
-
 _ROW_OVERHEAD_BYTES = 32
 
+# A hot key's lookup rows are copied once per salt, and no stage has use for more parts than this.
+_MAX_SALTS = 65536
+
 
-def pin_sized(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint `rows` and measure about how many bytes they take in memory.
+@dataclass(frozen=True)
+class Lookup:
+    """A checkpointed table, and about how many bytes it takes in memory; 0 if it is empty.
 
-    Spark's own estimate starts from compressed file sizes and can be off by orders of magnitude.
+    The size is measured, because Spark's estimate starts from compressed files and can be far too low.
     """
-    content = F.octet_length(F.struct(*rows.columns).cast("string")).cast("long")
-    return pin_measured(rows, F.sum(content + _ROW_OVERHEAD_BYTES + 8 * len(rows.columns)))
 
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Lookup":
+        """Compute and measure `rows` in one pass."""
+        content = F.octet_length(F.struct(*rows.columns).cast("string")).cast("long")
+        return cls(*pin_measured(rows, F.sum(content + _ROW_OVERHEAD_BYTES + 8 * len(rows.columns))))
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size <= broadcast_bytes(self.rows.sparkSession)
 
-def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
-    """Mark rows of a measured `size` for a broadcast join if they fit, else for a sort-merge join."""
-    return rows.hint("broadcast" if size <= broadcast_bytes(rows.sparkSession) else "merge")
+    def hinted(self) -> DataFrame:
+        """The rows, marked for a broadcast join if they are small and for a sort-merge join if not."""
+        return self.rows.hint("broadcast" if self.is_small else "merge")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to a `lookup` table of unknown size, when one key may hold much of `rows`.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame | Lookup, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a `lookup` table of any size, when one key may hold much of `rows`.
 
-    The lookup is computed once and measured. If it is small it is broadcast and `rows` isn't shuffled.
-    Otherwise both sides are shuffled, and the keys too large for one task are salted.
-    `how` is inner, left, left_semi or left_anti.
+    A lookup that measures small is broadcast, and `rows` isn't shuffled. Otherwise both sides are shuffled,
+    and the keys too large for one task are salted. `how` is inner, left, left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
-    lookup, size = pin_sized(lookup)
-    if size <= broadcast_bytes(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(rows, lookup, list(on), how)
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    hot, size = pin_sized(_hot_keys(rows, on))
-    if not size:
-        return rows.join(lookup.hint("merge"), on, how)
-    hot = broadcast_if_small(hot, size)
-    salts = F.coalesce("_salts", F.lit(1))
+    if not isinstance(lookup, Lookup):
+        lookup = Lookup.of(lookup)
+    if not lookup.is_small:
+        hot = Lookup.of(hot_keys(rows, on).withColumnRenamed("tasks", "_salts"))
+        if hot.size:
+            return _salted_join(rows, lookup.rows, hot.hinted(), list(on), how)
+    return rows.join(lookup.hinted(), list(on), how)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, hot: DataFrame, on: list[str], how: str) -> DataFrame:
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(_MAX_SALTS))
     # A salt made from the row's content sends it to the same place when a lost task is run again.
     # Exact copies share a salt; adaptive execution splits those.
     salted = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
     copies = lookup.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The keys that a sample shows to need several tasks, and how many."""
-    limit = group_rows(rows.sparkSession)
-    fraction = min(1.0, SAMPLES_PER_TASK / limit)
-    sample = rows.select(on).sample(fraction, seed=0)
-    tasks = F.ceil(F.count("*") / (fraction * limit))
-    return sample.groupBy(on).agg(tasks.alias("_salts")).where(F.col("_salts") > 1)

@@ -11,11 +11,15 @@ from pennant.operators.joins import join_lookup
 def best_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *, least: bool = False
 ) -> DataFrame:
-    """One row per key: the one that is greatest (or `least`) in `order`, null being the smallest value."""
-    others = [name for name in rows.columns if name not in keys]
-    pick = F.min_by if least else F.max_by
-    best = pick(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best.*")
+    """One row per key: the one that is greatest (or `least`) in `order`, null being the smallest value.
+
+    The other columns settle any remaining tie, so the choice never depends on the order of the rows.
+    """
+    values = [name for name in rows.columns if name not in keys]
+    ordered = {term for term in order if isinstance(term, str)}
+    candidate = F.struct(*order, *(name for name in values if name not in ordered))
+    best = F.min(candidate) if least else F.max(candidate)
+    return rows.groupBy(*keys).agg(*(best[name].alias(name) for name in values))
 
 
 def rows_at_maximum(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

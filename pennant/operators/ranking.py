@@ -11,7 +11,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pennant.operators.joins import SAMPLES_PER_TASK, broadcast_if_small, join_lookup, pin_sized
+from pennant.operators.joins import Lookup, join_lookup
+from pennant.operators.skew import SAMPLES_PER_TASK
 from pennant.session import group_rows
 from pennant.sources.scratch import pin
 
@@ -36,13 +37,14 @@ class Ranking:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add `rank`, counted from 1, `group_size` and the `maxima`."""
-        cuts, size = pin_sized(self._cuts(rows))
-        if not size:
+        cuts = Lookup.of(self._cuts(rows))
+        if not cuts.size:
             return self._rank_whole(rows)
-        rows, cuts, group = pin(rows), broadcast_if_small(cuts, size), list(self.group)
-        longest = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-        sliced = self._with_slice(rows.join(cuts, group), longest)
-        return self._rank_whole(rows.join(cuts, group, "left_anti")).unionByName(self._rank_sliced(sliced))
+        rows = pin(rows)
+        ordinary = rows.join(cuts.hinted(), list(self.group), "left_anti")
+        oversized = rows.join(cuts.hinted(), list(self.group))
+        longest = cuts.rows.agg(F.max(F.size("_cuts"))).first()[0]
+        return self._rank_whole(ordinary).unionByName(self._rank_sliced(self._with_slice(oversized, longest)))
 
     def _order(self, column: str) -> Column:
         return F.desc(column) if self.descending else F.asc(column)

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from pennant.functions.names import name_date
 from pennant.functions.times import hours_between
-from pennant.operators.joins import join_lookup
+from pennant.operators.joins import Lookup, join_lookup
 from pennant.operators.ranking import Ranking
+from pennant.plans.days import dated_rows
+from pennant.plans.quality.discovery import with_name_date
 from pennant.plans.quality.verdicts import FAIL, PASS, passed
-from pennant.schemas import FEED_DAY, REQUIRED
+from pennant.schemas import FEED_DAY, MEASURES, REQUIRED, SNAPSHOT
 from pennant.sources.scratch import pin
 from pennant.spec import DEFAULT_SPEC, SnapshotSpec
 
@@ -18,7 +20,7 @@ def missing_days(history: DataFrame) -> DataFrame:
 
     A stretch that reaches that newest date `is_open`: the feed has gone stale.
     """
-    days = history.select(FEED_DAY).dropna().distinct()
+    days = dated_rows(history).select(FEED_DAY).distinct()
     newest = history.agg(F.max("snapshot_date")).scalar()
     following = F.lead("snapshot_date").over(Window.partitionBy("feed_id").orderBy("snapshot_date"))
     gap_end = F.coalesce(F.date_sub("next_date", 1), newest)
@@ -32,6 +34,30 @@ def missing_days(history: DataFrame) -> DataFrame:
     )
 
 
+def backfill_plan(
+    gaps: DataFrame, verdicts: DataFrame, judged_payloads: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """For every date in the `missing_days`, the cheapest `action` that would fill it.
+
+    That is load if its stored snapshot passes, ingest if an acceptable document has landed, repair if only
+    a faulty snapshot or document exists, and request if there is nothing at all.
+    """
+    offset = F.explode(F.sequence(F.lit(0), F.datediff("gap_end", "gap_start")))
+    days = gaps.withColumn("offset", offset).select(
+        "feed_id", F.date_add("gap_start", F.col("offset")).alias("snapshot_date")
+    )
+    stored = with_name_date(verdicts, spec).select(*FEED_DAY, passed().alias("passes"))
+    landed = judged_payloads.groupBy(FEED_DAY).agg(F.bool_or("accepted").alias("accepted"))
+    action = (
+        F.when(F.col("passes"), "load")
+        .when(F.col("accepted"), "ingest")
+        .when(F.isnotnull("passes") | F.isnotnull("accepted"), "repair")
+        .otherwise("request")
+    )
+    sources = days.join(stored, FEED_DAY, "left").join(landed, FEED_DAY, "left")
+    return sources.select(*FEED_DAY, action.alias("action"))
+
+
 def lineage(
     catalog: DataFrame, log: DataFrame, history: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC
 ) -> DataFrame:
@@ -73,11 +99,10 @@ def reconcile(raw: DataFrame, history: DataFrame, spec: SnapshotSpec = DEFAULT_S
 
     Rows match one to one on team and measures, so an extra copy is left over. A null or NaN matches nothing.
     """
-    day = name_date(F.col("snapshot_name"), spec.prefix)
-    stored_days = raw.select("feed_id", "snapshot_name").distinct().withColumn("snapshot_date", day)
-    both = pin(stored_days.join(history.select(FEED_DAY).distinct(), FEED_DAY, "left_semi"))
+    stored_days = with_name_date(raw.select(SNAPSHOT).distinct(), spec)
+    both = Lookup.of(stored_days.join(history.select(FEED_DAY).distinct(), FEED_DAY))
 
-    stored = join_lookup(raw.withColumnRenamed("snapshot_date", "stated"), both, ["feed_id", "snapshot_name"])
+    stored = join_lookup(raw.withColumnRenamed("snapshot_date", "stated"), both, SNAPSHOT)
     stored = stored.withColumn("misdated", ~F.col("stated").eqNullSafe(F.col("snapshot_date")))
     loaded = join_lookup(history, both, FEED_DAY, "left_semi")
     values = (
@@ -89,8 +114,7 @@ def reconcile(raw: DataFrame, history: DataFrame, spec: SnapshotSpec = DEFAULT_S
             F.count_if("misdated").alias("misdated"),
         )
     )
-    # NaN is greater than every number, and a null makes the sum null.
-    comparable = F.isnotnull("team") & (F.col("wins") + F.col("losses") + F.col("win_pct") < float("nan"))
+    comparable = F.isnotnull("team") & F.forall(F.array(*MEASURES), lambda x: x.isNotNull() & ~F.isnan(x))
     matched = F.sum(F.when(comparable, F.least("stored", "loaded")).otherwise(0))
     only_raw, only_history = F.sum("stored") - matched, F.sum("loaded") - matched
     return values.groupBy(FEED_DAY).agg(
@@ -109,7 +133,7 @@ def load_delays(history: DataFrame) -> DataFrame:
     A load is a backfill if a later date of its feed had been loaded before it.
     """
     load = ["league_id", *FEED_DAY]
-    loads = history.dropna(subset="snapshot_date").groupBy(load).agg(F.min("ingested_at").alias("loaded_at"))
+    loads = dated_rows(history).groupBy(load).agg(F.min("ingested_at").alias("loaded_at"))
     from_newest = Window.partitionBy("league_id", "feed_id").orderBy(F.desc("snapshot_date"))
     loads = loads.select(
         *load,

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennant.operators.joins import join_lookup
-from pennant.plans.trends.days import TEAM_DAY, team_days, with_gains
+from pennant.plans.days import TEAM_DAY, dated_rows, team_days, with_gains
 from pennant.schemas import FEED_DAY
 
 # A doubleheader is the most that a team plays in a day.
@@ -39,7 +39,7 @@ def total_violations(history: DataFrame) -> DataFrame:
 
 def frozen_stretches(history: DataFrame) -> DataFrame:
     """Each run of two or more of a feed's successive dates with the same set of teams, wins and losses."""
-    repeats = _repeated_dates(history.dropna(subset="snapshot_date").select(*FEED_DAY, *_CONTENT))
+    repeats = _repeated_dates(dated_rows(history).select(*FEED_DAY, *_CONTENT))
     run = F.col("date_no") - F.row_number().over(Window.partitionBy("feed_id").orderBy("date_no"))
     return (
         repeats.withColumn("run", run)

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pennant.plans.audit import coverage, plausibility, rosters
-from pennant.sources.dataset import read_history, read_table
+from pennant.plans.ingest.documents import judge_payloads
+from pennant.plans.quality.discovery import list_snapshots
+from pennant.plans.quality.verdicts import judge_snapshots
+from pennant.sources.dataset import read_history, read_payloads, read_snapshots, read_table
 
 
 def missing_snapshot_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,6 +14,16 @@ def missing_snapshot_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missing_days(read_history(spark, data_dir))
 
 
+def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would fill each missing day: loading, ingesting, repairing or requesting it."""
+    catalog, raw = read_snapshots(spark, data_dir)
+    return coverage.backfill_plan(
+        coverage.missing_days(read_history(spark, data_dir)),
+        judge_snapshots(list_snapshots(catalog), raw),
+        judge_payloads(read_payloads(spark, data_dir)),
+    )
+
+
 def snapshot_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed's days traced through catalog, log and history."""
     catalog = read_table(spark, data_dir, "snapshot_catalog")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.operators.joins import join_lookup
+from pennant.plans.days import dated_rows
 from pennant.schemas import FEED_DAY, FEED_TEAM
 from pennant.sources.scratch import pin
 
@@ -39,13 +40,13 @@ def rename_chains(history: DataFrame) -> DataFrame:
 
 def _appearances(history: DataFrame) -> DataFrame:
     """One row per feed and name with the set of its `dates`, which the calendar bounds."""
-    dated = history.dropna(subset="snapshot_date")
+    dated = dated_rows(history)
     return pin(dated.groupBy(FEED_TEAM).agg(F.collect_set("snapshot_date").alias("dates")))
 
 
 def _changes(appearances: DataFrame) -> DataFrame:
-    feed_days = appearances.select("feed_id", F.explode("dates").alias("snapshot_date"))
-    calendars = feed_days.groupBy("feed_id").agg(F.sort_array(F.collect_set("snapshot_date")).alias("calendar"))
+    feed_days = appearances.select("feed_id", F.explode("dates").alias("day"))
+    calendars = feed_days.groupBy("feed_id").agg(F.sort_array(F.collect_set("day")).alias("calendar"))
     # Most names are there on every date of their feed, and cannot have come or gone.
     part_time = join_lookup(appearances, calendars, ["feed_id"]).where(F.size("dates") < F.size("calendar"))
 
@@ -53,7 +54,8 @@ def _changes(appearances: DataFrame) -> DataFrame:
         return F.struct(day.alias("snapshot_date"), F.get("calendar", position - 1).alias("previous_date"))
 
     steps = part_time.select(*FEED_TEAM, "dates", F.inline(F.transform("calendar", step)))
-    present, was_present = (F.array_contains("dates", F.col(day)) for day in ("snapshot_date", "previous_date"))
+    present = F.array_contains("dates", F.col("snapshot_date"))
+    was_present = F.array_contains("dates", F.col("previous_date"))
     change = F.when(present, "added").otherwise("removed")
     return steps.where(present != was_present).select(
         *FEED_DAY, "team", "previous_date", change.alias("change_type")

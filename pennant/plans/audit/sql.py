@@ -1,6 +1,7 @@
 """The audits in DuckDB SQL, over views named after the input tables."""
 
-from pennant.plans.quality.sql import NAME_DATE, SNAPSHOTS
+from pennant.plans.ingest.sql import ACCEPTED_ROWS
+from pennant.plans.quality.sql import NAME_DATE, SNAPSHOTS, VERDICTS
 from pennant.plans.trends.sql import DAILY_RESULTS, DATED
 
 MISSING_SNAPSHOT_DAYS = f"""
@@ -17,6 +18,16 @@ SELECT feed_id, min(snapshot_date) AS gap_start, max(snapshot_date) AS gap_end,
        max(snapshot_date) = (FROM newest) AS is_open
 FROM missing GROUP BY feed_id, island"""
 
+BACKFILL_PLAN = f"""
+WITH options AS (
+    SELECT feed_id, name_date AS snapshot_date, if(status = 'PASS', 1, 3) AS cost FROM ({VERDICTS})
+    UNION SELECT feed_id, snapshot_date, 2 FROM ({ACCEPTED_ROWS})
+    UNION SELECT feed_id, snapshot_date, 3 FROM standings_payloads)
+SELECT feed_id, snapshot_date, coalesce(['load', 'ingest', 'repair'][min(cost)], 'request') AS action
+FROM (SELECT feed_id, unnest(generate_series(gap_start, gap_end, INTERVAL 1 DAY))::DATE AS snapshot_date
+      FROM ({MISSING_SNAPSHOT_DAYS}))
+LEFT JOIN options USING (feed_id, snapshot_date) GROUP BY feed_id, snapshot_date"""
+
 SNAPSHOT_LINEAGE_AUDIT = f"""
 WITH stored AS (SELECT feed_id, name_date AS snapshot_date, true AS in_catalog FROM ({SNAPSHOTS})),
 logged AS (
@@ -41,7 +52,8 @@ matches AS (
 SELECT feed_id, day AS snapshot_date, raw_rows, history_rows, raw_rows - coalesce(pairs, 0) AS only_raw,
        history_rows - coalesce(pairs, 0) AS only_history, only_raw = 0 AND only_history = 0 AS in_sync,
        misdated_rows
-FROM (SELECT feed_id, day, count(*) AS raw_rows, count(*) FILTER (stated IS DISTINCT FROM day) AS misdated_rows
+FROM (SELECT feed_id, day, count(*) AS raw_rows,
+             count(*) FILTER (stated IS DISTINCT FROM day) AS misdated_rows
       FROM stored GROUP BY feed_id, day)
 JOIN (SELECT feed_id, day, count(*) AS history_rows FROM loaded GROUP BY ALL) USING (feed_id, day)
 LEFT JOIN matches USING (feed_id, day)"""
@@ -101,7 +113,8 @@ WITH RECURSIVE swaps AS (
     FROM ({ROSTER_CHANGES}) WINDOW step AS (PARTITION BY feed_id, snapshot_date)
     QUALIFY count(*) OVER step = 2 AND count(DISTINCT change_type) OVER step = 2),
 links AS (
-    SELECT feed_id, a.team AS alias, b.team AS further FROM swaps a JOIN swaps b USING (feed_id, snapshot_date)),
+    SELECT feed_id, a.team AS alias, b.team AS further
+    FROM swaps a JOIN swaps b USING (feed_id, snapshot_date)),
 names AS (
     SELECT feed_id, team, min(snapshot_date) AS first_date, max(snapshot_date) AS last_date
     FROM ({DATED}) GROUP BY feed_id, team),

@@ -1,7 +1,7 @@
 """A team's days, on which all series of running totals are built.
 
 A day holds the greatest wins and the greatest losses among the rows of one feed, team and date. However
-often a day was loaded, a team thus has at most one row per calendar date, which bounds every window here.
+often a day was loaded, a team thus has at most one row per calendar date, which bounds its windows.
 """
 
 from collections.abc import Sequence
@@ -10,16 +10,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pennant.operators.skew import gather
 from pennant.schemas import FEED_TEAM
 
 TOTALS = ["wins", "losses"]
 TEAM_DAY = [*FEED_TEAM, "snapshot_date"]
 
 
+def dated_rows(history: DataFrame) -> DataFrame:
+    """The rows that have a date. Unlike `dropna`, this filter reaches the scan."""
+    return history.where(F.isnotnull("snapshot_date"))
+
+
 def team_days(history: DataFrame, *extra: Column) -> DataFrame:
     """One row per feed, team and date with its wins and losses, and any `extra` aggregates of its rows."""
     totals = (F.max(name).alias(name) for name in TOTALS)
-    return history.dropna(subset="snapshot_date").groupBy(TEAM_DAY).agg(*totals, *extra)
+    return gather(dated_rows(history), FEED_TEAM).groupBy(TEAM_DAY).agg(*totals, *extra)
 
 
 def in_date_order() -> WindowSpec:
@@ -49,4 +55,5 @@ def records_on(history: DataFrame, dates: Sequence[date]) -> DataFrame:
 
 def share_won(wins_gained: Column, losses_gained: Column) -> Column:
     """The share of games won in a period; null if none were played or a total was corrected downwards."""
-    return F.when((wins_gained >= 0) & (losses_gained >= 0), F.try_divide(wins_gained, wins_gained + losses_gained))
+    share = F.try_divide(wins_gained, wins_gained + losses_gained)
+    return F.when((wins_gained >= 0) & (losses_gained >= 0), share)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pennant.operators.joins import join_lookup
 from pennant.plans.dimension.logos import logo_requests, obtain, with_data_uri
 from pennant.schemas import FEED_TEAM
+from pennant.sources.scratch import pin
 from pennant.sources.tables import store
 from pennant.sources.web import AnswerSource
 from pennant.spec import DEFAULT_SPEC, SnapshotSpec
@@ -31,7 +32,7 @@ def build_dimension(
     """Obtain and encode every mapped team's logos, once per URL, and check every feed."""
     requests = logo_requests(feeds, codes)
     logos = join_lookup(requests, with_data_uri(obtain(requests, source, cache_path)), ["url"], "left")
-    violations = _mapping_violations(feeds, codes, spec).unionByName(_logo_violations(logos))
+    violations = pin(_mapping_violations(feeds, codes, spec).unionByName(_logo_violations(logos)))
 
     def uri_of(variant: str) -> Column:
         return F.max(F.when(F.col("logo_variant") == variant, F.col("data_uri")))
@@ -53,8 +54,8 @@ def rebuild_dimension(
 ) -> Dimension:
     """Replace `target`/team_dimension and `target`/dimension_violations, and return both as stored."""
     built = build_dimension(feeds, codes, source, spec, cache_path)
-    violations = store(built.violations, f"{target}/dimension_violations")
-    return Dimension(store(built.teams, f"{target}/team_dimension"), violations)
+    violations = store(built.violations, target, "dimension_violations")
+    return Dimension(store(built.teams, target, "team_dimension"), violations)
 
 
 def with_logos(rows: DataFrame, teams: DataFrame) -> DataFrame:

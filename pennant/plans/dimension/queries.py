@@ -46,6 +46,12 @@ def unmapped_team_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions.suggest_mappings(read_history(spark, data_dir), codes)
 
 
+def code_mapping_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mapping's entries that share a display code or name a team that the history has never seen."""
+    codes = read_table(spark, data_dir, "team_codes")
+    return suggestions.mapping_faults(read_history(spark, data_dir), codes)
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, RecordedSource]:
     source = RecordedSource(read_table(spark, data_dir, "logo_responses"))
     return read_table(spark, data_dir, "feeds"), read_table(spark, data_dir, "team_codes"), source

@@ -44,3 +44,8 @@ LATEST_STANDINGS_WITH_LOGOS = f"""
 SELECT league_id, feed_id, snapshot_date, team, wins, losses, win_pct, team_code, logo_url, logo_url_dark
 FROM (FROM standings_history QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY league_id))
 LEFT JOIN ({BUILD_TEAM_DIMENSION}) USING (feed_id, team)"""
+
+CODE_MAPPING_FAULTS = """
+SELECT *, 'shared_code' AS fault FROM team_codes QUALIFY count(*) OVER (PARTITION BY feed_id, upper(code)) > 1
+UNION ALL
+SELECT *, 'unused_name' FROM team_codes ANTI JOIN standings_history USING (feed_id, team)"""

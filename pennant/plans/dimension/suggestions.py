@@ -26,3 +26,19 @@ def suggest_mappings(history: DataFrame, codes: DataFrame) -> DataFrame:
         F.col("choice.code").alias("suggested_code"),
         F.col("distance").alias("edit_distance"),
     )
+
+
+def mapping_faults(history: DataFrame, codes: DataFrame) -> DataFrame:
+    """The mapping's entries that build without error but are probably wrong, one row per `fault`.
+
+    A shared_code gives several teams of a feed the same display code. An unused_name never occurs in the
+    feed's history, as happens with a misspelling.
+    """
+    entries = codes.withColumn("team_code", F.upper("code"))
+    shared = entries.groupBy("feed_id", "team_code").count().where(F.col("count") > 1)
+    sharing = join_lookup(entries, shared, ["feed_id", "team_code"], "left_semi")
+    unused = entries.join(history.select(FEED_TEAM).distinct(), FEED_TEAM, "left_anti")
+    faults = sharing.withColumn("fault", F.lit("shared_code")).unionByName(
+        unused.withColumn("fault", F.lit("unused_name"))
+    )
+    return faults.select(*FEED_TEAM, "code", "fault")

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.functions.names import snapshot_name
@@ -11,7 +11,8 @@ from pennant.plans.ingest.documents import judge_payloads
 from pennant.schemas import FEED_DAY, PAYLOADS, REQUIRED, SNAPSHOT
 from pennant.session import run_together
 from pennant.sources.dataset import spread
-from pennant.sources.scratch import pin, pin_counted
+from pennant.sources.scratch import pin
+from pennant.sources.tables import Table
 from pennant.sources.warehouse import Warehouse
 from pennant.spec import DEFAULT_SPEC, SnapshotSpec
 
@@ -69,7 +70,7 @@ def store_judged(warehouse: Warehouse, judged: DataFrame) -> IngestReport:
     return IngestReport(stored, rejected.groupBy("feed_id").agg(F.count("*").alias("failures")))
 
 
-def accepted_days(judged: DataFrame, spec: SnapshotSpec, *, first: bool = False) -> DataFrame:
+def accepted_days(judged: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC, *, first: bool = False) -> DataFrame:
     """The last (or `first`) accepted payload of each feed and day, with its snapshot name and season."""
     accepted = judged.where("accepted").select(*FEED_DAY, "league_id", *LANDING_ORDER, "rows")
     return best_per_key(accepted, FEED_DAY, LANDING_ORDER, least=first).withColumns(
@@ -77,15 +78,27 @@ def accepted_days(judged: DataFrame, spec: SnapshotSpec, *, first: bool = False)
     )
 
 
+def write_days(table: Table, days: DataFrame, key: list[str], displaces: Column) -> int:
+    """Write the team rows of checkpointed `accepted_days`, and return the number of days.
+
+    Most days are new and are simply appended. Only one that `displaces` a stored day rewrites its folder.
+    """
+    day_counts = dict(days.groupBy(displaces).count().collect())
+    rows = days.select("*", F.inline("rows"))
+    if day_counts.get(True):
+        table.replace(rows.where(displaces), on=key)
+    if day_counts.get(False):
+        table.append(rows.where(~displaces), whole=key)
+    return sum(day_counts.values())
+
+
 def _store_snapshots(warehouse: Warehouse, days: DataFrame) -> int:
     # A stored day gives way only to a document that landed after its own, whichever is ingested first.
     landing = F.struct(*LANDING_ORDER)
     stored = warehouse.raw.read_partitions_of(days).groupBy(SNAPSHOT).agg(F.max(landing).alias("stored"))
     newer = days.join(stored, SNAPSHOT, "left").where(F.isnull("stored") | (landing > F.col("stored")))
-    newer, count = pin_counted(newer)
-    if count:
-        rows = newer.select("*", F.inline("rows"), F.lit(None).alias("tied_games"))
-        warehouse.raw.replace(rows, on=SNAPSHOT)
+    newer = pin(newer.withColumn("tied_games", F.lit(None)))
+    count = write_days(warehouse.raw, newer, SNAPSHOT, displaces=F.isnotnull("stored"))
 
     # The catalog comes second, so that a load never finds a listed snapshot whose rows are still missing.
     entries = days.select(

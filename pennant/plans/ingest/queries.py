@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennant.plans.ingest import documents, job
+from pennant.plans.ingest import documents, job, revisions
 from pennant.schemas import FEED_DAY, MEASURES, REQUIRED, SNAPSHOT
 from pennant.sources.dataset import read_payloads, table_path
 from pennant.sources.scratch import pin, scratch_folder
@@ -14,7 +14,7 @@ from pennant.sources.warehouse import Warehouse, scratch_warehouse
 def flatten_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed team rows of every readable document; the unreadable ones are listed in a table."""
     parsed = pin(documents.with_team_rows(read_payloads(spark, data_dir)).drop("payload"))
-    store(parsed.where(F.isnull("rows")).drop("rows"), scratch_folder(spark, "unreadable-payloads"))
+    store(parsed.where(F.isnull("rows")).drop("rows"), scratch_folder(spark, "ingest"), "unreadable_payloads")
     return documents.flatten(parsed)
 
 
@@ -29,6 +29,11 @@ def ingest_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("payload_id", F.inline("violations"))
 
 
+def payload_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The teams whose figures changed when a feed delivered the same day again."""
+    return revisions.revised_teams(documents.judge_payloads(read_payloads(spark, data_dir)))
+
+
 def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed documents into an empty raw store and return its rows."""
     target = scratch_folder(spark, "warehouse")

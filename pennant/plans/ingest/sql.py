@@ -63,6 +63,21 @@ WINDOW payload AS (PARTITION BY payload_id)
 QUALIFY count(*) OVER payload = 30
     AND count(DISTINCT team) FILTER (wins >= 1 AND losses >= 1 AND win_pct IS NOT NULL) OVER payload = 30"""
 
+PAYLOAD_REVISIONS = f"""
+WITH accepted AS (
+    SELECT *, first_value(payload_id) OVER (one_day ORDER BY landed_at, payload_id) AS first_payload_id,
+           first_value(payload_id) OVER (one_day ORDER BY landed_at DESC, payload_id DESC) AS last_payload_id
+    FROM ({ACCEPTED_ROWS}) WINDOW one_day AS (PARTITION BY feed_id, snapshot_date))
+SELECT feed_id, snapshot_date, team,
+       CASE WHEN a.wins IS NULL THEN 'added' WHEN z.wins IS NULL THEN 'removed' ELSE 'changed' END
+           AS change_type,
+       first_payload_id, last_payload_id, z.wins - a.wins AS wins_change,
+       z.losses - a.losses AS losses_change, z.win_pct - a.win_pct AS win_pct_change
+FROM (FROM accepted WHERE payload_id = first_payload_id) a
+FULL JOIN (FROM accepted WHERE payload_id = last_payload_id) z
+    USING (feed_id, snapshot_date, team, first_payload_id, last_payload_id)
+WHERE [wins_change, losses_change, win_pct_change] IS DISTINCT FROM [0, 0, 0]"""
+
 INGEST_SNAPSHOTS = f"""
 SELECT feed_id, snapshot_date, team, league_id, payload_id,
        'raw_snapshot_' || strftime(snapshot_date, '%Y%m%d') AS snapshot_name, wins, losses, win_pct, season

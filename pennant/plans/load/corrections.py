@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.functions.times import moment
-from pennant.operators.joins import join_lookup
-from pennant.plans.load.jobs import history_rows, with_name_date
-from pennant.plans.quality.discovery import list_snapshots
+from pennant.operators.joins import Lookup, join_lookup
+from pennant.plans.load.jobs import history_rows
+from pennant.plans.quality.discovery import list_snapshots, with_name_date
 from pennant.plans.quality.verdicts import judge_snapshots, passed
-from pennant.schemas import FEED_DAY, MEASURES
-from pennant.sources.scratch import pin, pin_measured
-from pennant.sources.tables import Table, by_date
+from pennant.schemas import FEED_DAY, MEASURES, SNAPSHOT
+from pennant.sources.scratch import scratch_folder
+from pennant.sources.tables import Table, by_date, store
 from pennant.sources.warehouse import Warehouse
 
 _KEY = [*FEED_DAY, "team"]
@@ -34,21 +34,30 @@ def merge_corrections(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """
     snapshots = list_snapshots(warehouse.catalog.read(), warehouse.spec)
     verdicts = judge_snapshots(snapshots, warehouse.raw.read(), warehouse.spec)
-    days = pin(with_name_date(verdicts.where(passed()), warehouse))
-    loaded = join_lookup(warehouse.history.read_partitions_of(days), days, FEED_DAY, "left_semi")
-    compared = _compare(history_rows(warehouse, days, run_time), loaded)
-    compared, change_count = pin_measured(compared, F.count("change_type"))
+    days = Lookup.of(with_name_date(verdicts.where(passed()).select(SNAPSHOT), warehouse.spec))
+    wanted = history_rows(warehouse, days, run_time).select(warehouse.history.columns)
+    loaded = join_lookup(warehouse.history.read_partitions_of(days.rows), days, FEED_DAY, "left_semi")
+    # Stored, the comparison no longer depends on the history files that it is about to replace.
+    compared = store(_compare(wanted, loaded), scratch_folder(warehouse.spark, "merge"), "compared")
 
-    changes = change_list(warehouse)
-    if change_count:
-        changed = compared.dropna(subset="change_type")
+    changes, changed = change_list(warehouse), compared.dropna(subset="change_type")
+    if not changed.isEmpty():
         changes.replace(changed.withColumn("merged_at", moment(run_time)), on=["merged_at", *_KEY])
-        surviving = compared.where(~F.col("change_type").eqNullSafe("delete"))
-        changed_days = changed.select(FEED_DAY).distinct()
-        warehouse.history.replace(join_lookup(surviving, changed_days, FEED_DAY, "left_semi"), on=FEED_DAY)
+        _apply(warehouse.history, compared)
     return changes.read().where(F.col("merged_at") == moment(run_time)).drop("merged_at")
 
 
+def _apply(history: Table, compared: DataFrame) -> None:
+    """Rewrite the loaded days that differ, and append the days that are wholly new."""
+    days = compared.groupBy(FEED_DAY).agg(
+        (F.max("old_rows") > 0).alias("was_loaded"), (F.count("change_type") > 0).alias("differs")
+    )
+    surviving = compared.where(~F.col("change_type").eqNullSafe("delete"))
+    rows = join_lookup(surviving, days.where("differs"), FEED_DAY)
+    history.replace(rows.where("was_loaded"), on=FEED_DAY)
+    history.append(rows.where(~F.col("was_loaded")), whole=FEED_DAY)
+
+
 def _compare(wanted: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per feed, day and team: the row that the history should have, and the change that gets it there."""
     row = F.struct(*(name for name in wanted.columns if name not in _KEY))

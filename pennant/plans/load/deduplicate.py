@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pennant.functions.times import earliness
 from pennant.operators.joins import join_lookup
+from pennant.plans.days import dated_rows
 from pennant.schemas import FEED_DAY, HISTORY, MEASURES
 from pennant.sources.tables import Table, by_date, store
 
@@ -21,7 +22,7 @@ def deduplicate(history: DataFrame, target: str) -> DataFrame:
     table = Table(history.sparkSession, f"{target}/history", schema, (by_date("snapshot_date"),))
     table.overwrite(first_loads(history))
     clean = table.read()
-    store(left_out(history, clean), f"{target}/quarantine")
+    store(left_out(history, clean), target, "quarantine")
     return clean
 
 
@@ -30,12 +31,11 @@ def first_loads(history: DataFrame) -> DataFrame:
 
     Ties go to the greatest wins, losses, win percentage, season and league.
     """
-    preference = F.struct(earliness(F.col("ingested_at")), *MEASURES, "season", "league_id")
+    kept = F.max(F.struct(earliness(F.col("ingested_at")), *MEASURES, "season", "league_id", "ingested_at"))
     return (
-        history.dropna(subset="snapshot_date")
+        dated_rows(history)
         .groupBy(_KEY)
-        .agg(F.max_by(F.struct(*_VALUES), preference).alias("kept"), F.count("*").alias("copies"))
-        .select(*_KEY, "kept.*", "copies")
+        .agg(*(kept[name].alias(name) for name in _VALUES), F.count("*").alias("copies"))
     )
 
 

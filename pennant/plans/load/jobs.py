@@ -11,15 +11,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennant.functions.names import name_date
 from pennant.functions.times import moment
-from pennant.operators.joins import join_lookup
-from pennant.plans.quality.discovery import list_snapshots
+from pennant.operators.joins import Lookup, join_lookup
+from pennant.plans.quality.discovery import list_snapshots, with_name_date
 from pennant.plans.quality.log import extend_log, replace_log
 from pennant.plans.quality.verdicts import failed, passed
 from pennant.schemas import FEED_DAY, SNAPSHOT
 from pennant.session import group_rows, run_together
-from pennant.sources.scratch import pin, pin_counted
 from pennant.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -63,70 +61,52 @@ def load_stranded(warehouse: Warehouse, run_time: datetime) -> int:
     """
     listed = list_snapshots(warehouse.catalog.read(), warehouse.spec)
     ever_passed = warehouse.log.read().where(passed()).select(SNAPSHOT).distinct()
-    rows, count = _unloaded_rows(warehouse, listed.join(ever_passed, SNAPSHOT, "left_semi"), run_time)
-    if count > group_rows(warehouse.spark):
-        rows = _store_oversized_days(warehouse, rows)
-    return _append_days(warehouse, rows, count)
+    # A snapshot may have been replaced since it passed, so the log's count of its rows is no guide.
+    sizes = warehouse.raw.read().groupBy(SNAPSHOT).agg(F.count("*").alias("total_rows"))
+    return _load_days(warehouse, listed.join(ever_passed, SNAPSHOT).join(sizes, SNAPSHOT), run_time)
 
 
-def with_name_date(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The (feed_id, snapshot_name, snapshot_date) of the snapshots whose name gives a date."""
-    day = name_date(F.col("snapshot_name"), warehouse.spec.prefix)
-    return snapshots.select(*SNAPSHOT, day.alias("snapshot_date")).dropna(subset="snapshot_date")
-
-
-def history_rows(warehouse: Warehouse, days: DataFrame, run_time: datetime) -> DataFrame:
+def history_rows(warehouse: Warehouse, days: Lookup, run_time: datetime) -> DataFrame:
     """The stored rows of `days` as the history wants them: dated by the snapshot's name, and stamped."""
-    raw = warehouse.raw.read_partitions_of(days).drop("snapshot_date")
-    rows = join_lookup(raw, days, SNAPSHOT).withColumn("ingested_at", moment(run_time))
-    return rows.select(warehouse.history.columns)
+    raw = warehouse.raw.read_partitions_of(days.rows).drop("snapshot_date")
+    return join_lookup(raw, days, SNAPSHOT).withColumn("ingested_at", moment(run_time))
 
 
 def _gate_and_load(
     warehouse: Warehouse, verdicts: DataFrame, run_time: datetime, skip_failures: bool
 ) -> LoadReport:
-    failed_feeds = verdicts.where(failed()).groupBy("feed_id").agg(F.count("*").alias("failures"))
-    failed_feeds, feed_count = pin_counted(failed_feeds)
+    failed_feeds = Lookup.of(verdicts.where(failed()).groupBy("feed_id").agg(F.count("*").alias("failures")))
+    cleared = verdicts.where(passed())
+    if not skip_failures:
+        cleared = join_lookup(cleared, failed_feeds, ["feed_id"], "left_anti")
 
     def report() -> None:
-        if feed_count:
-            warehouse.record_failures(failed_feeds, "load", run_time)
-            logger.warning("%d feeds have failed snapshots; see %s", feed_count, warehouse.failures.path)
-
-    def load() -> int:
-        cleared = verdicts.where(passed())
-        if feed_count and not skip_failures:
-            cleared = join_lookup(cleared, failed_feeds, ["feed_id"], "left_anti")
-        return _append_days(warehouse, *_unloaded_rows(warehouse, cleared, run_time))
-
-    _, inserted = run_together(warehouse.spark, report, load)
-    return LoadReport(inserted, failed_feeds)
-
-
-def _unloaded_rows(warehouse: Warehouse, snapshots: DataFrame, run_time: datetime) -> tuple[DataFrame, int]:
-    days = pin(with_name_date(snapshots, warehouse))
-    loaded = warehouse.history.read_partitions_of(days).select(FEED_DAY).distinct()
-    pending = pin(days.join(loaded, FEED_DAY, "left_anti"))
-    return pin_counted(history_rows(warehouse, pending, run_time))
-
+        if failed_feeds.size:
+            warehouse.record_failures(failed_feeds.rows, "load", run_time)
+            logger.warning("Snapshots failed validation; their feeds are in %s", warehouse.failures.path)
 
-def _append_days(warehouse: Warehouse, rows: DataFrame, count: int) -> int:
-    # Each feed's day goes into a single file, so that no crash can leave part of it looking loaded.
-    if count:
-        warehouse.history.append(rows, whole=FEED_DAY)
-    logger.info("Inserted %d rows into %s", count, warehouse.history.path)
-    return count
+    _, inserted = run_together(warehouse.spark, report, lambda: _load_days(warehouse, cleared, run_time))
+    return LoadReport(inserted, failed_feeds.rows)
 
 
-def _store_oversized_days(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Store the days that are too large for one file, and return the other rows.
+def _load_days(warehouse: Warehouse, snapshots: DataFrame, run_time: datetime) -> int:
+    """Append those of the `snapshots`, each of `total_rows` rows, whose day the history lacks.
 
-    A snapshot may have grown to any size since it passed. Such a day is written by many tasks and
-    appears at once all the same, because its whole date folder is swapped in.
+    No crash can leave part of a day looking loaded. An ordinary day is written into a single file. One that
+    is too large for that is written by many tasks, and appears when its whole date folder is swapped in.
     """
-    oversized = rows.groupBy(FEED_DAY).count().where(F.col("count") > group_rows(warehouse.spark))
-    oversized, day_count = pin_counted(oversized)
-    if not day_count:
-        return rows
-    warehouse.history.own().replace(join_lookup(rows, oversized, FEED_DAY, "left_semi"), on=FEED_DAY)
-    return join_lookup(rows, oversized, FEED_DAY, "left_anti")
+    history = warehouse.history
+    days = with_name_date(snapshots.select(*SNAPSHOT, "total_rows"), warehouse.spec)
+    loaded = history.read_partitions_of(days).select(FEED_DAY).distinct()
+    pending = Lookup.of(days.join(loaded, FEED_DAY, "left_anti"))
+
+    fits_one_file = F.col("total_rows") <= group_rows(warehouse.spark)
+    row_counts = dict(pending.rows.groupBy(fits_one_file).agg(F.sum("total_rows")).collect())
+    rows = history_rows(warehouse, pending, run_time)
+    if row_counts.get(True):
+        history.append(rows.where(fits_one_file), whole=FEED_DAY)
+    if row_counts.get(False):
+        history.own().replace(rows.where(~fits_one_file), on=FEED_DAY)
+    inserted = sum(row_counts.values())
+    logger.info("Inserted %d rows into %s", inserted, history.path)
+    return inserted

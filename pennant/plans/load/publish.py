@@ -35,8 +35,8 @@ def published(warehouse: Warehouse) -> Publication:
     through = _publications(warehouse).read().agg(F.max("run_time")).first()[0] or datetime.min
 
     def visible(table: Table, stamp: str) -> DataFrame:
-        written = table.written().where(F.isnull(stamp) | (F.col(stamp) <= moment(through)))
-        return written.unionByName(table.archived())
+        written = table.own().read().where(F.isnull(stamp) | (F.col(stamp) <= moment(through)))
+        return written.unionByName(table.archived()) if table.archive else written
 
     return Publication(visible(warehouse.log, "validated_at"), visible(warehouse.history, "ingested_at"))
 

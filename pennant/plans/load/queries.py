@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pennant.plans.load import corrections, daily, deduplicate, jobs, preview, publish
 from pennant.plans.quality.log import extend_log
+from pennant.session import run_together
 from pennant.sources.dataset import read_history, read_payloads, read_snapshots, read_table, table_path
 from pennant.sources.scratch import scratch_folder
 from pennant.sources.warehouse import Warehouse, scratch_warehouse
@@ -66,11 +67,14 @@ def deduplicate_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest, load and publish, and return an overview per feed of what the report then reads."""
     warehouse = scratch_warehouse(spark, data_dir, "validation_log", "standings_history")
-    warehouse.raw.import_files(table_path(data_dir, "raw_snapshots"))
-    warehouse.catalog.import_files(table_path(data_dir, "snapshot_catalog"))
+    run_together(
+        spark,
+        lambda: warehouse.raw.import_files(table_path(data_dir, "raw_snapshots")),
+        lambda: warehouse.catalog.import_files(table_path(data_dir, "snapshot_catalog")),
+    )
     daily.run_daily(warehouse, read_payloads(spark, data_dir), FIXED_RUN_TIME)
     return publish.feed_overview(publish.published(warehouse))
 
 
 def _appended(warehouse: Warehouse) -> DataFrame:
-    return warehouse.history.written().drop("payload_id")
+    return warehouse.history.own().read().drop("payload_id")

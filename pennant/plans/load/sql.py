@@ -45,7 +45,8 @@ SELECT feed_id, snapshot_date, team,
        w.wins, w.losses, w.win_pct, count(l.wins) AS old_rows
 FROM wanted w FULL JOIN loaded l USING (feed_id, snapshot_date, team)
 GROUP BY feed_id, snapshot_date, team, w.wins, w.losses, w.win_pct
-HAVING old_rows <> 1 OR count(*) FILTER (w.wins = l.wins AND w.losses = l.losses AND w.win_pct = l.win_pct) = 0"""
+HAVING old_rows <> 1
+    OR count(*) FILTER (w.wins = l.wins AND w.losses = l.losses AND w.win_pct = l.win_pct) = 0"""
 
 DEDUPLICATE_HISTORY = """
 SELECT feed_id, snapshot_date, team, league_id, wins, losses, win_pct, season, ingested_at,
@@ -53,8 +54,8 @@ SELECT feed_id, snapshot_date, team, league_id, wins, losses, win_pct, season, i
 FROM standings_history WHERE snapshot_date IS NOT NULL
 WINDOW same_key AS (PARTITION BY feed_id, snapshot_date, team)
 QUALIFY row_number() OVER (
-    same_key ORDER BY ingested_at, wins DESC, losses DESC, win_pct DESC, season DESC NULLS LAST, league_id DESC
-) = 1"""
+    same_key
+    ORDER BY ingested_at, wins DESC, losses DESC, win_pct DESC, season DESC NULLS LAST, league_id DESC) = 1"""
 
 DAILY_REFRESH = f"""
 WITH stored AS MATERIALIZED ({REPLACE_RAW_SNAPSHOTS}),

@@ -5,14 +5,14 @@ learns each signal's usual value and range from the history, by quantiles, so th
 history don't widen it. A snapshot's score is the number of ranges by which its worst signal is off.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennant.functions.names import name_date
 from pennant.operators.joins import join_lookup
 from pennant.plans.audit.plausibility import PCT_TOLERANCE, pct_error
+from pennant.plans.days import TOTALS, in_date_order, team_days
 from pennant.plans.quality.verdicts import judge_snapshots, passed
-from pennant.plans.trends.days import team_days, with_gains
 from pennant.schemas import FEED_DAY, REQUIRED, SNAPSHOT
 from pennant.sources.tables import store
 from pennant.spec import DEFAULT_SPEC, SnapshotSpec
@@ -32,6 +32,7 @@ ANOMALY_SCORE = 4.0
 # A normal distribution has this many standard deviations between its 10th and 90th percentile.
 _DECILE_RANGE = 2.563
 
+_MODEL_NAME = "movement_model"
 _MODEL = "signal string, usual double, spread double"
 
 
@@ -45,10 +46,11 @@ def unloaded_rows(raw: DataFrame, history: DataFrame, spec: SnapshotSpec = DEFAU
 
 
 def movement_signals(history: DataFrame, unloaded: DataFrame) -> DataFrame:
-    """The signals of every loaded and unloaded day. Only the unloaded days have a `snapshot_name`.
+    """The signals of every loaded and unloaded day. The unloaded ones are marked `is_new`.
 
-    A team is compared with its previous day of either kind. A feed's first day has nothing to compare with,
-    and is judged on its percentages alone.
+    A team is compared with whichever of its two previous days is nearer in wins and losses. That is the
+    last one unless it was an outlier, so a sound day isn't blamed for moving back. A feed's first day is
+    judged on its percentages alone.
     """
     rows = history.select(*FEED_DAY, *REQUIRED).unionByName(
         unloaded.select(*FEED_DAY, *REQUIRED, "snapshot_name"), allowMissingColumns=True
@@ -56,47 +58,54 @@ def movement_signals(history: DataFrame, unloaded: DataFrame) -> DataFrame:
     # No true percentage is off by more than 1, so that is also the error of one that is NaN.
     error = F.least(F.coalesce(pct_error(), F.lit(0.0)), F.lit(1.0))
     is_new = F.bool_or(F.isnotnull("snapshot_name")).alias("is_new")
-    days = with_gains(team_days(rows, F.max(error).alias("pct_error"), is_new))
+    days = team_days(rows, F.max(error).alias("pct_error"), is_new)
+    days = days.withColumn("move", F.least(_move_since(1), _move_since(2)))
 
-    won, lost = (F.nanvl(name, F.lit(None)) for name in ("wins_gained", "losses_gained"))
-    pace = (won + lost) / F.datediff("snapshot_date", "previous_date")
-    known = F.count("previous_date")
-    return days.groupBy(FEED_DAY).agg(
+    won, lost = (F.nanvl(f"move.{name}", F.lit(None)) for name in ("won", "lost"))
+    pace = (won + lost) / F.col("move.days")
+    signals = days.groupBy(FEED_DAY).agg(
         F.bool_or("is_new").alias("is_new"),
-        F.max("previous_date").alias("previous_date"),
         F.avg(pace).alias("games_per_day"),
         F.max(pace).alias("most_games_per_day"),
         F.max(F.greatest(-won, -lost, F.lit(0.0))).alias("largest_fall"),
         F.abs(F.avg(won - lost)).alias("win_loss_imbalance"),
         F.max("pct_error").alias("largest_pct_error"),
-        F.when(known > 0, 1 - known / F.count("*")).alias("unknown_team_share"),
+        (1 - F.count("move") / F.count("*")).alias("unknown_team_share"),
     )
+    previous = F.lag("snapshot_date").over(Window.partitionBy("feed_id").orderBy("snapshot_date"))
+    unknown = F.when(previous.isNotNull(), F.col("unknown_team_share"))
+    return signals.withColumns({"previous_date": previous, "unknown_team_share": unknown})
 
 
-def train(signals: DataFrame, model_path: str) -> None:
+def train(signals: DataFrame, folder: str) -> None:
     """Save each signal's median and range over the loaded days."""
     values = signals.where(~F.col("is_new")).unpivot([], list(SIGNAL_RESOLUTION), "signal", "value")
     low, usual, high = (F.percentile_approx("value", [0.1, 0.5, 0.9])[position] for position in range(3))
     model = values.groupBy("signal").agg(usual.alias("usual"), ((high - low) / _DECILE_RANGE).alias("spread"))
-    store(model, model_path)
+    store(model, folder, _MODEL_NAME)
 
 
-def score(signals: DataFrame, model_path: str, threshold: float = ANOMALY_SCORE) -> DataFrame:
-    """Per unloaded day: its `anomaly_score`, the `main_signal` behind it, `is_anomaly`, and all signals.
-
-    The day after a faulty one often scores high as well, since it moves back.
-    """
-    learned = signals.sparkSession.read.schema(_MODEL).parquet(model_path).dropna().collect()
+def score(signals: DataFrame, folder: str, threshold: float = ANOMALY_SCORE) -> DataFrame:
+    """Per unloaded day: its `anomaly_score`, the `main_signal` behind it, `is_anomaly`, and all signals."""
+    learned = signals.sparkSession.read.schema(_MODEL).parquet(f"{folder}/{_MODEL_NAME}").dropna().collect()
 
     def departure(signal: str, usual: float, spread: float) -> Column:
         distance = F.abs(F.col(signal) - usual) / max(spread, SIGNAL_RESOLUTION[signal])
         return F.struct(distance.alias("anomaly_score"), F.lit(signal).alias("main_signal"))
 
-    unremarkable = F.struct(F.lit(0.0).alias("anomaly_score"), F.lit(None).cast("string").alias("main_signal"))
-    worst = F.array_max(F.array(unremarkable, *(departure(*row) for row in learned)))
+    normal = F.struct(F.lit(0.0).alias("anomaly_score"), F.lit(None).cast("string").alias("main_signal"))
+    worst = F.array_max(F.array(normal, *(departure(*row) for row in learned)))
     return (
         signals.where("is_new")
         .withColumn("worst", worst)
         .withColumn("is_anomaly", F.col("worst.anomaly_score") > threshold)
         .select(*FEED_DAY, "previous_date", "worst.*", "is_anomaly", *SIGNAL_RESOLUTION)
     )
+
+
+def _move_since(steps: int) -> Column:
+    """A team's gains since so many of its days ago, ordered by their size; null if it had no such day."""
+    won, lost = (F.col(name) - F.lag(name, steps).over(in_date_order()) for name in TOTALS)
+    days = F.datediff("snapshot_date", F.lag("snapshot_date", steps).over(in_date_order()))
+    size = F.abs(won) + F.abs(lost)
+    return F.when(days > 0, F.struct(size, days.alias("days"), won.alias("won"), lost.alias("lost")))

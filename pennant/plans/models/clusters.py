@@ -7,7 +7,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennant.plans.trends.days import records_on
+from pennant.plans.days import records_on
 from pennant.schemas import FEED_TEAM
 from pennant.sources.scratch import pin_counted
 

@@ -25,6 +25,8 @@ _BENEFIT_OF_DOUBT = 10
 # Risks that agree to this many decimals count as tied when the ranking is measured.
 _RISK_DECIMALS = 4
 
+_MODEL_NAME = "failure_risk_model"
+
 
 def logged_days(log: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
     """Per feed and logged date: whether any verdict `failed`, and `features` from the dates before it."""
@@ -39,7 +41,7 @@ def logged_days(log: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
     return days.withColumn("features", F.array(overall, *(failures(-count) / count for count in _RECENT)))
 
 
-def train(days: DataFrame, cutoff: date, model_path: str) -> None:
+def train(days: DataFrame, cutoff: date, folder: str) -> None:
     """Fit on the `logged_days` before the cutoff and save the model."""
     seen = days.where(F.col("snapshot_date") < cutoff)
     examples = seen.select("features", F.col("failed").cast("double").alias("label"))
@@ -48,13 +50,13 @@ def train(days: DataFrame, cutoff: date, model_path: str) -> None:
     label = F.col("id").cast("double")
     prior = days.sparkSession.range(2, numPartitions=1).select(F.array_repeat(label, 1 + len(_RECENT)), label)
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(_as_vectors(examples.union(prior)))
-    model.write().save(model_path)
+    model.write().overwrite().save(f"{folder}/{_MODEL_NAME}")
 
 
-def score(days: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+def score(days: DataFrame, cutoff: date, folder: str) -> DataFrame:
     """The `risk` of the `logged_days` from the cutoff on, by the saved model."""
     later = _as_vectors(days.where(F.col("snapshot_date") >= cutoff))
-    scored = LogisticRegressionModel.load(model_path).transform(later)
+    scored = LogisticRegressionModel.load(f"{folder}/{_MODEL_NAME}").transform(later)
     return scored.select(*FEED_DAY, "failed", vector_to_array(F.col("probability"))[1].alias("risk"))
 
 

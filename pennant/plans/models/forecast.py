@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennant.plans.trends.days import TOTALS, records_on, share_won
+from pennant.plans.days import TOTALS, records_on, share_won
 from pennant.schemas import FEED_TEAM
 from pennant.sources.tables import store
 
@@ -24,10 +24,11 @@ DEFAULT_PRIOR = 32.0
 # How long before the cutoff each past forecast period ends.
 _BACKTEST_LAGS = [timedelta(days=0), timedelta(days=7), timedelta(days=14)]
 
+_MODEL_NAME = "forecast_model"
 _MODEL = "prior_games double, training_error double, training_rows bigint"
 
 
-def train(history: DataFrame, cutoff: date, model_path: str, horizon: timedelta = HORIZON) -> None:
+def train(history: DataFrame, cutoff: date, folder: str, horizon: timedelta = HORIZON) -> None:
     """Score every candidate on past periods in one pass, and save the one with the least squared error."""
     periods = [(cutoff - lag - horizon, cutoff - lag) for lag in _BACKTEST_LAGS]
     examples = _outcomes(history, periods).dropna(subset="actual_share")
@@ -37,13 +38,13 @@ def train(history: DataFrame, cutoff: date, model_path: str, horizon: timedelta
     )
     fit = examples.agg(F.least(*trials).alias("best"), F.count("*").alias("training_rows"))
     prior = F.when(F.col("training_rows") > 0, F.col("best.prior")).otherwise(DEFAULT_PRIOR)
-    model = fit.select(prior.alias("prior_games"), F.col("best.error").alias("training_error"), "training_rows")
-    store(model, model_path)
+    model = fit.withColumns({"prior_games": prior, "training_error": F.col("best.error")}).drop("best")
+    store(model, folder, _MODEL_NAME)
 
 
-def score(history: DataFrame, cutoff: date, model_path: str, horizon: timedelta = HORIZON) -> DataFrame:
+def score(history: DataFrame, cutoff: date, folder: str, horizon: timedelta = HORIZON) -> DataFrame:
     """Per team, its record at the cutoff, `predicted_share`, and `actual_share` as far as it is known."""
-    model = history.sparkSession.read.schema(_MODEL).parquet(model_path)
+    model = history.sparkSession.read.schema(_MODEL).parquet(f"{folder}/{_MODEL_NAME}")
     predicted = _padded_share(F.lit(model.first()["prior_games"]))
     return _outcomes(history, [(cutoff, cutoff + horizon)]).withColumn("predicted_share", predicted)
 

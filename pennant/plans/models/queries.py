@@ -21,16 +21,17 @@ def regressed_win_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 def win_share_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast on 12 June each team's share of wins over the next four weeks, beside what it came to."""
     history, folder = read_history(spark, data_dir), scratch_folder(spark, "win-share-forecast")
-    forecast.train(history, CUTOFF, f"{folder}/model")
-    scored = store(forecast.score(history, CUTOFF, f"{folder}/model"), f"{folder}/scores")
-    store(forecast.evaluate(scored), f"{folder}/quality")
+    forecast.train(history, CUTOFF, folder)
+    scored = store(forecast.score(history, CUTOFF, folder), folder, "scores")
+    store(forecast.evaluate(scored), folder, "quality")
     return scored
 
 
 def team_trend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all teams into five typical courses of the season, and store each one's mean and size."""
-    assigned = clusters.assign_clusters(clusters.season_profiles(read_history(spark, data_dir), PROFILE_DATES))
-    store(clusters.describe_clusters(assigned, len(PROFILE_DATES)), scratch_folder(spark, "trend-clusters"))
+    profiles = clusters.season_profiles(read_history(spark, data_dir), PROFILE_DATES)
+    assigned, folder = clusters.assign_clusters(profiles), scratch_folder(spark, "trend-clusters")
+    store(clusters.describe_clusters(assigned, len(PROFILE_DATES)), folder, "clusters")
     return assigned
 
 
@@ -38,16 +39,16 @@ def snapshot_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the log before 12 June how likely a snapshot is to fail, and score the later ones."""
     days = pin(failure_risk.logged_days(read_table(spark, data_dir, "validation_log")))
     folder = scratch_folder(spark, "failure-risk")
-    failure_risk.train(days, CUTOFF, f"{folder}/model")
-    scored = failure_risk.score(days, CUTOFF, f"{folder}/model")
-    store(failure_risk.evaluate(scored), f"{folder}/quality")
+    failure_risk.train(days, CUTOFF, folder)
+    scored = failure_risk.score(days, CUTOFF, folder)
+    store(failure_risk.evaluate(scored), folder, "quality")
     return scored
 
 
 def snapshot_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn normal daily movement from the history, and score the passing snapshots that await loading."""
-    history, model_path = read_history(spark, data_dir), scratch_folder(spark, "movement-model")
+    history, folder = read_history(spark, data_dir), scratch_folder(spark, "anomalies")
     unloaded = anomalies.unloaded_rows(read_table(spark, data_dir, "raw_snapshots"), history)
     signals = pin(anomalies.movement_signals(history, unloaded))
-    anomalies.train(signals, model_path)
-    return anomalies.score(signals, model_path)
+    anomalies.train(signals, folder)
+    return anomalies.score(signals, folder)

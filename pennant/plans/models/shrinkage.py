@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pennant.operators.joins import join_lookup
 from pennant.operators.picks import best_per_key
+from pennant.plans.days import dated_rows
 from pennant.schemas import LEAGUE_TEAM
 from pennant.sources.scratch import pin
 
@@ -22,7 +23,7 @@ _BISECTIONS = 80
 def regress_to_even(history: DataFrame) -> DataFrame:
     """Per league and team with games: its latest `win_share`, the league's `spread` and `regressed_pct`."""
     record = ["snapshot_date", "wins", "losses"]
-    latest = best_per_key(history.select(*LEAGUE_TEAM, *record).dropna(), LEAGUE_TEAM, record)
+    latest = best_per_key(dated_rows(history).select(*LEAGUE_TEAM, *record), LEAGUE_TEAM, record)
     games = F.col("wins") + F.col("losses")
     teams = latest.where(games > 0).select(
         *LEAGUE_TEAM, games.alias("games"), (F.col("wins") / games).alias("win_share")

@@ -17,6 +17,12 @@ def list_snapshots(catalog: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> Dat
     return snapshots.select("feed_id", F.col("table_name").alias("snapshot_name"), "column_names")
 
 
+def with_name_date(snapshots: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
+    """The snapshots whose name gives a date, with that date as `snapshot_date`."""
+    dated = snapshots.withColumn("snapshot_date", name_date(F.col("snapshot_name"), spec.prefix))
+    return dated.dropna(subset="snapshot_date")
+
+
 def unlogged(snapshots: DataFrame, log: DataFrame) -> DataFrame:
     """The snapshots without a verdict of either kind."""
     return snapshots.join(log.select(SNAPSHOT).distinct(), SNAPSHOT, "left_anti")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pennant.operators.skew import distinct_counter
 from pennant.plans.quality.rules import broken_rules, rule_figures
 from pennant.plans.quality.verdicts import lacks_required_value
 from pennant.schemas import REQUIRED, SNAPSHOT
@@ -14,8 +15,8 @@ def snapshot_violations(snapshots: DataFrame, raw: DataFrame, spec: SnapshotSpec
 
     These rules are stricter than a verdict: they also catch NaN, low totals and impossible percentages.
     """
-    row = F.struct(*REQUIRED)
-    figures = rule_figures(F.count("*"), F.count_distinct("team"), lambda test: F.count_if(test(row)), spec)
+    row, named_teams = F.struct(*REQUIRED), distinct_counter(raw, SNAPSHOT, "team")
+    figures = rule_figures(F.count("*"), named_teams, lambda test: F.count_if(test(row)), spec)
     # `incomplete_rows` lists the rows without a name one by one.
     del figures["unnamed_team"]
     measured = raw.groupBy(SNAPSHOT).agg(*(figure.alias(rule) for rule, figure in figures.items()))

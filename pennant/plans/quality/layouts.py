@@ -6,12 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennant.operators.joins import join_lookup
+from pennant.operators.joins import Lookup, join_lookup
 from pennant.plans.quality.discovery import NAME_ORDER
 from pennant.schemas import RAW, REQUIRED, SNAPSHOT
 from pennant.session import run_together
 from pennant.sources.scratch import pin, scratch_folder
-from pennant.sources.tables import Partition, Table, store
+from pennant.sources.tables import store
 
 SNAPSHOT_COLUMNS = [*REQUIRED, "snapshot_date", "season", "tied_games"]
 
@@ -44,17 +44,15 @@ def column_conflicts(snapshots: DataFrame) -> DataFrame:
     return join_lookup(having, totals, ["feed_id"]).where(F.col("snapshots_with") < F.col("snapshot_count"))
 
 
-def union_strict(snapshots: DataFrame, raw: DataFrame, conflicts_path: str) -> DataFrame:
+def union_strict(snapshots: DataFrame, raw: DataFrame, target: str) -> DataFrame:
     """The rows of the feeds whose snapshots all have the same columns, in any order.
 
-    The other feeds give no rows; their `column_conflicts` are written to `conflicts_path`.
+    The other feeds give no rows; their `column_conflicts` are written to `target`/refused_feeds.
     """
-    refused = store(column_conflicts(snapshots), conflicts_path).select("feed_id").distinct()
+    refused = store(column_conflicts(snapshots), target, "refused_feeds").select("feed_id").distinct()
     accepted = join_lookup(snapshots, refused, ["feed_id"], "left_anti")
-    return join_lookup(raw, accepted, SNAPSHOT).select(
-        *SNAPSHOT,
-        *(F.when(F.array_contains("column_names", name), F.col(name)).alias(name) for name in SNAPSHOT_COLUMNS),
-    )
+    present = {name: F.when(F.array_contains("column_names", name), F.col(name)) for name in SNAPSHOT_COLUMNS}
+    return join_lookup(raw, accepted, SNAPSHOT).withColumns(present).select(*SNAPSHOT, *SNAPSHOT_COLUMNS)
 
 
 def write_by_layout(snapshots: DataFrame, raw: DataFrame, target: str) -> list[str]:
@@ -62,22 +60,21 @@ def write_by_layout(snapshots: DataFrame, raw: DataFrame, target: str) -> list[s
     spark = raw.sparkSession
     known_columns = F.array_intersect("column_names", F.lit(SNAPSHOT_COLUMNS))
     layout = F.concat_ws("-", F.lit(SNAPSHOT), known_columns)
-    labelled = snapshots.select(*SNAPSHOT, layout.alias("layout"))
+    labelled = Lookup.of(snapshots.select(*SNAPSHOT, layout.alias("layout")))
     # Seven known columns allow 13,700 layouts at most, whatever the size of the data.
-    layouts = [row["layout"] for row in labelled.select("layout").distinct().collect()]
+    labels = [row["layout"] for row in labelled.rows.select("layout").distinct().collect()]
 
-    # Sorting the rows by layout once spares a scan of all of `raw` for every layout.
-    by_layout = (Partition("layout", "string"),)
-    staged = Table(spark, scratch_folder(spark, "layouts"), f"{RAW}, layout string", by_layout)
-    staged.append(join_lookup(raw, labelled, SNAPSHOT))
-    rows = staged.read()
+    # Sorting the rows by layout once spares a scan and a join of all of `raw` for every layout.
+    staging = scratch_folder(spark, "layouts")
+    rows = join_lookup(raw, labelled, SNAPSHOT)
+    rows.write.partitionBy("layout").parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)
 
-    def write(label: str) -> str:
-        folder = f"{target}/{label}"
-        rows.where(F.col("layout") == label).select(label.split("-")).write.mode("overwrite").parquet(folder)
-        return folder
+    def write(label: str) -> None:
+        store(staged.where(F.col("layout") == label).select(label.split("-")), target, label)
 
-    return run_together(spark, *(partial(write, label) for label in layouts))
+    run_together(spark, *(partial(write, label) for label in labels))
+    return [f"{target}/{label}" for label in labels]
 
 
 def read_layouts(spark: SparkSession, folders: Sequence[str]) -> DataFrame:

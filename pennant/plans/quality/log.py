@@ -32,4 +32,4 @@ def extend_log(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     if count:
         verdicts = judge_snapshots(new, warehouse.raw.read_partitions_of(new), warehouse.spec)
         warehouse.log.append(verdicts.withColumn("validated_at", moment(run_time)))
-    return warehouse.log.written().where(F.col("validated_at") == moment(run_time))
+    return warehouse.log.own().read().where(F.col("validated_at") == moment(run_time))

@@ -32,7 +32,14 @@ def stored_snapshot_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the stored rows that lack a required value, and return the quarantine."""
     incomplete = faults.incomplete_rows(read_table(spark, data_dir, "raw_snapshots"))
-    return store(incomplete, scratch_folder(spark, "incomplete-rows"))
+    return store(incomplete, scratch_folder(spark, "quarantine"), "incomplete_rows")
+
+
+def outdated_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots that were repaired or spoiled after their verdict was logged."""
+    catalog, raw = read_snapshots(spark, data_dir)
+    log = read_table(spark, data_dir, "validation_log")
+    return verdicts.outdated_verdicts(discovery.list_snapshots(catalog), raw, log)
 
 
 def failure_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +61,12 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_snapshots_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the feeds whose snapshots agree on their columns; the other feeds are reported."""
     catalog, raw = read_snapshots(spark, data_dir)
-    return layouts.union_strict(discovery.list_snapshots(catalog), raw, scratch_folder(spark, "refused-feeds"))
+    return layouts.union_strict(discovery.list_snapshots(catalog), raw, scratch_folder(spark, "union"))
 
 
 def union_snapshots_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store snapshots in their own layouts, then combine them by column name into one stored dataset."""
     catalog, raw = read_snapshots(spark, data_dir)
-    target = scratch_folder(spark, "snapshot-union")
+    target = scratch_folder(spark, "union")
     folders = layouts.write_by_layout(discovery.list_snapshots(catalog), raw, f"{target}/layouts")
-    return store(layouts.read_layouts(spark, folders), f"{target}/combined")
+    return store(layouts.read_layouts(spark, folders), target, "combined")

@@ -54,6 +54,13 @@ SELECT feed_id, snapshot_name, team, wins, losses, win_pct,
                  if(losses IS NULL, 'losses', NULL), if(win_pct IS NULL, 'win_pct', NULL)) AS null_columns
 FROM raw_snapshots WHERE null_columns <> ''"""
 
+OUTDATED_VERDICTS = f"""
+SELECT * EXCLUDE (name_date, logged), if(status = 'PASS', 'repaired', 'spoiled') AS finding
+FROM ({VERDICTS})
+JOIN (SELECT feed_id, snapshot_name, max(status) AS logged FROM validation_log GROUP BY ALL)
+    USING (feed_id, snapshot_name)
+WHERE status <> logged"""
+
 FAILURE_GATE = """
 SELECT feed_id, count(*) FILTER (status = 'PASS') AS pass_count,
        count(*) FILTER (status = 'FAIL') AS fail_count, fail_count > 0 AS blocked,

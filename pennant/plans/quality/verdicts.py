@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.functions.names import name_date
+from pennant.operators.skew import distinct_counter
 from pennant.schemas import REQUIRED, SNAPSHOT
 from pennant.spec import DEFAULT_SPEC, SnapshotSpec
 
@@ -31,7 +32,7 @@ def lacks_required_value() -> Column:
     return reduce(or_, (F.isnull(name) for name in REQUIRED))
 
 
-def with_status(profiles: DataFrame, spec: SnapshotSpec) -> DataFrame:
+def _with_status(profiles: DataFrame, spec: SnapshotSpec) -> DataFrame:
     """Add the verdict: a PASS has one complete row per expected team, and a name that gives its date."""
     sound = (
         (F.col("total_rows") == spec.expected_teams)
@@ -43,16 +44,30 @@ def with_status(profiles: DataFrame, spec: SnapshotSpec) -> DataFrame:
 
 
 def judge_snapshots(snapshots: DataFrame, raw: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
-    """One verdict per snapshot, from a single scan of `raw` however many snapshots there are.
+    """One verdict per snapshot, from one aggregation of `raw` however many snapshots there are.
 
     A snapshot without rows fails with zero counts. A null name counts as one team.
     """
+    named_teams = distinct_counter(raw, SNAPSHOT, "team")
     profiles = raw.groupBy(SNAPSHOT).agg(
         F.count("*").alias("total_rows"),
-        (F.count_distinct("team") + F.bool_or(F.isnull("team")).cast("long")).alias("distinct_teams"),
+        (named_teams + F.bool_or(F.isnull("team")).cast("long")).alias("distinct_teams"),
         F.count_if(lacks_required_value()).alias("null_issues"),
     )
-    return with_status(snapshots.select(SNAPSHOT).join(profiles, SNAPSHOT, "left").fillna(0, PROFILE), spec)
+    return _with_status(snapshots.select(SNAPSHOT).join(profiles, SNAPSHOT, "left").fillna(0, PROFILE), spec)
+
+
+def outdated_verdicts(
+    snapshots: DataFrame, raw: DataFrame, log: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """The logged snapshots that would now get the other verdict, which an incremental load never notices.
+
+    The `finding` is repaired if the log has only FAILs and the rows pass now, and spoiled the other way.
+    """
+    logged = log.groupBy(SNAPSHOT).agg(F.bool_or(passed()).alias("ever_passed"))
+    current = judge_snapshots(snapshots, raw, spec).join(logged, SNAPSHOT)
+    changed = current.where(passed() != F.col("ever_passed")).drop("ever_passed")
+    return changed.withColumn("finding", F.when(passed(), "repaired").otherwise("spoiled"))
 
 
 def failure_gate(log: DataFrame) -> DataFrame:

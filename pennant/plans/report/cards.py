@@ -39,32 +39,34 @@ def leader_card(measure: str, other: str | None = None) -> list[Column]:
 
 def standings_cards(history: DataFrame, selection: Selection = SAVED_SELECTION) -> DataFrame:
     """The standings page per league: teams over all selected dates, most wins and losses, freshness."""
-    cards = (
-        team_records(selection.apply(history))
-        .groupBy("league_id")
-        .agg(F.count("*").alias("team_count"), *leader_card("wins"), *leader_card("losses"), *freshness_card())
+    records = team_records(selection.apply(history))
+    cards = records.groupBy("league_id").agg(
+        F.count("*").alias("team_count"), *leader_card("wins"), *leader_card("losses"), *freshness_card()
     )
     return _for_every_league(history, cards, "team_count")
 
 
 def trends_cards(history: DataFrame, selection: Selection = SAVED_SELECTION) -> DataFrame:
     """The trends page per league: freshness, teams on the newest selected date, and the leaders' records."""
-    records = team_records(selection.apply(history))
+    return _for_every_league(history, selected_trends_cards(selection.apply(history)), "latest_team_count")
+
+
+def selected_trends_cards(rows: DataFrame) -> DataFrame:
+    """The `trends_cards` of rows that are already selected, for the leagues that have any."""
     # A team is on its league's newest date if that is its own last date. Teams that end on the same date
     # are merged into one record that keeps their count and whatever the leader cards need.
-    by_last_date = records.groupBy("league_id", "snapshot_date").agg(
+    by_last_date = team_records(rows).groupBy("league_id", "snapshot_date").agg(
         F.count("*").alias("teams"),
         F.max("ingested_at").alias("ingested_at"),
         *leader_card("wins", "losses"),
         *leader_card("losses", "wins"),
     )
-    cards = by_last_date.groupBy("league_id").agg(
+    return by_last_date.groupBy("league_id").agg(
         *freshness_card(),
         F.max_by("teams", "snapshot_date").alias("latest_team_count"),
         *merged_leader_card("wins", "losses"),
         *merged_leader_card("losses", "wins"),
     )
-    return _for_every_league(history, cards, "latest_team_count")
 
 
 def merged_leader_card(measure: str, other: str) -> list[Column]:
@@ -84,9 +86,9 @@ def cards_by_selection(history: DataFrame, selections: DataFrame) -> DataFrame:
     """
     states = selections.select("selection_id", F.struct("league_id", *FILTERS).alias("state"))
     distinct = states.groupBy("state").agg(F.min("selection_id").alias("computed_as"))
-    selected = apply_selections(history, distinct.select(F.col("computed_as").alias("selection_id"), "state.*"))
+    computed = distinct.select(F.col("computed_as").alias("selection_id"), "state.*")
     cards = (
-        team_records(selected, "selection_id")
+        team_records(apply_selections(history, computed), "selection_id")
         .groupBy(F.col("selection_id").alias("computed_as"))
         .agg(
             F.count("*").alias("team_count"),

@@ -10,6 +10,7 @@ from pennant.functions.colours import DivergingScale
 from pennant.functions.times import earliness
 from pennant.operators.joins import join_lookup
 from pennant.operators.picks import best_per_key
+from pennant.plans.days import dated_rows
 from pennant.schemas import FEED_TEAM, LEAGUE_DAY, LEAGUE_TEAM, MEASURES
 from pennant.sources.scratch import pin
 
@@ -35,7 +36,7 @@ def last_ingested_rows(rows: DataFrame, *, newest_only: bool = False) -> DataFra
 
     Dates that were loaded together tie. All of them are kept, unless `newest_only` is set.
     """
-    dates = rows.dropna(subset="snapshot_date").groupBy(LEAGUE_DAY).agg(F.max("ingested_at").alias("ingest"))
+    dates = dated_rows(rows).groupBy(LEAGUE_DAY).agg(F.max("ingested_at").alias("ingest"))
     order = [F.desc("ingest"), F.desc("snapshot_date")] if newest_only else [F.desc("ingest")]
     ranked = dates.withColumn("rank", F.rank().over(Window.partitionBy("league_id").orderBy(order)))
     return join_lookup(rows, ranked.where(F.col("rank") == 1).select(LEAGUE_DAY), LEAGUE_DAY, "left_semi")
@@ -51,7 +52,7 @@ def scatter_points(rows: DataFrame, scale: DivergingScale = WIN_PCT_SCALE) -> Da
 
 def current_records(rows: DataFrame, keys: Sequence[str] = FEED_TEAM) -> DataFrame:
     """Per team, its dated row with the newest date; a day's first load wins, then the greatest measures."""
-    dated = rows.dropna(subset="snapshot_date").select(*keys, "snapshot_date", *MEASURES, "ingested_at")
+    dated = dated_rows(rows).select(*keys, "snapshot_date", *MEASURES, "ingested_at")
     return best_per_key(dated, keys, ["snapshot_date", earliness(F.col("ingested_at")), *MEASURES])
 
 

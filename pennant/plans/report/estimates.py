@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pennant.plans.days import dated_rows
+
 # 2^14 registers take about 8 KB per date and give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
@@ -17,7 +19,7 @@ _BANDS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 def team_sketches(history: DataFrame) -> DataFrame:
     """One HyperLogLog `sketch` per date of its pairs of league and team name."""
     sketch = F.hll_sketch_agg(F.xxhash64("league_id", "team"), _SKETCH_BITS)
-    return history.dropna(subset="snapshot_date").groupBy("snapshot_date").agg(sketch.alias("sketch"))
+    return dated_rows(history).groupBy("snapshot_date").agg(sketch.alias("sketch"))
 
 
 def teams_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
@@ -46,7 +48,7 @@ def win_pct_bands(history: DataFrame) -> DataFrame:
     """Per date, the number of rows and the estimated 10th, 50th and 90th percentile of `win_pct`."""
     quantiles = F.percentile_approx("win_pct", list(_BANDS.values()), _QUANTILE_ACCURACY)
     return (
-        history.dropna(subset="snapshot_date")
+        dated_rows(history)
         .groupBy("snapshot_date")
         .agg(F.count("*").alias("row_count"), *(quantiles[at].alias(name) for at, name in enumerate(_BANDS)))
     )

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.functions.times import moment
+from pennant.operators.skew import distinct_counter
+from pennant.plans.days import dated_rows
+from pennant.plans.ingest.documents import judge_payloads
+from pennant.plans.ingest.job import accepted_days
 from pennant.plans.report import cards, charts, estimates, selectors
 from pennant.plans.report.selection import SAVED_SELECTION, apply_selections
 from pennant.plans.report.team_summary import TeamSummary
 from pennant.schemas import FEED_TEAM, LEAGUE_DAY, MEASURES
-from pennant.sources.dataset import read_history, read_table
+from pennant.sources.dataset import read_history, read_payloads, read_table
 from pennant.sources.scratch import scratch_folder
 from pennant.sources.tables import store
 
@@ -34,6 +38,18 @@ def latest_standings_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.scatter_points(charts.last_ingested_rows(_selected(spark, data_dir)))
 
 
+def single_date_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same chart on just the newest of those dates, so that running totals are never added up."""
+    return charts.scatter_points(charts.last_ingested_rows(_selected(spark, data_dir), newest_only=True))
+
+
+def landed_page_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trends page straight from the landed documents, to see them before anything is written."""
+    days = accepted_days(judge_payloads(read_payloads(spark, data_dir)))
+    rows = days.select("*", F.inline("rows"), F.col("landed_at").alias("ingested_at"))
+    return cards.selected_trends_cards(SAVED_SELECTION.apply(rows))
+
+
 def top_teams_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All selected rows of each league's top teams by wins and by losses."""
     return cards.top_team_rows(_selected(spark, data_dir))
@@ -69,16 +85,16 @@ def selection_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per league and date, for the days on which some team had won over 70 percent of its games."""
+    dated = dated_rows(read_history(spark, data_dir))
     measures = {
         "row_count": F.count("*"),
-        "team_count": F.count_distinct("team"),
+        "team_count": distinct_counter(dated, LEAGUE_DAY, "team"),
         "total_wins": F.sum("wins"),
         "total_losses": F.sum("losses"),
         "avg_win_pct": F.avg("win_pct"),
         "min_win_pct": F.min("win_pct"),
         "max_win_pct": F.max("win_pct"),
     }
-    dated = read_history(spark, data_dir).dropna(subset="snapshot_date")
     return charts.summarize(dated, LEAGUE_DAY, measures, having=F.col("max_win_pct") > RUNAWAY_WIN_PCT)
 
 
@@ -99,7 +115,7 @@ def refresh_team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one sketch of teams per date, and estimate from them the teams per day, week and season."""
     sketches = estimates.team_sketches(read_history(spark, data_dir))
-    return estimates.team_counts(store(sketches, scratch_folder(spark, "team-sketches")))
+    return estimates.team_counts(store(sketches, scratch_folder(spark, "report"), "team_sketches"))
 
 
 def approx_win_pct_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

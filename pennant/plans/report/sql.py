@@ -1,5 +1,7 @@
 """The report's exact results in DuckDB SQL, over views named after the input tables."""
 
+from pennant.plans.ingest.sql import INGEST_SNAPSHOTS
+
 SELECTED = "SELECT * FROM standings_history WHERE snapshot_date >= DATE '2026-06-12'"
 
 # Over `scoped`, the rows of each `scope`: which of them belong to a team that leads in wins or in losses.
@@ -39,12 +41,14 @@ SELECT league_id, ranked_by, team, feed_id, snapshot_date, wins, losses, win_pct
 FROM (SELECT *, unnest(['wins', 'losses']) AS ranked_by FROM ({MARKED_LEADERS}))
 WHERE if(ranked_by = 'wins', leads_wins, leads_losses)"""
 
-LATEST_STANDINGS_SCATTER = f"""
-WITH kept AS (
-    FROM ({SELECTED})
-    QUALIFY max(ingested_at) OVER (PARTITION BY league_id, snapshot_date)
-          = max(ingested_at) OVER (PARTITION BY league_id)),
-points AS (
+LAST_INGESTED = f"""
+FROM ({SELECTED})
+QUALIFY max(ingested_at) OVER (PARTITION BY league_id, snapshot_date)
+      = max(ingested_at) OVER (PARTITION BY league_id)"""
+
+# Over `kept`, the rows that the chart shows.
+SCATTER_POINTS = """
+WITH points AS (
     SELECT league_id, team, sum(wins) AS wins, sum(losses) AS losses, sum(win_pct) AS win_pct
     FROM kept GROUP BY league_id, team),
 shares AS (
@@ -58,6 +62,18 @@ SELECT league_id, team, wins, losses, win_pct,
        '#' || array_to_string([printf('%02X', round(round(c, 6))::INTEGER) FOR c IN rgb], '') AS colour
 FROM shaded"""
 
+LATEST_STANDINGS_SCATTER = f"WITH kept AS ({LAST_INGESTED}) FROM ({SCATTER_POINTS})"
+
+SINGLE_DATE_SCATTER = f"""
+WITH kept AS (FROM ({LAST_INGESTED}) QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY league_id))
+FROM ({SCATTER_POINTS})"""
+
+LANDED_PAGE_PREVIEW = f"""
+WITH standings_history AS (
+    FROM ({INGEST_SNAPSHOTS})
+    JOIN (SELECT payload_id, landed_at AS ingested_at FROM standings_payloads) USING (payload_id))
+FROM ({TRENDS_PAGE_CARDS}) WHERE latest_date IS NOT NULL"""
+
 TEAM_TREND = f"""
 SELECT league_id, team, snapshot_date, sum(wins) AS wins, sum(losses) AS losses, sum(win_pct) AS win_pct,
        count(*) AS row_count

@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennant.operators.joins import join_lookup
-from pennant.operators.picks import best_per_key
+from pennant.operators.picks import best_per_key, rows_at_maximum
 from pennant.operators.ranking import Ranking
+from pennant.operators.skew import gather
+from pennant.plans.days import dated_rows, team_days
 from pennant.schemas import LEAGUE_DAY, LEAGUE_TEAM, MEASURES
 from pennant.sources.scratch import pin
 
+SEASON_GAMES = 162
+
 
 def daily_table(history: DataFrame) -> DataFrame:
     """Every team's rank by win percentage on every date, and its games behind the best record."""
-    dated = history.dropna(subset="snapshot_date")
+    dated = gather(dated_rows(history), LEAGUE_DAY)
     teams = dated.groupBy(*LEAGUE_DAY, "team").agg(*(F.max(name).alias(name) for name in MEASURES))
     margin = F.col("wins") - F.col("losses")
     ranking = Ranking(LEAGUE_DAY, "win_pct", LEAGUE_TEAM, descending=True, maxima={"best_margin": margin})
@@ -28,7 +32,7 @@ def daily_table(history: DataFrame) -> DataFrame:
 def weekly_table(history: DataFrame) -> DataFrame:
     """Every team's last row of each week from Monday, its rank, and the places gained on the week before."""
     monday = F.date_sub("snapshot_date", F.weekday("snapshot_date")).alias("week_start")
-    dated = history.dropna(subset="snapshot_date").select(*LEAGUE_TEAM, monday, "snapshot_date", *MEASURES)
+    dated = dated_rows(history).select(*LEAGUE_TEAM, monday, "snapshot_date", *MEASURES)
     week_ends = best_per_key(dated, [*LEAGUE_TEAM, "week_start"], ["snapshot_date", *MEASURES])
     ranked = Ranking(["league_id", "week_start"], "win_pct", LEAGUE_TEAM, descending=True).apply(week_ends)
 
@@ -43,7 +47,7 @@ def weekly_table(history: DataFrame) -> DataFrame:
 
 def lead_spells(history: DataFrame) -> DataFrame:
     """Each unbroken run of a league's dates on which a team had, or shared, the most wins."""
-    dated = history.dropna(subset="snapshot_date").select(*LEAGUE_DAY, "team", "wins")
+    dated = dated_rows(history).select(*LEAGUE_DAY, "team", "wins")
     date_no = F.row_number().over(Window.partitionBy("league_id").orderBy("snapshot_date"))
     bests = dated.groupBy(LEAGUE_DAY).agg(F.max("wins").alias("wins")).withColumn("date_no", date_no)
     leaders = pin(join_lookup(dated, bests, [*LEAGUE_DAY, "wins"]).distinct())
@@ -63,3 +67,18 @@ def lead_spells(history: DataFrame) -> DataFrame:
         )
         .drop("spell")
     )
+
+
+def elimination_numbers(history: DataFrame, season_games: int = SEASON_GAMES) -> DataFrame:
+    """How close each team is, on its feed's newest date, to losing any chance of the most wins in that feed.
+
+    The `elimination_number` is how many of its own losses and the leader's wins, together, would end that
+    chance. It is 0 for a team that is out, and null for one that leads.
+    """
+    teams = pin(team_days(rows_at_maximum(history, ["feed_id"], "snapshot_date")))
+    leaders = teams.groupBy("feed_id").agg(F.max("wins").alias("leader_wins"))
+    games_left = F.greatest(season_games - F.col("wins") - F.col("losses"), F.lit(0.0))
+    behind = F.col("leader_wins") - F.col("wins")
+    number = F.when(behind > 0, F.greatest(games_left - behind + 1, F.lit(0.0)))
+    with_leader = join_lookup(teams, leaders, ["feed_id"])
+    return with_leader.withColumns({"games_left": games_left, "elimination_number": number})

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pennant.plans.days import team_days, with_gains
 from pennant.plans.trends import leagues, teams
-from pennant.plans.trends.days import team_days, with_gains
 from pennant.sources.dataset import read_history
 from pennant.sources.scratch import scratch_folder
 from pennant.sources.tables import store
@@ -26,7 +26,8 @@ def longest_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history as one interval per unchanged record, and return that table."""
-    return store(teams.validity_intervals(_days(spark, data_dir)), scratch_folder(spark, "record-intervals"))
+    intervals = teams.validity_intervals(_days(spark, data_dir))
+    return store(intervals, scratch_folder(spark, "trends"), "record_intervals")
 
 
 def trend_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +60,10 @@ def lead_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return leagues.lead_spells(read_history(spark, data_dir))
 
 
+def elimination_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How near each team is to being out of the race for its competition's most wins."""
+    return leagues.elimination_numbers(read_history(spark, data_dir))
+
+
 def _days(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_days(read_history(spark, data_dir))

@@ -97,3 +97,10 @@ islands AS (
 SELECT league_id, team, min(snapshot_date) AS first_date, max(snapshot_date) AS last_date,
        count(*) AS dates_led, count(*) FILTER (alone) AS dates_alone
 FROM islands GROUP BY league_id, team, island"""
+
+ELIMINATION_NUMBERS = f"""
+SELECT *, max(wins) OVER (PARTITION BY feed_id) AS leader_wins,
+       greatest(162 - wins - losses, 0) AS games_left,
+       CASE WHEN wins < leader_wins THEN greatest(wins + games_left + 1 - leader_wins, 0) END
+           AS elimination_number
+FROM (FROM ({TEAM_DAYS}) QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY feed_id))"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pennant.operators.picks import best_per_key
 from pennant.operators.runs import with_run_number
 from pennant.operators.simplify import simplify_lines
-from pennant.plans.trends.days import TEAM_DAY, TOTALS, in_date_order, share_won, with_gains
+from pennant.plans.days import TEAM_DAY, TOTALS, in_date_order, share_won, with_gains
 from pennant.schemas import FEED_TEAM
 
 
@@ -50,11 +50,12 @@ def validity_intervals(days: DataFrame) -> DataFrame:
     Missing dates don't end a stretch, and a team's last one is open.
     """
     order = in_date_order()
+    whole_series = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     record = F.struct(*TOTALS)
     numbered = days.withColumns(
         {
             "day_no": F.row_number().over(order),
-            "day_count": F.count("*").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "day_count": F.count("*").over(whole_series),
             "unchanged": record.eqNullSafe(F.struct(*(F.lag(name).over(order) for name in TOTALS))),
         }
     )

@@ -16,6 +16,9 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Standings compress about 25 to 1, so a task gets fewer stored bytes than Spark would give it.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -37,7 +40,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def group_rows(spark: SparkSession) -> int:
     """The number of rows above which one key's rows are split over several tasks."""
-    return int(spark.conf.get(GROUP_ROWS, "1000000"))
+    return int(spark.conf.get(GROUP_ROWS, "50000"))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

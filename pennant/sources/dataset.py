@@ -31,10 +31,10 @@ def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Deal a scan of fewer files than cores out to all cores; leave any other scan as it is.
+    """Deal a scan of fewer tasks than cores out to all cores; leave any other scan as it is.
 
     Documents compress so well that Spark, which sizes tasks by stored bytes, would give a small table
     to one task however costly its rows are to parse.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, unique_key) if len(scan.inputFiles()) < cores else scan
+    return scan.repartition(cores, unique_key) if scan.rdd.getNumPartitions() < cores else scan

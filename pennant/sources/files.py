@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pennant import schemas
+from pennant.functions.times import as_utc
 
 
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,11 +17,10 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     layout = "value string, league_id bigint, feed_id bigint, snapshot_date date"
     files = spark.read.schema(layout).text(folder, wholetext=True)
-    since_epoch = F.unix_micros("_metadata.file_modification_time") * F.expr("INTERVAL 1 MICROSECOND")
     payloads = files.withColumns(
         {
             "payload_id": F.xxhash64("_metadata.file_path"),
-            "landed_at": F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch,
+            "landed_at": as_utc(F.col("_metadata.file_modification_time")),
             "http_status": F.lit(200),
             "payload": F.col("value"),
         }

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pennant.operators.joins import join_lookup
+from pennant.operators.joins import Lookup, join_lookup
 
 
 @dataclass(frozen=True)
@@ -52,49 +52,33 @@ class Table:
     partitions: tuple[Partition, ...] = ()
     archive: str | None = None
 
-    @cached_property
-    def _fields(self) -> StructType:
-        return StructType.fromDDL(self.schema)
-
     @property
     def columns(self) -> list[str]:
         """The declared column names, in order."""
         return self._fields.fieldNames()
 
-    @property
-    def _levels(self) -> list[str]:
-        return [partition.name for partition in self.partitions]
-
     def own(self) -> "Table":
-        """The table's own folder as a table, without the archive."""
+        """The table's own folder, without the archive."""
         return Table(self.spark, self.path, self.schema, self.partitions)
 
     def read(self) -> DataFrame:
         """All rows, as of now; later appends don't show in the result."""
-        return self.written().unionByName(self.archived()) if self.archive else self.written()
-
-    def written(self) -> DataFrame:
-        """The rows in the table's own folder, without the archive."""
-        return self._scan().select(self.columns)
+        return self._combine(self._scan(), self.archived())
 
-    def archived(self) -> DataFrame:
-        """The rows in the archive, if there is one."""
+    def archived(self) -> DataFrame | None:
+        """The rows of the archive, if there is one."""
         if self.archive is None:
-            return self._no_rows(self._fields)
+            return None
         return self.spark.read.schema(self.schema).parquet(self.archive).select(self.columns)
 
     def read_partitions_of(self, keys: DataFrame) -> DataFrame:
-        """A superset of the rows that match `keys`, which skips the folders that no key falls in."""
-        label = F.struct(*self._levels).cast("string")
-        # One row per folder: at most the number of dates times the number of buckets.
-        folders = self._with_levels(keys).select(self._levels).distinct().withColumn("label", label).collect()
-        rows = self._scan().where(label.isin([folder["label"] for folder in folders])).select(self.columns)
-        if self.archive is None:
-            return rows
-        archived = self.archived()
-        for name in set(self._levels) & set(self.columns):
-            archived = archived.where(F.col(name).isin({row[name] for row in folders}) | F.isnull(name))
-        return rows.unionByName(archived)
+        """At least the rows that match `keys`, skipping the folders that no key falls in."""
+        stored, archived = self._scan(), self.archived()
+        if stored is not None:
+            stored = stored.where(self._in_folders_of(keys, self._levels))
+        if archived is not None and (levels := [name for name in self._levels if name in self.columns]):
+            archived = archived.where(self._in_folders_of(keys, levels))
+        return self._combine(stored, archived)
 
     def append(self, rows: DataFrame, whole: Sequence[str] = ()) -> None:
         """Add rows and leave every stored file untouched.
@@ -106,8 +90,13 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table's data and schema with `rows`, which must not be read from this table."""
-        self._refuse_archive()
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._overwrite(rows, "static")
+
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the folders they fall in, and leave the other folders."""
+        if not self.partitions:
+            raise ValueError(f"{self.path} has no partitions to replace.")
+        self._overwrite(rows, "dynamic")
 
     def import_files(self, path: str) -> None:
         """Replace the table with the rows of other Parquet files; a column that they lack is null."""
@@ -117,37 +106,54 @@ class Table:
         """Store `rows` in place of all stored rows with the same `on` values, and keep the others.
 
         Only the folders that the new rows fall in are rewritten, and doing it twice equals doing it once.
-        The `on` columns must be non-null and decide the folder. `rows` is read more than once.
+        The `on` columns must be non-null and decide the folder. `rows` is read twice.
         """
-        self._refuse_archive()
-        if not self.partitions:
-            raise ValueError(f"{self.path} has no partitions to replace.")
-        keys = rows.select(*on).distinct()
-        kept = self.written()
-        if kept.inputFiles():
-            kept = join_lookup(self.read_partitions_of(keys), keys, on, "left_anti")
-        writer = self._writer(kept.unionByName(rows.select(self.columns)))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-    def _scan(self) -> DataFrame:
+        rows, stored = rows.select(self.columns).to(self._fields), self._scan()
+        if stored is not None:
+            keys = Lookup.of(rows.select(*on).distinct())
+            neighbours = stored.where(self._in_folders_of(keys.rows, self._levels)).select(self.columns)
+            rows = join_lookup(neighbours, keys, on, "left_anti").unionByName(rows)
+        self.overwrite_partitions(rows)
+
+    @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    @property
+    def _levels(self) -> list[str]:
+        return [partition.name for partition in self.partitions]
+
+    def _scan(self) -> DataFrame | None:
+        """The table's own files with their folder columns, or None if the table was never written."""
         derived = [f"{p.name} {p.data_type}" for p in self.partitions if p.derived is not None]
-        fields = StructType.fromDDL(", ".join([self.schema, *derived]))
         try:
-            rows = self.spark.read.schema(fields).parquet(self.path)
+            rows = self.spark.read.schema(", ".join([self.schema, *derived])).parquet(self.path)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self._no_rows(fields)
-        if strange := set(rows.columns) - set(fields.fieldNames()):
+            return None
+        if strange := set(rows.columns) - {*self.columns, *self._levels}:
             raise ValueError(f"{self.path} is partitioned by {sorted(strange)}, not by {self._levels}.")
         return rows
 
-    def _no_rows(self, fields: StructType) -> DataFrame:
-        return self.spark.range(0).select().limit(0).to(fields)
+    def _combine(self, stored: DataFrame | None, archived: DataFrame | None) -> DataFrame:
+        if stored is None:
+            stored = self.spark.range(0).select().limit(0).to(self._fields)
+        stored = stored.select(self.columns)
+        return stored if archived is None else stored.unionByName(archived)
 
     def _with_levels(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({p.name: p.derived for p in self.partitions if p.derived is not None})
 
+    def _in_folders_of(self, keys: DataFrame, levels: list[str]) -> Column:
+        """A constant filter on those of the `levels` that `keys` decides, which Spark prunes folders by."""
+        keys = self._with_levels(keys)
+        levels = [name for name in levels if name in keys.columns]
+        label = F.struct(*levels).cast("string") if len(levels) > 1 else F.col(levels[0])
+        # One label per folder: at most the number of dates times the number of buckets.
+        labels = [row[0] for row in keys.select(label).distinct().collect()]
+        return label.isin([text for text in labels if text is not None]) | (label.isNull() & (None in labels))
+
     def _writer(self, rows: DataFrame, whole: Sequence[str] = ()) -> DataFrameWriter:
         rows = self._with_levels(rows.select(self.columns).to(self._fields))
         if whole:
@@ -158,12 +164,14 @@ class Table:
             rows = rows.hint("rebalance", *self._levels)
         return rows.write.partitionBy(self._levels)
 
-    def _refuse_archive(self) -> None:
+    def _overwrite(self, rows: DataFrame, scope: str) -> None:
         if self.archive:
             raise ValueError(f"{self.path} builds on the read-only {self.archive}; it can only be added to.")
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write a job's result as the table at `path`, replacing its data and schema, and read it back."""
+def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a result as the table `name` in `folder`, replacing its data and schema, and read it back."""
+    path = f"{folder}/{name}"
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

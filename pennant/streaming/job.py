@@ -42,9 +42,8 @@ class StreamJob:
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Written out, the batch is computed once however often it is read, and is merged in the
             # caller's session, which unlike a stream's own has adaptive execution.
-            staging = f"{checkpoint}/current_batch"
-            store(batch, staging)
-            self.store_batch(spark.read.schema(batch.schema).parquet(staging), batch_id)
+            store(batch, checkpoint, "current_batch")
+            self.store_batch(spark.read.schema(batch.schema).parquet(f"{checkpoint}/current_batch"), batch_id)
 
         files = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -69,14 +68,13 @@ class StreamJob:
     def replay(self, rows: DataFrame, arrival: Column) -> DataFrame:
         """Feed a stored table through the job as it would have landed, and return the stored result.
 
-        The rows land in thirds, in order of the non-null `arrival`. The job takes the first two in separate
+        The rows land in thirds, in order of the number `arrival`. The job takes the first two in separate
         batches and stops; it resumes from its saved position when the last third has landed.
         """
         spark = self.result.spark
         folder = scratch_folder(spark, "replay")
         landing, checkpoint = Table(spark, f"{folder}/landing", self.schema), f"{folder}/checkpoint"
-        first, second = rows.agg(F.percentile_approx(arrival, [1 / 3, 2 / 3], 100)).first()[0] or (None, None)
-        first, second = (F.lit(str(cut)).try_cast(rows.select(arrival).dtypes[0][1]) for cut in (first, second))
+        first, second = rows.agg(F.percentile_approx(arrival, [1 / 3, 2 / 3], 100)).first()[0] or (0, 0)
 
         landing.append(rows.where(arrival <= first))
         landing.append(rows.where((arrival > first) & (arrival <= second)))

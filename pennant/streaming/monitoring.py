@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennant.functions.times import hour_start, hours_between
-from pennant.plans.ingest.documents import fetched, team_entries
+from pennant.plans.ingest.documents import fetched, readable
 from pennant.schemas import PAYLOADS
 from pennant.sources.tables import by_date
 from pennant.sources.warehouse import Warehouse
@@ -20,8 +20,11 @@ def feed_health_stream(warehouse: Warehouse) -> StreamJob:
         league_id bigint, hour_start timestamp_ntz, payload_count bigint, failed_fetches bigint,
         unreadable_count bigint, late_count bigint, payload_bytes bigint"""
     table = warehouse.table("feed_health", schema, by_date("landed_on", F.col("hour_start").cast("date")))
-    key = ["league_id", "hour_start"]
-    return StreamJob(PAYLOADS, hourly_health, "update", lambda hours, _: table.replace(hours, key), table)
+
+    def upsert(hours: DataFrame, _: int) -> None:
+        table.replace(hours, on=["league_id", "hour_start"])
+
+    return StreamJob(PAYLOADS, hourly_health, "update", upsert, table)
 
 
 def hourly_health(payloads: DataFrame) -> DataFrame:
@@ -29,7 +32,7 @@ def hourly_health(payloads: DataFrame) -> DataFrame:
     return payloads.groupBy("league_id", hour_start(F.col("landed_at")).alias("hour_start")).agg(
         F.count("*").alias("payload_count"),
         F.count_if(~fetched()).alias("failed_fetches"),
-        F.count_if(fetched() & team_entries().isNull()).alias("unreadable_count"),
+        F.count_if(fetched() & ~readable()).alias("unreadable_count"),
         F.count_if(F.col("landed_at").cast("date") > F.col("snapshot_date")).alias("late_count"),
         F.sum(F.coalesce(F.octet_length("payload"), F.lit(0))).alias("payload_bytes"),
     )
@@ -46,9 +49,11 @@ def feed_silences_stream(warehouse: Warehouse, hours: float = SILENCE_HOURS) ->
         raise ValueError("A daily feed's silence must be allowed at least 24 hours.")
     schema = "feed_id bigint, silent_from timestamp_ntz, resumed_at timestamp_ntz"
     table = warehouse.table("feed_silences", schema)
-    return StreamJob(
-        PAYLOADS, _daily_deliveries, "complete", lambda days, _: table.overwrite(_silences(days, hours)), table
-    )
+
+    def replace_alerts(days: DataFrame, _: int) -> None:
+        table.overwrite(_silences(days, hours))
+
+    return StreamJob(PAYLOADS, _daily_deliveries, "complete", replace_alerts, table)
 
 
 def _daily_deliveries(payloads: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ in the shared folder, and returns the table that the job stored.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pennant.functions.times import epoch_hours
 from pennant.sources.dataset import read_history, read_payloads, read_table
 from pennant.sources.warehouse import scratch_warehouse
 from pennant.streaming import monitoring, snapshots, standings, verdicts
@@ -15,7 +16,7 @@ from pennant.streaming import monitoring, snapshots, standings, verdicts
 def stream_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that results from ingesting, validating and loading the documents as they land."""
     job = snapshots.snapshot_stream(scratch_warehouse(spark, data_dir))
-    return job.replay(read_payloads(spark, data_dir), F.col("landed_at"))
+    return job.replay(read_payloads(spark, data_dir), epoch_hours(F.col("landed_at")))
 
 
 def stream_snapshot_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def stream_snapshot_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's current record, maintained as history rows are loaded."""
     job = standings.latest_standings_stream(scratch_warehouse(spark, data_dir))
-    return job.replay(read_history(spark, data_dir), F.col("ingested_at"))
+    return job.replay(read_history(spark, data_dir), epoch_hours(F.col("ingested_at")))
 
 
 def stream_leader_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +40,10 @@ def stream_leader_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's landed documents per hour: volume, failed fetches, unreadable answers and late days."""
     job = monitoring.feed_health_stream(scratch_warehouse(spark, data_dir))
-    return job.replay(read_payloads(spark, data_dir), F.col("landed_at"))
+    return job.replay(read_payloads(spark, data_dir), epoch_hours(F.col("landed_at")))
 
 
 def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on feeds that delivered nothing for more than 36 hours."""
     job = monitoring.feed_silences_stream(scratch_warehouse(spark, data_dir))
-    return job.replay(read_table(spark, data_dir, "standings_payloads"), F.col("landed_at"))
+    return job.replay(read_table(spark, data_dir, "standings_payloads"), epoch_hours(F.col("landed_at")))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.plans.ingest.documents import judge_payloads
-from pennant.plans.ingest.job import LANDING_ORDER, accepted_days, store_judged
+from pennant.plans.ingest.job import LANDING_ORDER, accepted_days, store_judged, write_days
 from pennant.plans.quality.discovery import unlogged
 from pennant.plans.quality.verdicts import judge_snapshots
 from pennant.schemas import FEED_DAY, PAYLOADS, SNAPSHOT
 from pennant.session import run_together
-from pennant.sources.scratch import pin, pin_counted, pin_measured
+from pennant.sources.scratch import pin, pin_counted
 from pennant.sources.warehouse import Warehouse
 from pennant.streaming.job import StreamJob
 
@@ -45,7 +45,7 @@ def _store(warehouse: Warehouse, judged: DataFrame) -> None:
 def _log_verdicts(warehouse: Warehouse, days: DataFrame) -> None:
     new, count = pin_counted(unlogged(days, warehouse.log.read()))
     if count:
-        verdicts = judge_snapshots(new, _team_rows(new), warehouse.spec)
+        verdicts = judge_snapshots(new, new.select(*SNAPSHOT, F.inline("rows")), warehouse.spec)
         landed = new.select(*SNAPSHOT, F.col("landed_at").alias("validated_at"))
         warehouse.log.append(verdicts.join(landed, SNAPSHOT))
 
@@ -58,12 +58,7 @@ def _load(warehouse: Warehouse, days: DataFrame) -> None:
     history = warehouse.history
     source = F.min(F.struct(F.col("ingested_at").alias("landed_at"), "payload_id"))
     loaded = history.read_partitions_of(days).groupBy(FEED_DAY).agg(source.alias("loaded"))
-    is_new, is_earlier = F.isnull("loaded"), F.struct(*LANDING_ORDER) < F.col("loaded")
-    days, displaced = pin_measured(days.join(loaded, FEED_DAY, "left"), F.count_if(is_earlier))
-    if displaced:
-        history.replace(_team_rows(days.where(is_earlier)), on=FEED_DAY)
-    history.append(_team_rows(days.where(is_new)), whole=FEED_DAY)
-
-
-def _team_rows(days: DataFrame) -> DataFrame:
-    return days.select("*", F.inline("rows"), F.col("landed_at").alias("ingested_at"))
+    is_earlier = F.struct(*LANDING_ORDER) < F.col("loaded")
+    wanted = days.join(loaded, FEED_DAY, "left").where(F.isnull("loaded") | is_earlier)
+    wanted = pin(wanted.withColumn("ingested_at", F.col("landed_at")))
+    write_days(history, wanted, FEED_DAY, displaces=F.isnotnull("loaded"))

@@ -19,7 +19,11 @@ def latest_standings_stream(warehouse: Warehouse) -> StreamJob:
         feed_id bigint, team string, snapshot_date date, wins double, losses double, win_pct double,
         ingested_at timestamp_ntz"""
     table = warehouse.table("latest_standings", schema, by_bucket("feed_id", warehouse.buckets))
-    return StreamJob(HISTORY, current_records, "update", lambda teams, _: table.replace(teams, FEED_TEAM), table)
+
+    def upsert(teams: DataFrame, _: int) -> None:
+        table.replace(teams, on=FEED_TEAM)
+
+    return StreamJob(HISTORY, current_records, "update", upsert, table)
 
 
 def leader_cards_stream(warehouse: Warehouse, selection: Selection = SAVED_SELECTION) -> StreamJob:

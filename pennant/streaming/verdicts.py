@@ -4,49 +4,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.functions.names import name_date
-from pennant.operators.joins import join_lookup
-from pennant.plans.quality.verdicts import lacks_required_value, with_status
+from pennant.operators.joins import Lookup, join_lookup
+from pennant.plans.quality.verdicts import judge_snapshots
 from pennant.schemas import RAW, SNAPSHOT, VERDICTS
 from pennant.sources.scratch import pin
-from pennant.sources.tables import by_bucket, by_date
+from pennant.sources.tables import Partition, by_bucket, by_date
 from pennant.sources.warehouse import Warehouse
 from pennant.streaming.job import StreamJob
 
-_TALLY_KEY = [*SNAPSHOT, "team"]
+_PIECES = """
+    feed_id bigint, snapshot_name string, team string, wins double, losses double, win_pct double,
+    batch_id bigint"""
 
 
 def verdict_stream(warehouse: Warehouse) -> StreamJob:
     """Keep `live_verdicts` current for every snapshot that has rows. A later row can overturn a PASS.
 
-    The state is one tally per snapshot and team rather than a set of teams per snapshot, so a snapshot of
-    any size is counted exactly and by many tasks. Each batch stores the tallies that changed and judges
-    their snapshots again.
+    An exact team count must remember every name for good, which would make Spark's state as large as the
+    data. The pieces are kept in a table instead, in folders of their own batch so that a replay overwrites
+    them, and each batch judges again just the snapshots that it touched.
     """
     spec = warehouse.spec
-    month = by_date("name_month", F.trunc(name_date(F.col("snapshot_name"), spec.prefix), "month"))
-    layout = (month, by_bucket("feed_id", warehouse.buckets))
-    tally_schema = "feed_id bigint, snapshot_name string, team struct<name: string>, rows bigint, nulls bigint"
-    tallies = warehouse.table("team_tallies", tally_schema, *layout)
-    verdicts = warehouse.table("live_verdicts", VERDICTS, *layout)
-
-    def tally(rows: DataFrame) -> DataFrame:
-        # Inside a struct, a null name is a key like any other.
-        team = F.struct(F.col("team").alias("name")).alias("team")
-        return (
-            rows.where(F.col("snapshot_name").startswith(spec.prefix))
-            .groupBy(*SNAPSHOT, team)
-            .agg(F.count("*").alias("rows"), F.count_if(lacks_required_value()).alias("nulls"))
-        )
-
-    def judge(changed: DataFrame, _: int) -> None:
-        tallies.replace(changed, on=_TALLY_KEY)
-        snapshots = changed.select(SNAPSHOT).distinct()
-        current = join_lookup(tallies.read_partitions_of(snapshots), snapshots, SNAPSHOT, "left_semi")
-        profiles = current.groupBy(SNAPSHOT).agg(
-            F.sum("rows").alias("total_rows"),
-            F.count("*").alias("distinct_teams"),
-            F.sum("nulls").alias("null_issues"),
-        )
-        verdicts.replace(pin(with_status(profiles, spec)), on=SNAPSHOT)
-
-    return StreamJob(RAW, tally, "update", judge, verdicts)
+    week = by_date("name_week", F.trunc(name_date(F.col("snapshot_name"), spec.prefix), "week"))
+    pieces = warehouse.table("snapshot_pieces", _PIECES, week, Partition("batch_id", "bigint"))
+    verdicts = warehouse.table("live_verdicts", VERDICTS, week, by_bucket("feed_id", warehouse.buckets))
+
+    def snapshot_rows(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("snapshot_name").startswith(spec.prefix))
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        pieces.overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
+        touched = Lookup.of(batch.select(SNAPSHOT).distinct())
+        rows = join_lookup(pieces.read_partitions_of(touched.rows), touched, SNAPSHOT, "left_semi")
+        verdicts.replace(pin(judge_snapshots(touched.rows, rows, spec)), on=SNAPSHOT)
+
+    return StreamJob(RAW, snapshot_rows, "append", judge, verdicts)
