@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pennant import schemas
 from pennant.plans.dimension.build import rebuild_dimension
@@ -17,11 +18,15 @@ from pennant.plans.ingest.fetch import fetch_standings
 from pennant.plans.ingest.job import ingest, read_landed
 from pennant.plans.load.corrections import merge_corrections
 from pennant.plans.load.daily import run_daily
+from pennant.plans.load.deduplicate import deduplicate
 from pennant.plans.load.jobs import load_full, load_incremental, load_stranded
-from pennant.plans.load.publish import publish
+from pennant.plans.load.publish import publish, published
+from pennant.plans.report.team_summary import TeamSummary
 from pennant.registry import named_queries
 from pennant.session import build_session
-from pennant.sources.dataset import table_path
+from pennant.sources.dataset import read_history, table_path
+from pennant.sources.files import read_document_files
+from pennant.sources.namespace import read_namespace
 from pennant.sources.warehouse import DEFAULT_BUCKETS, Warehouse
 from pennant.sources.web import AnswerSource, HttpSource, RecordedSource
 from pennant.spec import DEFAULT_SPEC, SnapshotSpec
@@ -66,7 +71,7 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn landed documents into raw snapshots."""
-    report = ingest(_warehouse(spark, options), read_landed(spark, options.landing))
+    report = ingest(_warehouse(spark, options), _payloads(spark, options))
     print(f"Stored {report.stored_snapshots} snapshots.")
     return report.failed_feeds
 
@@ -96,8 +101,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Ingest, load and publish."""
-    payloads = read_landed(spark, options.landing)
-    return run_daily(_warehouse(spark, options), payloads, options.run_time).failed_feeds
+    return run_daily(_warehouse(spark, options), _payloads(spark, options), options.run_time).failed_feeds
 
 
 def _dimension(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -125,6 +129,26 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     publish(warehouse, options.run_time)
 
 
+def _import_tables(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add one feed's table-per-day snapshots from a catalog database to the raw store."""
+    warehouse = _warehouse(spark, options)
+    catalog, raw = read_namespace(spark, options.database, options.feed_id, options.league_id, warehouse.spec)
+    untraced = raw.withColumns({"payload_id": F.lit(None), "landed_at": F.lit(None)})
+    warehouse.raw.replace(untraced, on=schemas.SNAPSHOT)
+    warehouse.catalog.replace(catalog, on=["feed_id", "table_name"])
+
+
+def _deduplicate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a copy of the history with one row per feed, date and team."""
+    deduplicate(read_history(spark, options.data), options.target)
+
+
+def _summarize(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the stored team summary up to the last published run."""
+    warehouse = _warehouse(spark, options)
+    TeamSummary(spark, f"{warehouse.root}/team_summary").refresh(published(warehouse).history)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from landed files."""
     job = STREAMS[options.job](_warehouse(spark, options))
@@ -145,6 +169,10 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, spec, options.buckets)
 
 
+def _payloads(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return (read_document_files if options.json_files else read_landed)(spark, options.landing)
+
+
 def _source(spark: SparkSession, options: argparse.Namespace) -> AnswerSource:
     if options.recorded:
         return RecordedSource(spark.read.schema(schemas.RESPONSES).parquet(options.recorded))
@@ -167,7 +195,9 @@ def _parser() -> argparse.ArgumentParser:
     timed = argparse.ArgumentParser(add_help=False)
     timed.add_argument("--run-time", type=_utc, default="now", help="ISO time; pass it again to retry a run")
     landing = argparse.ArgumentParser(add_help=False)
-    landing.add_argument("--landing", required=True, help="folder of landed Parquet files")
+    landing.add_argument("--landing", required=True, help="folder of landed files")
+    documents = argparse.ArgumentParser(add_help=False, parents=[landing])
+    documents.add_argument("--json-files", action="store_true", help="the landed files are JSON documents")
     web = argparse.ArgumentParser(add_help=False)
     web.add_argument("--feeds", required=True, help="Parquet table of feeds")
     web.add_argument("--recorded", help="Parquet table of responses to use instead of the network")
@@ -184,14 +214,20 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add("import", _import, data, warehouse, timed)
+    tables = add("import-tables", _import_tables, warehouse)
+    tables.add_argument("--database", required=True)
+    tables.add_argument("--feed-id", type=int, required=True)
+    tables.add_argument("--league-id", type=int, required=True)
     add("fetch", _fetch, web, landing, timed)
-    add("ingest", _ingest, landing, warehouse)
+    add("ingest", _ingest, documents, warehouse)
     load = add("load", _load, warehouse, timed)
     load.add_argument("--full", action="store_true", help="judge all snapshots anew and replace the log")
     load.add_argument("--skip-failures", action="store_true", help="load a feed's sound days in any case")
     add("resume", _resume, warehouse, timed)
     add("merge", _merge, warehouse, timed)
-    add("daily", _daily, landing, warehouse, timed)
+    add("daily", _daily, documents, warehouse, timed)
+    add("deduplicate", _deduplicate, data).add_argument("--target", required=True, help="folder for the copy")
+    add("summarize", _summarize, warehouse)
     dimension = add("dimension", _dimension, web, warehouse)
     dimension.add_argument("--mapping", required=True, help="Parquet table of team codes")
     dimension.add_argument("--cache", help="folder in which obtained logos are kept for later runs")

@@ -63,8 +63,9 @@ def join_lookup(
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, hot: DataFrame, on: list[str], how: str) -> DataFrame:
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(_MAX_SALTS))
-    # A salt made from the row's content sends it to the same place when a lost task is run again.
-    # Exact copies share a salt; adaptive execution splits those.
-    salted = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    # The input partition sets exact copies apart. Unlike a random number or a row's position, it and the
+    # content are the same when a lost task is run again, so the row goes to the same place.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
+    salted = rows.join(hot, on, "left").withColumn("_salt", salt)
     copies = lookup.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")

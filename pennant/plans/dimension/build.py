@@ -52,7 +52,7 @@ def rebuild_dimension(
     spec: SnapshotSpec = DEFAULT_SPEC,
     cache_path: str | None = None,
 ) -> Dimension:
-    """Replace `target`/team_dimension and `target`/dimension_violations, and return both as stored."""
+    """Replace the tables `team_dimension` and `dimension_violations` in `target`, and read both back."""
     built = build_dimension(feeds, codes, source, spec, cache_path)
     violations = store(built.violations, target, "dimension_violations")
     return Dimension(store(built.teams, target, "team_dimension"), violations)

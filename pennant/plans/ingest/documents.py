@@ -52,7 +52,9 @@ def with_team_rows(payloads: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> Da
         )
         return F.struct(entry["team"]["displayName"].alias("team"), *measures)
 
-    return _with_column_once(payloads, "rows", F.transform(team_entries(), team_row))
+    # Spark copies a plain column's expression into every filter on it, and would parse each document
+    # several times. It never does so with the output of a generator.
+    return payloads.withColumn("rows", F.explode(F.array(F.transform(team_entries(), team_row))))
 
 
 def judge_payloads(payloads: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
@@ -69,7 +71,8 @@ def judge_payloads(payloads: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> Da
         .otherwise(broken_rules(figures, spec))
     )
     return (
-        _with_column_once(with_team_rows(payloads, spec), "violations", violations)
+        with_team_rows(payloads, spec)
+        .withColumn("violations", violations)
         .withColumn("accepted", ~F.array_contains("violations.blocking", True))
         .withColumn("payload", F.when(~F.col("accepted"), F.col("payload")))
     )
@@ -118,9 +121,3 @@ def _stat_value(stat: Column) -> Column:
 
 def _entry_no() -> Column:
     return (F.col("at") + 1).cast("long").alias("entry_no")
-
-
-def _with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    # Spark copies a plain column's expression into every filter on it, and would parse each document
-    # several times. It never does so with the output of a generator.
-    return rows.withColumn(name, F.explode(F.array(value)))

@@ -1,18 +1,19 @@
 """The ingest job: landed documents become raw snapshots, or go to the quarantine."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.functions.names import snapshot_name
 from pennant.operators.picks import best_per_key
 from pennant.plans.ingest.documents import judge_payloads
+from pennant.plans.quality.discovery import list_snapshots
 from pennant.schemas import FEED_DAY, PAYLOADS, REQUIRED, SNAPSHOT
 from pennant.session import run_together
 from pennant.sources.dataset import spread
 from pennant.sources.scratch import pin
-from pennant.sources.tables import Table
 from pennant.sources.warehouse import Warehouse
 from pennant.spec import DEFAULT_SPEC, SnapshotSpec
 
@@ -62,12 +63,13 @@ def ingest(warehouse: Warehouse, payloads: DataFrame) -> IngestReport:
 def store_judged(warehouse: Warehouse, judged: DataFrame) -> IngestReport:
     """The writing half of `ingest`, for payloads that have been judged and checkpointed."""
     rejected = judged.where(~F.col("accepted"))
-    stored, _ = run_together(
+    stored_rows, _ = run_together(
         warehouse.spark,
         lambda: _store_snapshots(warehouse, accepted_days(judged, warehouse.spec)),
         lambda: warehouse.rejected_payloads.replace(rejected, on=["feed_id", *LANDING_ORDER]),
     )
-    return IngestReport(stored, rejected.groupBy("feed_id").agg(F.count("*").alias("failures")))
+    failed_feeds = rejected.groupBy("feed_id").agg(F.count("*").alias("failures"))
+    return IngestReport(stored_rows // warehouse.spec.expected_teams, failed_feeds)
 
 
 def accepted_days(judged: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC, *, first: bool = False) -> DataFrame:
@@ -78,31 +80,20 @@ def accepted_days(judged: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC, *, first
     )
 
 
-def write_days(table: Table, days: DataFrame, key: list[str], displaces: Column) -> int:
-    """Write the team rows of checkpointed `accepted_days`, and return the number of days.
-
-    Most days are new and are simply appended. Only one that `displaces` a stored day rewrites its folder.
-    """
-    day_counts = dict(days.groupBy(displaces).count().collect())
-    rows = days.select("*", F.inline("rows"))
-    if day_counts.get(True):
-        table.replace(rows.where(displaces), on=key)
-    if day_counts.get(False):
-        table.append(rows.where(~displaces), whole=key)
-    return sum(day_counts.values())
-
-
 def _store_snapshots(warehouse: Warehouse, days: DataFrame) -> int:
     # A stored day gives way only to a document that landed after its own, whichever is ingested first.
     landing = F.struct(*LANDING_ORDER)
     stored = warehouse.raw.read_partitions_of(days).groupBy(SNAPSHOT).agg(F.max(landing).alias("stored"))
     newer = days.join(stored, SNAPSHOT, "left").where(F.isnull("stored") | (landing > F.col("stored")))
-    newer = pin(newer.withColumn("tied_games", F.lit(None)))
-    count = write_days(warehouse.raw, newer, SNAPSHOT, displaces=F.isnotnull("stored"))
 
+    listed = list_snapshots(warehouse.catalog.read(), warehouse.spec).toDF(*SNAPSHOT, "stored")
+    entries = days.select(SNAPSHOT).withColumn("column_names", F.lit(_INGESTED_COLUMNS))
+    entries = entries.join(listed, SNAPSHOT, "left").where(~F.col("stored").eqNullSafe(F.col("column_names")))
+
+    newer, entries = run_together(warehouse.spark, partial(pin, newer), partial(pin, entries))
+    rows = newer.select("*", F.inline("rows"), F.lit(None).alias("tied_games"))
+    row_count = warehouse.raw.upsert(rows, SNAPSHOT, displaces=F.isnotnull("stored"))
     # The catalog comes second, so that a load never finds a listed snapshot whose rows are still missing.
-    entries = days.select(
-        "feed_id", F.col("snapshot_name").alias("table_name"), F.lit(_INGESTED_COLUMNS).alias("column_names")
-    )
-    warehouse.catalog.replace(entries, on=["feed_id", "table_name"])
-    return count
+    entries = entries.withColumnRenamed("snapshot_name", "table_name")
+    warehouse.catalog.upsert(entries, ["feed_id", "table_name"], displaces=F.isnotnull("stored"))
+    return row_count

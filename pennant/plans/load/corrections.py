@@ -54,8 +54,7 @@ def _apply(history: Table, compared: DataFrame) -> None:
     )
     surviving = compared.where(~F.col("change_type").eqNullSafe("delete"))
     rows = join_lookup(surviving, days.where("differs"), FEED_DAY)
-    history.replace(rows.where("was_loaded"), on=FEED_DAY)
-    history.append(rows.where(~F.col("was_loaded")), whole=FEED_DAY)
+    history.upsert(rows, FEED_DAY, displaces=F.col("was_loaded"))
 
 
 def _compare(wanted: DataFrame, loaded: DataFrame) -> DataFrame:

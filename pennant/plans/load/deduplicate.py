@@ -7,6 +7,7 @@ from pennant.functions.times import earliness
 from pennant.operators.joins import join_lookup
 from pennant.plans.days import dated_rows
 from pennant.schemas import FEED_DAY, HISTORY, MEASURES
+from pennant.sources.dataset import table_path
 from pennant.sources.tables import Table, by_date, store
 
 _KEY = [*FEED_DAY, "team"]
@@ -14,15 +15,17 @@ _VALUES = ["league_id", *MEASURES, "season", "ingested_at"]
 
 
 def deduplicate(history: DataFrame, target: str) -> DataFrame:
-    """Write `target`/history with one row per feed, date and team, and return it.
+    """Write a history with one row per feed, date and team into another dataset, `target`, and return it.
 
-    The clean history has a folder per date. Everything left out goes to `target`/quarantine.
+    The clean history has a folder per date. Everything left out goes to the table `history_quarantine`.
     """
-    schema = f"{HISTORY}, copies bigint"
-    table = Table(history.sparkSession, f"{target}/history", schema, (by_date("snapshot_date"),))
+    path = table_path(target, "standings_history")
+    table = Table(history.sparkSession, path, f"{HISTORY}, copies bigint", (by_date("snapshot_date"),))
+    if set(history.inputFiles()) & set(table.read().inputFiles()):
+        raise ValueError(f"The history cannot be rewritten in place; choose a target other than {target}.")
     table.overwrite(first_loads(history))
     clean = table.read()
-    store(left_out(history, clean), target, "quarantine")
+    store(left_out(history, clean), target, "history_quarantine")
     return clean
 
 

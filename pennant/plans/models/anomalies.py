@@ -14,6 +14,7 @@ from pennant.plans.audit.plausibility import PCT_TOLERANCE, pct_error
 from pennant.plans.days import TOTALS, in_date_order, team_days
 from pennant.plans.quality.verdicts import judge_snapshots, passed
 from pennant.schemas import FEED_DAY, REQUIRED, SNAPSHOT
+from pennant.sources.dataset import table_path
 from pennant.sources.tables import store
 from pennant.spec import DEFAULT_SPEC, SnapshotSpec
 
@@ -87,7 +88,8 @@ def train(signals: DataFrame, folder: str) -> None:
 
 def score(signals: DataFrame, folder: str, threshold: float = ANOMALY_SCORE) -> DataFrame:
     """Per unloaded day: its `anomaly_score`, the `main_signal` behind it, `is_anomaly`, and all signals."""
-    learned = signals.sparkSession.read.schema(_MODEL).parquet(f"{folder}/{_MODEL_NAME}").dropna().collect()
+    model = signals.sparkSession.read.schema(_MODEL).parquet(table_path(folder, _MODEL_NAME))
+    learned = model.dropna().take(len(SIGNAL_RESOLUTION))
 
     def departure(signal: str, usual: float, spread: float) -> Column:
         distance = F.abs(F.col(signal) - usual) / max(spread, SIGNAL_RESOLUTION[signal])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pennant.plans.days import TOTALS, records_on, share_won
 from pennant.schemas import FEED_TEAM
+from pennant.sources.dataset import table_path
 from pennant.sources.tables import store
 
 HORIZON = timedelta(days=28)
@@ -44,7 +45,7 @@ def train(history: DataFrame, cutoff: date, folder: str, horizon: timedelta = HO
 
 def score(history: DataFrame, cutoff: date, folder: str, horizon: timedelta = HORIZON) -> DataFrame:
     """Per team, its record at the cutoff, `predicted_share`, and `actual_share` as far as it is known."""
-    model = history.sparkSession.read.schema(_MODEL).parquet(f"{folder}/{_MODEL_NAME}")
+    model = history.sparkSession.read.schema(_MODEL).parquet(table_path(folder, _MODEL_NAME))
     predicted = _padded_share(F.lit(model.first()["prior_games"]))
     return _outcomes(history, [(cutoff, cutoff + horizon)]).withColumn("predicted_share", predicted)
 

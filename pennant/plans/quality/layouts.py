@@ -10,6 +10,7 @@ from pennant.operators.joins import Lookup, join_lookup
 from pennant.plans.quality.discovery import NAME_ORDER
 from pennant.schemas import RAW, REQUIRED, SNAPSHOT
 from pennant.session import run_together
+from pennant.sources.dataset import table_path
 from pennant.sources.scratch import pin, scratch_folder
 from pennant.sources.tables import store
 
@@ -47,7 +48,7 @@ def column_conflicts(snapshots: DataFrame) -> DataFrame:
 def union_strict(snapshots: DataFrame, raw: DataFrame, target: str) -> DataFrame:
     """The rows of the feeds whose snapshots all have the same columns, in any order.
 
-    The other feeds give no rows; their `column_conflicts` are written to `target`/refused_feeds.
+    The other feeds give no rows; their `column_conflicts` become the table `refused_feeds` in `target`.
     """
     refused = store(column_conflicts(snapshots), target, "refused_feeds").select("feed_id").distinct()
     accepted = join_lookup(snapshots, refused, ["feed_id"], "left_anti")
@@ -74,7 +75,7 @@ def write_by_layout(snapshots: DataFrame, raw: DataFrame, target: str) -> list[s
         store(staged.where(F.col("layout") == label).select(label.split("-")), target, label)
 
     run_together(spark, *(partial(write, label) for label in labels))
-    return [f"{target}/{label}" for label in labels]
+    return [table_path(target, label) for label in labels]
 
 
 def read_layouts(spark: SparkSession, folders: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
-"""A dataset: a folder of read-only input tables, each a Parquet file or folder called NAME.parquet."""
+"""A dataset: a folder of tables, each a Parquet file or folder called NAME.parquet. A warehouse is one."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pennant.schemas import INPUT_TABLES
 
@@ -11,8 +12,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    """An input table, with just its declared columns however it is partitioned."""
+    schema = StructType.fromDDL(INPUT_TABLES[name])
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(schema.fieldNames())
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:

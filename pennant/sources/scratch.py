@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="pennant-")
-    if context.getCheckpointDir() is None:
+    folder = folder.rstrip("/")
+    if f"{urlsplit(folder).path}/" not in f"{context.getCheckpointDir()}/":
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pennant.operators.joins import Lookup, join_lookup
+from pennant.sources.dataset import table_path
 
 
 @dataclass(frozen=True)
@@ -115,6 +116,19 @@ class Table:
             rows = join_lookup(neighbours, keys, on, "left_anti").unionByName(rows)
         self.overwrite_partitions(rows)
 
+    def upsert(self, rows: DataFrame, on: Sequence[str], displaces: Column) -> int:
+        """`replace`, for a caller who knows which keys are stored already; returns the number of rows.
+
+        Only the rows that `displaces` marks cause folders to be rewritten. The others are appended, each
+        key's rows in one file. Nothing is written if there are no rows. `rows` is read several times.
+        """
+        counts = dict(rows.groupBy(displaces).count().collect())
+        if counts.get(True):
+            self.replace(rows.where(displaces), on)
+        if counts.get(False):
+            self.append(rows.where(~displaces), whole=on)
+        return sum(counts.values())
+
     @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
@@ -138,7 +152,8 @@ class Table:
 
     def _combine(self, stored: DataFrame | None, archived: DataFrame | None) -> DataFrame:
         if stored is None:
-            stored = self.spark.range(0).select().limit(0).to(self._fields)
+            # The limit lets the optimizer see that there are no rows.
+            stored = self.spark.createDataFrame([], self._fields).limit(0)
         stored = stored.select(self.columns)
         return stored if archived is None else stored.unionByName(archived)
 
@@ -172,6 +187,6 @@ class Table:
 
 def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a result as the table `name` in `folder`, replacing its data and schema, and read it back."""
-    path = f"{folder}/{name}"
+    path = table_path(folder, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

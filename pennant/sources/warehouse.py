@@ -20,7 +20,7 @@ DEFAULT_BUCKETS = 4
 
 @dataclass(frozen=True)
 class Warehouse:
-    """One folder per table under `root`.
+    """One folder per table under `root`, named so that `root` can also be read as a dataset.
 
     Attributes:
         buckets: Into how many folders the feeds of one day are divided. Replacing one feed's day rewrites
@@ -37,7 +37,7 @@ class Warehouse:
 
     def table(self, name: str, schema: str, *partitions: Partition) -> Table:
         """The table called `name` in this warehouse."""
-        return Table(self.spark, f"{self.root}/{name}", schema, partitions, self.archives.get(name))
+        return Table(self.spark, table_path(self.root, name), schema, partitions, self.archives.get(name))
 
     @property
     def raw(self) -> Table:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pennant.sources.scratch import scratch_folder
-from pennant.sources.tables import Table, store
+from pennant.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -38,19 +38,20 @@ class StreamJob:
         The query stops once it has taken all landed files, or with `every` ("5 minutes") keeps watching.
         """
         spark = self.result.spark
+        staging = scratch_folder(spark, "stream-batch")
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Written out, the batch is computed once however often it is read, and is merged in the
             # caller's session, which unlike a stream's own has adaptive execution.
-            store(batch, checkpoint, "current_batch")
-            self.store_batch(spark.read.schema(batch.schema).parquet(f"{checkpoint}/current_batch"), batch_id)
+            batch.write.mode("overwrite").parquet(staging)
+            self.store_batch(spark.read.schema(batch.schema).parquet(staging), batch_id)
 
         files = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(files.parquet(landing))
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{checkpoint}/position")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(handle)
             .start()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.plans.ingest.documents import judge_payloads
-from pennant.plans.ingest.job import LANDING_ORDER, accepted_days, store_judged, write_days
+from pennant.plans.ingest.job import LANDING_ORDER, accepted_days, store_judged
 from pennant.plans.quality.discovery import unlogged
 from pennant.plans.quality.verdicts import judge_snapshots
 from pennant.schemas import FEED_DAY, PAYLOADS, SNAPSHOT
@@ -60,5 +60,5 @@ def _load(warehouse: Warehouse, days: DataFrame) -> None:
     loaded = history.read_partitions_of(days).groupBy(FEED_DAY).agg(source.alias("loaded"))
     is_earlier = F.struct(*LANDING_ORDER) < F.col("loaded")
     wanted = days.join(loaded, FEED_DAY, "left").where(F.isnull("loaded") | is_earlier)
-    wanted = pin(wanted.withColumn("ingested_at", F.col("landed_at")))
-    write_days(history, wanted, FEED_DAY, displaces=F.isnotnull("loaded"))
+    rows = pin(wanted).select("*", F.inline("rows"), F.col("landed_at").alias("ingested_at"))
+    history.upsert(rows, FEED_DAY, displaces=F.isnotnull("loaded"))

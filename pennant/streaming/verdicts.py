@@ -8,7 +8,7 @@ from pennant.operators.joins import Lookup, join_lookup
 from pennant.plans.quality.verdicts import judge_snapshots
 from pennant.schemas import RAW, SNAPSHOT, VERDICTS
 from pennant.sources.scratch import pin
-from pennant.sources.tables import Partition, by_bucket, by_date
+from pennant.sources.tables import Partition, by_date
 from pennant.sources.warehouse import Warehouse
 from pennant.streaming.job import StreamJob
 
@@ -27,7 +27,7 @@ def verdict_stream(warehouse: Warehouse) -> StreamJob:
     spec = warehouse.spec
     week = by_date("name_week", F.trunc(name_date(F.col("snapshot_name"), spec.prefix), "week"))
     pieces = warehouse.table("snapshot_pieces", _PIECES, week, Partition("batch_id", "bigint"))
-    verdicts = warehouse.table("live_verdicts", VERDICTS, week, by_bucket("feed_id", warehouse.buckets))
+    verdicts = warehouse.table("live_verdicts", VERDICTS, week)
 
     def snapshot_rows(rows: DataFrame) -> DataFrame:
         return rows.where(F.col("snapshot_name").startswith(spec.prefix))

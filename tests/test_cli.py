@@ -6,12 +6,15 @@ import pytest
 
 from pennant import Warehouse
 from pennant.cli import FEEDS_FAILED, main
+from pennant.plans.audit.queries import snapshot_lineage_audit
 from pennant.plans.dimension.sql import BUILD_TEAM_DIMENSION
 from pennant.plans.load.publish import feed_overview, published
 from pennant.plans.load.sql import DAILY_REFRESH
+from pennant.plans.report.queries import standings_page_cards
 from pennant.plans.report.sql import SELECTOR_BOUNDS
-from pennant.schemas import PAYLOADS
-from tests.builders import REVISED, frame, payload
+from pennant.plans.report.team_summary import TeamSummary
+from pennant.schemas import PAYLOADS, RAW
+from tests.builders import REVISED, SOUND, frame, name_of, payload, raw_rows
 from tests.compare import assert_matches_sql, rows_of
 
 
@@ -41,12 +44,33 @@ def test_the_steps_can_be_run_one_by_one(spark, warehouse, tmp_path):
     assert main(["merge", *shared], spark) == 0
     assert rows_of(published(warehouse).history, "team") == [("Ants",), ("Cats",)]
 
+    assert main(["summarize", *shared], spark) == 0
+    assert TeamSummary(spark, f"{warehouse.root}/team_summary").read().count() == 2
+    assert main(["deduplicate", "--data", warehouse.root, "--target", f"{tmp_path}/clean"], spark) == 0
+    assert rows_of(standings_page_cards(spark, f"{tmp_path}/clean"), "most_losses_team") == [("Cats",)]
+
+
+def test_saved_tables_and_json_files_feed_one_history(spark, warehouse, tmp_path):
+    shared = ["--warehouse", warehouse.root, "--buckets", "2", "--expected-teams", "2"]
+    spark.sql("CREATE DATABASE old_days")
+    day = frame(spark, RAW, raw_rows(name_of(1), SOUND)).select("team", "wins", "losses", "win_pct")
+    day.write.saveAsTable(f"old_days.{name_of(1)}")
+    folder = tmp_path / "landing/league_id=1/feed_id=1/snapshot_date=2026-07-02"
+    folder.mkdir(parents=True)
+    (folder / "standings.json").write_text(payload(1)["payload"])
+
+    source = ["--database", "old_days", "--feed-id", "1", "--league-id", "1"]
+    assert main(["import-tables", *source, *shared], spark) == 0
+    assert main(["daily", "--landing", f"{tmp_path}/landing", "--json-files", *shared], spark) == 0
+    assert rows_of(snapshot_lineage_audit(spark, warehouse.root), "state") == [("loaded",)] * 2
+
 
 def test_recorded_answers_serve_the_commands_that_use_the_network(spark, awkward_data, tmp_path):
     web = ["--feeds", f"{awkward_data}/feeds.parquet", "--recorded", f"{awkward_data}/logo_responses.parquet"]
     mapping = ["--mapping", f"{awkward_data}/team_codes.parquet"]
     assert main(["dimension", *web, *mapping, "--warehouse", str(tmp_path)], spark) == FEEDS_FAILED
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/team_dimension"), BUILD_TEAM_DIMENSION, awkward_data)
+    dimension = spark.read.parquet(f"{tmp_path}/team_dimension.parquet")
+    assert_matches_sql(dimension, BUILD_TEAM_DIMENSION, awkward_data)
     assert main(["fetch", *web, "--landing", f"{tmp_path}/landing"], spark) == FEEDS_FAILED
     assert rows_of(spark.read.parquet(f"{tmp_path}/landing"), "http_status") == [(None,)] * 6
 

@@ -26,10 +26,11 @@ def test_a_feed_is_built_whole_or_reported_and_obtained_logos_are_reused(spark,
             raise TimeoutError(timeout)
         return 200, "x" * (32743 if url.endswith("3/light/bees_l.svg") else 32742)
 
-    spark.range(1).write.parquet(f"{tmp_path}/team_dimension")
+    stored = f"{tmp_path}/team_dimension.parquet"
+    spark.range(1).write.parquet(stored)
     built = rebuild(spark, tmp_path, first_day)
     assert rows_of(built.teams, "feed_id", "team_code") == [(1, "ANTS"), (1, "BEES")]
-    assert "id" not in spark.read.option("mergeSchema", True).parquet(f"{tmp_path}/team_dimension").columns
+    assert "id" not in spark.read.option("mergeSchema", True).parquet(stored).columns
     assert rows_of(built.violations) == [
         (2, "unavailable", "https://logos.test/2/dark/ants_d.svg", None),
         (3, "too_long", "https://logos.test/3/light/bees_l.svg", 32767),

@@ -30,5 +30,5 @@ def test_each_layout_is_stored_with_just_its_own_columns_in_its_own_order(spark,
 
 def test_a_refused_feed_is_reported_with_the_columns_that_differ(spark, tmp_path):
     assert rows_of(layouts.union_strict(*drifted(spark), str(tmp_path)), "feed_id") == [(1,)] * 4
-    report = spark.read.parquet(f"{tmp_path}/refused_feeds")
+    report = spark.read.parquet(f"{tmp_path}/refused_feeds.parquet")
     assert rows_of(report) == [(2, "losses", 1, 2), (2, "note", 1, 2), (2, "wins", 1, 2)]

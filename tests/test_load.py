@@ -174,9 +174,13 @@ def test_deduplication_accounts_for_every_row(spark, tmp_path):
     rows = [first, first, reloaded, history_row("Bees", 1, 1, day=2), undated, undated]
     clean = deduplicate(frame(spark, HISTORY, rows), str(tmp_path))
     assert rows_of(clean, "team", "wins", "copies") == [("Ants", 1.0, 3), ("Bees", 1.0, 1)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "reason", "wins", "copies") == [
+    quarantine = spark.read.parquet(f"{tmp_path}/history_quarantine.parquet")
+    assert rows_of(quarantine, "reason", "wins", "copies") == [
         ("duplicate", 1.0, 1),
         ("duplicate", 2.0, 1),
         ("undated", 5.0, 2),
     ]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/history/snapshot_date=2026-07-02"), "team") == [("Bees",)]
+    one_day = spark.read.parquet(f"{tmp_path}/standings_history.parquet/snapshot_date=2026-07-02")
+    assert rows_of(one_day, "team") == [("Bees",)]
+    with pytest.raises(ValueError, match="in place"):
+        deduplicate(clean, str(tmp_path))

@@ -34,8 +34,9 @@ def test_a_lookup_cannot_be_the_preserved_side(spark):
         join_lookup(spark.range(1), spark.range(1), ["id"], "full")
 
 
-def test_salting_spreads_a_hot_key_over_all_tasks(spark, as_on_a_cluster):
-    rows = spark.range(4000).withColumn("key", F.lit(0) * F.col("id"))
+@pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["different rows", "exact copies"])
+def test_salting_spreads_a_hot_key_over_all_tasks(spark, as_on_a_cluster, columns):
+    rows = spark.range(4000, numPartitions=100).withColumn("key", F.lit(0) * F.col("id")).select(columns)
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = join_lookup(rows, spark.range(3).toDF("key"), ["key"])
         per_task = Counter(task for (task,) in rows_of(joined.select(F.spark_partition_id())))

@@ -16,6 +16,7 @@ from pennant.plans.report import queries as report
 from pennant.plans.report import sql as report_sql
 from pennant.plans.trends import queries as trends
 from pennant.plans.trends import sql as trends_sql
+from pennant.registry import named_queries
 from pennant.streaming import queries as streaming
 from pennant.streaming import sql as streaming_sql
 from tests.compare import assert_matches_sql
@@ -92,9 +93,26 @@ STATEMENTS = {
     streaming.stream_feed_silences: streaming_sql.FEED_SILENCES,
 }
 
+# These have brute-force or accuracy tests of their own.
+WITHOUT_SQL = {
+    "approx_distinct_teams",
+    "approx_win_pct_quantiles",
+    "regressed_win_pct",
+    "simplified_trend_lines",
+    "snapshot_anomaly_scores",
+    "snapshot_failure_risk",
+    "team_trend_clusters",
+    "unmapped_team_suggestions",
+    "win_share_forecast",
+}
+
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
+def test_no_query_goes_unchecked():
+    assert {name for name, query in named_queries().items() if query not in STATEMENTS} == WITHOUT_SQL
+
+
 @each_query
 def test_on_the_sample_tables(spark, small_data, query):
     assert_matches_sql(query(spark, small_data), STATEMENTS[query], small_data)
