@@ -4,6 +4,7 @@ Spark stages a write and commits it once every task has succeeded, so a lost exe
 behind. Plain Parquet has no transactions beyond that: give each table one writer at a time.
 """
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from pennant.operators.joins import Lookup, join_lookup
 from pennant.sources.dataset import table_path
 
+_ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
+
 
 @dataclass(frozen=True)
 class Partition:
@@ -87,7 +90,10 @@ class Table:
         Rows that agree in the `whole` columns go into one file. Files appear one at a time, so even a
         commit that is cut short shows each such group entirely or not at all. Only name small groups.
         """
-        self._writer(rows, whole).mode("append").parquet(self.path)
+        # By default all appends stage their files in the same folder, and a commit moves in whatever lies
+        # there, including what a killed run left. A number of its own gives this append its own folder.
+        writer = self._writer(rows, whole).option(_ATTEMPT_NUMBER, secrets.randbits(31))
+        writer.mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table's data and schema with `rows`, which must not be read from this table."""
@@ -100,8 +106,8 @@ class Table:
         self._overwrite(rows, "dynamic")
 
     def import_files(self, path: str) -> None:
-        """Replace the table with the rows of other Parquet files; a column that they lack is null."""
-        self.overwrite(self.spark.read.schema(self.schema).parquet(path))
+        """Append the rows of other Parquet files; a column that they lack is null."""
+        self.append(self.spark.read.schema(self.schema).parquet(path))
 
     def replace(self, rows: DataFrame, on: Sequence[str]) -> None:
         """Store `rows` in place of all stored rows with the same `on` values, and keep the others.

@@ -53,12 +53,13 @@ def _log_verdicts(warehouse: Warehouse, days: DataFrame) -> None:
 def _load(warehouse: Warehouse, days: DataFrame) -> None:
     """Append the days that the history lacks, and replace those that it has from a later document.
 
-    The ingest rules include those of a verdict, so an accepted day needs no gate.
+    A day whose document is unknown stays as it was loaded. The ingest rules include those of a verdict,
+    so an accepted day needs no gate.
     """
     history = warehouse.history
     source = F.min(F.struct(F.col("ingested_at").alias("landed_at"), "payload_id"))
     loaded = history.read_partitions_of(days).groupBy(FEED_DAY).agg(source.alias("loaded"))
-    is_earlier = F.struct(*LANDING_ORDER) < F.col("loaded")
+    is_earlier = F.isnotnull("loaded.payload_id") & (F.struct(*LANDING_ORDER) < F.col("loaded"))
     wanted = days.join(loaded, FEED_DAY, "left").where(F.isnull("loaded") | is_earlier)
     rows = pin(wanted).select("*", F.inline("rows"), F.col("landed_at").alias("ingested_at"))
     history.upsert(rows, FEED_DAY, displaces=F.isnotnull("loaded"))

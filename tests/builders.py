@@ -4,7 +4,10 @@ import json
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pennant import SnapshotSpec, Warehouse, schemas
 
@@ -33,7 +36,9 @@ def name_of(day: int) -> str:
 
 
 def frame(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
+    """The rows as a DataFrame. Going through Arrow spares every later job its Python workers."""
+    table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
+    return spark.createDataFrame(table, schema)
 
 
 def entry(team: str | None, wins: float, losses: float) -> dict:
@@ -67,8 +72,8 @@ def put_snapshots(warehouse: Warehouse, snapshots: dict[tuple[int, str], list])
     """Store {(feed_id, name): records} as they are, without the checks of ingest."""
     rows = [row for (feed, name), records in snapshots.items() for row in raw_rows(name, records, feed)]
     warehouse.raw.replace(frame(warehouse.spark, warehouse.raw.schema, rows), on=schemas.SNAPSHOT)
-    entries = warehouse.spark.createDataFrame([(*key, STORED_COLUMNS) for key in snapshots], schemas.CATALOG)
-    warehouse.catalog.replace(entries, on=["feed_id", "table_name"])
+    tables = [{"feed_id": key[0], "table_name": key[1], "column_names": STORED_COLUMNS} for key in snapshots]
+    warehouse.catalog.replace(frame(warehouse.spark, schemas.CATALOG, tables), on=["feed_id", "table_name"])
 
 
 def data_files(folder: str) -> set[Path]:

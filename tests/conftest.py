@@ -18,9 +18,6 @@ def spark(tmp_path_factory) -> SparkSession:
     """A local session that runs a failed task a second time, as a cluster would."""
     settings = {
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny jobs, for which the optimizing compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",

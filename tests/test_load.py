@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -103,8 +104,10 @@ def test_no_file_holds_part_of_a_day_so_a_cut_commit_is_made_good(spark, warehou
     for file in files:
         assert set(Counter(pq.ParquetFile(file).read()["feed_id"].to_pylist()).values()) == {2}
 
-    # As if the commit had stopped before moving this file in.
-    files[0].unlink()
+    # As if the commit had stopped before moving this file in from where its task had left it.
+    left_behind = Path(warehouse.history.path, "_temporary/0/task_1_0001_m_000000", files[0].parent.name)
+    left_behind.mkdir(parents=True)
+    files[0].rename(left_behind / files[0].name)
     assert load_stranded(warehouse, NEXT_RUN) > 0
     assert loaded_days(warehouse) == {(feed, day): 2 for feed in range(40) for day in (1, 2)}
 

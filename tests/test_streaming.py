@@ -14,7 +14,7 @@ from pennant.streaming.monitoring import feed_health_stream, feed_silences_strea
 from pennant.streaming.snapshots import snapshot_stream
 from pennant.streaming.standings import latest_standings_stream, leader_cards_stream
 from pennant.streaming.verdicts import verdict_stream
-from tests.builders import REVISED, SHORT, SOUND, frame, hour, name_of, payload, raw_rows
+from tests.builders import REVISED, SHORT, SOUND, frame, history_row, hour, name_of, payload, raw_rows
 from tests.compare import assert_matches_sql, rows_of
 
 STREAMS = {
@@ -63,6 +63,11 @@ def test_the_history_keeps_a_days_first_document_and_the_raw_store_its_last(ware
     assert rows_of(warehouse.rejected_payloads.read(), "payload_id") == [(1,), (9,)]
 
 
+def test_a_day_loaded_before_the_stream_began_is_kept(spark, warehouse, tmp_path):
+    warehouse.history.append(frame(spark, warehouse.history.schema, [history_row("Cats", 1, 1)]))
+    assert rows_of(deliver(snapshot_stream(warehouse), tmp_path, [payload(1)]), "team") == [("Cats",)]
+
+
 def test_a_later_row_overturns_a_pass(warehouse, tmp_path):
     job = verdict_stream(warehouse)
     assert rows_of(deliver(job, tmp_path, raw_rows(name_of(1), SOUND)), "status") == [("PASS",)]
