@@ -7,6 +7,7 @@ have then been processed as usual.
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -151,7 +152,7 @@ def _summarize(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from landed files."""
-    job = STREAMS[options.job](_warehouse(spark, options))
+    job = replace(STREAMS[options.job](_warehouse(spark, options)), state_partitions=options.state_partitions)
     job.start(options.landing, options.checkpoint, options.files_per_batch, options.every).awaitTermination()
 
 
@@ -235,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--checkpoint", required=True, help="shared folder for the stream's position")
     stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--state-partitions", type=int, help="fixed at the first start; default one per core")
     stream.add_argument("--every", help='keep watching at this interval, such as "5 minutes"')
     query = add("query", _query, data)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")

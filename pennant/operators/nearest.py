@@ -1,13 +1,27 @@
-"""The exact nearest name by edit distance, within groups of any size."""
+"""The exact nearest name by edit distance, within groups of any size. No pair of names becomes a row."""
 
+import sys
+from collections import Counter
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennant.operators.joins import join_lookup
-from pennant.sources.scratch import pin, pin_measured
+from pennant.operators.joins import Lookup, join_lookup
+from pennant.sources.scratch import pin
+
+# Tasks carry this module's code with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_SIZE = 256
 
+# The sides of a tile, in blocks. Many candidates give a tighter bound, and few names give more tasks.
+_TILE_NAMES, _TILE_CANDIDATES = 4, 64
+
 
 def nearest_names(
     names: DataFrame, candidates: DataFrame, group: str, block_size: int = BLOCK_SIZE
@@ -18,39 +32,40 @@ def nearest_names(
     breaks ties, the least winning. The result has `group`, `text`, `distance` and `choice`, with one row
     per distinct name whose group has a candidate.
 
-    Candidates are packed into rows of about `block_size`, and a name is compared with a block inside one
-    row, so no pairs are shuffled. Where a group fills several blocks, an equi-join first settles the names
-    within one edit of a candidate; only the others visit all of its blocks, which lie in different tasks.
+    A group of up to `block_size` candidates is packed into one row and searched there. In a larger one,
+    an equi-join settles the names within one edit of a candidate, and the others are searched in tiles.
     """
     names = names.select(group, "text").distinct()
     candidates = candidates.groupBy(group, F.col("text").alias("other")).agg(F.min("choice").alias("choice"))
-    block_counts = candidates.groupBy(group).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    block_counts, most_blocks = pin_measured(block_counts, F.max("blocks"))
-    if most_blocks <= 1:
-        return _best_in_blocks(names, candidates, [group]).select(group, "text", "best.*")
-
-    names = pin(join_lookup(names, block_counts, [group]))
-    candidates = pin(join_lookup(candidates, block_counts, [group]))
-    large = F.col("blocks") > 1
-    close = pin(_within_one_edit(names.where(large), candidates.where(large), group))
-    far = names.join(close, [group, "text"], "left_anti")
-    visits = far.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = candidates.withColumn("block", F.pmod(F.xxhash64("other"), F.col("blocks")))
-    # Visits are few bytes but much work, so they are dealt out by count rather than by size.
-    visits = visits.repartition(names.sparkSession.sparkContext.defaultParallelism, "text", "block")
-    scanned = _best_in_blocks(visits, placed, [group, "block"])
-    found = close.unionByName(scanned.groupBy(group, "text").agg(F.min("best").alias("best")))
-    return found.select(group, "text", "best.*")
+    large = Lookup.of(candidates.groupBy(group).count().where(F.col("count") > block_size))
+    if not large.size:
+        return _search_packed(names, candidates, group)
+
+    def split(rows: DataFrame) -> list[DataFrame]:
+        rows = pin(rows)
+        return [join_lookup(rows, large, [group], how) for how in ("left_anti", "left_semi")]
+
+    (small_names, large_names), (small_candidates, large_candidates) = split(names), split(candidates)
+    close = pin(_within_one_edit(large_names, large_candidates, group))
+    far = pin(large_names.join(close, [group, "text"], "left_anti"))
+    searched = _search_tiles(far, large_candidates, group, block_size)
+    return _search_packed(small_names, small_candidates, group).unionByName(close).unionByName(searched)
 
 
 def _match(other: Column, choice: Column) -> Column:
     return F.struct(F.levenshtein("text", other).cast("long").alias("distance"), choice.alias("choice"))
 
 
-def _best_in_blocks(names: DataFrame, candidates: DataFrame, block: list[str]) -> DataFrame:
-    blocks = candidates.groupBy(block).agg(F.collect_list(F.struct("other", "choice")).alias("members"))
-    matches = F.transform("members", lambda member: _match(member["other"], member["choice"]))
-    return join_lookup(names, blocks, block).withColumn("best", F.array_min(matches))
+def _best_of(proposals: DataFrame, group: str) -> DataFrame:
+    """Per name, the best of its few proposed (`other`, `choice`) candidates."""
+    best = F.min(_match(F.col("other"), F.col("choice")))
+    return proposals.groupBy(group, "text").agg(best.alias("best")).select(group, "text", "best.*")
+
+
+def _search_packed(names: DataFrame, candidates: DataFrame, group: str) -> DataFrame:
+    packed = candidates.groupBy(group).agg(F.collect_list(F.struct("other", "choice")).alias("members"))
+    best = F.array_min(F.transform("members", lambda member: _match(member["other"], member["choice"])))
+    return join_lookup(names, packed, [group]).withColumn("best", best).select(group, "text", "best.*")
 
 
 def _within_one_edit(names: DataFrame, candidates: DataFrame, group: str) -> DataFrame:
@@ -60,8 +75,7 @@ def _within_one_edit(names: DataFrame, candidates: DataFrame, group: str) -> Dat
         .agg(F.min(F.struct("choice", "other")).alias("first"))
     )
     probes = names.withColumn("pattern", F.explode(_patterns(F.col("text"))))
-    best = F.min(_match(F.col("first.other"), F.col("first.choice")))
-    return join_lookup(probes, index, [group, "pattern"]).groupBy(group, "text").agg(best.alias("best"))
+    return _best_of(join_lookup(probes, index, [group, "pattern"]).select(group, "text", "first.*"), group)
 
 
 def _patterns(text: Column) -> Column:
@@ -75,3 +89,74 @@ def _patterns(text: Column) -> Column:
         return F.transform(positions, lambda at: F.array(F.left(text, at), F.substr(text, at + 1 + covered)))
 
     return F.concat(F.array(F.array(text)), around(0), around(1))
+
+
+def _search_tiles(names: DataFrame, candidates: DataFrame, group: str, block_size: int) -> DataFrame:
+    """Cut each group into a grid, its names into rows and its candidates into columns."""
+
+    def count_parts(rows: DataFrame, blocks: int, axis: str) -> DataFrame:
+        return rows.groupBy(group).agg(F.ceil(F.count("*") / (blocks * block_size)).alias(axis))
+
+    columns = count_parts(candidates, _TILE_CANDIDATES, "column")
+    grid = Lookup.of(count_parts(names, _TILE_NAMES, "row").join(columns, group))
+    tile, tasks = [group, "row", "column"], 4 * names.sparkSession.sparkContext.defaultParallelism
+
+    def deal(rows: DataFrame, text: str, own_axis: str, other_axis: str) -> DataFrame:
+        placed = join_lookup(rows, grid, [group]).withColumn(own_axis, F.pmod(F.xxhash64(text), own_axis))
+        copied = placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col(other_axis) - 1)))
+        # A tile is few bytes but much work, so Spark must not merge tiles by their size.
+        return copied.repartition(tasks, *tile)
+
+    tiles = deal(names, "text", "row", "column").groupBy(tile)
+    tiles = tiles.cogroup(deal(candidates, "other", "column", "row").groupBy(tile))
+    schema = candidates.select(group, "other", "choice", F.col("other").alias("text")).schema
+
+    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        if not (asked.num_rows and offered.num_rows):
+            asked, offered = asked.slice(0, 0), offered.slice(0, 0)
+        choice = offered.select(["choice"]).flatten()
+        offered = offered.take(pc.sort_indices(choice, [(name, "ascending") for name in choice.column_names]))
+        positions = nearest_positions(asked["text"].to_pylist(), offered["other"].to_pylist())
+        return offered.select([group, "other", "choice"]).take(positions).append_column("text", asked["text"])
+
+    return _best_of(tiles.applyInArrow(search, schema), group)
+
+
+def nearest_positions(names: list[str], others: list[str]) -> np.ndarray:
+    """For each name, the position of the first of `others` that is the fewest edits away.
+
+    Every character of the longer text that the shorter one lacks costs an edit. That bound takes a few
+    array operations, and rules out all but a handful of candidates before any distance is worked out.
+    """
+    lengths = np.array([len(other) for other in others], dtype=int)
+    starts, owners = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(others)), lengths)
+    codes = np.frombuffer("".join(others).encode("utf-32-le"), dtype=np.uint32)
+
+    @cache
+    def occurrences(character: str) -> np.ndarray:
+        return np.bincount(owners[codes == ord(character)], minlength=len(others)).astype(np.int32)
+
+    def distances(name: str, chosen: np.ndarray) -> np.ndarray:
+        """The edit table after Wagner and Fischer, filled a row at a time for all `chosen` at once."""
+        longest = int(lengths[chosen].max())
+        steps = np.arange(longest + 1, dtype=np.min_scalar_type(2 * longest + len(name) + 1))[:, None]
+        texts = codes.take(starts[chosen] + steps[:-1], mode="clip")
+        row = np.tile(steps, len(chosen))
+        for character in name:
+            replaced = row[:-1] + (texts != ord(character))
+            row += 1
+            np.minimum(row[1:], replaced, out=row[1:])
+            # Insertions run along the row, and strides that double carry them all the way.
+            for bit in range(longest.bit_length()):
+                stride = 1 << bit
+                np.minimum(row[stride:], row[:-stride] + stride, out=row[stride:])
+        return row[lengths[chosen], np.arange(len(chosen))]
+
+    def nearest(name: str) -> int:
+        shared = sum(np.minimum(occurrences(character), count) for character, count in Counter(name).items())
+        at_least = np.maximum(lengths, len(name)) - shared
+        at_most = distances(name, np.flatnonzero(at_least <= at_least.min() + 1)).min()
+        possible = np.flatnonzero(at_least <= at_most)
+        return possible[distances(name, possible).argmin()]
+
+    return np.array([nearest(name) for name in names], dtype=int)

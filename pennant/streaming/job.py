@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pennant.session import session_settings
 from pennant.sources.scratch import scratch_folder
 from pennant.sources.tables import Table
 
@@ -22,6 +23,8 @@ class StreamJob:
         output_mode: Which rows of `transform` each batch hands on: append, update or complete.
         store_batch: Writes those rows, given the batch's number. Doing it twice must equal doing it once.
         result: The table that the job keeps current.
+        state_partitions: Into how many parts the state is divided, by default one per core. Every batch
+            pays for each part, and the number is fixed by the first start on a checkpoint.
     """
 
     schema: str
@@ -29,6 +32,7 @@ class StreamJob:
     output_mode: str
     store_batch: Callable[[DataFrame, int], None]
     result: Table
+    state_partitions: int | None = None
 
     def start(
         self, landing: str, checkpoint: str, files_per_batch: int = 1000, every: str | None = None
@@ -48,14 +52,17 @@ class StreamJob:
 
         files = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(files.parquet(landing))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(handle)
-            .start()
         )
+        # A query takes its own copy of the session's settings when it starts.
+        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return writer.start()
 
     def catch_up(self, landing: str, checkpoint: str, files_per_batch: int = 1000) -> DataFrame:
         """Take in everything that has landed since the last run, stop, and return the stored result."""

@@ -2,13 +2,12 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from pennant import Warehouse, build_session
-from pennant.session import BROADCAST_BYTES, GROUP_ROWS
+from pennant.session import BROADCAST_BYTES, GROUP_ROWS, session_settings
 from tests.awkward import write_awkward_dataset
 from tests.builders import TWO_TEAMS
 
@@ -48,21 +47,6 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), TWO_TEAMS, buckets=2)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @pytest.fixture
 def as_on_a_cluster(spark) -> Iterator[None]:
     """No lookup fits a broadcast, most keys count as hot, and the session isn't in UTC."""

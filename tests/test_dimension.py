@@ -1,5 +1,6 @@
 """Building the dimension from made-up logo hosts, and suggestions for the mapping."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -8,8 +9,9 @@ from pennant.plans.dimension.build import rebuild_dimension
 from pennant.plans.dimension.queries import unmapped_team_suggestions
 from pennant.schemas import FEEDS, TEAM_CODES
 from pennant.sources.web import HttpSource
+from tests.awkward import write_dataset
 from tests.brute_force import edit_distance, table_rows
-from tests.builders import TWO_TEAMS
+from tests.builders import TWO_TEAMS, history_row
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -43,7 +45,20 @@ def test_a_feed_is_built_whole_or_reported_and_obtained_logos_are_reused(spark,
     ]
 
 
-@pytest.mark.parametrize("dataset", ["medium_data", "awkward_data"])
+@pytest.fixture
+def large_mapping(tmp_path) -> str:
+    """One feed with far more mapped names than fit a block, beside a small one."""
+    dice = random.Random(6)
+
+    def names(count: int) -> list[str]:
+        return sorted({"".join(dice.choices("aAbé～🔥", k=dice.randrange(9))) for _ in range(count)})
+
+    codes = [{"feed_id": 1 + (n < 5), "team": name, "code": str(n)} for n, name in enumerate(names(900))]
+    history = [history_row(name, 1, 1, feed_id=feed) for name in names(150) for feed in (1, 2)]
+    return write_dataset(tmp_path, team_codes=codes, standings_history=history)
+
+
+@pytest.mark.parametrize("dataset", ["medium_data", "awkward_data", "large_mapping"])
 def test_suggestions_equal_a_full_search(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
     codes = table_rows(data_dir, "team_codes")

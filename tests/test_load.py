@@ -14,6 +14,7 @@ from pennant.plans.load.jobs import load_full, load_incremental, load_stranded
 from pennant.plans.load.publish import published
 from pennant.plans.quality.log import extend_log
 from pennant.schemas import HISTORY, PAYLOADS
+from pennant.session import session_settings
 from pennant.sources.warehouse import Warehouse
 from tests.builders import (
     NEXT_RUN,
@@ -31,7 +32,6 @@ from tests.builders import (
     put_snapshots,
 )
 from tests.compare import rows_of
-from tests.conftest import session_settings
 
 MIXED = {(1, name_of(1)): SOUND, (1, name_of(2)): SHORT, (1, name_of(3)): [], (2, name_of(1)): SOUND}
 

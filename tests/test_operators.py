@@ -5,19 +5,20 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pennant.operators.joins import Lookup, join_lookup
-from pennant.operators.nearest import nearest_names
+from pennant.operators.nearest import nearest_names, nearest_positions
 from pennant.operators.picks import best_per_key, rows_at_maximum
 from pennant.operators.ranking import Ranking
 from pennant.operators.simplify import simplify_lines
 from pennant.operators.skew import distinct_counter, hot_keys
-from pennant.session import GROUP_ROWS
+from pennant.session import GROUP_ROWS, session_settings
 from tests.brute_force import edit_distance, simplified
 from tests.builders import july
 from tests.compare import rows_of
-from tests.conftest import session_settings
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -87,7 +88,7 @@ def test_picks_treat_null_as_least_and_keep_ties(spark):
     assert rows_of(rows_at_maximum(rows, ["key"], "score")) == [(1, 5, "b"), (1, 5, "c")]
 
 
-@pytest.mark.parametrize("block_size", [4, 1000])
+@pytest.mark.parametrize("block_size", [1, 4, 1000])
 def test_nearest_names_equal_a_full_search(spark, block_size):
     dice = random.Random(2)
 
@@ -109,6 +110,21 @@ def test_nearest_names_equal_a_full_search(spark, block_size):
     assert rows_of(found) == [(*name, *nearest(*name)) for name in sorted(names) if name[0] != 2]
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.text("abc🔥", max_size=9), st.lists(st.text("abc🔥", max_size=9), min_size=1))
+def test_pruning_never_loses_the_first_nearest_candidate(name, others):
+    distances = [edit_distance(name, other) for other in others]
+    assert nearest_positions([name], others).tolist() == [distances.index(min(distances))]
+
+
+@pytest.mark.parametrize("length", [84, 85, 127, 300])
+def test_long_names_are_compared_whole(length):
+    dice = random.Random(length)
+    name, *others = ("".join(dice.choices("abcdefgh", k=length)) for _ in range(12))
+    distances = [edit_distance(name, other) for other in others]
+    assert nearest_positions([name], others).tolist() == [distances.index(min(distances))]
+
+
 @pytest.mark.parametrize("unit", [1.0, 0.1, 2.0**60])
 def test_simplified_lines_equal_the_recursive_definition(spark, unit):
     dice = random.Random(3)

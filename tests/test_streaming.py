@@ -86,3 +86,10 @@ def test_a_replay_takes_several_batches(spark, warehouse):
     counting = replace(job, store_batch=lambda batch, _: sizes.append(batch.count()))
     counting.replay(frame(spark, job.schema, [payload(n, feed_id=n) for n in range(30)]), F.col("payload_id"))
     assert len(sizes) == 3 and sizes[-1] == 30
+
+
+def test_the_state_is_divided_as_asked_and_the_session_is_left_alone(spark, warehouse, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    deliver(replace(feed_health_stream(warehouse), state_partitions=2), tmp_path, [payload(1)])
+    assert {part.name for part in tmp_path.glob("checkpoint/state/0/[0-9]*")} == {"0", "1"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
