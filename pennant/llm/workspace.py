@@ -8,8 +8,14 @@ from pennant.sources.scratch import scratch_folder
 # Once a table is written nothing needs the shuffles behind it, so Spark may free their disk at once.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# Version 2 of the format stores sorted integers as differences.
-_COMPACT_FILES = {"compression": "zstd", "parquet.writer.version": "v2"}
+# Version 2 of the format stores sorted integers as differences. Some tables have rows of many megabytes, so
+# the size of a row group is checked from its first row on.
+_COMPACT_FILES = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+}
 
 
 class Workspace:
