@@ -3,11 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennant.llm.corpus import read_corpus_table
+from pennant.llm.corpus import PIECE_MODEL, read_corpus_table, tokenizer_file
 from pennant.llm.decontamination import mark_leaks
 from pennant.llm.line_dedup import remove_repeated_runs
+from pennant.llm.near_duplicates import near_duplicate_classes
+from pennant.llm.pieces import PieceTokenizer
+from pennant.llm.pitman_yor import train_language_model
+from pennant.llm.surrogates import replace_personal_data
+from pennant.llm.top_k import top_k_inner_products, usable
 from pennant.llm.toxicity import train_toxicity_model
 
+SURROGATE_SECRET = "spark.pennant.surrogateSecret"
+
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learnt from the labels of four fifths of them; the rest are `held_out`."""
@@ -31,6 +38,46 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", (items > 0).alias("contaminated"), items.alias("n_items"), "leaks")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, named by its first document."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with surrogates in place of personal data, and how many they are.
+
+    The key is the setting `spark.pennant.surrogateSecret`. Without it, it is a hash of all original texts,
+    which repeats for the same corpus and cannot be had without it.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    corpus_hash = F.sum(F.xxhash64("text").cast("decimal(38)"))
+    secret = spark.conf.get(SURROGATE_SECRET, None) or str(docs.agg(corpus_hash).first()[0])
+    return replace_personal_data(docs, secret.encode())
+
+
+def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text again."""
+    tokenizer = PieceTokenizer(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return tokenizer.encode_documents(read_corpus_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model of six sevenths of them; the rest are `held_out`."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _fold(7) == 2
+    model = train_language_model(docs.where(~held_out))
+    counts = "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens")
+    scores = "base_score", "score", "perplexity"
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), *counts, *scores)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest inner product, in steps of 1/64."""
+    steps = F.transform("embedding", lambda component: F.floor(64 * component.cast("double")))
+    vectors = read_corpus_table(spark, data_dir, "embeddings").where(usable("embedding"))
+    vectors = vectors.select("vec_id", steps.alias("embedding"))
+    return top_k_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
 def _fold(folds: int) -> Column:
     """The fold that a document falls in, which depends on its id alone."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
