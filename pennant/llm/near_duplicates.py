@@ -24,7 +24,7 @@ from pennant.llm.groups import map_groups
 from pennant.llm.order_minhash import NearRule
 from pennant.llm.workspace import Workspace
 
-_TILE = "tile struct<key: long, left: long, right: long>"
+_TILE = "struct<key: long, left: long, right: long>"
 
 # Even an empty text weighs as much as this many shingles, which bounds the members of a tile.
 _LEAST_WEIGHT = 512
@@ -99,7 +99,7 @@ def _block(blocks: Column) -> Column:
 
 
 def _tile(key: str, left: Column, right: Column) -> Column:
-    return F.struct(F.col(key).alias("key"), left.alias("left"), right.alias("right")).alias("tile")
+    return F.struct(key, left, right).cast(_TILE).alias("tile")
 
 
 def _pivot_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
@@ -136,7 +136,7 @@ def _class_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
 def _links(tiles: DataFrame, candidates: DataFrame, rule: NearRule) -> DataFrame:
     """Verified links between classes. A text travels only to tiles in which its sketch has found a partner."""
     sketched = tiles.join(candidates.select("doc_id", "signatures", "minima"), "doc_id")
-    schema = f"{_TILE}, doc_id long, class_id long, partners array<long>"
+    schema = f"tile {_TILE}, doc_id long, class_id long, partners array<long>"
     screened = map_groups(sketched, ["tile"], ["on_right", "doc_id"], partial(_screen, rule), schema)
     with_texts = screened.join(candidates.select("doc_id", text_or_empty("text").alias("text")), "doc_id")
     return map_groups(with_texts, ["tile"], ["doc_id"], partial(_align, rule), "first long, second long")

@@ -151,5 +151,4 @@ def test_the_query_beats_unigram_counts_on_the_held_out_sample(spark, medium_dat
     assert_unigram_columns(rows, [doc.text for doc in docs], training)
     assert {row.train_tokens for row in rows} == {sum(row.n_tokens for row in rows if not row.held_out)}
     held_out = [row for row in rows if row.held_out]
-    print([sum(row[c] for row in held_out) / sum(row.n_tokens for row in held_out) for c in ("score", "base_score")])
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
