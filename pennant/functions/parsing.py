@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -11,6 +12,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
+_SEAL = "_seal"
+
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
@@ -19,25 +22,61 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether a text is exactly one valid JSON object, whatever its keys hold."""
+    return bind(_parse_sealed(text, []), lambda parsed: _sealed_item(parsed, text).isNotNull())
+
+
 def json_object(text: Column, fields: str) -> Column:
-    """The struct of `fields` ("name: type, ...") in a text that is exactly one JSON object, else null.
+    """The struct of `fields` ("name: type, ...") in a text for which `is_json_object` holds, else null.
+
+    A part of valid JSON that has the wrong type is null and spoils nothing around it. A text that fits the
+    schema is parsed once. Any other is checked for its syntax alone, and then read as a variant or, as those
+    refuse repeated keys, level by level.
+    """
+    schema = StructType.fromDDL(f"struct<{fields}>")
+    typed = bind(_parse_sealed(text, schema.fields), lambda parsed: _sealed_item(parsed, text))
+    as_variant = F.try_variant_get(F.try_parse_json(text), "$", schema.simpleString())
+    tolerant = F.when(is_json_object(text), F.coalesce(as_variant, _level_by_level(text, schema)))
+    return F.coalesce(bind(typed, lambda item: item.dropFields(_SEAL)), tolerant)
+
 
-    A part of valid JSON that has the wrong type is null and spoils nothing around it.
+def _parse_sealed(text: Column, fields: list[StructField]) -> Column:
+    """Spark's parser stops after the first value and overlooks the rest, so the text is put between two seals.
 
-    Spark's parsers stop after the first value and so overlook trailing text. The text is therefore
-    parsed inside an envelope, whose end is only reached if the text is one whole value. Documents that
-    don't fit the schema get a second, slower reading as a variant, which tells bad syntax from odd types.
+    They hold the text's hash, which it cannot contain. So only a text that is one whole value leaves a list
+    of just the first seal, itself and the second seal.
     """
-    envelope = f"struct<items: array<struct<{fields}>>, complete: boolean, misfit: string>"
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
-    tolerant = F.try_variant_get(F.try_parse_json(wrapped), "$", envelope)
-    parsed = bind(
-        F.from_json(wrapped, envelope, _STRICT_JSON),
-        lambda typed: F.when(typed["misfit"].isNull(), typed).otherwise(tolerant),
-    )
-    return bind(
-        parsed, lambda found: F.when(found["complete"] & (F.size(found["items"]) == 1), found["items"][0])
-    )
+    seal = F.format_string(f'{{"{_SEAL}":"%d"}}', F.xxhash64(text))
+    item = StructType([StructField(_SEAL, StringType()), *fields])
+    envelope = StructType().add("items", ArrayType(item)).add("misfit", StringType())
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    return F.from_json(sealed, envelope, _STRICT_JSON)
+
+
+def _sealed_item(parsed: Column, text: Column) -> Column:
+    """The text's own object, if both seals are intact and everything has fitted the schema."""
+    first, item, last = (F.get(parsed["items"], place) for place in range(3))
+    intact = (first[_SEAL] == last[_SEAL]) & (last[_SEAL] == F.xxhash64(text).cast("string"))
+    return F.when(parsed["misfit"].isNull() & (F.size(parsed["items"]) == 3) & intact, item)
+
+
+def _level_by_level(text: Column, data_type: DataType) -> Column:
+    """Read valid JSON with each level's members as text, which no member can fail to be."""
+    if isinstance(data_type, ArrayType):
+        members = F.from_json(text, "array<string>")
+        return F.transform(members, lambda member: _level_by_level(member, data_type.elementType))
+    if isinstance(data_type, MapType):
+        members = F.from_json(text, "map<string, string>")
+        return F.transform_values(members, lambda _, member: _level_by_level(member, data_type.valueType))
+    if not isinstance(data_type, StructType):
+        return text.try_cast(data_type)
+
+    def typed(members: Column) -> Column:
+        values = (_level_by_level(members[field.name], field.dataType).alias(field.name) for field in data_type)
+        return F.when(members.isNotNull(), F.struct(*values))
+
+    return bind(F.from_json(text, StructType([StructField(name, StringType()) for name in data_type.names])), typed)
 
 
 def decimal_number(text: Column) -> Column:

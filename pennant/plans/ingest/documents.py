@@ -6,7 +6,7 @@ A document is one row, and stays one row until it has been judged, so none of th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennant.functions.parsing import bind, decimal_number, json_object
+from pennant.functions.parsing import bind, decimal_number, is_json_object, json_object
 from pennant.plans.quality.rules import broken_rules, rule_figures, violation
 from pennant.schemas import MEASURES
 from pennant.spec import DEFAULT_SPEC, SnapshotSpec
@@ -26,7 +26,7 @@ def fetched() -> Column:
 
 def readable() -> Column:
     """Whether a payload is a JSON object. It checks only the syntax, at a third of the cost of reading it."""
-    return json_object(F.col("payload"), "name: string").isNotNull()
+    return is_json_object(F.col("payload"))
 
 
 def team_entries() -> Column:

@@ -76,7 +76,9 @@ def test_only_one_whole_json_object_is_readable(spark):
     not_objects = [None, "", " ", "null", "1", '"a"', '""', "[]", "[{}]"]
     bad_syntax = ["{", "{'a': 1}", "{a: 1}", '{"a": 1,}']
     bad_values = ['{"a": NaN}', '{"a": tru}', '{"b": 01}', '{"b": "\n"}']
-    trailing = ["{} x", "{}{}", "{},{}", "{}}", "{}]}", "{},"]
+    trailing = ["{} x", "{}{}", "{},{}", "{}}", "{}]}", "{},", '{}],"x":[1', '{}],"complete":true} <html>']
+    trailing += ['{}],"items":[{},{}', '{},{"_seal":"1"}]}', '{}],"misfit":null,"x":[1']
+    valid += ['{"a": [], "b": 1, "b": 2}', '{"_seal": {}}']
     invalid = not_objects + bad_syntax + bad_values + trailing
     readable = evaluate(spark, lambda text: json_object(text, "a: int").isNotNull(), valid + invalid)
     assert readable == dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)

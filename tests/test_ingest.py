@@ -1,11 +1,14 @@
 """Reading, judging, storing and fetching documents. All documents here are made up."""
 
 import io
+import json
 import urllib.error
 import urllib.request
 from email.message import Message
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pennant import SnapshotSpec, Warehouse
@@ -47,6 +50,53 @@ def test_entries_are_numbered_across_groups_and_missing_levels_give_none(spark):
     assert rows_of(rows, "payload_id", "entry_no", "team") == [(0, 1, "A"), (0, 2, None), (0, 3, "A")]
 
 
+def test_text_behind_a_document_spoils_it_but_odd_types_and_repeated_keys_do_not(spark, warehouse):
+    sound = payload(1)["payload"]
+    odd = sound.replace('{"children": [', '{"note": 1, "note": 2, "children": [7, [{}], {"standings": []}, ')
+    texts = [sound + '],"x":[1', sound + '],"complete":true} <html>junk', odd, sound]
+    payloads = frame(spark, PAYLOADS, [payload(number, text) for number, text in enumerate(texts)])
+    judged = documents.judge_payloads(payloads, warehouse.spec).orderBy("payload_id").collect()
+    assert [row.accepted for row in judged] == [False, False, True, True] and judged[2].rows == judged[3].rows
+
+
+def is_json_object(text: str) -> bool:
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
+    try:
+        return isinstance(json.loads(text, parse_constant=refuse), dict)
+    except ValueError:
+        return False
+
+
+def json_members(values):
+    keys = st.sampled_from(["children", "standings", "entries", "team", "stats", "items", "_seal", "misfit"])
+    return st.lists(st.builds('"{}":{}'.format, keys, values), max_size=3).map(",".join).map("{{{}}}".format)
+
+
+JSON_VALUES = st.recursive(
+    st.sampled_from(["1", "-0.5e3", "null", "true", '""', '"é\\n"']),
+    lambda inner: json_members(inner) | st.lists(inner, max_size=3).map(",".join).map("[{}]".format),
+    max_leaves=6,
+)
+DAMAGE = st.sampled_from(["", "", "", " ", ",", "]", "}", "[", '"', "\\", "\n", "NaN", '],"x":[1', '],"items":[{},{}'])
+DAMAGED_JSON = st.builds(
+    lambda text, place, damage: text[:place] + damage + text[place:],
+    json_members(JSON_VALUES),
+    st.integers(0, 50),
+    DAMAGE,
+)
+
+
+@settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(DAMAGED_JSON, min_size=100, max_size=100))
+def test_readability_agrees_with_a_strict_parser(spark, texts):
+    payloads = frame(spark, PAYLOADS, [payload(number, text) for number, text in enumerate(texts)])
+    judged = documents.judge_payloads(payloads.withColumn("readable", documents.readable()))
+    verdicts = rows_of(judged, "payload_id", "readable", ~F.array_contains("violations.rule", "unreadable"))
+    assert [(texts[n], *both) for n, *both in verdicts] == [(t, *[is_json_object(t)] * 2) for t in texts]
+
+
 def test_another_competition_sets_its_own_stat_names_and_minimum(spark):
     spec = SnapshotSpec(expected_teams=1, minimum_total=0, stat_names=("losses", "wins", "winPercent"))
     judged = documents.judge_payloads(frame(spark, PAYLOADS, [payload(1, [("Ants", 2, 0)])]), spec)

@@ -71,5 +71,5 @@ def test_nothing_is_broadcast_beyond_the_size_limit(spark, small_data, as_on_a_c
 )
 def test_a_document_is_parsed_once_and_in_the_jvm(spark, small_data, query):
     plan = plan_of(query(spark, small_data))
-    assert plan.count("from_json(") == 1
+    assert len(re.findall(r"from_json\(StructField\(items,[^ ]*displayName", plan)) == 1
     assert "Python" not in plan
