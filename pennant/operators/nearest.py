@@ -1,26 +1,17 @@
-"""The exact nearest name by edit distance, within groups of any size. No pair of names becomes a row."""
+"""The exact nearest name by edit distance, within groups of any size."""
 
-import sys
-from collections import Counter
-from functools import cache
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.operators.joins import Lookup, join_lookup
-from pennant.sources.scratch import pin
-
-# Tasks carry this module's code with them, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from pennant.sources.scratch import pin, pin_counted
 
 BLOCK_SIZE = 256
 
-# The sides of a tile, in blocks. Many candidates give a tighter bound, and few names give more tasks.
-_TILE_NAMES, _TILE_CANDIDATES = 4, 64
+# Shorter segments occur in nearly every name, and would only propose the same candidate many times.
+_SHORTEST_SEGMENT = 2
 
 
 def nearest_names(
@@ -33,7 +24,8 @@ def nearest_names(
     per distinct name whose group has a candidate.
 
     A group of up to `block_size` candidates is packed into one row and searched there. In a larger one,
-    an equi-join settles the names within one edit of a candidate, and the others are searched in tiles.
+    an equi-join settles the names within one edit of a candidate, and further ones reach twice as far each
+    time for the names that are left.
     """
     names = names.select(group, "text").distinct()
     candidates = candidates.groupBy(group, F.col("text").alias("other")).agg(F.min("choice").alias("choice"))
@@ -46,10 +38,13 @@ def nearest_names(
         return [join_lookup(rows, large, [group], how) for how in ("left_anti", "left_semi")]
 
     (small_names, large_names), (small_candidates, large_candidates) = split(names), split(candidates)
-    close = pin(_within_one_edit(large_names, large_candidates, group))
-    far = pin(large_names.join(close, [group, "text"], "left_anti"))
-    searched = _search_tiles(far, large_candidates, group, block_size)
-    return _search_packed(small_names, small_candidates, group).unionByName(close).unionByName(searched)
+    found, remaining, reach = [pin(_within_one_edit(large_names, large_candidates, group))], large_names, 1
+    while True:
+        remaining, count = pin_counted(remaining.join(found[-1], [group, "text"], "left_anti"))
+        if not count:
+            return reduce(DataFrame.unionByName, found, _search_packed(small_names, small_candidates, group))
+        reach *= 2
+        found.append(pin(_within_reach(remaining, large_candidates, group, reach)))
 
 
 def _match(other: Column, choice: Column) -> Column:
@@ -91,72 +86,30 @@ def _patterns(text: Column) -> Column:
     return F.concat(F.array(F.array(text)), around(0), around(1))
 
 
-def _search_tiles(names: DataFrame, candidates: DataFrame, group: str, block_size: int) -> DataFrame:
-    """Cut each group into a grid, its names into rows and its candidates into columns."""
-
-    def count_parts(rows: DataFrame, blocks: int, axis: str) -> DataFrame:
-        return rows.groupBy(group).agg(F.ceil(F.count("*") / (blocks * block_size)).alias(axis))
-
-    columns = count_parts(candidates, _TILE_CANDIDATES, "column")
-    grid = Lookup.of(count_parts(names, _TILE_NAMES, "row").join(columns, group))
-    tile, tasks = [group, "row", "column"], 4 * names.sparkSession.sparkContext.defaultParallelism
-
-    def deal(rows: DataFrame, text: str, own_axis: str, other_axis: str) -> DataFrame:
-        placed = join_lookup(rows, grid, [group]).withColumn(own_axis, F.pmod(F.xxhash64(text), own_axis))
-        copied = placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col(other_axis) - 1)))
-        # A tile is few bytes but much work, so Spark must not merge tiles by their size.
-        return copied.repartition(tasks, *tile)
-
-    tiles = deal(names, "text", "row", "column").groupBy(tile)
-    tiles = tiles.cogroup(deal(candidates, "other", "column", "row").groupBy(tile))
-    schema = candidates.select(group, "other", "choice", F.col("other").alias("text")).schema
+def _within_reach(names: DataFrame, candidates: DataFrame, group: str, reach: int) -> DataFrame:
+    """The names that have a candidate within `reach` edits, with the best one (after Li and others, 2011).
 
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        if not (asked.num_rows and offered.num_rows):
-            asked, offered = asked.slice(0, 0), offered.slice(0, 0)
-        choice = offered.select(["choice"]).flatten()
-        offered = offered.take(pc.sort_indices(choice, [(name, "ascending") for name in choice.column_names]))
-        positions = nearest_positions(asked["text"].to_pylist(), offered["other"].to_pylist())
-        return offered.select([group, "other", "choice"]).take(positions).append_column("text", asked["text"])
-
-    return _best_of(tiles.applyInArrow(search, schema), group)
-
-
-def nearest_positions(names: list[str], others: list[str]) -> np.ndarray:
-    """For each name, the position of the first of `others` that is the fewest edits away.
-
-    Every character of the longer text that the shorter one lacks costs an edit. That bound takes a few
-    array operations, and rules out all but a handful of candidates before any distance is worked out.
+    Its length differs by at most `reach`, and of its `reach` + 1 segments one escapes every edit. So that
+    segment stands in the name too, no further from its place than there are segments before it, nor from its
+    place counted from the end than there are segments after it.
     """
-    lengths = np.array([len(other) for other in others], dtype=int)
-    starts, owners = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(others)), lengths)
-    codes = np.frombuffer("".join(others).encode("utf-32-le"), dtype=np.uint32)
-
-    @cache
-    def occurrences(character: str) -> np.ndarray:
-        return np.bincount(owners[codes == ord(character)], minlength=len(others)).astype(np.int32)
-
-    def distances(name: str, chosen: np.ndarray) -> np.ndarray:
-        """The edit table after Wagner and Fischer, filled a row at a time for all `chosen` at once."""
-        longest = int(lengths[chosen].max())
-        steps = np.arange(longest + 1, dtype=np.min_scalar_type(2 * longest + len(name) + 1))[:, None]
-        texts = codes.take(starts[chosen] + steps[:-1], mode="clip")
-        row = np.tile(steps, len(chosen))
-        for character in name:
-            replaced = row[:-1] + (texts != ord(character))
-            row += 1
-            np.minimum(row[1:], replaced, out=row[1:])
-            # Insertions run along the row, and strides that double carry them all the way.
-            for bit in range(longest.bit_length()):
-                stride = 1 << bit
-                np.minimum(row[stride:], row[:-stride] + stride, out=row[stride:])
-        return row[lengths[chosen], np.arange(len(chosen))]
-
-    def nearest(name: str) -> int:
-        shared = sum(np.minimum(occurrences(character), count) for character, count in Counter(name).items())
-        at_least = np.maximum(lengths, len(name)) - shared
-        at_most = distances(name, np.flatnonzero(at_least <= at_least.min() + 1)).min()
-        possible = np.flatnonzero(at_least <= at_most)
-        return possible[distances(name, possible).argmin()]
-
-    return np.array([nearest(name) for name in names], dtype=int)
+    length, part, parts = F.col("length"), F.col("part"), reach + 1
+    is_cut = length >= _SHORTEST_SEGMENT * parts
+    start = (part * length / parts).cast("int")
+    size = F.when(is_cut, ((part + 1) * length / parts).cast("int") - start).otherwise(0)
+    every_part = F.explode(F.sequence(F.lit(0), F.when(is_cut, reach).otherwise(0)))
+    index = candidates.withColumn("length", F.length("other")).withColumn("part", every_part)
+    index = index.withColumn("segment", F.substr("other", start + 1, size))
+
+    own_length = F.length("text")
+    shifts = F.filter(F.sequence(-part, part), lambda shift: F.abs(own_length - length - shift) <= reach - part)
+    segments = F.array_distinct(F.transform(shifts, lambda shift: F.substr("text", start + shift + 1, size)))
+    # A name is few bytes but much work, so Spark must not put them all in one task.
+    probes = (
+        names.repartition(4 * names.sparkSession.sparkContext.defaultParallelism, group, "text")
+        .withColumn("length", F.explode(F.sequence(own_length - reach, own_length + reach)))
+        .withColumn("part", every_part)
+        .withColumn("segment", F.explode(segments))
+    )
+    proposals = join_lookup(probes, index, [group, "length", "part", "segment"])
+    return _best_of(proposals.where(F.levenshtein("text", "other", reach) >= 0), group)

@@ -5,12 +5,10 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pennant.operators.joins import Lookup, join_lookup
-from pennant.operators.nearest import nearest_names, nearest_positions
+from pennant.operators.nearest import nearest_names
 from pennant.operators.picks import best_per_key, rows_at_maximum
 from pennant.operators.ranking import Ranking
 from pennant.operators.simplify import simplify_lines
@@ -110,19 +108,26 @@ def test_nearest_names_equal_a_full_search(spark, block_size):
     assert rows_of(found) == [(*name, *nearest(*name)) for name in sorted(names) if name[0] != 2]
 
 
-@settings(max_examples=300, deadline=None, database=None)
-@given(st.text("abc🔥", max_size=9), st.lists(st.text("abc🔥", max_size=9), min_size=1))
-def test_pruning_never_loses_the_first_nearest_candidate(name, others):
-    distances = [edit_distance(name, other) for other in others]
-    assert nearest_positions([name], others).tolist() == [distances.index(min(distances))]
+def test_long_names_with_many_edits_are_found_by_their_segments(spark):
+    dice = random.Random(7)
+    others = ["".join(dice.choices("abcdé🔥", k=dice.randrange(5, 60))) for _ in range(30)]
 
+    def misspelt(name: str) -> str:
+        for _ in range(dice.randrange(10)):
+            place = dice.randrange(len(name) + 1)
+            name = name[:place] + dice.choice(["", "a", "🔥"]) + name[place + dice.randrange(2) :]
+        return name
 
-@pytest.mark.parametrize("length", [84, 85, 127, 300])
-def test_long_names_are_compared_whole(length):
-    dice = random.Random(length)
-    name, *others = ("".join(dice.choices("abcdefgh", k=length)) for _ in range(12))
-    distances = [edit_distance(name, other) for other in others]
-    assert nearest_positions([name], others).tolist() == [distances.index(min(distances))]
+    names = sorted({misspelt(other) for other in others * 6})
+    others += [misspelt(other) for other in others]
+    found = nearest_names(
+        spark.createDataFrame([(0, name) for name in names], "g int, text string"),
+        spark.createDataFrame([(0, other, n) for n, other in enumerate(others)], "g int, text string, choice int"),
+        "g",
+        block_size=1,
+    )
+    nearest = [min((edit_distance(name, other), n) for n, other in enumerate(others)) for name in names]
+    assert rows_of(found) == [(0, name, *best) for name, best in zip(names, nearest)]
 
 
 @pytest.mark.parametrize("unit", [1.0, 0.1, 2.0**60])
