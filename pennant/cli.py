@@ -8,27 +8,28 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant import schemas
-from pennant.plans.dimension.build import rebuild_dimension
-from pennant.plans.ingest.fetch import fetch_standings
+from pennant.plans.dimension.build import rebuild_dimension, refresh_dimension
+from pennant.plans.ingest.fetch import fetch_standings, with_endpoints
 from pennant.plans.ingest.job import ingest, read_landed
+from pennant.plans.load.archive import archive_snapshots
 from pennant.plans.load.corrections import merge_corrections
-from pennant.plans.load.daily import run_daily
+from pennant.plans.load.daily import fetch_and_run_daily, run_daily
 from pennant.plans.load.deduplicate import deduplicate
-from pennant.plans.load.jobs import load_full, load_incremental, load_stranded
+from pennant.plans.load.jobs import finish_unpublished, load_full, load_incremental, load_stranded
 from pennant.plans.load.publish import publish, published
 from pennant.plans.report.team_summary import TeamSummary
 from pennant.registry import named_queries
 from pennant.session import build_session
-from pennant.sources.dataset import read_history, table_path
+from pennant.sources.dataset import read_history, read_table, table_path
 from pennant.sources.files import read_document_files
 from pennant.sources.namespace import read_namespace
-from pennant.sources.warehouse import DEFAULT_BUCKETS, Warehouse
+from pennant.sources.warehouse import Warehouse
 from pennant.sources.web import AnswerSource, HttpSource, RecordedSource
 from pennant.spec import DEFAULT_SPEC, SnapshotSpec
 from pennant.streaming.monitoring import feed_health_stream, feed_silences_stream
@@ -65,14 +66,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Request every feed's standings and land the answers."""
-    feeds = spark.read.parquet(options.feeds)
-    outcomes = fetch_standings(feeds, _source(spark, options), options.landing, options.run_time)
+    outcomes = fetch_standings(_feeds(spark, options), _source(spark, options), options.landing, options.run_time)
     return outcomes.where("NOT succeeded")
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn landed documents into raw snapshots."""
-    report = ingest(_warehouse(spark, options), _payloads(spark, options))
+    payloads = _payloads(spark, options)
+    report = ingest(_warehouse(spark, options, payloads), payloads)
     print(f"Stored {report.stored_snapshots} snapshots.")
     return report.failed_feeds
 
@@ -80,6 +81,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Validate snapshots, append new days to the history, and publish."""
     warehouse, job = _warehouse(spark, options), load_full if options.full else load_incremental
+    finish_unpublished(warehouse)
     report = job(warehouse, options.run_time, skip_failures=options.skip_failures)
     publish(warehouse, options.run_time)
     return report.failed_feeds
@@ -95,28 +97,39 @@ def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Correct the history from snapshots that were replaced after loading, and publish."""
     warehouse = _warehouse(spark, options)
+    finish_unpublished(warehouse)
     changes = merge_corrections(warehouse, options.run_time)
     publish(warehouse, options.run_time)
     changes.groupBy("change_type").count().show()
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Ingest, load and publish."""
-    return run_daily(_warehouse(spark, options), _payloads(spark, options), options.run_time).failed_feeds
+    """Fetch the documents of --feeds or take those in --landing, then ingest, load and publish."""
+    if options.landing:
+        payloads = _payloads(spark, options)
+        return run_daily(_warehouse(spark, options, payloads), payloads, options.run_time).failed_feeds
+    feeds, source = _feeds(spark, options), _source(spark, options)
+    return fetch_and_run_daily(_warehouse(spark, options, feeds), feeds, source, options.run_time).failed_feeds
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move old snapshots that the history holds in full from the raw store to the archive."""
+    archive_snapshots(_warehouse(spark, options), options.before).groupBy("outcome").count().show()
 
 
 def _dimension(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild the team dimension."""
-    warehouse = _warehouse(spark, options)
     feeds = spark.read.schema(schemas.FEEDS).parquet(options.feeds)
     codes = spark.read.schema(schemas.TEAM_CODES).parquet(options.mapping)
-    source = _source(spark, options)
+    warehouse, source = _warehouse(spark, options, feeds), _source(spark, options)
+    if options.refresh:
+        return refresh_dimension(warehouse, feeds, codes, source, options.refresh).violations
     return rebuild_dimension(feeds, codes, source, warehouse.root, warehouse.spec, options.cache).violations
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fill a new warehouse with a dataset's snapshots, log and history."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _warehouse(spark, options, read_table(spark, options.data, "snapshot_catalog"))
     tables = {
         "raw_snapshots": warehouse.raw,
         "snapshot_catalog": warehouse.catalog,
@@ -165,9 +178,17 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
-def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+def _warehouse(spark: SparkSession, options: argparse.Namespace, feeds: DataFrame | None = None) -> Warehouse:
     spec = SnapshotSpec(options.expected_teams, options.season, options.minimum_total, options.prefix)
-    return Warehouse(spark, options.warehouse, spec, options.buckets)
+    settings = {"spec": spec, "format": options.format, "namespace": options.namespace}
+    if options.buckets:
+        return Warehouse(spark, options.warehouse, buckets=options.buckets, **settings)
+    return Warehouse.open(spark, options.warehouse, feeds, **settings)
+
+
+def _feeds(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    feeds = spark.read.parquet(options.feeds)
+    return with_endpoints(feeds, spark.read.parquet(options.endpoints)) if options.endpoints else feeds
 
 
 def _payloads(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -188,19 +209,23 @@ def _utc(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
-    warehouse.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="folders per day of raw data")
+    warehouse.add_argument("--buckets", type=int, help="folders per day; by default as stored, or by the input")
+    warehouse.add_argument("--format", default="parquet", help="file format of the stored tables")
+    warehouse.add_argument("--namespace", help="catalog database in which the tables can be queried by name")
     warehouse.add_argument("--season", type=int, default=DEFAULT_SPEC.season)
     warehouse.add_argument("--expected-teams", type=int, default=DEFAULT_SPEC.expected_teams)
     warehouse.add_argument("--minimum-total", type=float, default=DEFAULT_SPEC.minimum_total)
     warehouse.add_argument("--prefix", default=DEFAULT_SPEC.prefix, help="start of a snapshot table's name")
     timed = argparse.ArgumentParser(add_help=False)
-    timed.add_argument("--run-time", type=_utc, default="now", help="ISO time; pass it again to retry a run")
+    timed.add_argument("--run-time", type=_utc, default="now", help="ISO time that the run stamps its rows with")
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("--landing", required=True, help="folder of landed files")
-    documents = argparse.ArgumentParser(add_help=False, parents=[landing])
+    documents = argparse.ArgumentParser(add_help=False)
     documents.add_argument("--json-files", action="store_true", help="the landed files are JSON documents")
+    feeds = argparse.ArgumentParser(add_help=False)
+    feeds.add_argument("--feeds", required=True, help="Parquet table of feeds")
     web = argparse.ArgumentParser(add_help=False)
-    web.add_argument("--feeds", required=True, help="Parquet table of feeds")
+    web.add_argument("--endpoints", help="Parquet table of each feed's standings_url")
     web.add_argument("--recorded", help="Parquet table of responses to use instead of the network")
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder of input tables called NAME.parquet")
@@ -219,19 +244,23 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--database", required=True)
     tables.add_argument("--feed-id", type=int, required=True)
     tables.add_argument("--league-id", type=int, required=True)
-    add("fetch", _fetch, web, landing, timed)
-    add("ingest", _ingest, documents, warehouse)
+    add("fetch", _fetch, feeds, web, landing, timed)
+    add("ingest", _ingest, landing, documents, warehouse)
     load = add("load", _load, warehouse, timed)
     load.add_argument("--full", action="store_true", help="judge all snapshots anew and replace the log")
     load.add_argument("--skip-failures", action="store_true", help="load a feed's sound days in any case")
     add("resume", _resume, warehouse, timed)
     add("merge", _merge, warehouse, timed)
-    add("daily", _daily, documents, warehouse, timed)
+    origin = add("daily", _daily, documents, web, warehouse, timed).add_mutually_exclusive_group(required=True)
+    origin.add_argument("--feeds", help="Parquet table of the feeds to fetch")
+    origin.add_argument("--landing", help="folder of landed files")
+    add("archive", _archive, warehouse).add_argument("--before", type=date.fromisoformat, required=True)
     add("deduplicate", _deduplicate, data).add_argument("--target", required=True, help="folder for the copy")
     add("summarize", _summarize, warehouse)
-    dimension = add("dimension", _dimension, web, warehouse)
+    dimension = add("dimension", _dimension, feeds, web, warehouse)
     dimension.add_argument("--mapping", required=True, help="Parquet table of team codes")
     dimension.add_argument("--cache", help="folder in which obtained logos are kept for later runs")
+    dimension.add_argument("--refresh", metavar="TABLE", help="update this table; failed feeds keep their rows")
     stream = add("stream", _stream, landing, warehouse)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--checkpoint", required=True, help="shared folder for the stream's position")

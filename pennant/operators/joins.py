@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.operators.skew import hot_keys
@@ -29,8 +29,8 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
         """Compute and measure `rows` in one pass."""
-        content = F.octet_length(F.struct(*rows.columns).cast("string")).cast("long")
-        return cls(*pin_measured(rows, F.sum(content + _ROW_OVERHEAD_BYTES + 8 * len(rows.columns))))
+        pinned, size = pin_measured(rows, F.sum(row_bytes(rows.columns)))
+        return cls(pinned, size or 0)
 
     @property
     def is_small(self) -> bool:
@@ -42,6 +42,11 @@ class Lookup:
         return self.rows.hint("broadcast" if self.is_small else "merge")
 
 
+def row_bytes(columns: Sequence[str]) -> Column:
+    """About how many bytes a row of these columns takes in memory."""
+    return F.octet_length(F.struct(*columns).cast("string")).cast("long") + _ROW_OVERHEAD_BYTES + 8 * len(columns)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame | Lookup, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -10,9 +10,13 @@ from pennant.plans.dimension.logos import logo_requests, obtain, with_data_uri
 from pennant.schemas import FEED_TEAM
 from pennant.sources.scratch import pin
 from pennant.sources.tables import store
+from pennant.sources.warehouse import Warehouse
 from pennant.sources.web import AnswerSource
 from pennant.spec import DEFAULT_SPEC, SnapshotSpec
 
+_TEAMS = "feed_id bigint, team string, team_code string, logo_url string, logo_url_dark string"
+_VIOLATIONS = "feed_id bigint, rule string, url string, observed bigint"
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -44,6 +48,33 @@ def build_dimension(
     return Dimension(teams, violations)
 
 
+def check_dimension(
+    feeds: DataFrame, codes: DataFrame, source: AnswerSource, spec: SnapshotSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """The violations of `build_dimension`, for which the logos' lengths are enough."""
+    requests = logo_requests(feeds, codes)
+    logos = join_lookup(requests, with_data_uri(obtain(requests, source)).drop("data_uri"), ["url"], "left")
+    return _mapping_violations(feeds, codes, spec).unionByName(_logo_violations(logos))
+
+
+def refresh_dimension(
+    warehouse: Warehouse, feeds: DataFrame, codes: DataFrame, source: AnswerSource, name: str = "teams"
+) -> Dimension:
+    """Ask for every logo again, and replace the feeds that can be built in the warehouse's table `name`.
+
+    The other feeds keep the rows that they had, and `name`_violations tells why. A feed's rows lie in one
+    folder and change together. Both tables are registered in the warehouse's namespace, and read back.
+    """
+    built = build_dimension(feeds, codes, source, warehouse.spec)
+    teams = warehouse.table(name, _TEAMS, warehouse.by_feed)
+    violations = warehouse.table(f"{name}_violations", _VIOLATIONS)
+    violations.overwrite(built.violations)
+    teams.replace(pin(built.teams), ["feed_id"])
+    warehouse.register(name, teams)
+    warehouse.register(f"{name}_violations", violations)
+    return Dimension(teams.read(), violations.read())
+
+
 def rebuild_dimension(
     feeds: DataFrame,
     codes: DataFrame,
@@ -58,6 +89,16 @@ def rebuild_dimension(
     return Dimension(store(built.teams, target, "team_dimension"), violations)
 
 
+def with_states(before: DataFrame, after: Dimension) -> DataFrame:
+    """The teams after a refresh, each with its `state`: added, changed, unchanged, or kept as it had failed."""
+    logos = F.struct("logo_url", "logo_url_dark")
+    failed_feeds = after.violations.select("feed_id").distinct().withColumn("failed", F.lit(True))
+    teams = after.teams.join(before.select(*FEED_TEAM, logos.alias("earlier")), FEED_TEAM, "left")
+    state = F.when(F.col("failed"), "kept").when(F.isnull("earlier"), "added")
+    state = state.when(F.col("earlier") == logos, "unchanged").otherwise("changed")
+    return teams.join(failed_feeds, "feed_id", "left").select(*before.columns, state.alias("state"))
+
+
 def with_logos(rows: DataFrame, teams: DataFrame) -> DataFrame:
     """Add the code and logos of each row's feed and exact team name, or nulls if the dimension lacks it."""
     added = [name for name in teams.columns if name not in FEED_TEAM]

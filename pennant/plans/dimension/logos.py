@@ -1,10 +1,13 @@
 """Obtaining logos and encoding them."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.functions.uris import data_uri, logo_url
 from pennant.operators.joins import join_lookup
+from pennant.operators.picks import best_per_key
 from pennant.schemas import FEED_TEAM
 from pennant.sources.scratch import pin
 from pennant.sources.tables import Table
@@ -15,6 +18,8 @@ VARIANTS = ["light", "dark"]
 # The longest text that a report shows without cutting it.
 MAX_URI_LENGTH = 32766
 
+CACHE_LIFETIME = timedelta(days=7)
+
 
 def usable() -> Column:
     """Whether an answer holds a logo: it has a body and a status below 400."""
@@ -29,19 +34,24 @@ def logo_requests(feeds: DataFrame, codes: DataFrame) -> DataFrame:
     return variants.select(*FEED_TEAM, "code", "logo_variant", url.alias("url"))
 
 
-def obtain(requests: DataFrame, source: AnswerSource, cache_path: str | None = None) -> DataFrame:
+def obtain(
+    requests: DataFrame, source: AnswerSource, cache_path: str | None = None, lifetime: timedelta = CACHE_LIFETIME
+) -> DataFrame:
     """The answer to each distinct requested URL.
 
-    With a `cache_path`, usable answers are stored there, and later runs ask `source` only for the others.
+    With a `cache_path`, usable answers are stored there and serve later runs for their `lifetime`. A logo that
+    was missing or too long is always asked for again, so that its host can repair it.
     """
     urls = requests.select("url").distinct()
     if cache_path is None:
         return source(urls)
-    cache = Table(requests.sparkSession, cache_path, ANSWERS)
-    cached = cache.read()
+    cache, now = Table(requests.sparkSession, cache_path, f"{ANSWERS}, obtained_at timestamp"), F.now()
+    fits = F.length(data_uri(F.col("body"))) <= MAX_URI_LENGTH
+    known = cache.read().where(F.col("obtained_at") > now - lifetime).join(urls, "url", "left_semi")
+    cached = pin(best_per_key(known, ["url"], ["obtained_at"]).where(fits).drop("obtained_at"))
     fresh = pin(source(urls.join(cached, "url", "left_anti")))
-    cache.append(fresh.where(usable()))
-    return fresh.unionByName(cached.join(urls, "url", "left_semi"))
+    cache.append(fresh.where(usable()).withColumn("obtained_at", now))
+    return fresh.unionByName(cached)
 
 
 def outcomes(requests: DataFrame, answers: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """The dimension jobs, run on a dataset folder, whose recorded responses stand in for the logo hosts."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pennant.operators.picks import rows_at_maximum
 from pennant.plans.dimension import build, logos, suggestions
 from pennant.schemas import FEED_DAY, REQUIRED
 from pennant.sources.dataset import read_history, read_table, spread
-from pennant.sources.scratch import scratch_folder
+from pennant.sources.scratch import pin, scratch_folder
+from pennant.sources.warehouse import scratch_warehouse
 from pennant.sources.web import RecordedSource
 
 
@@ -25,7 +28,7 @@ def logo_data_uris(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_build_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that keeps a feed out of the dimension: its mapping's size, a missing or oversized logo."""
-    return build.build_dimension(*_inputs(spark, data_dir)).violations
+    return build.check_dimension(*_inputs(spark, data_dir))
 
 
 def build_team_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +36,15 @@ def build_team_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.rebuild_dimension(*_inputs(spark, data_dir), scratch_folder(spark, "warehouse")).teams
 
 
+def refresh_team_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the dimension from the hosts' first answers, refresh it from their last, and tell what changed."""
+    feeds, codes, source = _inputs(spark, data_dir)
+    warehouse = scratch_warehouse(spark, data_dir, feeds=feeds, named=True)
+    before = pin(build.refresh_dimension(warehouse, feeds, codes, replace(source, first=True)).teams)
+    after = build.refresh_dimension(warehouse, feeds, codes, source)
+    return build.with_states(before, replace(after, teams=spark.table(f"{warehouse.namespace}.teams")))
+
+
 def latest_standings_with_logos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's rows of its newest date, with team codes and logos."""
     history = read_history(spark, data_dir).select("league_id", *FEED_DAY, *REQUIRED)

@@ -49,3 +49,13 @@ CODE_MAPPING_FAULTS = """
 SELECT *, 'shared_code' AS fault FROM team_codes QUALIFY count(*) OVER (PARTITION BY feed_id, upper(code)) > 1
 UNION ALL
 SELECT *, 'unused_name' FROM team_codes ANTI JOIN standings_history USING (feed_id, team)"""
+
+REFRESH_TEAM_DIMENSION = f"""
+WITH first_answers AS (
+    FROM logo_responses QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at, response_id) = 1),
+a AS (WITH logo_responses AS (FROM first_answers) {BUILD_TEAM_DIMENSION}), z AS ({BUILD_TEAM_DIMENSION})
+SELECT z.*, CASE WHEN a.team IS NULL THEN 'added'
+                 WHEN a.logo_url = z.logo_url AND a.logo_url_dark = z.logo_url_dark THEN 'unchanged'
+                 ELSE 'changed' END AS state
+FROM z LEFT JOIN a USING (feed_id, team)
+UNION ALL SELECT *, 'kept' FROM a ANTI JOIN z USING (feed_id)"""

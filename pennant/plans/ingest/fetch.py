@@ -20,15 +20,22 @@ def standings_url(feeds: DataFrame) -> Column:
     return F.concat("logo_base", F.lit("/standings.json"))
 
 
-def fetch_standings(feeds: DataFrame, source: AnswerSource, landing: str, run_time: datetime) -> DataFrame:
-    """Ask `source` for each feed's document and append one payload per feed to the `landing` folder.
+def with_endpoints(feeds: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """The feeds with their `standings_url`, which is null for a feed without an endpoint."""
+    return feeds.join(endpoints, "feed_id", "left")
+
+
+def fetch_standings(
+    feeds: DataFrame, source: AnswerSource, landing: str | Table, run_time: datetime
+) -> DataFrame:
+    """Ask `source` for each feed's document and append one payload per feed to the `landing` folder or table.
 
     Failed requests land too, so that ingest quarantines them and the health monitor counts them. A URL
     that several feeds share is requested once, and a repeat of the run skips the feeds it has landed.
 
     Returns one row per feed with its `http_status`, `payload_bytes` and whether the fetch `succeeded`.
     """
-    table = Table(feeds.sparkSession, landing, PAYLOADS)
+    table = landing if isinstance(landing, Table) else Table(feeds.sparkSession, landing, PAYLOADS)
     this_run = F.col("landed_at") == moment(run_time)
     requests = feeds.select("feed_id", "league_id", standings_url(feeds).alias("url"))
     requests = requests.join(table.read().where(this_run), "feed_id", "left_anti")

@@ -1,7 +1,6 @@
 """The ingest job: landed documents become raw snapshots, or go to the quarantine."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +8,11 @@ from pyspark.sql import functions as F
 from pennant.functions.names import snapshot_name
 from pennant.operators.picks import best_per_key
 from pennant.plans.ingest.documents import judge_payloads
-from pennant.plans.quality.discovery import list_snapshots
 from pennant.schemas import FEED_DAY, PAYLOADS, REQUIRED, SNAPSHOT
 from pennant.session import run_together
 from pennant.sources.dataset import spread
 from pennant.sources.scratch import pin
+from pennant.sources.tables import homes_of, locate
 from pennant.sources.warehouse import Warehouse
 from pennant.spec import DEFAULT_SPEC, SnapshotSpec
 
@@ -49,7 +48,8 @@ def ingest_folder(
 ) -> IngestReport:
     """Ingest the payloads landed at `source` into the warehouse at `target`."""
     spec = SnapshotSpec(season=season, expected_teams=expected_teams)
-    return ingest(Warehouse(spark, target, spec), read_landed(spark, source))
+    warehouse = Warehouse.open(spark, target, spark.read.schema(PAYLOADS).parquet(source), spec=spec)
+    return ingest(warehouse, read_landed(spark, source))
 
 
 def ingest(warehouse: Warehouse, payloads: DataFrame) -> IngestReport:
@@ -81,19 +81,18 @@ def accepted_days(judged: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC, *, first
 
 
 def _store_snapshots(warehouse: Warehouse, days: DataFrame) -> int:
+    raw, catalog = warehouse.raw, warehouse.catalog
+    days = locate(days, raw, catalog)
+
     # A stored day gives way only to a document that landed after its own, whichever is ingested first.
     landing = F.struct(*LANDING_ORDER)
-    stored = warehouse.raw.read_partitions_of(days).groupBy(SNAPSHOT).agg(F.max(landing).alias("stored"))
-    newer = days.join(stored, SNAPSHOT, "left").where(F.isnull("stored") | (landing > F.col("stored")))
-
-    listed = list_snapshots(warehouse.catalog.read(), warehouse.spec).toDF(*SNAPSHOT, "stored")
-    entries = days.select(SNAPSHOT).withColumn("column_names", F.lit(_INGESTED_COLUMNS))
-    entries = entries.join(listed, SNAPSHOT, "left").where(~F.col("stored").eqNullSafe(F.col("column_names")))
+    stored = raw.read_partitions_of(days).groupBy(SNAPSHOT).agg(F.max(landing).alias("stored"), homes_of())
+    newer = days.rows.join(stored, SNAPSHOT, "left").where(F.isnull("stored") | (landing > F.col("stored")))
+    row_count = raw.upsert(newer.select("*", F.inline("rows"), F.lit(None).alias("tied_games")), SNAPSHOT)
 
-    newer, entries = run_together(warehouse.spark, partial(pin, newer), partial(pin, entries))
-    rows = newer.select("*", F.inline("rows"), F.lit(None).alias("tied_games"))
-    row_count = warehouse.raw.upsert(rows, SNAPSHOT, displaces=F.isnotnull("stored"))
     # The catalog comes second, so that a load never finds a listed snapshot whose rows are still missing.
-    entries = entries.withColumnRenamed("snapshot_name", "table_name")
-    warehouse.catalog.upsert(entries, ["feed_id", "table_name"], displaces=F.isnotnull("stored"))
+    listing, columns = ["feed_id", "table_name"], F.lit(_INGESTED_COLUMNS)
+    entries = days.rows.select(SNAPSHOT).toDF(*listing).join(catalog.read_partitions_of(days), listing, "left")
+    changed = entries.where(~F.col("column_names").eqNullSafe(columns))
+    catalog.upsert(changed.withColumn("column_names", columns), listing)
     return row_count

@@ -3,12 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennant.plans.ingest import documents, job, revisions
+from pennant.plans.ingest import documents, fetch, job, revisions
 from pennant.schemas import FEED_DAY, MEASURES, REQUIRED, SNAPSHOT
-from pennant.sources.dataset import read_payloads, table_path
+from pennant.sources.dataset import read_payloads, read_table, table_path
 from pennant.sources.scratch import pin, scratch_folder
 from pennant.sources.tables import store
 from pennant.sources.warehouse import Warehouse, scratch_warehouse
+from pennant.sources.web import ReplayedHosts
+from pennant.spec import FIXED_RUN_TIME
+
+
+def fetch_live_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request and land every feed's document, from hosts that answer as recorded; report each outcome."""
+    feeds = fetch.with_endpoints(*(read_table(spark, data_dir, name) for name in ("feeds", "feed_endpoints")))
+    hosts = ReplayedHosts(read_table(spark, data_dir, "standings_responses"), FIXED_RUN_TIME)
+    return fetch.fetch_standings(feeds, hosts, scratch_folder(spark, "landing"), FIXED_RUN_TIME)
 
 
 def flatten_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +47,13 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed documents into an empty raw store and return its rows."""
     target = scratch_folder(spark, "warehouse")
     job.ingest_folder(spark, table_path(data_dir, "standings_payloads"), target)
-    rows = Warehouse(spark, target).raw.read()
+    rows = Warehouse.open(spark, target).raw.read()
     return rows.select(*FEED_DAY, "team", "league_id", "payload_id", "snapshot_name", *MEASURES, "season")
 
 
 def replace_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed documents into a copy of the raw store and return all of its rows."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = scratch_warehouse(spark, data_dir, feeds=read_table(spark, data_dir, "raw_snapshots"))
     warehouse.raw.import_files(table_path(data_dir, "raw_snapshots"))
     job.ingest(warehouse, read_payloads(spark, data_dir))
     rows = warehouse.raw.read()

@@ -1,5 +1,18 @@
 """The results of ingest in DuckDB SQL, over views named after the input tables."""
 
+# Over `runs`, a table of run times: what each feed's host answers in each run.
+FETCHED_ANSWERS = """
+SELECT feed_id, league_id, run_time::DATE AS snapshot_date, run_time AS landed_at, http_status, body AS payload
+FROM (FROM feeds LEFT JOIN feed_endpoints USING (feed_id), runs)
+ASOF LEFT JOIN (
+    FROM standings_responses QUALIFY response_id = max(response_id) OVER (PARTITION BY url, fetched_at)
+) ON url = standings_url AND fetched_at <= run_time"""
+
+FETCH_LIVE_STANDINGS = f"""
+WITH runs AS (SELECT TIMESTAMP '2026-08-10 06:00:00' AS run_time)
+SELECT * EXCLUDE payload, strlen(payload) AS payload_bytes, http_status IS NOT DISTINCT FROM 200 AS succeeded
+FROM ({FETCHED_ANSWERS})"""
+
 READABLE = """coalesce(
     http_status = 200 AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false)"""
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.functions.times import moment
-from pennant.operators.joins import Lookup, join_lookup
+from pennant.operators.joins import join_lookup
 from pennant.plans.load.jobs import history_rows
 from pennant.plans.quality.discovery import list_snapshots, with_name_date
 from pennant.plans.quality.verdicts import judge_snapshots, passed
 from pennant.schemas import FEED_DAY, MEASURES, SNAPSHOT
 from pennant.sources.scratch import scratch_folder
-from pennant.sources.tables import Table, by_date, store
+from pennant.sources.tables import Table, by_date, locate, store
 from pennant.sources.warehouse import Warehouse
 
 _KEY = [*FEED_DAY, "team"]
@@ -34,9 +34,10 @@ def merge_corrections(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """
     snapshots = list_snapshots(warehouse.catalog.read(), warehouse.spec)
     verdicts = judge_snapshots(snapshots, warehouse.raw.read(), warehouse.spec)
-    days = Lookup.of(with_name_date(verdicts.where(passed()).select(SNAPSHOT), warehouse.spec))
+    passing = with_name_date(verdicts.where(passed()).select(SNAPSHOT), warehouse.spec)
+    days = locate(passing, warehouse.raw, warehouse.history)
     wanted = history_rows(warehouse, days, run_time).select(warehouse.history.columns)
-    loaded = join_lookup(warehouse.history.read_partitions_of(days.rows), days, FEED_DAY, "left_semi")
+    loaded = join_lookup(warehouse.history.read_partitions_of(days), days, FEED_DAY, "left_semi")
     # Stored, the comparison no longer depends on the history files that it is about to replace.
     compared = store(_compare(wanted, loaded), scratch_folder(warehouse.spark, "merge"), "compared")
 
@@ -49,12 +50,9 @@ def merge_corrections(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 
 def _apply(history: Table, compared: DataFrame) -> None:
     """Rewrite the loaded days that differ, and append the days that are wholly new."""
-    days = compared.groupBy(FEED_DAY).agg(
-        (F.max("old_rows") > 0).alias("was_loaded"), (F.count("change_type") > 0).alias("differs")
-    )
+    days = locate(compared.dropna(subset="change_type").select(FEED_DAY).distinct(), history)
     surviving = compared.where(~F.col("change_type").eqNullSafe("delete"))
-    rows = join_lookup(surviving, days.where("differs"), FEED_DAY)
-    history.upsert(rows, FEED_DAY, displaces=F.col("was_loaded"))
+    history.replace(join_lookup(surviving, days, FEED_DAY, "left_semi"), FEED_DAY, keys=days)
 
 
 def _compare(wanted: DataFrame, loaded: DataFrame) -> DataFrame:

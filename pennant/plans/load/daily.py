@@ -1,23 +1,29 @@
-"""The daily chain: ingest, load, publish."""
+"""The daily chain: fetch, ingest, load, publish."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pennant.functions.times import moment
+from pennant.plans.ingest.fetch import fetch_standings
 from pennant.plans.ingest.job import IngestReport, ingest
-from pennant.plans.load.jobs import LoadReport, load_incremental
-from pennant.plans.load.publish import publish
+from pennant.plans.load.jobs import LoadReport, finish_unpublished, load_incremental
+from pennant.plans.load.publish import last_published_run, publish
+from pennant.session import run_together
+from pennant.sources.dataset import spread
 from pennant.sources.warehouse import Warehouse
+from pennant.sources.web import AnswerSource
 
 
 @dataclass(frozen=True)
 class DailyReport:
-    """What each step of a daily run did."""
+    """What each step of a daily run did, and how many rows it loaded for earlier runs that broke off."""
 
     ingest: IngestReport
     load: LoadReport
+    resumed_rows: int
 
     @property
     def failed_feeds(self) -> DataFrame:
@@ -30,10 +36,27 @@ def run_daily(warehouse: Warehouse, payloads: DataFrame, run_time: datetime) ->
     """Ingest the landed `payloads`, load what is new, and publish the log and history together.
 
     Bad data holds up only its own feed and is reported. Any other error stops the chain before the report
-    sees anything of the run; repeat it with the same `run_time` and it carries on without repeating a row.
+    sees anything of the run. The next run, whatever its time, first finishes it, repeating no verdict or row.
     """
+    resumed = finish_unpublished(warehouse)
     ingested = ingest(warehouse, payloads)
-    warehouse.record_failures(ingested.failed_feeds, "ingest", run_time)
-    loaded = load_incremental(warehouse, run_time)
+    _, loaded = run_together(
+        warehouse.spark,
+        lambda: warehouse.record_failures(ingested.failed_feeds, "ingest", run_time),
+        lambda: load_incremental(warehouse, run_time),
+    )
     publish(warehouse, run_time)
-    return DailyReport(ingested, loaded)
+    return DailyReport(ingested, loaded, resumed)
+
+
+def fetch_and_run_daily(
+    warehouse: Warehouse, feeds: DataFrame, source: AnswerSource, run_time: datetime
+) -> DailyReport:
+    """Request every feed's standings from `source`, and `run_daily` on the answers.
+
+    Answers that an earlier run fetched but never published are ingested with them.
+    """
+    fetch_standings(feeds, source, warehouse.landing, run_time)
+    since = min(last_published_run(warehouse) or datetime(1970, 1, 1), run_time - timedelta.resolution)
+    waiting = (F.col("snapshot_date") >= since.date()) & (F.col("landed_at") > moment(since))
+    return run_daily(warehouse, spread(warehouse.landing.read().where(waiting), "payload_id"), run_time)

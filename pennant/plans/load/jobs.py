@@ -17,7 +17,8 @@ from pennant.plans.quality.discovery import list_snapshots, with_name_date
 from pennant.plans.quality.log import extend_log, replace_log
 from pennant.plans.quality.verdicts import failed, passed
 from pennant.schemas import FEED_DAY, SNAPSHOT
-from pennant.session import group_rows, run_together
+from pennant.session import run_together
+from pennant.sources.tables import Located, locate
 from pennant.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -61,14 +62,26 @@ def load_stranded(warehouse: Warehouse, run_time: datetime) -> int:
     """
     listed = list_snapshots(warehouse.catalog.read(), warehouse.spec)
     ever_passed = warehouse.log.read().where(passed()).select(SNAPSHOT).distinct()
-    # A snapshot may have been replaced since it passed, so the log's count of its rows is no guide.
-    sizes = warehouse.raw.read().groupBy(SNAPSHOT).agg(F.count("*").alias("total_rows"))
-    return _load_days(warehouse, listed.join(ever_passed, SNAPSHOT).join(sizes, SNAPSHOT), run_time)
+    return _load_days(warehouse, listed.join(ever_passed, SNAPSHOT), run_time)
 
 
-def history_rows(warehouse: Warehouse, days: Lookup, run_time: datetime) -> DataFrame:
+def finish_unpublished(warehouse: Warehouse) -> int:
+    """Complete the loads that logged verdicts but were never published; return the number of rows added.
+
+    Each is gated by its own verdicts and stamps its own run time, as if it had not broken off.
+    """
+    if not warehouse.log.has_pending():
+        return 0
+    verdicts, inserted = warehouse.log.read_pending(), 0
+    for (run_time,) in sorted(verdicts.select("validated_at").dropna().distinct().collect()):
+        of_run = verdicts.where(F.col("validated_at") == moment(run_time))
+        inserted += _gate_and_load(warehouse, of_run, run_time, skip_failures=False).inserted_rows
+    return inserted
+
+
+def history_rows(warehouse: Warehouse, days: Located, run_time: datetime) -> DataFrame:
     """The stored rows of `days` as the history wants them: dated by the snapshot's name, and stamped."""
-    raw = warehouse.raw.read_partitions_of(days.rows).drop("snapshot_date")
+    raw = warehouse.raw.read_partitions_of(days).drop("snapshot_date")
     return join_lookup(raw, days, SNAPSHOT).withColumn("ingested_at", moment(run_time))
 
 
@@ -90,23 +103,15 @@ def _gate_and_load(
 
 
 def _load_days(warehouse: Warehouse, snapshots: DataFrame, run_time: datetime) -> int:
-    """Append those of the `snapshots`, each of `total_rows` rows, whose day the history lacks.
+    """Append those of the `snapshots` whose day the history lacks, and touch no earlier file.
 
-    No crash can leave part of a day looking loaded. An ordinary day is written into a single file. One that
-    is too large for that is written by many tasks, and appears when its whole date folder is swapped in.
+    No crash can leave part of a day looking loaded: however many tasks write it, it lies in one new folder,
+    which appears by a single rename.
     """
     history = warehouse.history
-    days = with_name_date(snapshots.select(*SNAPSHOT, "total_rows"), warehouse.spec)
+    days = locate(with_name_date(snapshots.select(SNAPSHOT), warehouse.spec), history)
     loaded = history.read_partitions_of(days).select(FEED_DAY).distinct()
-    pending = Lookup.of(days.join(loaded, FEED_DAY, "left_anti"))
-
-    fits_one_file = F.col("total_rows") <= group_rows(warehouse.spark)
-    row_counts = dict(pending.rows.groupBy(fits_one_file).agg(F.sum("total_rows")).collect())
-    rows = history_rows(warehouse, pending, run_time)
-    if row_counts.get(True):
-        history.append(rows.where(fits_one_file), whole=FEED_DAY)
-    if row_counts.get(False):
-        history.own().replace(rows.where(~fits_one_file), on=FEED_DAY)
-    inserted = sum(row_counts.values())
+    pending = locate(days.rows.join(loaded, FEED_DAY, "left_anti"), warehouse.raw)
+    inserted = history.append(history_rows(warehouse, pending, run_time)) if pending.size else 0
     logger.info("Inserted %d rows into %s", inserted, history.path)
     return inserted

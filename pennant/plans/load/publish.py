@@ -1,8 +1,4 @@
-"""What the report is allowed to see.
-
-The log and the history are written one after the other, and every row carries the time of its run.
-Publishing appends that time to a third table in one file, which reveals the run in both at once.
-"""
+"""Publishing: letting the report see a run's log and history, both at once."""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -12,7 +8,10 @@ from pyspark.sql import functions as F
 
 from pennant.functions.times import moment
 from pennant.plans.quality.verdicts import failed
-from pennant.sources.tables import Table
+from pennant.plans.report.cards import standings_cards
+from pennant.schemas import LOG
+from pennant.sources.releases import EDITION, LOAD_ID, release_label
+from pennant.sources.tables import Partition, Table
 from pennant.sources.warehouse import Warehouse
 
 
@@ -25,37 +24,78 @@ class Publication:
 
 
 def publish(warehouse: Warehouse, run_time: datetime) -> None:
-    """Let the report see everything logged and loaded up to `run_time`."""
-    mark = warehouse.spark.range(1, numPartitions=1).select(moment(run_time).alias("run_time"))
-    _publications(warehouse).append(mark)
+    """Let the report see everything logged and loaded so far. Doing it again shows nothing different.
+
+    In the warehouse's namespace, `validation_log` and `standings_history` then show that same state. They
+    are views of the tables `stored_log` and `stored_history`, and `raw_snapshots` is the raw store.
+    """
+    release, edition = release_label(warehouse.last_release.number + 1), warehouse.log_edition
+    columns = {"run_time": moment(run_time), "release": F.lit(release), EDITION: F.lit(edition)}
+    _publications(warehouse).overwrite_partitions(warehouse.spark.range(1, numPartitions=1).withColumns(columns))
+    if warehouse.namespace:
+        _name_tables(warehouse)
 
 
 def published(warehouse: Warehouse) -> Publication:
-    """The log and history of the last published run. Archived rows are always part of it."""
-    through = _publications(warehouse).read().agg(F.max("run_time")).first()[0] or datetime.min
+    """The log and history of the last published run. Archived and imported rows need no publishing."""
+    release = warehouse.last_release
+    return Publication(warehouse.log_of(release.edition).read(release), warehouse.history.read(release))
 
-    def visible(table: Table, stamp: str) -> DataFrame:
-        written = table.own().read().where(F.isnull(stamp) | (F.col(stamp) <= moment(through)))
-        return written.unionByName(table.archived()) if table.archive else written
 
-    return Publication(visible(warehouse.log, "validated_at"), visible(warehouse.history, "ingested_at"))
+def last_published_run(warehouse: Warehouse) -> datetime | None:
+    """The latest run time that was published, if any."""
+    return _publications(warehouse).read().agg(F.max("run_time")).first()[0]
 
 
 def feed_overview(publication: Publication) -> DataFrame:
     """Per feed, how much history and log it has and how fresh the history is."""
     history = publication.history.groupBy("feed_id").agg(
         F.count("*").alias("history_rows"),
-        F.count_distinct("snapshot_date").alias("loaded_dates"),
+        F.size(F.collect_set("snapshot_date")).cast("long").alias("loaded_dates"),
         F.max("snapshot_date").alias("latest_date"),
         F.max("ingested_at").alias("last_ingested_at"),
         F.max("wins").alias("most_wins"),
     )
-    log = publication.log.groupBy("feed_id").agg(
-        F.count("*").alias("log_rows"), F.count_if(failed()).alias("failed_rows")
-    )
     counts = ["history_rows", "loaded_dates", "log_rows", "failed_rows"]
-    return history.join(log, "feed_id", "full").fillna(0, counts)
+    return history.join(_log_sizes(publication), "feed_id", "full").fillna(0, counts)
+
+
+def league_overview(publication: Publication, feeds: DataFrame) -> DataFrame:
+    """For each league of `feeds`, how much history and log the report has, and its standings page."""
+    log = feeds.join(_log_sizes(publication), "feed_id", "left").groupBy("league_id")
+    log = log.agg(F.sum("log_rows").alias("log_rows"), F.sum("failed_rows").alias("failed_rows"))
+    sizes = publication.history.groupBy("league_id").agg(F.count("*").alias("history_rows"))
+    overview = sizes.join(log, "league_id", "right").join(standings_cards(publication.history), "league_id", "left")
+    return overview.fillna(0, ["history_rows", "log_rows", "failed_rows", "team_count"])
+
+
+def _log_sizes(publication: Publication) -> DataFrame:
+    sizes = F.count("*").alias("log_rows"), F.count_if(failed()).alias("failed_rows")
+    return publication.log.groupBy("feed_id").agg(*sizes)
 
 
 def _publications(warehouse: Warehouse) -> Table:
-    return warehouse.table("publications", "run_time timestamp_ntz")
+    schema = f"run_time timestamp_ntz, release string, {EDITION} int"
+    return warehouse.table("publications", schema, Partition("release", "string"), Partition(EDITION, "int"))
+
+
+def _name_tables(warehouse: Warehouse) -> None:
+    if warehouse.archives:
+        raise ValueError("Only a warehouse that holds all its rows itself can be queried by name.")
+    editions = warehouse.table("validation_log", LOG, Partition(EDITION, "int", F.col(EDITION)), release=0)
+    warehouse.register("raw_snapshots", warehouse.raw)
+    warehouse.register("stored_log", editions)
+    warehouse.register("stored_history", warehouse.history)
+    # Both views follow this table, so it comes last and switches them together.
+    warehouse.register("publications", _publications(warehouse))
+
+    def latest(column: str) -> str:
+        return f"(SELECT max({column}) FROM {warehouse.namespace}.publications)"
+
+    released = f"substring_index({LOAD_ID}, '-', 1) <= {latest('release')}"
+    for view, source, table, visible in [
+        ("validation_log", "stored_log", editions, f"{released} AND {EDITION} = {latest(EDITION)}"),
+        ("standings_history", "stored_history", warehouse.history, released),
+    ]:
+        rows = f"SELECT {', '.join(table.columns)} FROM {warehouse.namespace}.{source} WHERE {visible}"
+        warehouse.spark.sql(f"CREATE VIEW IF NOT EXISTS {warehouse.namespace}.{view} AS {rows}")

@@ -4,43 +4,54 @@ Each works in a new warehouse in the shared folder. Tables that a job only reads
 the dataset's files as their archive; tables that it rewrites are copied in. The dataset is never changed.
 """
 
+from datetime import date, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pennant.plans.load import corrections, daily, deduplicate, jobs, preview, publish
-from pennant.plans.quality.log import extend_log
+from pennant.plans.ingest.fetch import with_endpoints
+from pennant.plans.load import archive, corrections, daily, deduplicate, jobs, preview, publish
+from pennant.plans.quality.log import extend_log, replace_log
+from pennant.schemas import FEED_DAY
 from pennant.session import run_together
 from pennant.sources.dataset import read_history, read_payloads, read_snapshots, read_table, table_path
-from pennant.sources.scratch import scratch_folder
+from pennant.sources.scratch import pin, scratch_folder
+from pennant.sources.tables import Table
 from pennant.sources.warehouse import Warehouse, scratch_warehouse
+from pennant.sources.web import ReplayedHosts
 from pennant.spec import FIXED_RUN_TIME
 
+ARCHIVE_BEFORE = date(2026, 7, 13)
+LIVE_RUN_TIMES = [datetime(2026, 8, 9, 6), datetime(2026, 8, 9, 18), FIXED_RUN_TIME]
+
 _SNAPSHOT_TABLES = ("snapshot_catalog", "raw_snapshots")
 
 
 def load_history_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every snapshot anew and load the feeds without a failure; return the appended rows."""
-    warehouse = scratch_warehouse(spark, data_dir, *_SNAPSHOT_TABLES, "standings_history")
+    warehouse = _warehouse(spark, data_dir, *_SNAPSHOT_TABLES, "standings_history")
     jobs.load_full(warehouse, FIXED_RUN_TIME)
     return _appended(warehouse)
 
 
 def load_history_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the unlogged snapshots and load the feeds without a new failure; return the appended rows."""
-    warehouse = scratch_warehouse(spark, data_dir, *_SNAPSHOT_TABLES, "validation_log", "standings_history")
+    warehouse = _warehouse(spark, data_dir, *_SNAPSHOT_TABLES, "validation_log", "standings_history")
     jobs.load_incremental(warehouse, FIXED_RUN_TIME)
     return _appended(warehouse)
 
 
 def load_history_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the log and the history from nothing, skipping failed snapshots; return the history."""
-    warehouse = scratch_warehouse(spark, data_dir, *_SNAPSHOT_TABLES)
+    warehouse = _warehouse(spark, data_dir, *_SNAPSHOT_TABLES)
     jobs.load_incremental(warehouse, FIXED_RUN_TIME, skip_failures=True)
     return _appended(warehouse)
 
 
 def load_history_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the new verdicts and stop, then load whatever the log says is stranded; return those rows."""
-    warehouse = scratch_warehouse(spark, data_dir, *_SNAPSHOT_TABLES, "validation_log", "standings_history")
+    warehouse = _warehouse(spark, data_dir, *_SNAPSHOT_TABLES, "validation_log", "standings_history")
     extend_log(warehouse, FIXED_RUN_TIME)
     jobs.load_stranded(warehouse, FIXED_RUN_TIME)
     return _appended(warehouse)
@@ -54,7 +65,7 @@ def load_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_history_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the passing snapshots into a copy of the history and return the changes."""
-    warehouse = scratch_warehouse(spark, data_dir, *_SNAPSHOT_TABLES)
+    warehouse = _warehouse(spark, data_dir, *_SNAPSHOT_TABLES)
     warehouse.history.import_files(table_path(data_dir, "standings_history"))
     return corrections.merge_corrections(warehouse, FIXED_RUN_TIME)
 
@@ -66,15 +77,60 @@ def deduplicate_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest, load and publish, and return an overview per feed of what the report then reads."""
-    warehouse = scratch_warehouse(spark, data_dir, "validation_log", "standings_history")
-    run_together(
-        spark,
-        lambda: warehouse.raw.import_files(table_path(data_dir, "raw_snapshots")),
-        lambda: warehouse.catalog.import_files(table_path(data_dir, "snapshot_catalog")),
-    )
+    warehouse = _warehouse(spark, data_dir, "validation_log", "standings_history")
+    _copy_in(data_dir, raw_snapshots=warehouse.raw, snapshot_catalog=warehouse.catalog)
     daily.run_daily(warehouse, read_payloads(spark, data_dir), FIXED_RUN_TIME)
     return publish.feed_overview(publish.published(warehouse))
 
 
+def live_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch, ingest, load and publish three times; return the appended rows beside their final raw figures."""
+    feeds = with_endpoints(*(read_table(spark, data_dir, name) for name in ("feeds", "feed_endpoints")))
+    responses = read_table(spark, data_dir, "standings_responses")
+    warehouse = scratch_warehouse(spark, data_dir, feeds=feeds, named=True)
+    _copy_in(data_dir, validation_log=warehouse.log, standings_history=warehouse.history)
+    for run_time in LIVE_RUN_TIMES:
+        daily.fetch_and_run_daily(warehouse, feeds, ReplayedHosts(responses, run_time), run_time)
+
+    history, raw = (spark.table(f"{warehouse.namespace}.{name}") for name in ("standings_history", "raw_snapshots"))
+    key = [*FEED_DAY, "team"]
+    stored = raw.select(*key, F.col("wins").alias("raw_wins"), F.col("losses").alias("raw_losses"))
+    return history.where(F.isnotnull("payload_id")).drop("payload_id").join(stored, key, "left")
+
+
+def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the report shows per league while a full load has logged, has loaded, and has been published."""
+    warehouse, feeds = _warehouse(spark, data_dir, *_SNAPSHOT_TABLES), read_table(spark, data_dir, "feeds")
+
+    def report(stage: str) -> DataFrame:
+        overview = publish.league_overview(publish.published(warehouse), feeds)
+        return pin(overview.select(F.lit(stage).alias("stage"), "*"))
+
+    _copy_in(data_dir, validation_log=warehouse.log, standings_history=warehouse.history)
+    publish.publish(warehouse, FIXED_RUN_TIME)
+    replace_log(warehouse, FIXED_RUN_TIME)
+    logged = report("logged")
+    jobs.finish_unpublished(warehouse)
+    loaded = report("loaded")
+    publish.publish(warehouse, FIXED_RUN_TIME)
+    return logged.union(loaded).union(report("published"))
+
+
+def archive_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the fully loaded snapshots before 13 July from a copy of the raw store; tell where each is."""
+    warehouse = _warehouse(spark, data_dir, "standings_history")
+    _copy_in(data_dir, raw_snapshots=warehouse.raw, snapshot_catalog=warehouse.catalog)
+    return archive.with_row_counts(warehouse, archive.archive_snapshots(warehouse, ARCHIVE_BEFORE))
+
+
+def _warehouse(spark: SparkSession, data_dir: str, *archived: str) -> Warehouse:
+    return scratch_warehouse(spark, data_dir, *archived, feeds=read_table(spark, data_dir, "snapshot_catalog"))
+
+
+def _copy_in(data_dir: str, **tables: Table) -> None:
+    imports = [partial(table.import_files, table_path(data_dir, name)) for name, table in tables.items()]
+    run_together(next(iter(tables.values())).spark, *imports)
+
+
 def _appended(warehouse: Warehouse) -> DataFrame:
     return warehouse.history.own().read().drop("payload_id")

@@ -1,7 +1,8 @@
 """The results of the loads in DuckDB SQL, over views named after the input tables."""
 
-from pennant.plans.ingest.sql import REPLACE_RAW_SNAPSHOTS
+from pennant.plans.ingest.sql import ACCEPTED_ROWS, FETCHED_ANSWERS, REPLACE_RAW_SNAPSHOTS
 from pennant.plans.quality.sql import RUN_TIME, SNAPSHOTS, VERDICTS
+from pennant.plans.report.sql import STANDINGS_PAGE_CARDS
 
 NEW_VERDICTS = f"SELECT * FROM ({VERDICTS}) ANTI JOIN validation_log USING (feed_id, snapshot_name)"
 
@@ -72,3 +73,43 @@ SELECT feed_id, count(team) AS history_rows, count(DISTINCT snapshot_date) AS lo
        max(snapshot_date) AS latest_date, max(ingested_at) AS last_ingested_at, max(wins) AS most_wins,
        count(status) AS log_rows, count(*) FILTER (status = 'FAIL') AS failed_rows
 FROM after_the_load GROUP BY feed_id"""
+
+LIVE_DAILY_RUNS = f"""
+WITH runs AS (SELECT unnest(['2026-08-09 06:00:00', '2026-08-09 18:00:00', {RUN_TIME}]::TIMESTAMP[]) AS run_time),
+standings_payloads AS MATERIALIZED (SELECT *, row_number() OVER () AS payload_id FROM ({FETCHED_ANSWERS})),
+accepted AS MATERIALIZED (
+    SELECT *, 'raw_snapshot_' || strftime(snapshot_date, '%Y%m%d') AS snapshot_name,
+           landed_at = min(landed_at) OVER one_day AS is_first, landed_at = max(landed_at) OVER one_day AS is_last
+    FROM ({ACCEPTED_ROWS}) WINDOW one_day AS (PARTITION BY feed_id, snapshot_date))
+SELECT feed_id, snapshot_date, team, a.league_id, a.wins, a.losses, a.win_pct, a.season,
+       a.landed_at AS ingested_at, z.wins AS raw_wins, z.losses AS raw_losses
+FROM (FROM accepted ANTI JOIN validation_log USING (feed_id, snapshot_name)
+      ANTI JOIN standings_history USING (feed_id, snapshot_date) WHERE is_first) a
+LEFT JOIN (FROM accepted WHERE is_last) z USING (feed_id, snapshot_date, team)"""
+
+LEAGUE_OVERVIEW = f"""
+SELECT league_id, (SELECT count(*) FROM standings_history WHERE league_id = l.league_id) AS history_rows,
+       log_rows, failed_rows, coalesce(team_count, 0) AS team_count, c.* EXCLUDE (league_id, team_count)
+FROM (SELECT league_id, count(status) AS log_rows, count(*) FILTER (status = 'FAIL') AS failed_rows
+      FROM feeds LEFT JOIN validation_log USING (feed_id) GROUP BY league_id) l
+LEFT JOIN ({STANDINGS_PAGE_CARDS}) c USING (league_id)"""
+
+PUBLISH_REPORT = f"""
+WITH loaded AS (FROM standings_history UNION ALL BY NAME FROM ({LOAD_HISTORY_FULL}))
+SELECT unnest(['logged', 'loaded']) AS stage, * FROM ({LEAGUE_OVERVIEW})
+UNION ALL SELECT 'published', *
+FROM (WITH standings_history AS (FROM loaded), validation_log AS ({VERDICTS}) {LEAGUE_OVERVIEW})"""
+
+ARCHIVE_RAW_SNAPSHOTS = f"""
+WITH counted AS (
+    SELECT s.feed_id, s.snapshot_name, s.name_date, count(r.feed_id) AS total, count(h.feed_id) AS loaded
+    FROM ({SNAPSHOTS}) s LEFT JOIN raw_snapshots r USING (feed_id, snapshot_name)
+    LEFT JOIN (SELECT DISTINCT feed_id, snapshot_date, team, wins, losses, win_pct FROM standings_history) h
+        ON h.feed_id = r.feed_id AND h.snapshot_date = s.name_date AND h.team = r.team AND h.wins = r.wins
+        AND h.losses = r.losses AND h.win_pct = r.win_pct
+    GROUP BY ALL)
+SELECT feed_id, snapshot_name,
+       CASE WHEN name_date IS NULL THEN 'undated' WHEN name_date >= DATE '2026-07-13' THEN 'recent'
+            WHEN loaded < total THEN 'unloaded' ELSE 'archived' END AS outcome,
+       if(outcome = 'archived', 0, total) AS stored_rows, total - stored_rows AS archived_rows
+FROM counted"""

@@ -6,30 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.functions.times import moment
+from pennant.operators.joins import join_lookup
 from pennant.plans.quality.discovery import list_snapshots, unlogged
 from pennant.plans.quality.verdicts import judge_snapshots
 from pennant.schemas import SNAPSHOT
-from pennant.sources.scratch import pin_counted
+from pennant.sources.tables import locate
 from pennant.sources.warehouse import Warehouse
 
 
 def replace_log(warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Judge every snapshot anew, make those verdicts the whole log, and return them from it."""
+    """Judge every snapshot anew, make those verdicts the whole log, and return them from it.
+
+    They form a new edition of the log. The report keeps reading the old one until the run is published.
+    """
     snapshots = list_snapshots(warehouse.catalog.read(), warehouse.spec)
     verdicts = judge_snapshots(snapshots, warehouse.raw.read(), warehouse.spec)
-    warehouse.log.overwrite(verdicts.withColumn("validated_at", moment(run_time)))
+    warehouse.log_of(warehouse.log_edition + 1).overwrite(verdicts.withColumn("validated_at", moment(run_time)))
     return warehouse.log.read()
 
 
 def extend_log(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Judge the snapshots that have no verdict yet and append theirs; write nothing if there are none.
 
-    Returns the log's verdicts of `run_time`. A run that is repeated with the same time therefore gets back
-    what its first attempt logged, and can finish that attempt's work.
+    Returns the unpublished verdicts of `run_time`. A run that is repeated with the same time therefore gets
+    back what its first attempt logged, and can finish that attempt's work.
     """
     snapshots = list_snapshots(warehouse.catalog.read(), warehouse.spec).select(SNAPSHOT)
-    new, count = pin_counted(unlogged(snapshots, warehouse.log.read()))
-    if count:
-        verdicts = judge_snapshots(new, warehouse.raw.read_partitions_of(new), warehouse.spec)
+    new = locate(unlogged(snapshots, warehouse.log.read()), warehouse.raw)
+    if new.size:
+        rows = join_lookup(warehouse.raw.read_partitions_of(new), new, SNAPSHOT, "left_semi")
+        verdicts = judge_snapshots(new.rows, rows, warehouse.spec)
         warehouse.log.append(verdicts.withColumn("validated_at", moment(run_time)))
-    return warehouse.log.own().read().where(F.col("validated_at") == moment(run_time))
+    return warehouse.log.read_pending().where(F.col("validated_at") == moment(run_time))

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.functions.names import name_date
-from pennant.operators.skew import distinct_counter
 from pennant.schemas import REQUIRED, SNAPSHOT
 from pennant.spec import DEFAULT_SPEC, SnapshotSpec
 
@@ -43,18 +42,28 @@ def _with_status(profiles: DataFrame, spec: SnapshotSpec) -> DataFrame:
     return profiles.withColumn("status", F.when(sound, PASS).otherwise(FAIL))
 
 
+def team_counts(raw: DataFrame) -> DataFrame:
+    """Per snapshot and team, its `total_rows` and `null_issues`, which is all that a verdict needs."""
+    counts = F.count("*").alias("total_rows"), F.count_if(lacks_required_value()).alias("null_issues")
+    return raw.groupBy(*SNAPSHOT, "team").agg(*counts)
+
+
+def judge_counts(snapshots: DataFrame, counts: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
+    """One verdict per snapshot, from `team_counts`."""
+    profiles = counts.groupBy(SNAPSHOT).agg(
+        F.sum("total_rows").alias("total_rows"),
+        F.count("*").alias("distinct_teams"),
+        F.sum("null_issues").alias("null_issues"),
+    )
+    return _with_status(snapshots.select(SNAPSHOT).join(profiles, SNAPSHOT, "left").fillna(0, PROFILE), spec)
+
+
 def judge_snapshots(snapshots: DataFrame, raw: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
-    """One verdict per snapshot, from one aggregation of `raw` however many snapshots there are.
+    """One verdict per snapshot, from one scan of `raw` however many snapshots there are.
 
     A snapshot without rows fails with zero counts. A null name counts as one team.
     """
-    named_teams = distinct_counter(raw, SNAPSHOT, "team")
-    profiles = raw.groupBy(SNAPSHOT).agg(
-        F.count("*").alias("total_rows"),
-        (named_teams + F.bool_or(F.isnull("team")).cast("long")).alias("distinct_teams"),
-        F.count_if(lacks_required_value()).alias("null_issues"),
-    )
-    return _with_status(snapshots.select(SNAPSHOT).join(profiles, SNAPSHOT, "left").fillna(0, PROFILE), spec)
+    return judge_counts(snapshots, team_counts(raw), spec)
 
 
 def outdated_verdicts(

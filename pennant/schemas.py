@@ -11,6 +11,8 @@ LEAGUE_TEAM = ["league_id", "team"]
 
 FEEDS = "feed_id bigint, league_id bigint, feed_name string, logo_base string"
 
+ENDPOINTS = "feed_id bigint, standings_url string"
+
 PAYLOADS = """
     payload_id bigint, league_id bigint, feed_id bigint, snapshot_date date,
     landed_at timestamp_ntz, http_status int, payload string"""
@@ -41,6 +43,8 @@ SELECTIONS = """
 
 INPUT_TABLES = {
     "feeds": FEEDS,
+    "feed_endpoints": ENDPOINTS,
+    "standings_responses": RESPONSES,
     "standings_payloads": PAYLOADS,
     "snapshot_catalog": CATALOG,
     "raw_snapshots": RAW,

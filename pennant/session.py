@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses, and the two settings that tune the library.
+"""The Spark session that the command line uses, and the settings that tune the library.
 
 The library works with any session and leaves its SQL settings as it finds them.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.pennant.broadcastBytes"
 GROUP_ROWS = "spark.pennant.groupRows"
+BUCKET_FEEDS = "spark.pennant.bucketFeeds"
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -49,6 +50,11 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, "50000"))
 
 
+def bucket_feeds(spark: SparkSession) -> int:
+    """About how many feeds share a folder in a new warehouse."""
+    return int(spark.conf.get(BUCKET_FEEDS, "2000"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, then restore what was there."""

@@ -4,17 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pennant.schemas import INPUT_TABLES
+from pennant.sources.releases import LOAD_ID, Release
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     """Where the dataset keeps a table."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir.rstrip('/')}/{name}.{file_format}"
+
+
+def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Just the declared columns of a table, however it is partitioned. Of a warehouse, only what is published."""
+    fields = StructType.fromDDL(schema)
+    rows = spark.read.schema(fields).parquet(path)
+    if LOAD_ID in rows.columns:
+        rows = Release.last(spark, path.rstrip("/").rpartition("/")[0]).visible(rows)
+    return rows.select(fields.fieldNames())
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, with just its declared columns however it is partitioned."""
-    schema = StructType.fromDDL(INPUT_TABLES[name])
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(schema.fieldNames())
+    """An input table."""
+    return read_files(spark, table_path(data_dir, name), INPUT_TABLES[name])
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:

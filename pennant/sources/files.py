@@ -2,32 +2,49 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pennant import schemas
 from pennant.functions.times import as_utc
+from pennant.sources.paths import modified_at
+
+_LEVELS = {"league_id": "bigint", "feed_id": "bigint", "snapshot_date": "date"}
 
 
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     """One payload row per file in `folder`/league_id=L/feed_id=F/snapshot_date=YYYY-MM-DD/.
 
-    A file counts as a successful fetch that landed when it was last modified. Spark skips empty files.
+    A file counts as a successful fetch that landed when it was last modified. An empty file is an empty
+    document, which ingest quarantines.
     """
-    layout = "value string, league_id bigint, feed_id bigint, snapshot_date date"
+    layout = ", ".join(["value string", *map(" ".join, _LEVELS.items())])
     files = spark.read.schema(layout).text(folder, wholetext=True)
-    payloads = files.withColumns(
-        {
-            "payload_id": F.xxhash64("_metadata.file_path"),
-            "landed_at": as_utc(F.col("_metadata.file_modification_time")),
-            "http_status": F.lit(200),
-            "payload": F.col("value"),
-        }
-    )
+    landed_at = as_utc(F.col("_metadata.file_modification_time")).alias("landed_at")
+    filled = files.select("_metadata.file_path", landed_at, *_LEVELS, F.col("value").alias("payload"))
+    documents = filled.unionByName(_empty_files(spark, folder))
+    payloads = documents.withColumns({"payload_id": F.xxhash64("file_path"), "http_status": F.lit(200)})
     return payloads.to(StructType.fromDDL(schemas.PAYLOADS))
 
 
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that Spark lists but gives no row for. This reads no file's content."""
+    files = spark.read.format("binaryFile").load(folder)
+    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "file_path string")
+
+    def plain(uri: str) -> Column:
+        return F.regexp_replace(uri, ":///", ":/")
+
+    scanned = files.select(plain("_metadata.file_path").alias("scanned"))
+    skipped = listed.join(scanned, plain("file_path") == F.col("scanned"), "left_anti")
+    rows = [(uri, modified_at(spark, uri), "") for (uri,) in skipped.collect()]
+    empty = spark.createDataFrame(rows, "file_path string, landed_at timestamp_ntz, payload string")
+    for name, data_type in _LEVELS.items():
+        empty = empty.withColumn(name, F.regexp_extract("file_path", f".*/{name}=([^/]+)/", 1).cast(data_type))
+    return empty
+
+
 def code_mapping(spark: SparkSession, feed_id: int, codes: Mapping[str, str]) -> DataFrame:
     """One feed's hand-kept {team name: logo code} mapping as `team_codes` rows."""
     return spark.createDataFrame([(feed_id, *entry) for entry in codes.items()], schemas.TEAM_CODES)

@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from urllib.parse import urlsplit
@@ -11,13 +13,17 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without one."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a session in a single process may do without one. It gets a temporary folder that goes when it exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="pennant-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     folder = folder.rstrip("/")
     if f"{urlsplit(folder).path}/" not in f"{context.getCheckpointDir()}/":
         context.setCheckpointDir(folder)
@@ -35,11 +41,11 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def pin_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """`pin`, and the value of an aggregate taken in the same pass; 0 if there are no rows."""
+def pin_measured(rows: DataFrame, *measures: Column) -> tuple:
+    """`pin`, followed by the values of aggregates taken in the same pass."""
     observation = Observation()
-    pinned = pin(rows.observe(observation, measure.alias("value")))
-    return pinned, observation.get["value"] or 0
+    pinned = pin(rows.observe(observation, *(value.alias(f"m{n}") for n, value in enumerate(measures))))
+    return pinned, *observation.get.values()
 
 
 def pin_counted(rows: DataFrame) -> tuple[DataFrame, int]:

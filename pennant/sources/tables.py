@@ -1,32 +1,44 @@
-"""Parquet tables with a declared schema, written through Spark's own writers.
+"""File tables with a declared schema, written through Spark's own writers.
 
 Spark stages a write and commits it once every task has succeeded, so a lost executor leaves nothing
-behind. Plain Parquet has no transactions beyond that: give each table one writer at a time.
+behind. Plain files have no transactions beyond that: give each table one writer at a time.
 """
 
 import secrets
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
+from itertools import takewhile
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pennant.operators.joins import Lookup, join_lookup
-from pennant.sources.dataset import table_path
+from pennant.operators.joins import Lookup, join_lookup, row_bytes
+from pennant.session import run_together
+from pennant.sources.dataset import read_files, table_path
+from pennant.sources.paths import last_match, sql_text
+from pennant.sources.releases import LOAD_ID, Release, release_label
+from pennant.sources.scratch import pin_measured
+
+STORED_IN = "stored_in"
 
 _ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Partition:
-    """One level of folders: a column of the table, or a `derived` value that only the layout uses."""
+    """One level of folders: a column of the table, or a `derived` value that only the layout uses.
+
+    For a derived value, `holders` may turn a list of values into a filter that file statistics can serve.
+    """
 
     name: str
     data_type: str
     derived: Column | None = None
+    holders: Callable[[list[Column]], Column] | None = None
 
 
 def by_date(name: str, derived: Column | None = None) -> Partition:
@@ -39,15 +51,31 @@ def by_bucket(column: str, buckets: int) -> Partition:
     return Partition(f"bucket_of_{buckets}", "int", F.pmod(F.hash(column), F.lit(buckets)))
 
 
+@dataclass(frozen=True)
+class Located(Lookup):
+    """A checkpointed table that also knows, by the path of other tables, which of their folders it falls in."""
+
+    folders: Mapping[str, list[str]]
+
+
+def locate(rows: DataFrame, *tables: "Table") -> Located:
+    """Compute, measure and locate `rows` in one pass. There are at most dates times buckets folders."""
+    folders = (F.collect_set(table.folder_of(rows)) for table in tables)
+    pinned, size, *found = pin_measured(rows, F.sum(row_bytes(rows.columns)), *folders)
+    return Located(pinned, size or 0, {table.path: names or [] for table, names in zip(tables, found)})
+
+
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files. Until it is first written, it reads as empty.
+    """A folder of files. Until it is first written, it reads as empty.
 
     Attributes:
         schema: The columns, as DDL. Writes are cast to it and drop any other column.
         partitions: The folder layout, which decides how little a read or a `replace` has to touch.
-        archive: Read-only files that hold the table's older rows. They let a job append to a large
+        archive: Read-only Parquet files that hold the table's older rows. They let a job append to a large
             existing table without copying or changing it.
+        release: If given, every write adds subfolders of its own, marked for this release. Each appears by
+            one rename, so the rows that a write adds to a folder show all together, however many they are.
     """
 
     spark: SparkSession
@@ -55,6 +83,8 @@ class Table:
     schema: str
     partitions: tuple[Partition, ...] = ()
     archive: str | None = None
+    format: str = "parquet"
+    release: int | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -63,77 +93,115 @@ class Table:
 
     def own(self) -> "Table":
         """The table's own folder, without the archive."""
-        return Table(self.spark, self.path, self.schema, self.partitions)
-
-    def read(self) -> DataFrame:
-        """All rows, as of now; later appends don't show in the result."""
-        return self._combine(self._scan(), self.archived())
-
-    def archived(self) -> DataFrame | None:
-        """The rows of the archive, if there is one."""
-        if self.archive is None:
-            return None
-        return self.spark.read.schema(self.schema).parquet(self.archive).select(self.columns)
-
-    def read_partitions_of(self, keys: DataFrame) -> DataFrame:
-        """At least the rows that match `keys`, skipping the folders that no key falls in."""
-        stored, archived = self._scan(), self.archived()
+        return replace(self, archive=None)
+
+    def published_at_once(self) -> "Table":
+        """The same table, for writes that the report is to see at once."""
+        return replace(self, release=self.release and 0)
+
+    def read(self, release: Release | None = None) -> DataFrame:
+        """All rows, or those of a `release`, as of now; later appends don't show in the result."""
+        stored = self._scan()
+        if release and stored is not None:
+            stored = release.visible(stored)
+        return self._combine(stored, self._archived()).drop(STORED_IN)
+
+    def has_pending(self) -> bool:
+        """Whether any write awaits the table's release."""
+        loads = f"{'*/' * len(self.partitions)}{LOAD_ID}={release_label(self.release)}*"
+        return last_match(self.spark, f"{self.path}/{loads}") is not None
+
+    def read_pending(self) -> DataFrame:
+        """The rows that await the table's release."""
+        stored = self._scan()
+        if stored is not None:
+            stored = stored.where(F.col(LOAD_ID).startswith(release_label(self.release)))
+        return self._combine(stored, None).drop(STORED_IN)
+
+    def read_partitions_of(self, keys: DataFrame | Located) -> DataFrame:
+        """At least the rows that match `keys`, and the folder that each is `stored_in`; others are skipped."""
+        if isinstance(keys, Located):
+            folders = keys.folders[self.path]
+        else:
+            folders = [row[0] for row in keys.select(self.folder_of(keys)).distinct().collect()]
+        stored, archived = self._scan(), self._archived()
         if stored is not None:
-            stored = stored.where(self._in_folders_of(keys, self._levels))
-        if archived is not None and (levels := [name for name in self._levels if name in self.columns]):
-            archived = archived.where(self._in_folders_of(keys, levels))
+            stored = stored.where(self._within(folders))
+        if archived is not None:
+            archived = archived.where(self._may_belong_in(folders))
         return self._combine(stored, archived)
 
-    def append(self, rows: DataFrame, whole: Sequence[str] = ()) -> None:
-        """Add rows and leave every stored file untouched.
-
-        Rows that agree in the `whole` columns go into one file. Files appear one at a time, so even a
-        commit that is cut short shows each such group entirely or not at all. Only name small groups.
-        """
-        # By default all appends stage their files in the same folder, and a commit moves in whatever lies
-        # there, including what a killed run left. A number of its own gives this append its own folder.
-        writer = self._writer(rows, whole).option(_ATTEMPT_NUMBER, secrets.randbits(31))
-        writer.mode("append").parquet(self.path)
+    def folder_of(self, rows: DataFrame) -> Column:
+        """The folder that each row belongs in, as deep as its columns decide that."""
+        levels = takewhile(lambda p: p.derived is not None or p.name in rows.columns, self.partitions)
+        return _folder_name({p.name: F.col(p.name) if p.derived is None else p.derived for p in levels})
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows, leaving every stored file untouched, and return their number."""
+        written = Observation()
+        writer = self._writer(self._laid_out(rows), written)
+        if self.release is None:
+            # By default all appends stage their files in the same folder, and a commit moves in whatever lies
+            # there, including what a killed run left. A number of its own gives this append its own folder.
+            writer.option(_ATTEMPT_NUMBER, secrets.randbits(31)).save(self.path, mode="append")
+        else:
+            writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        return written.get["rows"]
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table's data and schema with `rows`, which must not be read from this table."""
-        self._overwrite(rows, "static")
+        self._overwrite(self._laid_out(rows), "static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the folders they fall in, and leave the other folders."""
-        if not self.partitions:
-            raise ValueError(f"{self.path} has no partitions to replace.")
-        self._overwrite(rows, "dynamic")
+        self._overwrite(self._laid_out(rows), "dynamic")
 
     def import_files(self, path: str) -> None:
-        """Append the rows of other Parquet files; a column that they lack is null."""
-        self.append(self.spark.read.schema(self.schema).parquet(path))
+        """Append the rows of Parquet files, for the report to see at once; a column that they lack is null."""
+        self.published_at_once().append(read_files(self.spark, path, self.schema))
 
-    def replace(self, rows: DataFrame, on: Sequence[str]) -> None:
+    def replace(self, rows: DataFrame, on: Sequence[str], keys: DataFrame | Located | None = None) -> None:
         """Store `rows` in place of all stored rows with the same `on` values, and keep the others.
 
-        Only the folders that the new rows fall in are rewritten, and doing it twice equals doing it once.
-        The `on` columns must be non-null and decide the folder. `rows` is read twice.
+        With `keys`, which must cover those of `rows`, the stored rows of all these keys go. Only folders that
+        the keys fall in are rewritten, and doing it twice equals doing it once. The `on` columns must be
+        non-null and decide the folder. `rows` may be read twice.
         """
-        rows, stored = rows.select(self.columns).to(self._fields), self._scan()
-        if stored is not None:
-            keys = Lookup.of(rows.select(*on).distinct())
-            neighbours = stored.where(self._in_folders_of(keys.rows, self._levels)).select(self.columns)
-            rows = join_lookup(neighbours, keys, on, "left_anti").unionByName(rows)
-        self.overwrite_partitions(rows)
-
-    def upsert(self, rows: DataFrame, on: Sequence[str], displaces: Column) -> int:
-        """`replace`, for a caller who knows which keys are stored already; returns the number of rows.
-
-        Only the rows that `displaces` marks cause folders to be rewritten. The others are appended, each
-        key's rows in one file. Nothing is written if there are no rows. `rows` is read several times.
+        rows, on = rows.select(self.columns).to(self._fields), list(on)
+        if last_match(self.spark, self.path) is None:
+            self.overwrite_partitions(rows)
+            return
+        if not isinstance(keys, Located):
+            keys = locate((rows if keys is None else keys).select(on).distinct(), self)
+        if self.release is None:
+            self._rewrite(self._laid_out(rows), on, keys, keys.folders[self.path])
+            return
+        stored = join_lookup(self.own().read_partitions_of(keys), keys, on, "left_semi")
+        homes, _, displaced, folders = _pin_homes(stored.groupBy(on).agg(homes_of()), on)
+        rows = join_lookup(rows, Lookup(homes, displaced.size), on, "left")
+        self._rewrite(self._laid_out(rows, F.col(STORED_IN)), on, displaced, folders)
+
+    def upsert(self, rows: DataFrame, on: Sequence[str]) -> int:
+        """`replace` for a table with releases, by a caller who has looked its keys up already.
+
+        The column `stored_in` holds the `homes_of` the row's key, or null if it is new. Only those folders are
+        rewritten. Returns the number of rows; nothing is written if there are none.
         """
-        counts = dict(rows.groupBy(displaces).count().collect())
-        if counts.get(True):
-            self.replace(rows.where(displaces), on)
-        if counts.get(False):
-            self.append(rows.where(~displaces), whole=on)
-        return sum(counts.values())
+        rows, count, displaced, folders = _pin_homes(rows.select(*self.columns, STORED_IN), list(on))
+        if folders:
+            self._rewrite(self._laid_out(rows, F.col(STORED_IN)), on, displaced, folders)
+        elif count:
+            self.append(rows)
+        return count
+
+    def register(self, name: str) -> None:
+        """Make the table's own files known in the session's catalog. Repeat it to show what was added since."""
+        layout = f"PARTITIONED BY ({', '.join(self._levels)})" if self._levels else ""
+        definition = f"({self._stored_schema}) USING {self.format} {layout} LOCATION {sql_text(self.path)}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {definition}", {"name": name})
+        if self._levels and last_match(self.spark, self.path):
+            self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
 
     @cached_property
     def _fields(self) -> StructType:
@@ -141,54 +209,86 @@ class Table:
 
     @property
     def _levels(self) -> list[str]:
-        return [partition.name for partition in self.partitions]
+        return [partition.name for partition in self.partitions] + [LOAD_ID] * (self.release is not None)
+
+    @property
+    def _stored_schema(self) -> str:
+        derived = [f"{p.name} {p.data_type}" for p in self.partitions if p.derived is not None]
+        return ", ".join([self.schema, *derived] + [f"{LOAD_ID} string"] * (self.release is not None))
 
     def _scan(self) -> DataFrame | None:
         """The table's own files with their folder columns, or None if the table was never written."""
-        derived = [f"{p.name} {p.data_type}" for p in self.partitions if p.derived is not None]
-        try:
-            rows = self.spark.read.schema(", ".join([self.schema, *derived])).parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        if last_match(self.spark, self.path) is None:
             return None
+        rows = self.spark.read.load(self.path, self.format, self._stored_schema)
         if strange := set(rows.columns) - {*self.columns, *self._levels}:
             raise ValueError(f"{self.path} is partitioned by {sorted(strange)}, not by {self._levels}.")
         return rows
 
+    def _archived(self) -> DataFrame | None:
+        return read_files(self.spark, self.archive, self.schema) if self.archive else None
+
     def _combine(self, stored: DataFrame | None, archived: DataFrame | None) -> DataFrame:
         if stored is None:
             # The limit lets the optimizer see that there are no rows.
-            stored = self.spark.createDataFrame([], self._fields).limit(0)
-        stored = stored.select(self.columns)
-        return stored if archived is None else stored.unionByName(archived)
-
-    def _with_levels(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({p.name: p.derived for p in self.partitions if p.derived is not None})
-
-    def _in_folders_of(self, keys: DataFrame, levels: list[str]) -> Column:
-        """A constant filter on those of the `levels` that `keys` decides, which Spark prunes folders by."""
-        keys = self._with_levels(keys)
-        levels = [name for name in levels if name in keys.columns]
-        label = F.struct(*levels).cast("string") if len(levels) > 1 else F.col(levels[0])
-        # One label per folder: at most the number of dates times the number of buckets.
-        labels = [row[0] for row in keys.select(label).distinct().collect()]
-        return label.isin([text for text in labels if text is not None]) | (label.isNull() & (None in labels))
-
-    def _writer(self, rows: DataFrame, whole: Sequence[str] = ()) -> DataFrameWriter:
-        rows = self._with_levels(rows.select(self.columns).to(self._fields))
-        if whole:
-            rows = rows.repartitionByRange(*dict.fromkeys([*self._levels, *whole]))
-            return rows.write.partitionBy(self._levels).option("maxRecordsPerFile", 0)
+            stored = self.spark.createDataFrame([], self._stored_schema).limit(0)
+        stored = stored.select(*self.columns, _folder_name(self._levels).alias(STORED_IN))
+        if archived is None:
+            return stored
+        return stored.unionByName(archived, allowMissingColumns=True)
+
+    def _within(self, folders: list[str]) -> Column:
+        """A constant filter, which Spark prunes folders by."""
+        depth = max((folder.count("/") + 1 for folder in folders), default=0)
+        return _folder_name(self._levels[:depth]).isin(folders)
+
+    def _may_belong_in(self, folders: list[str]) -> Column:
+        """A filter for files without this layout, by the folders' first level."""
+        level, names = self.partitions[0], {folder.split("/")[0].partition("=")[2] for folder in folders}
+        value = F.col(level.name) if level.derived is None else level.derived
+        known = [F.lit(name).cast(level.data_type) for name in sorted(names - {_NULL_FOLDER})]
+        return (level.holders or value.isin)(known) | (value.isNull() & (_NULL_FOLDER in names))
+
+    def _laid_out(self, rows: DataFrame, homes: Column | None = None) -> DataFrame:
+        """The rows with their folder columns. A row that displaces others takes their place."""
+        typed = [rows[field.name].cast(field.dataType).alias(field.name) for field in self._fields]
+        if self.release is not None:
+            load = F.lit(f"{release_label(self.release)}-{secrets.token_hex(6)}")
+            if homes is not None:
+                load = F.coalesce(F.substring_index(F.array_min(homes), "=", -1), load)
+            typed.append(load.alias(LOAD_ID))
+        return rows.select(typed).withColumns({p.name: p.derived for p in self.partitions if p.derived is not None})
+
+    def _rewrite(self, rows: DataFrame, on: Sequence[str], displaced: Lookup, folders: list[str]) -> None:
+        """Write laid-out rows, and with them what `folders` hold besides the `displaced` keys."""
+        neighbours = join_lookup(self._scan().where(self._within(folders)), displaced, on, "left_anti")
+        written = self._overwrite(neighbours.unionByName(rows), "dynamic")
+        # Spark only replaces the folders that get rows, so the others are overwritten with none.
+        nothing = rows.drop(*self._levels).limit(0)
+        emptied = (f"{self.path}/{folder}" for folder in set(folders) - set(written))
+        run_together(self.spark, *(partial(nothing.write.save, path, self.format, "overwrite") for path in emptied))
+
+    def _overwrite(self, rows: DataFrame, scope: str) -> list[str]:
+        if self.archive:
+            raise ValueError(f"{self.path} builds on the read-only {self.archive}; it can only be added to.")
+        if scope == "dynamic" and not self.partitions:
+            raise ValueError(f"{self.path} has no partitions to replace.")
+        written = Observation()
+        self._writer(rows, written).save(self.path, mode="overwrite", partitionOverwriteMode=scope)
+        return written.get["folders"]
+
+    def _writer(self, rows: DataFrame, written: Observation) -> DataFrameWriter:
         if self.partitions:
             # Gives a small folder one file, and splits a large one over as many tasks as it needs.
             rows = rows.hint("rebalance", *self._levels)
-        return rows.write.partitionBy(self._levels)
+        folders = F.collect_set(_folder_name(self._levels)).alias("folders")
+        rows = rows.observe(written, F.count("*").alias("rows"), folders)
+        return rows.write.format(self.format).partitionBy(self._levels).option(_MARK_SUCCESS, True)
 
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        if self.archive:
-            raise ValueError(f"{self.path} builds on the read-only {self.archive}; it can only be added to.")
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
+
+def homes_of() -> Column:
+    """An aggregate of rows from `read_partitions_of`: the folders that hold them."""
+    return F.collect_set(STORED_IN).alias(STORED_IN)
 
 
 def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -196,3 +296,18 @@ def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
     path = table_path(folder, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _folder_name(levels: Sequence[str] | Mapping[str, Column]) -> Column:
+    values = levels if isinstance(levels, Mapping) else {name: F.col(name) for name in levels}
+    texts = {name: F.coalesce(value.cast("string"), F.lit(_NULL_FOLDER)) for name, value in values.items()}
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), text) for name, text in texts.items()))
+
+
+def _pin_homes(rows: DataFrame, on: list[str]) -> tuple[DataFrame, int, Lookup, list[str]]:
+    """In one pass: the rows checkpointed, their number, the keys that are stored already, and where."""
+    is_stored = F.isnotnull(STORED_IN)
+    size = F.sum(F.when(is_stored, row_bytes([*on, STORED_IN])))
+    pinned, count, size, homes = pin_measured(rows, F.count("*"), size, F.collect_set(STORED_IN))
+    folders = sorted({folder for home in homes or [] for folder in home})
+    return pinned, count or 0, Lookup(pinned.where(is_stored).select(on), size or 0), folders

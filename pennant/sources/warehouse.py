@@ -1,87 +1,165 @@
 """The tables that the daily jobs keep."""
 
+import math
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant import schemas
-from pennant.functions.names import name_date
+from pennant.functions.names import name_date, snapshot_name
 from pennant.functions.times import moment
+from pennant.session import bucket_feeds
 from pennant.sources.dataset import table_path
+from pennant.sources.paths import last_match, sql_text
+from pennant.sources.releases import EDITION, Release
 from pennant.sources.scratch import scratch_folder
 from pennant.sources.tables import Partition, Table, by_bucket, by_date
 from pennant.spec import DEFAULT_SPEC, SnapshotSpec
 
-DEFAULT_BUCKETS = 4
+_STORED_RAW = f"{schemas.RAW}, payload_id bigint, landed_at timestamp_ntz"
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """One folder per table under `root`, named so that `root` can also be read as a dataset.
+    """One folder per table under `root`, named so that a Parquet warehouse can also be read as a dataset.
 
     Attributes:
         buckets: Into how many folders the feeds of one day are divided. Replacing one feed's day rewrites
-            one such folder, so pick a number that keeps it to a few hundred megabytes. It is fixed once
-            the warehouse has been written.
-        archives: Existing read-only files by table name, which those tables start from.
+            one such folder. It is fixed once the warehouse has been written; `open` finds or chooses it.
+        archives: Existing read-only Parquet files by table name, which those tables start from.
+        format: The file format of the tables, such as parquet or orc.
+        namespace: If given, the tables can be queried by name in this database of the session's catalog.
     """
 
     spark: SparkSession
     root: str
     spec: SnapshotSpec = DEFAULT_SPEC
-    buckets: int = DEFAULT_BUCKETS
+    buckets: int = 1
     archives: Mapping[str, str] = field(default_factory=dict)
-
-    def table(self, name: str, schema: str, *partitions: Partition) -> Table:
+    format: str = "parquet"
+    namespace: str | None = None
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, feeds: DataFrame | None = None, **options) -> "Warehouse":
+        """The warehouse at `root` with the buckets that it has, or if it is new, with enough for `feeds`.
+
+        That is any table with the column `feed_id`. A bucket gets about `spark.pennant.bucketFeeds` of them,
+        so its size stays level however many feeds a warehouse is made for.
+        """
+        bucket = last_match(spark, f"{root}/*/bucket_of_*") or last_match(spark, f"{root}/*/*/bucket_of_*")
+        if bucket:
+            buckets = int(bucket.rpartition("_")[2].partition("=")[0])
+        else:
+            count = 0 if feeds is None else feeds.agg(F.approx_count_distinct("feed_id")).first()[0]
+            buckets = max(1, math.ceil(count / bucket_feeds(spark)))
+        return cls(spark, root, buckets=buckets, **options)
+
+    def table(self, name: str, schema: str, *partitions: Partition, release: int | None = None) -> Table:
         """The table called `name` in this warehouse."""
-        return Table(self.spark, table_path(self.root, name), schema, partitions, self.archives.get(name))
+        path = table_path(self.root, name, self.format)
+        return Table(self.spark, path, schema, partitions, self.archives.get(name), self.format, release)
+
+    def register(self, name: str, table: Table) -> None:
+        """Make a table known as `name` in the namespace, if the warehouse has one."""
+        if self.namespace:
+            location = sql_text(f"{self.root}/_namespace")
+            statement = f"CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION {location}"
+            self.spark.sql(statement, {"name": self.namespace})
+            table.register(f"{self.namespace}.{name}")
+
+    @property
+    def by_feed(self) -> Partition:
+        """The level of folders that divides the feeds."""
+        return by_bucket("feed_id", self.buckets)
+
+    @property
+    def last_release(self) -> Release:
+        """What the report sees."""
+        return Release.last(self.spark, self.root)
 
     @property
     def raw(self) -> Table:
         """The rows of every stored snapshot, with the document they came from where it is known."""
-        schema = f"{schemas.RAW}, payload_id bigint, landed_at timestamp_ntz"
-        day = by_date("name_date", name_date(F.col("snapshot_name"), self.spec.prefix))
-        return self.table("raw_snapshots", schema, day, by_bucket("feed_id", self.buckets))
+        return self.table("raw_snapshots", _STORED_RAW, self.by_name_date, self.by_feed, release=0)
+
+    @property
+    def raw_archive(self) -> Table:
+        """The rows of the snapshots that have left the raw store."""
+        return self.table("archived_snapshots", _STORED_RAW, self.by_name_date, self.by_feed, release=0)
+
+    @property
+    def by_name_date(self) -> Partition:
+        """The level of folders for the date in a snapshot's name."""
+        name, prefix = F.col("snapshot_name"), self.spec.prefix
+
+        def holders(days: list[Column]) -> Column:
+            return name.isin([snapshot_name(day, prefix) for day in days])
+
+        return Partition("name_date", "date", name_date(name, prefix), holders)
 
     @property
     def catalog(self) -> Table:
         """Each feed's tables and their columns. Only the catalog knows of snapshots without rows."""
-        return self.table("snapshot_catalog", schemas.CATALOG, by_bucket("feed_id", self.buckets))
+        return self.table("snapshot_catalog", schemas.CATALOG, self.by_feed, release=0)
 
     @property
     def log(self) -> Table:
         """The verdicts on snapshots, which also tell an incremental load what it has already seen."""
-        return self.table("validation_log", schemas.LOG)
+        return self.log_of(self.log_edition)
+
+    @property
+    def log_edition(self) -> int:
+        """How often the log has been replaced. An edition counts once its first write has succeeded."""
+        folder = table_path(self.root, "validation_log", self.format)
+        marker = last_match(self.spark, f"{folder}/{EDITION}=*/_SUCCESS")
+        return int(marker.split("/")[-2].partition("=")[2]) if marker else 0
+
+    def log_of(self, edition: int) -> Table:
+        """One edition of the log. Only the first starts from an archive."""
+        log = self.table("validation_log", schemas.LOG, release=self.last_release.number + 1)
+        return replace(log.own() if edition else log, path=f"{log.path}/{EDITION}={edition:06d}")
 
     @property
     def history(self) -> Table:
-        """The loaded standings, which the reports read."""
-        schema = f"{schemas.HISTORY}, payload_id bigint"
-        return self.table("standings_history", schema, by_date("snapshot_date"))
+        """The loaded standings, published or not."""
+        schema, layout = f"{schemas.HISTORY}, payload_id bigint", (by_date("snapshot_date"), self.by_feed)
+        return self.table("standings_history", schema, *layout, release=self.last_release.number + 1)
+
+    @property
+    def landing(self) -> Table:
+        """The answers that the daily runs have fetched."""
+        return self.table("standings_payloads", schemas.PAYLOADS, by_date("snapshot_date"))
 
     @property
     def rejected_payloads(self) -> Table:
         """The documents that ingest refused, whole, with every rule they broke."""
         reasons = "violations array<struct<rule: string, observed: bigint, blocking: boolean>>"
         landed_on = by_date("landed_on", F.col("landed_at").cast("date"))
-        return self.table("rejected_payloads", f"{schemas.PAYLOADS}, {reasons}", landed_on)
+        return self.table("rejected_payloads", f"{schemas.PAYLOADS}, {reasons}", landed_on, self.by_feed)
 
     @property
     def failures(self) -> Table:
         """How many documents or snapshots of each feed failed in each step of each run."""
         schema = "run_time timestamp_ntz, step string, feed_id bigint, failures bigint"
-        return self.table("run_failures", schema, by_date("run_date", F.col("run_time").cast("date")))
+        run = Partition("run", "string", F.translate(F.col("run_time").cast("string"), " :", "T"))
+        return self.table("run_failures", schema, run, Partition("step", "string"))
 
     def record_failures(self, failed_feeds: DataFrame, step: str, run_time: datetime) -> None:
         """Keep a step's (feed_id, failures) rows for whoever looks into the run."""
         rows = failed_feeds.withColumns({"run_time": moment(run_time), "step": F.lit(step)})
-        self.failures.replace(rows, on=["run_time", "step", "feed_id"])
+        self.failures.overwrite_partitions(rows)
 
 
-def scratch_warehouse(spark: SparkSession, data_dir: str, *archived: str) -> Warehouse:
-    """A new warehouse in the shared folder, whose `archived` tables start from those of a dataset."""
-    archives = {name: table_path(data_dir, name) for name in archived}
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), archives=archives)
+def scratch_warehouse(
+    spark: SparkSession, data_dir: str, *archived: str, feeds: DataFrame | None = None, named: bool = False
+) -> Warehouse:
+    """A new warehouse for `feeds` in the shared folder, whose `archived` tables start from a dataset's.
+
+    A `named` one has a new namespace.
+    """
+    archives, root = {name: table_path(data_dir, name) for name in archived}, scratch_folder(spark, "warehouse")
+    namespace = root.rpartition("/")[2].replace("-", "_") if named else None
+    return Warehouse.open(spark, root, feeds, archives=archives, namespace=namespace)

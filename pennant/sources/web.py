@@ -8,15 +8,18 @@ import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from pennant.functions.times import moment
 from pennant.operators.picks import best_per_key
 
 # Tasks carry this module's code with them, so executors don't need the package installed.
@@ -67,7 +70,7 @@ class HttpSource:
 
     def __call__(self, urls: DataFrame) -> DataFrame:
         tasks = self.tasks or urls.sparkSession.sparkContext.defaultParallelism
-        return urls.select("url").repartition(tasks, "url").mapInArrow(self._answer_batches, ANSWERS)
+        return urls.select("url").repartition(tasks, "url").mapInArrow(self.answer_batches, ANSWERS)
 
     def answer(self, url: str) -> Answer:
         """The status and body of the last attempt at one URL."""
@@ -86,8 +89,8 @@ class HttpSource:
                 break
         return status, body
 
-    def _answer_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Bodies are far larger than their URLs, so they are handed back a few at a time.
+    def answer_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The answers to batches of URLs, a few at a time, as bodies are far larger than their URLs."""
         step = 32 * self.threads
         with ThreadPoolExecutor(self.threads) as pool:
             for batch in batches:
@@ -100,10 +103,33 @@ class HttpSource:
 
 @dataclass(frozen=True)
 class RecordedSource:
-    """Answers each URL with its last recorded response, by `fetched_at` and then `response_id`."""
+    """Answers each URL with its last (or `first`) recorded response, by `fetched_at` and `response_id`."""
 
     responses: DataFrame
+    first: bool = False
 
     def __call__(self, urls: DataFrame) -> DataFrame:
-        last = best_per_key(self.responses, ["url"], ["fetched_at", "response_id"])
-        return last.select("url", "http_status", "body").join(urls, "url", "left_semi")
+        chosen = best_per_key(self.responses, ["url"], ["fetched_at", "response_id"], least=self.first)
+        return chosen.select("url", "http_status", "body").join(urls, "url", "left_semi")
+
+
+@dataclass(frozen=True)
+class ReplayedHosts:
+    """Makes the `client`'s requests without a network, to hosts that answer as they were recorded `at` a time.
+
+    A URL gives an answer from its `fetched_at` until its next one, and is unreachable before its first.
+    """
+
+    responses: DataFrame
+    at: datetime
+    client: HttpSource = HttpSource(backoff=0)
+
+    def __call__(self, urls: DataFrame) -> DataFrame:
+        client, current = self.client, RecordedSource(self.responses.where(F.col("fetched_at") <= moment(self.at)))
+
+        def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                hosts = {row["url"]: (row["http_status"], row["body"]) for row in batch.to_pylist()}
+                yield from replace(client, transport=lambda url, _: hosts[url]).answer_batches([batch])
+
+        return urls.select("url").join(current(urls), "url", "left").mapInArrow(request, ANSWERS)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pennant.session import session_settings
 from pennant.sources.scratch import scratch_folder
-from pennant.sources.tables import Table
+from pennant.sources.tables import Partition, Table
 
 
 @dataclass(frozen=True)
@@ -79,13 +79,12 @@ class StreamJob:
         The rows land in thirds, in order of the number `arrival`. The job takes the first two in separate
         batches and stops; it resumes from its saved position when the last third has landed.
         """
-        spark = self.result.spark
-        folder = scratch_folder(spark, "replay")
-        landing, checkpoint = Table(spark, f"{folder}/landing", self.schema), f"{folder}/checkpoint"
+        folder = scratch_folder(self.result.spark, "replay")
         first, second = rows.agg(F.percentile_approx(arrival, [1 / 3, 2 / 3], 100)).first()[0] or (0, 0)
+        third = Partition("third", "int", (arrival > first).cast("int") + (arrival > second).cast("int"))
+        landing = Table(self.result.spark, f"{folder}/landing", self.schema, (third,))
+        landing.append(rows)
 
-        landing.append(rows.where(arrival <= first))
-        landing.append(rows.where((arrival > first) & (arrival <= second)))
-        self.catch_up(landing.path, checkpoint, math.ceil(len(landing.read().inputFiles()) / 2))
-        landing.append(rows.where(arrival > second))
-        return self.catch_up(landing.path, checkpoint)
+        early_files = sum("/third=2/" not in path for path in landing.read().inputFiles())
+        self.catch_up(f"{landing.path}/third=[01]", f"{folder}/checkpoint", max(1, math.ceil(early_files / 2)))
+        return self.catch_up(f"{landing.path}/third=*", f"{folder}/checkpoint")

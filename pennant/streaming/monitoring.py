@@ -1,18 +1,23 @@
 """Watching the feeds' deliveries."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.functions.times import hour_start, hours_between
 from pennant.plans.ingest.documents import fetched, readable
 from pennant.schemas import PAYLOADS
-from pennant.sources.tables import by_date
+from pennant.sources.tables import Partition, Table, by_date, locate
 from pennant.sources.warehouse import Warehouse
 from pennant.streaming.job import StreamJob
 
 # A daily feed may be half a day late before it counts as silent.
 SILENCE_HOURS = 36
 
+_ALERTS = "feed_id bigint, silent_from timestamp_ntz, resumed_at timestamp_ntz"
+_DELIVERIES = """
+    feed_id bigint, last_delivery timestamp_ntz, last_landing timestamp_ntz,
+    days array<struct<day: date, first: timestamp_ntz, last: timestamp_ntz, landed: timestamp_ntz>>"""
+
 
 def feed_health_stream(warehouse: Warehouse) -> StreamJob:
     """Keep `feed_health` at each league's hourly volume, failed fetches, unreadable and late documents."""
@@ -42,31 +47,66 @@ def feed_silences_stream(warehouse: Warehouse, hours: float = SILENCE_HOURS) ->
     """Keep `feed_silences` at every stretch of more than `hours` in which a feed delivered nothing.
 
     Such a silence never falls inside one calendar day, so the state is just each feed's first and last
-    delivery per day. Every batch moves the clock for all feeds, and a late delivery can split or withdraw
-    an old alert, so the alerts are derived anew from that state.
+    delivery per day. A late delivery can split or withdraw an old alert, so a batch works out the ended
+    silences of its own feeds again. It also moves the clock for all feeds, whose ongoing silences follow from
+    one last delivery each and lie in folders of their own.
     """
     if hours < 24:
         raise ValueError("A daily feed's silence must be allowed at least 24 hours.")
-    schema = "feed_id bigint, silent_from timestamp_ntz, resumed_at timestamp_ntz"
-    table = warehouse.table("feed_silences", schema)
+    deliveries = warehouse.table("feed_deliveries", _DELIVERIES, warehouse.by_feed)
+    ongoing = Partition("ongoing", "boolean", F.isnull("resumed_at"))
+    result = warehouse.table("feed_silences", _ALERTS, ongoing, warehouse.by_feed)
+    # The same files, with the folder as a column by which alerts can be replaced.
+    layout = Partition("ongoing", "boolean"), warehouse.by_feed
+    alerts = warehouse.table("feed_silences", f"{_ALERTS}, ongoing boolean", *layout)
 
-    def replace_alerts(days: DataFrame, _: int) -> None:
-        table.overwrite(_silences(days, hours))
+    def update(days: DataFrame, _: int) -> None:
+        feeds = locate(_merged_deliveries(deliveries, days), deliveries)
+        deliveries.replace(feeds.rows, ["feed_id"], keys=feeds)
+        changes = _ended_silences(feeds.rows, hours).union(_ongoing_changes(deliveries, alerts, hours))
+        changes = locate(changes, alerts)
+        alerts.replace(changes.rows.select("*", F.inline("alerts")), ["feed_id", "ongoing"], keys=changes)
 
-    return StreamJob(PAYLOADS, _daily_deliveries, "complete", replace_alerts, table)
+    return StreamJob(PAYLOADS, _daily_deliveries, "update", update, result)
 
 
 def _daily_deliveries(payloads: DataFrame) -> DataFrame:
     delivered_at = F.when(fetched(), F.col("landed_at"))
     return payloads.groupBy("feed_id", F.col("landed_at").cast("date").alias("day")).agg(
-        F.min(delivered_at).alias("first_delivery"),
-        F.max(delivered_at).alias("silent_from"),
-        F.max("landed_at").alias("last_landing"),
+        F.min(delivered_at).alias("first"), F.max(delivered_at).alias("last"), F.max("landed_at").alias("landed")
+    )
+
+
+def _merged_deliveries(deliveries: Table, days: DataFrame) -> DataFrame:
+    """One row for each feed of `days`, with these and its stored days; the calendar bounds their number."""
+    stored = deliveries.read_partitions_of(days).join(days, "feed_id", "left_semi")
+    both = stored.select("feed_id", F.inline("days")).unionByName(days).repartition("feed_id")
+    day = F.struct("day", F.min("first").alias("first"), *(F.max(name).alias(name) for name in ("last", "landed")))
+    merged = both.groupBy("feed_id", "day").agg(day.alias("merged"))
+    return merged.groupBy("feed_id").agg(
+        F.sort_array(F.collect_list("merged")).alias("days"),
+        F.max("merged.last").alias("last_delivery"),
+        F.max("merged.landed").alias("last_landing"),
     )
 
 
-def _silences(days: DataFrame, hours: float) -> DataFrame:
-    now = days.agg(F.max("last_landing")).scalar()
-    next_delivery = F.lead("first_delivery").over(Window.partitionBy("feed_id").orderBy("day"))
-    pauses = days.dropna(subset="silent_from").withColumn("resumed_at", next_delivery)
-    return pauses.where(hours_between(F.col("silent_from"), F.coalesce("resumed_at", now)) > hours)
+def _alert(silent_from: Column, resumed_at: Column) -> Column:
+    return F.struct(silent_from.alias("silent_from"), resumed_at.cast("timestamp_ntz").alias("resumed_at"))
+
+
+def _ended_silences(feeds: DataFrame, hours: float) -> DataFrame:
+    """For each feed, all `alerts` between two of its deliveries."""
+    feeds = feeds.withColumn("days", F.filter("days", lambda day: day["last"].isNotNull()))
+    pauses = F.transform("days", lambda day, place: _alert(day["last"], F.get("days", place + 1)["first"]))
+    alerts = F.filter(pauses, lambda pause: hours_between(pause["silent_from"], pause["resumed_at"]) > hours)
+    return feeds.select("feed_id", F.lit(False).alias("ongoing"), alerts.alias("alerts"))
+
+
+def _ongoing_changes(deliveries: Table, alerts: Table, hours: float) -> DataFrame:
+    """For each feed whose ongoing silence isn't the stored one, its `alerts`: that silence or none."""
+    feeds, since = deliveries.read(), F.col("last_delivery")
+    now = feeds.agg(F.max("last_landing")).scalar()
+    due = feeds.select("feed_id", F.when(hours_between(since, now) > hours, since).alias("due"))
+    changed = due.join(alerts.read().where("ongoing"), "feed_id", "left").where("NOT due <=> silent_from")
+    alert = F.when(F.isnotnull("due"), _alert(F.col("due"), F.lit(None)))
+    return changed.select("feed_id", F.lit(True).alias("ongoing"), F.array_compact(F.array(alert)).alias("alerts"))

@@ -4,46 +4,53 @@ Each replays a whole table through its job, in several batches and across a rest
 in the shared folder, and returns the table that the job stored.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.functions.times import epoch_hours
-from pennant.sources.dataset import read_history, read_payloads, read_table
-from pennant.sources.warehouse import scratch_warehouse
+from pennant.sources.dataset import read_history, read_table
+from pennant.sources.scratch import scratch_folder
+from pennant.sources.warehouse import Warehouse
 from pennant.streaming import monitoring, snapshots, standings, verdicts
+from pennant.streaming.job import StreamJob
 
 
 def stream_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that results from ingesting, validating and loading the documents as they land."""
-    job = snapshots.snapshot_stream(scratch_warehouse(spark, data_dir))
-    return job.replay(read_payloads(spark, data_dir), epoch_hours(F.col("landed_at")))
+    payloads = read_table(spark, data_dir, "standings_payloads")
+    return _replay(snapshots.snapshot_stream, payloads, epoch_hours(F.col("landed_at")))
 
 
 def stream_snapshot_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts on snapshots whose teams arrive in different batches."""
-    job = verdicts.verdict_stream(scratch_warehouse(spark, data_dir))
-    return job.replay(read_table(spark, data_dir, "raw_snapshots"), F.xxhash64("team"))
+    return _replay(verdicts.verdict_stream, read_table(spark, data_dir, "raw_snapshots"), F.xxhash64("team"))
 
 
 def stream_latest_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's current record, maintained as history rows are loaded."""
-    job = standings.latest_standings_stream(scratch_warehouse(spark, data_dir))
-    return job.replay(read_history(spark, data_dir), epoch_hours(F.col("ingested_at")))
+    history = read_history(spark, data_dir)
+    return _replay(standings.latest_standings_stream, history, epoch_hours(F.col("ingested_at")))
 
 
 def stream_leader_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's most-wins and freshness cards, maintained as history rows are loaded."""
-    job = standings.leader_cards_stream(scratch_warehouse(spark, data_dir))
-    return job.replay(read_history(spark, data_dir), F.xxhash64("snapshot_date"))
+    return _replay(standings.leader_cards_stream, read_history(spark, data_dir), F.xxhash64("snapshot_date"))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's landed documents per hour: volume, failed fetches, unreadable answers and late days."""
-    job = monitoring.feed_health_stream(scratch_warehouse(spark, data_dir))
-    return job.replay(read_payloads(spark, data_dir), epoch_hours(F.col("landed_at")))
+    payloads = read_table(spark, data_dir, "standings_payloads")
+    return _replay(monitoring.feed_health_stream, payloads, epoch_hours(F.col("landed_at")))
 
 
 def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on feeds that delivered nothing for more than 36 hours."""
-    job = monitoring.feed_silences_stream(scratch_warehouse(spark, data_dir))
-    return job.replay(read_table(spark, data_dir, "standings_payloads"), epoch_hours(F.col("landed_at")))
+    payloads = read_table(spark, data_dir, "standings_payloads")
+    return _replay(monitoring.feed_silences_stream, payloads, epoch_hours(F.col("landed_at")))
+
+
+def _replay(stream: Callable[[Warehouse], StreamJob], rows: DataFrame, arrival: Column) -> DataFrame:
+    spark = rows.sparkSession
+    return stream(Warehouse.open(spark, scratch_folder(spark, "warehouse"), rows)).replay(rows, arrival)

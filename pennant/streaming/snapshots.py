@@ -11,7 +11,8 @@ from pennant.plans.quality.discovery import unlogged
 from pennant.plans.quality.verdicts import judge_snapshots
 from pennant.schemas import FEED_DAY, PAYLOADS, SNAPSHOT
 from pennant.session import run_together
-from pennant.sources.scratch import pin, pin_counted
+from pennant.sources.scratch import pin_counted
+from pennant.sources.tables import Located, homes_of, locate
 from pennant.sources.warehouse import Warehouse
 from pennant.streaming.job import StreamJob
 
@@ -21,6 +22,7 @@ def snapshot_stream(warehouse: Warehouse) -> StreamJob:
 
     The raw store keeps each day's last accepted document and the history its first, by landing time and
     not by the order in which the files are found. A history row's `ingested_at` is that landing time.
+    The report sees what the stream writes at once.
     """
     return StreamJob(
         schema=PAYLOADS,
@@ -33,11 +35,11 @@ def snapshot_stream(warehouse: Warehouse) -> StreamJob:
 
 def _store(warehouse: Warehouse, judged: DataFrame) -> None:
     # Each table is brought up to date against its own contents, so a replay finishes whichever fell behind.
-    days = pin(accepted_days(judged, warehouse.spec, first=True))
+    days = locate(accepted_days(judged, warehouse.spec, first=True), warehouse.history)
     run_together(
         warehouse.spark,
         partial(store_judged, warehouse, judged),
-        partial(_log_verdicts, warehouse, days),
+        partial(_log_verdicts, warehouse, days.rows),
         partial(_load, warehouse, days),
     )
 
@@ -47,19 +49,18 @@ def _log_verdicts(warehouse: Warehouse, days: DataFrame) -> None:
     if count:
         verdicts = judge_snapshots(new, new.select(*SNAPSHOT, F.inline("rows")), warehouse.spec)
         landed = new.select(*SNAPSHOT, F.col("landed_at").alias("validated_at"))
-        warehouse.log.append(verdicts.join(landed, SNAPSHOT))
+        warehouse.log.published_at_once().append(verdicts.join(landed, SNAPSHOT))
 
 
-def _load(warehouse: Warehouse, days: DataFrame) -> None:
+def _load(warehouse: Warehouse, days: Located) -> None:
     """Append the days that the history lacks, and replace those that it has from a later document.
 
     A day whose document is unknown stays as it was loaded. The ingest rules include those of a verdict,
     so an accepted day needs no gate.
     """
-    history = warehouse.history
+    history = warehouse.history.published_at_once()
     source = F.min(F.struct(F.col("ingested_at").alias("landed_at"), "payload_id"))
-    loaded = history.read_partitions_of(days).groupBy(FEED_DAY).agg(source.alias("loaded"))
+    loaded = history.read_partitions_of(days).groupBy(FEED_DAY).agg(source.alias("loaded"), homes_of())
     is_earlier = F.isnotnull("loaded.payload_id") & (F.struct(*LANDING_ORDER) < F.col("loaded"))
-    wanted = days.join(loaded, FEED_DAY, "left").where(F.isnull("loaded") | is_earlier)
-    rows = pin(wanted).select("*", F.inline("rows"), F.col("landed_at").alias("ingested_at"))
-    history.upsert(rows, FEED_DAY, displaces=F.isnotnull("loaded"))
+    wanted = days.rows.join(loaded, FEED_DAY, "left").where(F.isnull("loaded") | is_earlier)
+    history.upsert(wanted.select("*", F.inline("rows"), F.col("landed_at").alias("ingested_at")), FEED_DAY)

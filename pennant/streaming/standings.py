@@ -7,8 +7,7 @@ from pennant.plans.report.cards import RECORD, freshness_card, leader_card, merg
 from pennant.plans.report.charts import current_records
 from pennant.plans.report.selection import SAVED_SELECTION, Selection
 from pennant.schemas import FEED_TEAM, HISTORY, LEAGUE_TEAM
-from pennant.sources.scratch import pin
-from pennant.sources.tables import by_bucket
+from pennant.sources.tables import by_bucket, locate
 from pennant.sources.warehouse import Warehouse
 from pennant.streaming.job import StreamJob
 
@@ -18,10 +17,13 @@ def latest_standings_stream(warehouse: Warehouse) -> StreamJob:
     schema = """
         feed_id bigint, team string, snapshot_date date, wins double, losses double, win_pct double,
         ingested_at timestamp_ntz"""
-    table = warehouse.table("latest_standings", schema, by_bucket("feed_id", warehouse.buckets))
+    table = warehouse.table("latest_standings", schema, warehouse.by_feed)
 
     def upsert(teams: DataFrame, _: int) -> None:
-        table.replace(teams, on=FEED_TEAM)
+        # Spark hands on every team that the batch mentions, also if its record has stayed the same.
+        changed = locate(teams.join(table.read_partitions_of(teams), table.columns, "left_anti"), table)
+        if changed.size:
+            table.replace(changed.rows, FEED_TEAM, keys=changed)
 
     return StreamJob(HISTORY, current_records, "update", upsert, table)
 
@@ -46,9 +48,10 @@ def leader_cards_stream(warehouse: Warehouse, selection: Selection = SAVED_SELEC
         counts = changed.where(F.isnull("team")).select("league_id", "row_count")
         teams = changed.dropna(subset="team").groupBy("league_id")
         fresh = teams.agg(*leader_card("wins", "losses"), *freshness_card()).join(counts, "league_id")
-        stored = table.read().join(counts, "league_id", "left_semi")
+        stored = table.read_partitions_of(counts).join(counts, "league_id", "left_semi")
         growing = (F.max(name).alias(name) for name in ("latest_date", "last_ingested_at", "row_count"))
         both = stored.unionByName(fresh).groupBy("league_id")
-        table.replace(pin(both.agg(*merged_leader_card("wins", "losses"), *growing)), on=["league_id"])
+        cards = locate(both.agg(*merged_leader_card("wins", "losses"), *growing), table)
+        table.replace(cards.rows, ["league_id"], keys=cards)
 
     return StreamJob(HISTORY, accumulate, "update", merge, table)

@@ -3,39 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennant.functions.names import name_date
-from pennant.operators.joins import Lookup, join_lookup
-from pennant.plans.quality.verdicts import judge_snapshots
+from pennant.operators.joins import join_lookup
+from pennant.plans.quality.verdicts import judge_counts, team_counts
 from pennant.schemas import RAW, SNAPSHOT, VERDICTS
-from pennant.sources.scratch import pin
-from pennant.sources.tables import Partition, by_date
+from pennant.sources.tables import Partition, by_date, locate
 from pennant.sources.warehouse import Warehouse
 from pennant.streaming.job import StreamJob
 
-_PIECES = """
-    feed_id bigint, snapshot_name string, team string, wins double, losses double, win_pct double,
-    batch_id bigint"""
+_COUNTS = """
+    feed_id bigint, snapshot_name string, team string, total_rows bigint, null_issues bigint, batch_id bigint"""
 
 
 def verdict_stream(warehouse: Warehouse) -> StreamJob:
     """Keep `live_verdicts` current for every snapshot that has rows. A later row can overturn a PASS.
 
     An exact team count must remember every name for good, which would make Spark's state as large as the
-    data. The pieces are kept in a table instead, in folders of their own batch so that a replay overwrites
-    them, and each batch judges again just the snapshots that it touched.
+    data. Each batch's counts per team are kept in a table instead, in folders of their own so that a replay
+    overwrites them. A batch reads just the dates and buckets that it touched, and judges its snapshots again.
     """
-    spec = warehouse.spec
-    week = by_date("name_week", F.trunc(name_date(F.col("snapshot_name"), spec.prefix), "week"))
-    pieces = warehouse.table("snapshot_pieces", _PIECES, week, Partition("batch_id", "bigint"))
-    verdicts = warehouse.table("live_verdicts", VERDICTS, week)
+    spec, day = warehouse.spec, warehouse.by_name_date
+    counts = warehouse.table("snapshot_counts", _COUNTS, day, warehouse.by_feed, Partition("batch_id", "bigint"))
+    week = by_date("name_week", F.trunc(day.derived, "week"))
+    verdicts = warehouse.table("live_verdicts", VERDICTS, week, warehouse.by_feed)
 
     def snapshot_rows(rows: DataFrame) -> DataFrame:
         return rows.where(F.col("snapshot_name").startswith(spec.prefix))
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        pieces.overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
-        touched = Lookup.of(batch.select(SNAPSHOT).distinct())
-        rows = join_lookup(pieces.read_partitions_of(touched.rows), touched, SNAPSHOT, "left_semi")
-        verdicts.replace(pin(judge_snapshots(touched.rows, rows, spec)), on=SNAPSHOT)
+        counts.overwrite_partitions(team_counts(batch).withColumn("batch_id", F.lit(batch_id)))
+        touched = locate(batch.select(SNAPSHOT).distinct(), counts, verdicts)
+        known = join_lookup(counts.read_partitions_of(touched), touched, SNAPSHOT, "left_semi")
+        totals = (F.sum(name).alias(name) for name in ("total_rows", "null_issues"))
+        judged = judge_counts(touched.rows, known.groupBy(*SNAPSHOT, "team").agg(*totals), spec)
+        verdicts.replace(judged, SNAPSHOT, keys=touched)
 
     return StreamJob(RAW, snapshot_rows, "append", judge, verdicts)

@@ -44,6 +44,8 @@ ODD_TABLES = [
     "raw_snapshot_a/b=c%",
 ]
 
+_ENDPOINTS = {feed: page and f"https://standings.test/{page}" for feed, page in enumerate(["d", *"aabc", None])}
+
 
 def write_dataset(folder: Path, **tables: list[dict]) -> str:
     """Write the given input tables, and all others as empty ones."""
@@ -57,10 +59,11 @@ def write_awkward_dataset(folder: Path, seed: int = 0) -> str:
     dice = random.Random(seed)
     catalog, raw, log = _snapshots(dice)
     feeds, codes, responses = _logos(dice)
+    payloads = _payloads(dice)
     return write_dataset(
         folder,
         feeds=feeds,
-        standings_payloads=_payloads(dice),
+        standings_payloads=payloads,
         snapshot_catalog=catalog,
         raw_snapshots=raw,
         validation_log=log,
@@ -68,9 +71,21 @@ def write_awkward_dataset(folder: Path, seed: int = 0) -> str:
         team_codes=codes,
         logo_responses=responses,
         report_selections=_selections(dice),
+        feed_endpoints=[{"feed_id": feed, "standings_url": url} for feed, url in _ENDPOINTS.items()],
+        standings_responses=[_as_response(dice, row) for row in payloads],
     )
 
 
+def _as_response(dice: random.Random, payload: dict) -> dict:
+    return {
+        "response_id": payload["payload_id"],
+        "url": f"https://standings.test/{dice.choice('abcd')}",
+        "fetched_at": datetime(2026, 8, 9) + timedelta(hours=dice.choice([5, 6, 6.5, 18, 29, 30, 30.5])),
+        "http_status": payload["http_status"],
+        "body": payload["payload"],
+    }
+
+
 def _measures(dice: random.Random) -> dict:
     wins, losses = dice.choices([-1.0, 0.0, 1.0, 2.0, 2.5, 9.0], weights=[1, 1, 6, 6, 1, 1], k=2)
     return {"wins": wins, "losses": losses, "win_pct": dice.choice([-0.25, 0.4995, 0.5, 0.5, 0.75, 60.0])}

@@ -77,4 +77,4 @@ def put_snapshots(warehouse: Warehouse, snapshots: dict[tuple[int, str], list])
 
 
 def data_files(folder: str) -> set[Path]:
-    return set(Path(folder).rglob("*.parquet"))
+    return set(Path(folder).rglob("part-*.parquet"))

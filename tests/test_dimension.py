@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 
 from pennant.plans.dimension.build import rebuild_dimension
+from pennant.plans.dimension.logos import obtain
 from pennant.plans.dimension.queries import unmapped_team_suggestions
 from pennant.schemas import FEEDS, TEAM_CODES
 from pennant.sources.web import HttpSource
@@ -39,10 +41,21 @@ def test_a_feed_is_built_whole_or_reported_and_obtained_logos_are_reused(spark,
     ]
 
     teams = rebuild(spark, tmp_path, lambda url, timeout: (200, "<g/>")).teams
-    assert teams.count() == 4
+    assert teams.count() == 6
     assert rows_of(teams.where("length(logo_url_dark) < 32766"), "feed_id", "team", "logo_url_dark") == [
         (2, "Ants", "data:image/svg+xml;utf8,%3Cg/%3E")
     ]
+    assert rows_of(teams.where("length(logo_url) < 32766"), "feed_id", "team") == [(3, "Bees")]
+
+
+def test_a_cached_logo_is_asked_for_again_after_its_lifetime(spark, tmp_path):
+    def obtained(body: str, lifetime: timedelta) -> list[tuple]:
+        source = HttpSource(lambda url, timeout: (200, body))
+        return rows_of(obtain(spark.sql("SELECT 'u' AS url"), source, f"{tmp_path}/cache", lifetime), "body")
+
+    day = timedelta(days=1)
+    bodies = [obtained("a", day), obtained("b", day), obtained("c", timedelta(0)), obtained("d", day)]
+    assert bodies == [[("a",)], [("a",)], [("c",)], [("c",)]]
 
 
 @pytest.fixture

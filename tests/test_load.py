@@ -7,14 +7,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from pennant.plans.ingest.job import ingest
 from pennant.plans.load import daily, jobs
 from pennant.plans.load.corrections import change_list, merge_corrections
 from pennant.plans.load.deduplicate import deduplicate
 from pennant.plans.load.jobs import load_full, load_incremental, load_stranded
 from pennant.plans.load.publish import published
+from pennant.plans.quality import verdicts
 from pennant.plans.quality.log import extend_log
 from pennant.schemas import HISTORY, PAYLOADS
-from pennant.session import session_settings
+from pennant.session import BUCKET_FEEDS, session_settings
 from pennant.sources.warehouse import Warehouse
 from tests.builders import (
     NEXT_RUN,
@@ -22,6 +24,7 @@ from tests.builders import (
     RUN,
     SHORT,
     SOUND,
+    TWO_TEAMS,
     data_files,
     frame,
     history_row,
@@ -30,6 +33,7 @@ from tests.builders import (
     name_of,
     payload,
     put_snapshots,
+    raw_rows,
 )
 from tests.compare import rows_of
 
@@ -93,23 +97,63 @@ def test_a_restart_loads_what_was_logged_once_even_if_it_has_grown(warehouse, at
     assert warehouse.log.read().count() == 4
 
 
-def test_no_file_holds_part_of_a_day_so_a_cut_commit_is_made_good(spark, warehouse):
-    snapshots = {(feed, name_of(day)): SOUND for feed in range(40) for day in (1, 2)}
+def test_a_huge_day_is_written_by_many_tasks_and_touches_no_earlier_file(spark, warehouse, as_on_a_cluster):
+    put_snapshots(warehouse, {(feed, name_of(1)): SOUND for feed in range(1, 9)})
+    load_incremental(warehouse, RUN)
+    before = data_files(warehouse.history.path)
+    put_snapshots(warehouse, {(9, name_of(1)): SOUND})
+    extend_log(warehouse, RUN)
+    warehouse.raw.append(frame(spark, warehouse.raw.schema, raw_rows(name_of(1), SOUND * 99, feed_id=9)))
+    tiny_tasks = {"advisoryPartitionSizeInBytes": "1", "coalescePartitions.enabled": "false"}
+    with session_settings(spark, {f"spark.sql.adaptive.{name}": value for name, value in tiny_tasks.items()}):
+        assert load_stranded(warehouse, NEXT_RUN) == 200
+    added = data_files(warehouse.history.path) - before
+    assert before < data_files(warehouse.history.path)
+    assert len(added) > 1 == len({file.parent for file in added})
+
+
+def test_no_folder_holds_part_of_a_day_so_a_cut_commit_is_made_good(spark, warehouse):
+    snapshots = {(feed, name_of(day)): SOUND for feed in range(10) for day in (1, 2)}
     put_snapshots(warehouse, snapshots)
     many_files = {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxRecordsPerFile": "1"}
     with session_settings(spark, many_files):
         load_incremental(warehouse, RUN)
-    files = sorted(data_files(warehouse.history.path))
-    assert len(files) > 2
-    for file in files:
-        assert set(Counter(pq.ParquetFile(file).read()["feed_id"].to_pylist()).values()) == {2}
-
-    # As if the commit had stopped before moving this file in from where its task had left it.
-    left_behind = Path(warehouse.history.path, "_temporary/0/task_1_0001_m_000000", files[0].parent.name)
-    left_behind.mkdir(parents=True)
-    files[0].rename(left_behind / files[0].name)
+    folders = sorted({file.parent for file in data_files(warehouse.history.path)})
+    assert len(folders) > 2
+    for folder in folders:
+        assert set(Counter(pq.read_table(folder)["feed_id"].to_pylist()).values()) == {2}
+
+    # As if the commit had stopped before moving this folder in from where its tasks had left it.
+    left_behind = Path(warehouse.history.path, ".spark-staging-1", folders[0].relative_to(warehouse.history.path))
+    left_behind.parent.mkdir(parents=True)
+    folders[0].rename(left_behind)
     assert load_stranded(warehouse, NEXT_RUN) > 0
-    assert loaded_days(warehouse) == {(feed, day): 2 for feed in range(40) for day in (1, 2)}
+    assert loaded_days(warehouse) == {(feed, day): 2 for feed in range(10) for day in (1, 2)}
+
+
+@pytest.mark.parametrize("feeds", [20, 100])
+def test_correcting_one_feeds_day_rewrites_one_bucket_however_many_feeds_there_are(spark, tmp_path, feeds):
+    with session_settings(spark, {BUCKET_FEEDS: "10"}):
+        warehouse = Warehouse.open(spark, str(tmp_path), spark.range(feeds).toDF("feed_id"), spec=TWO_TEAMS)
+    put_snapshots(warehouse, {(feed, name_of(1)): SOUND for feed in range(feeds)})
+    load_incremental(warehouse, RUN)
+    sizes = {file: pq.ParquetFile(file).metadata.num_rows for file in data_files(warehouse.root)}
+
+    warehouse = Warehouse.open(spark, str(tmp_path), spec=TWO_TEAMS)
+    ingest(warehouse, frame(spark, PAYLOADS, [payload(1, REVISED)]))
+    assert merge_corrections(warehouse, NEXT_RUN).count() == 3
+    rewritten = [rows for file, rows in sizes.items() if not file.exists()]
+    assert len(rewritten) == 2 and max(rewritten) <= 2 * 16
+
+
+def test_logged_snapshots_are_not_profiled_again(warehouse, monkeypatch):
+    put_snapshots(warehouse, {(feed, name_of(1)): SOUND for feed in range(8)})
+    extend_log(warehouse, RUN)
+    put_snapshots(warehouse, {(8, name_of(1)): SOUND})
+    profiled, count = [], verdicts.team_counts
+    monkeypatch.setattr(verdicts, "team_counts", lambda raw: profiled.extend(rows_of(raw, "feed_id")) or count(raw))
+    extend_log(warehouse, NEXT_RUN)
+    assert profiled == [(8,), (8,)]
 
 
 @pytest.mark.parametrize(

@@ -22,6 +22,7 @@ from pennant.streaming import sql as streaming_sql
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
+    ingest.fetch_live_standings: ingest_sql.FETCH_LIVE_STANDINGS,
     ingest.flatten_standings: ingest_sql.FLATTEN_STANDINGS,
     ingest.payload_stats_long: ingest_sql.PAYLOAD_STATS_LONG,
     ingest.ingest_violation_report: ingest_sql.INGEST_VIOLATION_REPORT,
@@ -46,10 +47,14 @@ STATEMENTS = {
     load.merge_history_corrections: load_sql.MERGE_HISTORY_CORRECTIONS,
     load.deduplicate_history: load_sql.DEDUPLICATE_HISTORY,
     load.daily_refresh: load_sql.DAILY_REFRESH,
+    load.live_daily_runs: load_sql.LIVE_DAILY_RUNS,
+    load.publish_report: load_sql.PUBLISH_REPORT,
+    load.archive_raw_snapshots: load_sql.ARCHIVE_RAW_SNAPSHOTS,
     dimension.fetch_logos: dimension_sql.FETCH_LOGOS,
     dimension.logo_data_uris: dimension_sql.LOGO_DATA_URIS,
     dimension.dimension_build_violations: dimension_sql.DIMENSION_BUILD_VIOLATIONS,
     dimension.build_team_dimension: dimension_sql.BUILD_TEAM_DIMENSION,
+    dimension.refresh_team_dimension: dimension_sql.REFRESH_TEAM_DIMENSION,
     dimension.latest_standings_with_logos: dimension_sql.LATEST_STANDINGS_WITH_LOGOS,
     dimension.code_mapping_faults: dimension_sql.CODE_MAPPING_FAULTS,
     report.standings_page_cards: report_sql.STANDINGS_PAGE_CARDS,
@@ -119,5 +124,5 @@ def test_on_the_sample_tables(spark, small_data, query):
 
 
 @each_query
-def test_on_awkward_rows_with_the_plans_for_large_data(spark, awkward_data, as_on_a_cluster, query):
+def test_on_awkward_rows(spark, awkward_data, at_any_scale, query):
     assert assert_matches_sql(query(spark, awkward_data), STATEMENTS[query], awkward_data) > 0

@@ -106,8 +106,9 @@ def test_the_shared_folder_is_the_one_that_the_cluster_names():
 
 def test_only_a_local_session_may_fall_back_on_a_local_folder():
     assert os.path.isdir(shared_folder(session_on("local[2]", {})))
-    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
-        shared_folder(session_on("yarn", {}))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+            shared_folder(session_on(master, {}))
 
 
 def test_json_files_are_ingested_in_the_order_they_were_written(spark, warehouse, tmp_path):
@@ -124,6 +125,17 @@ def test_json_files_are_ingested_in_the_order_they_were_written(spark, warehouse
     ]
 
 
+def test_an_empty_file_is_quarantined(spark, warehouse, tmp_path):
+    folder = Path(tmp_path, "landed files", "league_id=7", "feed_id=3", "snapshot_date=2026-07-02")
+    folder.mkdir(parents=True)
+    (folder / "sound.json").write_text(payload(1)["payload"])
+    (folder / "empty.json").touch()
+    os.utime(folder / "empty.json", (0, datetime(2026, 7, 2, 8, tzinfo=UTC).timestamp()))
+    assert ingest(warehouse, read_document_files(spark, str(tmp_path / "landed files"))).stored_snapshots == 1
+    rejected = rows_of(warehouse.rejected_payloads.read(), "feed_id", "landed_at", "payload", "violations.rule")
+    assert rejected == [(3, datetime(2026, 7, 2, 8), "", ["unreadable"])]
+
+
 def test_tables_saved_per_day_become_snapshots(spark):
     spark.sql("CREATE DATABASE saved_days")
     columns = "Team string, Wins int, Losses int, WinPct double"

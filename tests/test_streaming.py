@@ -14,7 +14,18 @@ from pennant.streaming.monitoring import feed_health_stream, feed_silences_strea
 from pennant.streaming.snapshots import snapshot_stream
 from pennant.streaming.standings import latest_standings_stream, leader_cards_stream
 from pennant.streaming.verdicts import verdict_stream
-from tests.builders import REVISED, SHORT, SOUND, frame, history_row, hour, name_of, payload, raw_rows
+from tests.builders import (
+    REVISED,
+    SHORT,
+    SOUND,
+    data_files,
+    frame,
+    history_row,
+    hour,
+    name_of,
+    payload,
+    raw_rows,
+)
 from tests.compare import assert_matches_sql, rows_of
 
 STREAMS = {
@@ -81,11 +92,36 @@ def test_a_late_delivery_shortens_or_withdraws_an_alert(warehouse, tmp_path):
     assert rows_of(deliver(job, tmp_path, [payload(36), payload(164)])) == [(1, hour(72), hour(164))]
 
 
+@pytest.mark.parametrize(
+    ("stream", "rows_of_feed"),
+    [
+        (latest_standings_stream, lambda feed, day: [history_row("Ants", day, 1, day, feed_id=feed)]),
+        (verdict_stream, lambda feed, day: raw_rows(name_of(day), SOUND, feed)),
+        (feed_silences_stream, lambda feed, day: [payload(at, feed_id=feed) for at in (day, 100)]),
+    ],
+    ids=["standings", "verdicts", "silences"],
+)
+def test_a_batch_of_one_feed_rewrites_one_bucket(warehouse, tmp_path, stream, rows_of_feed):
+    job = stream(warehouse)
+    deliver(job, tmp_path, [row for feed in range(8) for row in rows_of_feed(feed, 1)])
+    before = data_files(job.result.path)
+    deliver(job, tmp_path, rows_of_feed(1, 2))
+    assert (len(before), len(before - data_files(job.result.path))) == (2, 1)
+
+
+def test_a_backfill_that_changes_no_record_writes_nothing(warehouse, tmp_path):
+    job = latest_standings_stream(warehouse)
+    deliver(job, tmp_path, [history_row("Ants", 2, 1, day=2)])
+    before = data_files(job.result.path)
+    deliver(job, tmp_path, [history_row("Ants", 1, 1, day=1)])
+    assert data_files(job.result.path) == before
+
+
 def test_a_replay_takes_several_batches(spark, warehouse):
     job, sizes = feed_silences_stream(warehouse), []
     counting = replace(job, store_batch=lambda batch, _: sizes.append(batch.count()))
     counting.replay(frame(spark, job.schema, [payload(n, feed_id=n) for n in range(30)]), F.col("payload_id"))
-    assert len(sizes) == 3 and sizes[-1] == 30
+    assert len(sizes) == 3 and sum(sizes) == 30
 
 
 def test_the_state_is_divided_as_asked_and_the_session_is_left_alone(spark, warehouse, tmp_path):
