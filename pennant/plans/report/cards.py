@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.operators.joins import join_lookup
+from pennant.operators.picks import rows_at_maximum
 from pennant.operators.ranking import Ranking
-from pennant.plans.report.selection import FILTERS, SAVED_SELECTION, Selection, apply_selections
+from pennant.plans.report.selection import BOUNDS, SAVED_SELECTION, Selection, within_bounds
 from pennant.schemas import FEED_DAY, LEAGUE_TEAM, MEASURES
+from pennant.sources.scratch import pin
 
 RECORD = ["wins", "losses", "snapshot_date", "ingested_at"]
 
@@ -82,33 +84,46 @@ def merged_leader_card(measure: str, other: str) -> list[Column]:
 def cards_by_selection(history: DataFrame, selections: DataFrame) -> DataFrame:
     """Team count, freshness and the leaders' records for every saved selection, in one scan.
 
-    Selections with equal filters on the same league are computed once and share the result.
+    The history is reduced once per *scope*, a league with its date and percentage bounds, however many
+    selections share it. A scope yields one card for each team that any of them ticks and one for all other
+    teams together, and a selection merges those that it keeps.
     """
-    states = selections.select("selection_id", F.struct("league_id", *FILTERS).alias("state"))
-    distinct = states.groupBy("state").agg(F.min("selection_id").alias("computed_as"))
-    computed = distinct.select(F.col("computed_as").alias("selection_id"), "state.*")
-    cards = (
-        team_records(apply_selections(history, computed), "selection_id")
-        .groupBy(F.col("selection_id").alias("computed_as"))
-        .agg(
-            F.count("*").alias("team_count"),
-            *freshness_card(),
-            *leader_card("wins", "losses"),
-            *leader_card("losses", "wins"),
-        )
+    ticked = F.coalesce("teams", F.array())
+    scope = F.struct("league_id", *BOUNDS).alias("scope")
+    excludes = (F.col("inverted") | (F.size(ticked) == 0)).alias("excludes")
+    choices = selections.select("selection_id", scope, F.array_compact(ticked).alias("teams"), excludes)
+    scopes = choices.groupBy("scope").agg(F.min("selection_id").alias("scope_id"))
+    choices = pin(choices.join(scopes, "scope").drop("scope"))
+    ticks = choices.select("selection_id", "scope_id", "excludes", F.explode(F.array_distinct("teams")).alias("name"))
+
+    scoped = join_lookup(history, scopes.select("scope_id", "scope.*"), ["league_id"])
+    records = team_records(scoped.where(within_bounds(*map(F.col, BOUNDS))), "scope_id")
+    names = ticks.select("scope_id", "name", F.col("name").alias("team")).distinct()
+    by_name = records.join(names, ["scope_id", "team"], "left").groupBy("scope_id", "name")
+    leaders = *leader_card("wins", "losses"), *leader_card("losses", "wins")
+    parts = pin(by_name.agg(F.count("*").alias("team_count"), *freshness_card(), *leaders))
+
+    listed = ticks.where("NOT excludes").join(parts, ["scope_id", "name"])
+    others = choices.where("excludes").join(parts, "scope_id").where("name IS NULL OR NOT array_contains(teams, name)")
+    cards = listed.unionByName(others.drop("teams")).groupBy("selection_id").agg(
+        F.sum("team_count").alias("team_count"),
+        *(F.max(name).alias(name) for name in ("latest_date", "last_ingested_at")),
+        *merged_leader_card("wins", "losses"),
+        *merged_leader_card("losses", "wins"),
     )
-    shared = join_lookup(join_lookup(states, distinct, ["state"]), cards, ["computed_as"], "left")
-    return shared.drop("state", "computed_as").fillna(0, "team_count")
+    return choices.select("selection_id").join(cards, "selection_id", "left").fillna(0, "team_count")
 
 
 def top_team_rows(rows: DataFrame, top: int = 1) -> DataFrame:
     """All rows of each league's `top` teams by greatest wins, and again by greatest losses; ties stay."""
-    bests = team_records(rows).unpivot(LEAGUE_TEAM, ["wins", "losses"], "ranked_by", "best")
-    ranking = Ranking(group=["league_id", "ranked_by"], by="best", member=LEAGUE_TEAM, descending=True)
-    leaders = ranking.apply(bests).where(F.col("rank") <= top).select(*LEAGUE_TEAM, "ranked_by")
-    return join_lookup(rows, leaders, LEAGUE_TEAM).select(
-        "league_id", "ranked_by", "team", *FEED_DAY, *MEASURES
-    )
+    bests = pin(team_records(rows).unpivot(LEAGUE_TEAM, ["wins", "losses"], "ranked_by", "best"))
+    group = ["league_id", "ranked_by"]
+    if top == 1:
+        leaders = rows_at_maximum(bests, group, "best")
+    else:
+        leaders = Ranking(group, "best", LEAGUE_TEAM, descending=True).apply(bests).where(F.col("rank") <= top)
+    leading = join_lookup(rows, leaders.select(*LEAGUE_TEAM, "ranked_by"), LEAGUE_TEAM)
+    return leading.select(*group, "team", *FEED_DAY, *MEASURES)
 
 
 def _for_every_league(history: DataFrame, cards: DataFrame, count: str) -> DataFrame:

@@ -39,8 +39,9 @@ def latest_standings_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def single_date_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same chart on just the newest of those dates, so that running totals are never added up."""
-    return charts.scatter_points(charts.last_ingested_rows(_selected(spark, data_dir), newest_only=True))
+    """The same chart on the first load of just the newest of those dates, so no running total counts twice."""
+    newest = charts.last_ingested_rows(_selected(spark, data_dir), newest_only=True)
+    return charts.scatter_points(charts.current_records(newest, ["league_id", *FEED_TEAM]))
 
 
 def landed_page_preview(spark: SparkSession, data_dir: str) -> DataFrame:

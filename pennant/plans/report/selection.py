@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pennant.operators.joins import join_lookup
 
-FILTERS = ["date_from", "date_to", "pct_low", "pct_high", "teams", "inverted"]
+BOUNDS = ["date_from", "date_to", "pct_low", "pct_high"]
+FILTERS = [*BOUNDS, "teams", "inverted"]
 
 
 @dataclass(frozen=True)
@@ -47,16 +48,17 @@ def apply_selections(history: DataFrame, selections: DataFrame) -> DataFrame:
     return offered.where(_selects(*map(F.col, FILTERS))).drop(*FILTERS)
 
 
+def within_bounds(date_from: Column, date_to: Column, pct_low: Column, pct_high: Column) -> Column:
+    """Whether a history row lies in both ranges."""
+    return _within(F.col("snapshot_date"), date_from, date_to) & _within(F.col("win_pct"), pct_low, pct_high)
+
+
 def _selects(
     date_from: Column, date_to: Column, pct_low: Column, pct_high: Column, teams: Column, inverted: Column
 ) -> Column:
     none_ticked = teams.isNull() | (F.size(teams) == 0)
     ticked = F.array_contains(teams, F.col("team")).eqNullSafe(True)
-    return (
-        _within(F.col("snapshot_date"), date_from, date_to)
-        & _within(F.col("win_pct"), pct_low, pct_high)
-        & (none_ticked | (ticked != inverted))
-    )
+    return within_bounds(date_from, date_to, pct_low, pct_high) & (none_ticked | (ticked != inverted))
 
 
 def _within(value: Column, low: Column, high: Column) -> Column:

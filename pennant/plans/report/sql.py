@@ -65,7 +65,11 @@ FROM shaded"""
 LATEST_STANDINGS_SCATTER = f"WITH kept AS ({LAST_INGESTED}) FROM ({SCATTER_POINTS})"
 
 SINGLE_DATE_SCATTER = f"""
-WITH kept AS (FROM ({LAST_INGESTED}) QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY league_id))
+WITH kept AS (
+    FROM ({LAST_INGESTED})
+    QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY league_id) AND 1 = row_number() OVER (
+        PARTITION BY league_id, feed_id, team, snapshot_date
+        ORDER BY ingested_at, wins DESC, losses DESC, win_pct DESC))
 FROM ({SCATTER_POINTS})"""
 
 LANDED_PAGE_PREVIEW = f"""

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.functions.times import moment
+from pennant.operators.joins import Lookup, join_lookup
 from pennant.schemas import LEAGUE_TEAM
+from pennant.sources.scratch import pin_measured
 from pennant.sources.tables import Table
 
 # How each stored figure of two summaries combines. The mean is kept as a sum, so that it combines too.
@@ -21,52 +23,68 @@ _COMBINE = {
     "last_ingested_at": F.max,
 }
 
-_SCHEMA = """
-    league_id bigint, team string, row_count bigint, first_date date, last_date date, max_wins double,
-    max_losses double, sum_win_pct double, last_ingested_at timestamp_ntz"""
+_LOAD = ["league_id", "feed_id", "ingested_at"]
+
+_SCHEMAS = {
+    "teams": """
+        league_id bigint, team string, row_count bigint, first_date date, last_date date, max_wins double,
+        max_losses double, sum_win_pct double, last_ingested_at timestamp_ntz""",
+    "loads": "league_id bigint, feed_id bigint, ingested_at timestamp_ntz, rows bigint",
+}
 
 
 @dataclass(frozen=True)
 class TeamSummary:
-    """The summary stored under `path`.
+    """The summary stored under `path`, with the loads that it holds: a feed's rows of one ingest time.
 
     It alternates between two folders. A refresh writes the idle one and then appends a progress row that
-    names it and says how far it has read. A refresh that breaks off thus changes nothing, and no row is
-    ever counted twice. Refresh between loads: rows are found by their `ingested_at`.
+    names it. A refresh that breaks off thus changes nothing, and no row is ever counted twice.
     """
 
     spark: SparkSession
     path: str
 
     def refresh(self, history: DataFrame) -> bool:
-        """Merge in the rows ingested after those already read; return whether there were any."""
-        edition, read_through = self._position()
-        newer = history.where(F.col("ingested_at") > moment(read_through)) if edition else history
-        if newer.isEmpty():
+        """Bring the summary up to the whole `history`; return whether anything had changed.
+
+        Of the loads that it holds already only the rows are counted, from three narrow columns. A new load is
+        merged in, however old its time. If a known one has grown or shrunk, its league is summarised anew.
+        """
+        edition = self._edition()
+        loads, merged = self._table("loads", edition + 1), self._table("loads", edition).read()
+        loads.overwrite(history.groupBy(_LOAD).agg(F.count("*").alias("rows")))
+        both = loads.read().join(merged.withColumnRenamed("rows", "merged"), _LOAD, "full")
+        differing = both.where("NOT rows <=> merged")
+        differing, earliest = pin_measured(differing, F.min("ingested_at").cast("string"))
+        if earliest is None:
             return False
-        parts = _one_per_row(newer).unionByName(self._folder(edition).read())
-        merged = parts.groupBy(LEAGUE_TEAM).agg(*(how(name).alias(name) for name, how in _COMBINE.items()))
-        following = self._folder(edition + 1)
-        following.overwrite(merged)
-        progress = following.read().agg(F.max("last_ingested_at").alias("read_through"))
-        self._progress().append(progress.withColumn("edition", F.lit(edition + 1)))
+
+        stale = Lookup.of(differing.where(F.isnotnull("merged")).select("league_id").distinct())
+        recent = history.where(F.col("ingested_at") >= moment(datetime.fromisoformat(earliest)))
+        added = _one_per_row(join_lookup(recent, differing.select(_LOAD), _LOAD, "left_semi"))
+        parts = added.unionByName(self._table("teams", edition).read())
+        if stale.size:
+            redone = _one_per_row(join_lookup(history, stale, ["league_id"], "left_semi"))
+            parts = join_lookup(parts, stale, ["league_id"], "left_anti").unionByName(redone)
+        teams = parts.groupBy(LEAGUE_TEAM).agg(*(how(name).alias(name) for name, how in _COMBINE.items()))
+        self._table("teams", edition + 1).overwrite(teams)
+        self._progress().append(self.spark.range(edition + 1, edition + 2, numPartitions=1).toDF("edition"))
         return True
 
     def read(self) -> DataFrame:
         """The summary as of the last finished refresh."""
-        stored = self._folder(self._position()[0]).read()
+        stored = self._table("teams", self._edition()).read()
         mean = F.col("sum_win_pct") / F.col("row_count")
         return stored.withColumn("sum_win_pct", mean).withColumnRenamed("sum_win_pct", "avg_win_pct")
 
-    def _position(self) -> tuple[int, datetime | None]:
-        edition, read_through = self._progress().read().agg(F.max("edition"), F.max("read_through")).first()
-        return edition or 0, read_through
+    def _edition(self) -> int:
+        return self._progress().read().agg(F.max("edition")).first()[0] or 0
 
     def _progress(self) -> Table:
-        return Table(self.spark, f"{self.path}/progress", "edition bigint, read_through timestamp_ntz")
+        return Table(self.spark, f"{self.path}/progress", "edition bigint")
 
-    def _folder(self, edition: int) -> Table:
-        return Table(self.spark, f"{self.path}/{'odd' if edition % 2 else 'even'}", _SCHEMA)
+    def _table(self, name: str, edition: int) -> Table:
+        return Table(self.spark, f"{self.path}/{'odd' if edition % 2 else 'even'}/{name}", _SCHEMAS[name])
 
 
 def _one_per_row(history: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pennant.plans.report import cards, estimates, queries
 from pennant.plans.report.selection import Selection
 from pennant.plans.report.team_summary import TeamSummary
-from pennant.schemas import HISTORY
+from pennant.schemas import HISTORY, SELECTIONS
 from pennant.sources.tables import Table
 from tests.brute_force import table_rows
 from tests.builders import frame, history_row, july
@@ -68,11 +68,28 @@ def test_neither_a_repeated_nor_a_broken_refresh_counts_a_row_twice(spark, tmp_p
         summary.refresh(history)
     assert rows_of(summary.read(), "team", "row_count") == [("Ants", 1), ("Bees", 1)]
 
-    assert summary.refresh(frame(spark, HISTORY, LEAGUE[2:4]))
+    assert summary.refresh(history)
     assert not summary.refresh(history)
     assert rows_of(summary.read(), "team", "row_count", "max_wins") == [("Ants", 2, 5.0), ("Bees", 2, 6.0)]
 
 
+def test_rows_stored_later_with_an_equal_or_older_time_reach_the_summary_once(spark, tmp_path):
+    summary, rows = TeamSummary(spark, str(tmp_path)), [history_row("Ants", 1, 1, day=5)]
+    assert summary.refresh(frame(spark, HISTORY, rows))
+    for late in (history_row("Bees", 1, 1, day=2), history_row("Cats", 1, 1, day=5)):
+        rows.append(late)
+        assert [summary.refresh(frame(spark, HISTORY, rows)) for _ in range(2)] == [True, False]
+        assert rows_of(summary.read(), "team", "row_count") == [(row["team"], 1) for row in rows]
+
+
+def test_selections_with_equal_bounds_reduce_the_history_once(spark, monkeypatch):
+    reduced, records = [], cards.team_records
+    monkeypatch.setattr(cards, "team_records", lambda rows, by: reduced.append(rows.count()) or records(rows, by))
+    filters = [{"selection_id": n, "league_id": 1, "teams": ["Ants", str(n)], "inverted": True} for n in range(800)]
+    result = cards.cards_by_selection(frame(spark, HISTORY, LEAGUE), frame(spark, SELECTIONS, filters))
+    assert rows_of(result, "team_count", "most_wins_team") == [(2, "Bees")] * 800 and reduced == [len(LEAGUE)]
+
+
 @pytest.fixture(params=["medium_data", "awkward_data"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
