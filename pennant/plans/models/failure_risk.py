@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennant.functions.names import name_date
+from pennant.operators.ranking import Ranking
 from pennant.plans.quality.verdicts import failed
 from pennant.schemas import FEED_DAY
 from pennant.spec import DEFAULT_SPEC, SnapshotSpec
@@ -22,9 +23,6 @@ _RECENT = (1, 2, 7)
 # Sound snapshots added to a feed's long-run record, so that one early failure doesn't brand it.
 _BENEFIT_OF_DOUBT = 10
 
-# Risks that agree to this many decimals count as tied when the ranking is measured.
-_RISK_DECIMALS = 4
-
 _MODEL_NAME = "failure_risk_model"
 
 
@@ -62,17 +60,13 @@ def score(days: DataFrame, cutoff: date, folder: str) -> DataFrame:
 
 def evaluate(scored: DataFrame) -> DataFrame:
     """`auc`, the chance that a failed day has a higher risk than a passing one, with ties counting half."""
-    levels = scored.groupBy(F.round("risk", _RISK_DECIMALS).alias("level")).agg(
-        F.count_if("failed").alias("failures"), F.count_if(~F.col("failed")).alias("passes")
-    )
-    # The window holds one row per level, at most 10,001.
-    passes_below = F.sum("passes").over(Window.orderBy("level")) - F.col("passes") / 2
-    pairs = F.sum("failures").cast("double") * F.sum("passes")
-    return levels.withColumn("ordered_pairs", F.col("failures") * passes_below).agg(
-        F.sum("failures").alias("failed_days"),
-        F.sum("passes").alias("passed_days"),
-        F.try_divide(F.sum("ordered_pairs"), pairs).alias("auc"),
-    )
+    ranked = Ranking(["everything"], "risk", FEED_DAY).apply(scored.withColumn("everything", F.lit(True)))
+    ties = ranked.groupBy("rank").agg(F.count("*").alias("days"), F.count_if("failed").alias("failures"))
+    # Mann and Whitney's statistic: the failures' mid-ranks, less the ranks that they have among themselves.
+    failures, passes = F.sum("failures"), F.sum("days") - F.sum("failures")
+    mid_ranks = F.sum(F.col("failures") * (F.col("rank") + (F.col("days") - 1) / 2))
+    auc = F.try_divide(F.try_divide(mid_ranks, failures) - (failures + 1) / 2, passes)
+    return ties.agg(failures.alias("failed_days"), passes.alias("passed_days"), auc.alias("auc"))
 
 
 def _as_vectors(rows: DataFrame) -> DataFrame:

@@ -11,13 +11,10 @@ from pennant.operators.joins import join_lookup
 from pennant.operators.picks import best_per_key
 from pennant.plans.days import dated_rows
 from pennant.schemas import LEAGUE_TEAM
-from pennant.sources.scratch import pin
+from pennant.sources.scratch import pin, pin_measured
 
-# Teams whose numbers of games differ by less than one part in this many are pooled. That keeps whole
-# numbers of games up to it apart, and moves the equation for any others by under one part in a billion.
-_POOLING = 16384
-
-_BISECTIONS = 80
+# A league's equation is solved once its mean is this close to 1.
+_TOLERANCE = 1e-10
 
 
 def regress_to_even(history: DataFrame) -> DataFrame:
@@ -37,33 +34,22 @@ def regress_to_even(history: DataFrame) -> DataFrame:
 def league_spreads(teams: DataFrame) -> DataFrame:
     """The v at which the mean of (win_share - 0.5)^2 / (v + 0.25 / games) is 1, or 0 if none is above 0.
 
-    Teams with equal games share one term of the mean, so a league of any size shrinks to a short array,
-    and its equation is solved inside that one row.
+    Teams with equal games share one term of the mean. The reciprocal of the mean is concave and nearly straight
+    in v, so Newton's steps on it rise from 0 to the solution in a few aggregations, for all leagues at once.
     """
-    deviation = F.pow(F.col("win_share") - 0.5, 2)
-    pools = teams.groupBy("league_id", F.floor(F.log("games") * _POOLING)).agg(
-        F.count("*").alias("teams"),
-        F.sum(deviation).alias("deviation"),
-        F.try_divide(F.sum(deviation * _luck()), F.sum(deviation)).alias("luck"),
-    )
-    term = F.when(F.col("deviation") > 0, F.struct("luck", "deviation"))
-    leagues = pools.groupBy("league_id").agg(
-        F.sum("teams").alias("teams"),
-        (F.sum("deviation") / F.sum("teams")).alias("ceiling"),
-        F.sort_array(F.collect_list(term)).alias("terms"),
-    )
-
-    def too_small(spread: Column) -> Column:
-        total = F.aggregate("terms", F.lit(0.0), lambda sum_, t: sum_ + t["deviation"] / (spread + t["luck"]))
-        return total > F.col("teams")
-
-    def refine(spread: Column, step: Column) -> Column:
-        trial = spread + F.col("ceiling") / F.pow(F.lit(2.0), step)
-        return F.when(too_small(trial), trial).otherwise(spread)
-
-    # The mean falls as v grows, and is below 1 once v reaches the mean deviation, so bisection finds v.
-    spread = F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTIONS)), F.lit(0.0), refine)
-    return leagues.select("league_id", spread.alias("spread"))
+    deviation = F.sum(F.pow(F.col("win_share") - 0.5, 2)).alias("deviation")
+    terms = pin(teams.groupBy("league_id", "games").agg(F.count("*").alias("teams"), deviation))
+    variance = F.col("spread") + _luck()
+    mean, decline = (F.sum(F.col("deviation") / variance**power) / F.sum("teams") for power in (1, 2))
+    stepped = F.max("spread") + F.when(mean > 1, mean * (mean - 1) / decline).otherwise(0)
+
+    current = terms.withColumn("spread", F.lit(0.0))
+    while True:
+        leagues = current.groupBy("league_id").agg(stepped.alias("spread"), mean.alias("mean"))
+        leagues, unsolved = pin_measured(leagues, F.count_if((F.col("mean") > 1 + _TOLERANCE) & ~F.isnan("mean")))
+        if not unsolved:
+            return leagues.drop("mean")
+        current = terms.join(leagues, "league_id")
 
 
 def _luck() -> Column:

@@ -114,7 +114,7 @@ def test_failure_risk_ranks_later_failures_high_and_reports_how_well(spark, medi
     auc = np.mean((np.sign(risk[failed][:, None] - risk[~failed]) + 1) / 2)
     assert ((0 <= risk) & (risk <= 1)).all()
     assert auc >= 0.75
-    assert failure_risk.evaluate(scored).first()["auc"] == pytest.approx(auc, abs=0.005)
+    assert failure_risk.evaluate(scored).first()["auc"] == pytest.approx(auc, abs=1e-12)
 
 
 def test_a_days_risk_ignores_its_own_and_later_verdicts(spark, data_dir, tmp_path):
