@@ -57,7 +57,8 @@ def test_models_with_random_scores_and_unknown_characters(spark, tmp_path, model
     )
     library = SentencePieceProcessor(model_file=str(path))
     texts = ["".join(chance.choices("aaabbbccc é", k=chance.randrange(30))) for _ in range(300)]
-    found = [row.token_ids for row in PieceTokenizer(path).encode_documents(documents(spark, enumerate(texts))).collect()]
+    encoded = PieceTokenizer(path).encode_documents(documents(spark, enumerate(texts)))
+    found = [row.token_ids for row in encoded.collect()]
     # The same pieces in another order have the same sum, and rounding decides between such paths.
     alike = sorted if model_type == 1 else list
     assert list(map(alike, found)) == list(map(alike, library.encode(texts)))
