@@ -12,7 +12,7 @@ from pennant.schemas import FEED_DAY, PAYLOADS, REQUIRED, SNAPSHOT
 from pennant.session import run_together
 from pennant.sources.dataset import spread
 from pennant.sources.scratch import pin
-from pennant.sources.tables import homes_of, locate
+from pennant.sources.tables import STORED_IN, homes_of, locate
 from pennant.sources.warehouse import Warehouse
 from pennant.spec import DEFAULT_SPEC, SnapshotSpec
 
@@ -92,7 +92,8 @@ def _store_snapshots(warehouse: Warehouse, days: DataFrame) -> int:
 
     # The catalog comes second, so that a load never finds a listed snapshot whose rows are still missing.
     listing, columns = ["feed_id", "table_name"], F.lit(_INGESTED_COLUMNS)
-    entries = days.rows.select(SNAPSHOT).toDF(*listing).join(catalog.read_partitions_of(days), listing, "left")
+    listed = catalog.read_partitions_of(days).withColumn(STORED_IN, F.array(STORED_IN))
+    entries = days.rows.select(SNAPSHOT).toDF(*listing).join(listed, listing, "left")
     changed = entries.where(~F.col("column_names").eqNullSafe(columns))
     catalog.upsert(changed.withColumn("column_names", columns), listing)
     return row_count

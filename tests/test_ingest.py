@@ -17,7 +17,7 @@ from pennant.plans.ingest.fetch import fetch_standings
 from pennant.plans.ingest.job import ingest, ingest_folder, read_landed
 from pennant.schemas import PAYLOADS
 from pennant.sources.web import HttpSource, http_get
-from tests.builders import REVISED, RUN, SHORT, SOUND, data_files, document, entry, frame, hour, july, payload
+from tests.builders import REVISED, RUN, SHORT, SOUND, data_files, document, entry, frame, hour, july, name_of, payload
 from tests.compare import rows_of
 
 
@@ -134,6 +134,13 @@ def test_a_later_document_replaces_its_own_day_and_nothing_else(spark, warehouse
     assert len(before - data_files(warehouse.raw.path)) == 1
 
 
+def test_a_replaced_table_is_listed_once_with_its_new_columns(spark, warehouse):
+    tables = [{"feed_id": 1, "table_name": name, "column_names": ["team"]} for name in (name_of(1), "notes")]
+    warehouse.catalog.append(frame(spark, warehouse.catalog.schema, tables))
+    ingest(warehouse, frame(spark, PAYLOADS, [payload(1)]))
+    assert rows_of(warehouse.catalog.read(), "table_name", F.size("column_names")) == [("notes", 1), (name_of(1), 6)]
+
+
 def test_neither_a_rerun_nor_an_older_document_changes_the_store(spark, warehouse):
     same_instant = [payload(5, SOUND, landed_at=hour(9)), payload(4, REVISED, landed_at=hour(9))]
     ingest(warehouse, frame(spark, PAYLOADS, same_instant))
