@@ -34,6 +34,7 @@ _SPEECH = [
 
 _START, _END = r"(?<![A-Za-z0-9])", r"(?![A-Za-z0-9])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_CALLING_CODE = r"\d(?:\d(?!\d{8}$))?"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
@@ -190,7 +191,7 @@ KINDS = [
     Kind(
         "phone",
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}(?!\.\d)",
-        partial(_scramble, _DIGITS, r"\d\d", ""),
+        partial(_scramble, _DIGITS, _CALLING_CODE, ""),
         _phone_digits,
         _with_separators,
     ),
