@@ -66,6 +66,12 @@ def join_lookup(
     return rows.join(lookup.hinted(), list(on), how)
 
 
+def absent_keys(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """The distinct `keys` that no row of `rows` has. Both sides are reduced where they lie, and shuffled together."""
+    found = rows.select(*keys.columns, F.lit(True).alias("_found")).union(keys.select("*", F.lit(False)))
+    return found.groupBy(keys.columns).agg(F.bool_or("_found").alias("_found")).where("NOT _found").drop("_found")
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, hot: DataFrame, on: list[str], how: str) -> DataFrame:
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(_MAX_SALTS))
     # The input partition sets exact copies apart. Unlike a random number or a row's position, it and the

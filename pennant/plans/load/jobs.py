@@ -11,8 +11,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pennant.functions.names import snapshot_name
 from pennant.functions.times import moment
-from pennant.operators.joins import Lookup, join_lookup
+from pennant.operators.joins import Lookup, absent_keys, join_lookup
 from pennant.plans.quality.discovery import list_snapshots, with_name_date
 from pennant.plans.quality.log import extend_log, replace_log
 from pennant.plans.quality.verdicts import failed, passed
@@ -110,8 +111,9 @@ def _load_days(warehouse: Warehouse, snapshots: DataFrame, run_time: datetime) -
     """
     history = warehouse.history
     days = locate(with_name_date(snapshots.select(SNAPSHOT), warehouse.spec), history)
-    loaded = history.read_partitions_of(days).select(FEED_DAY).distinct()
-    pending = locate(days.rows.join(loaded, FEED_DAY, "left_anti"), warehouse.raw)
+    unloaded = absent_keys(days.rows.select(FEED_DAY), history.read_partitions_of(days))
+    name = snapshot_name(F.col("snapshot_date"), warehouse.spec.prefix)
+    pending = locate(unloaded.withColumn("snapshot_name", name), warehouse.raw)
     inserted = history.append(history_rows(warehouse, pending, run_time)) if pending.size else 0
     logger.info("Inserted %d rows into %s", inserted, history.path)
     return inserted

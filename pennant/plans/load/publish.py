@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.functions.times import moment
@@ -49,34 +49,34 @@ def last_published_run(warehouse: Warehouse) -> datetime | None:
 
 def feed_overview(publication: Publication) -> DataFrame:
     """Per feed, how much history and log it has and how fresh the history is."""
-    history = publication.history.groupBy("feed_id").agg(
-        F.count("*").alias("history_rows"),
+    rows = publication.history.unionByName(publication.log.select("feed_id", "status"), allowMissingColumns=True)
+    return rows.groupBy("feed_id").agg(
+        F.count_if(F.isnull("status")).alias("history_rows"),
         F.size(F.collect_set("snapshot_date")).cast("long").alias("loaded_dates"),
         F.max("snapshot_date").alias("latest_date"),
         F.max("ingested_at").alias("last_ingested_at"),
         F.max("wins").alias("most_wins"),
+        *_log_sizes(),
     )
-    counts = ["history_rows", "loaded_dates", "log_rows", "failed_rows"]
-    return history.join(_log_sizes(publication), "feed_id", "full").fillna(0, counts)
 
 
 def league_overview(publication: Publication, feeds: DataFrame) -> DataFrame:
     """For each league of `feeds`, how much history and log the report has, and its standings page."""
-    log = feeds.join(_log_sizes(publication), "feed_id", "left").groupBy("league_id")
+    log = feeds.join(publication.log.groupBy("feed_id").agg(*_log_sizes()), "feed_id", "left").groupBy("league_id")
     log = log.agg(F.sum("log_rows").alias("log_rows"), F.sum("failed_rows").alias("failed_rows"))
     sizes = publication.history.groupBy("league_id").agg(F.count("*").alias("history_rows"))
     overview = sizes.join(log, "league_id", "right").join(standings_cards(publication.history), "league_id", "left")
     return overview.fillna(0, ["history_rows", "log_rows", "failed_rows", "team_count"])
 
 
-def _log_sizes(publication: Publication) -> DataFrame:
-    sizes = F.count("*").alias("log_rows"), F.count_if(failed()).alias("failed_rows")
-    return publication.log.groupBy("feed_id").agg(*sizes)
+def _log_sizes() -> list[Column]:
+    return [F.count("status").alias("log_rows"), F.count_if(failed()).alias("failed_rows")]
 
 
 def _publications(warehouse: Warehouse) -> Table:
     schema = f"run_time timestamp_ntz, release string, {EDITION} int"
-    return warehouse.table("publications", schema, Partition("release", "string"), Partition(EDITION, "int"))
+    layout = Partition("release", "string", per_write=True), Partition(EDITION, "int", per_write=True)
+    return warehouse.table("publications", schema, *layout)
 
 
 def _name_tables(warehouse: Warehouse) -> None:

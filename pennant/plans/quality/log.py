@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.functions.times import moment
-from pennant.operators.joins import join_lookup
-from pennant.plans.quality.discovery import list_snapshots, unlogged
+from pennant.operators.joins import absent_keys, join_lookup
+from pennant.plans.quality.discovery import list_snapshots
 from pennant.plans.quality.verdicts import judge_snapshots
 from pennant.schemas import SNAPSHOT
 from pennant.sources.tables import locate
@@ -32,7 +32,7 @@ def extend_log(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     back what its first attempt logged, and can finish that attempt's work.
     """
     snapshots = list_snapshots(warehouse.catalog.read(), warehouse.spec).select(SNAPSHOT)
-    new = locate(unlogged(snapshots, warehouse.log.read()), warehouse.raw)
+    new = locate(absent_keys(snapshots, warehouse.log.read()), warehouse.raw)
     if new.size:
         rows = join_lookup(warehouse.raw.read_partitions_of(new), new, SNAPSHOT, "left_semi")
         verdicts = judge_snapshots(new.rows, rows, warehouse.spec)

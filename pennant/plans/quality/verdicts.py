@@ -50,12 +50,14 @@ def team_counts(raw: DataFrame) -> DataFrame:
 
 def judge_counts(snapshots: DataFrame, counts: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
     """One verdict per snapshot, from `team_counts`."""
-    profiles = counts.groupBy(SNAPSHOT).agg(
+    listed = snapshots.select(*SNAPSHOT, F.lit(True).alias("listed"))
+    profiles = counts.unionByName(listed, allowMissingColumns=True).groupBy(SNAPSHOT).agg(
         F.sum("total_rows").alias("total_rows"),
-        F.count("*").alias("distinct_teams"),
+        F.count("total_rows").alias("distinct_teams"),
         F.sum("null_issues").alias("null_issues"),
+        F.bool_or("listed").alias("listed"),
     )
-    return _with_status(snapshots.select(SNAPSHOT).join(profiles, SNAPSHOT, "left").fillna(0, PROFILE), spec)
+    return _with_status(profiles.where("listed").drop("listed").fillna(0, PROFILE), spec)
 
 
 def judge_snapshots(snapshots: DataFrame, raw: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:

@@ -33,12 +33,14 @@ class Partition:
     """One level of folders: a column of the table, or a `derived` value that only the layout uses.
 
     For a derived value, `holders` may turn a list of values into a filter that file statistics can serve.
+    A level is `per_write` if all rows of one write agree in it.
     """
 
     name: str
     data_type: str
     derived: Column | None = None
     holders: Callable[[list[Column]], Column] | None = None
+    per_write: bool = False
 
 
 def by_date(name: str, derived: Column | None = None) -> Partition:
@@ -278,7 +280,7 @@ class Table:
         return written.get["folders"]
 
     def _writer(self, rows: DataFrame, written: Observation) -> DataFrameWriter:
-        if self.partitions:
+        if not all(partition.per_write for partition in self.partitions):
             # Gives a small folder one file, and splits a large one over as many tasks as it needs.
             rows = rows.hint("rebalance", *self._levels)
         folders = F.collect_set(_folder_name(self._levels)).alias("folders")

@@ -144,8 +144,8 @@ class Warehouse:
     def failures(self) -> Table:
         """How many documents or snapshots of each feed failed in each step of each run."""
         schema = "run_time timestamp_ntz, step string, feed_id bigint, failures bigint"
-        run = Partition("run", "string", F.translate(F.col("run_time").cast("string"), " :", "T"))
-        return self.table("run_failures", schema, run, Partition("step", "string"))
+        run = Partition("run", "string", F.translate(F.col("run_time").cast("string"), " :", "T"), per_write=True)
+        return self.table("run_failures", schema, run, Partition("step", "string", per_write=True))
 
     def record_failures(self, failed_feeds: DataFrame, step: str, run_time: datetime) -> None:
         """Keep a step's (feed_id, failures) rows for whoever looks into the run."""

@@ -16,7 +16,7 @@ from pennant.plans.load.publish import published
 from pennant.plans.quality import verdicts
 from pennant.plans.quality.log import extend_log
 from pennant.schemas import HISTORY, PAYLOADS
-from pennant.session import BUCKET_FEEDS, session_settings
+from pennant.session import BUCKET_FEEDS, GROUP_ROWS, session_settings
 from pennant.sources.warehouse import Warehouse
 from tests.builders import (
     NEXT_RUN,
@@ -97,15 +97,19 @@ def test_a_restart_loads_what_was_logged_once_even_if_it_has_grown(warehouse, at
     assert warehouse.log.read().count() == 4
 
 
-def test_a_huge_day_is_written_by_many_tasks_and_touches_no_earlier_file(spark, warehouse, as_on_a_cluster):
+def test_a_huge_day_is_written_by_many_tasks_and_touches_no_earlier_file(spark, warehouse):
     put_snapshots(warehouse, {(feed, name_of(1)): SOUND for feed in range(1, 9)})
     load_incremental(warehouse, RUN)
     before = data_files(warehouse.history.path)
     put_snapshots(warehouse, {(9, name_of(1)): SOUND})
     extend_log(warehouse, RUN)
     warehouse.raw.append(frame(spark, warehouse.raw.schema, raw_rows(name_of(1), SOUND * 99, feed_id=9)))
-    tiny_tasks = {"advisoryPartitionSizeInBytes": "1", "coalescePartitions.enabled": "false"}
-    with session_settings(spark, {f"spark.sql.adaptive.{name}": value for name, value in tiny_tasks.items()}):
+    tiny_tasks = {
+        GROUP_ROWS: "8",
+        "spark.sql.files.maxPartitionBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    }
+    with session_settings(spark, tiny_tasks):
         assert load_stranded(warehouse, NEXT_RUN) == 200
     added = data_files(warehouse.history.path) - before
     assert before < data_files(warehouse.history.path)
