@@ -7,6 +7,7 @@ finds it cheap to use the n-grams that naive Bayes trusts, and dear to use the r
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,15 @@ from pennant.llm.workspace import Workspace
 
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
+_BUCKETS_PER_ROW = 1 << 16
 
-# A G statistic that an n-gram unrelated to the label reaches about once in a million times.
-_SIGNIFICANT = 24.0
+# A G statistic that an n-gram unrelated to the label reaches about once in 600 times.
+_SIGNIFICANT = 10.0
+
+# An n-gram with a smaller log-count ratio would be scaled to next to nothing, and is left out.
+_LEAST_RATIO = 1.0
+
+_WEIGHED = "bucket long, ratio double, g double"
 
 
 @dataclass(frozen=True)
@@ -70,14 +77,11 @@ def train_toxicity_model(
     workspace = Workspace(docs.sparkSession, "toxicity")
     examples = workspace.keep("examples", _examples(docs, labels, max_examples))
     sizes = np.array(examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first())
-    counts = _document_counts(examples, gram_lengths)
-    buckets = _telling_buckets(counts, sizes, max_features)
+    buckets, ratios = _telling_buckets(examples, sizes, gram_lengths, max_features)
     if not len(buckets):
         odds = (sizes[1] + 0.25) / (sizes[0] + 0.75)
         return ToxicityModel(gram_lengths, buckets, np.zeros(0), float(np.log(odds)))
 
-    shares = (counts[:, buckets] + 1) / (counts.sum(axis=1, keepdims=True) + len(buckets))
-    ratios = np.log(shares[1] / shares[0])
     present = workspace.keep("features", examples.select("label", _present(gram_lengths, buckets)))
     regression = LogisticRegression(regParam=penalty / sizes.sum(), standardization=False, maxIter=40)
     fitted = regression.fit(_scaled(present, buckets, ratios))
@@ -121,37 +125,45 @@ def _grams(
     return pairs >> _BUCKET_BITS, pairs & (_BUCKETS - 1)
 
 
-def _document_counts(examples: DataFrame, lengths: tuple[int, ...]) -> np.ndarray:
-    """Per label and bucket, the number of examples that hold it. The number of buckets bounds its size."""
+def _count_holders(lengths: tuple[int, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per bucket and label, how many of a task's examples hold it; one row per range of buckets."""
+    counts = np.zeros(2 * _BUCKETS, np.int32)
+    for batch in batches:
+        for part in arrays.text_slices(batch["text"]):
+            rows, buckets = _grams(batch["text"][part], lengths)
+            np.add.at(counts, 2 * buckets + batch["label"][part].to_numpy()[rows], np.int32(1))
+    for first in range(0, _BUCKETS, _BUCKETS_PER_ROW):
+        yield pa.record_batch({"first": [first], "counts": [counts[2 * first : 2 * (first + _BUCKETS_PER_ROW)]]})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * _BUCKETS, np.int32)
-        for batch in batches:
-            for part in arrays.text_slices(batch["text"]):
-                rows, buckets = _grams(batch["text"][part], lengths)
-                np.add.at(counts, batch["label"][part].to_numpy()[rows] * _BUCKETS + buckets, np.int32(1))
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "examples": counts[cells]})
 
-    cells = examples.mapInArrow(count, "cell long, examples int").groupBy("cell").sum("examples").toArrow()
-    totals = np.zeros(2 * _BUCKETS, np.int32)
-    totals[cells[0].to_numpy()] = cells[1].to_numpy()
-    return totals.reshape(2, _BUCKETS)
+def _weigh_buckets(sizes: np.ndarray, rows: pa.Table) -> pa.Table:
+    """The buckets of one range that lean to one label, with their log-count ratio and a G statistic."""
+    counts = sum(row.values.to_numpy().astype(np.int64) for row in rows["counts"]).reshape(-1, 2)
+    ratios = np.log((counts + 1) / (sizes + 1)) @ [-1, 1]
+    evidence = np.zeros(len(counts))
+    for observed in (counts, sizes - counts):
+        expected = observed.sum(axis=1, keepdims=True) * sizes
+        evidence += 2 * (observed * np.log((observed * sizes.sum()).clip(1) / expected.clip(1))).sum(axis=1)
+    chosen = np.flatnonzero(_significant(np.where(np.abs(ratios) >= _LEAST_RATIO, evidence, 0)))
+    return pa.table({"bucket": chosen + rows["first"][0].as_py(), "ratio": ratios[chosen], "g": evidence[chosen]})
 
 
-def _telling_buckets(counts: np.ndarray, sizes: np.ndarray, limit: int) -> np.ndarray:
-    """The buckets whose presence depends on the label, by a G-test.
+def _significant(evidence: np.ndarray) -> np.ndarray:
+    """A few examples can prove nothing, so a bucket also passes with half the evidence of the best one."""
+    return evidence > min(_SIGNIFICANT, evidence.max(initial=0) / 2)
 
-    A few examples can prove nothing, so a bucket also passes with half the evidence of the best one.
-    """
-    seen = np.flatnonzero(counts.any(axis=0))
-    holders, total = counts[:, seen].sum(axis=0), sizes.sum()
-    evidence = np.zeros(len(seen))
-    for holding, size in zip(counts[:, seen], sizes):
-        for observed, overall in ((holding, holders), (size - holding, total - holders)):
-            evidence += 2 * observed * np.log(np.maximum(observed * total, 1) / np.maximum(overall * size, 1))
-    passing = np.flatnonzero(evidence > min(_SIGNIFICANT, evidence.max(initial=0) / 2))
-    return np.sort(seen[passing[np.argsort(-evidence[passing], kind="stable")[:limit]]])
+
+def _telling_buckets(
+    examples: DataFrame, sizes: np.ndarray, lengths: tuple[int, ...], limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets whose presence depends on the label, in order, and their log-count ratios."""
+    per_core = examples.coalesce(examples.sparkSession.sparkContext.defaultParallelism)
+    counts = per_core.mapInArrow(partial(_count_holders, lengths), "first long, counts array<int>")
+    weighed = counts.groupBy("first").applyInArrow(lambda rows: _weigh_buckets(sizes, rows), _WEIGHED)
+    buckets, ratios, evidence = map(np.array, weighed.orderBy(F.desc("g"), "bucket").limit(limit).toArrow().columns)
+    chosen = np.flatnonzero(_significant(evidence))
+    chosen = chosen[np.argsort(buckets[chosen])]
+    return buckets[chosen], ratios[chosen]
 
 
 def _present(lengths: tuple[int, ...], buckets: np.ndarray) -> Column:
