@@ -48,7 +48,7 @@ def leader_cards_stream(warehouse: Warehouse, selection: Selection = SAVED_SELEC
         counts = changed.where(F.isnull("team")).select("league_id", "row_count")
         teams = changed.dropna(subset="team").groupBy("league_id")
         fresh = teams.agg(*leader_card("wins", "losses"), *freshness_card()).join(counts, "league_id")
-        stored = table.read_partitions_of(counts).join(counts, "league_id", "left_semi")
+        stored = table.read_partitions_of(counts).select(table.columns).join(counts, "league_id", "left_semi")
         growing = (F.max(name).alias(name) for name in ("latest_date", "last_ingested_at", "row_count"))
         both = stored.unionByName(fresh).groupBy("league_id")
         cards = locate(both.agg(*merged_leader_card("wins", "losses"), *growing), table)
