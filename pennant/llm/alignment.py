@@ -27,7 +27,8 @@ def within_edits(first: np.ndarray, second: np.ndarray, budget: int) -> bool:
 
     Narrow bands are tried first, so the cost follows the true distance where that is small.
     """
-    gap = abs(len(first) - len(second))
+    first, second = sorted((first, second), key=len, reverse=True)
+    gap = len(first) - len(second)
     if gap > budget:
         return False
     first, second, reach = first.tolist(), second.tolist(), gap + 128
@@ -39,13 +40,11 @@ def within_edits(first: np.ndarray, second: np.ndarray, budget: int) -> bool:
 
 
 def _banded_distance(rows: list[int], columns: list[int], reach: int) -> int:
-    """The edit distance if it is at most `reach`, and otherwise a number that is no less.
+    """The edit distance if it is at most `reach`, and otherwise a number that is no less; `rows` is the longer.
 
     The band of a column is one integer of differences between neighbouring cells, and it slides down by a
     row per column: Hyyrö, "A bit-vector algorithm for computing Levenshtein and Damerau edit distances".
     """
-    if len(rows) < len(columns):
-        rows, columns = columns, rows
     gap = len(rows) - len(columns)
     above = (reach - gap) // 2
     below = above + gap

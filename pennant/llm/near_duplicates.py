@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pennant.llm.arrays import text_or_empty
+from pennant.llm import arrays
+from pennant.llm.alignment import within_edits
 from pennant.llm.components import component_roots
 from pennant.llm.groups import map_groups
 from pennant.llm.order_minhash import NearRule
@@ -66,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, rule: NearRule = NearRule()) -> DataFr
 
 
 def _digest(text: str = "text") -> Column:
-    return F.unhex(F.md5(text_or_empty(text)))
+    return F.unhex(F.md5(arrays.text_or_empty(text)))
 
 
 def _one_per_id(rows: DataFrame, digest: Column) -> DataFrame:
@@ -138,7 +139,7 @@ def _links(tiles: DataFrame, candidates: DataFrame, rule: NearRule) -> DataFrame
     sketched = tiles.join(candidates.select("doc_id", "signatures", "minima"), "doc_id")
     schema = f"tile {_TILE}, doc_id long, class_id long, partners array<long>"
     screened = map_groups(sketched, ["tile"], ["on_right", "doc_id"], partial(_screen, rule), schema)
-    with_texts = screened.join(candidates.select("doc_id", text_or_empty("text").alias("text")), "doc_id")
+    with_texts = screened.join(candidates.select("doc_id", arrays.text_or_empty("text").alias("text")), "doc_id")
     return map_groups(with_texts, ["tile"], ["doc_id"], partial(_align, rule), "first long, second long")
 
 
@@ -163,21 +164,27 @@ def _screen(rule: NearRule, tile: Iterator[dict]) -> Iterator[dict]:
 
 
 def _align(rule: NearRule, tile: Iterator[dict]) -> Iterator[dict]:
-    """Links that span the near copies of a tile; partners that are connected already are not aligned."""
-    rows = {row["doc_id"]: row for row in tile}
-    shingles = dict(zip(rows, rule.shingles(pa.array([row["text"] for row in rows.values()]))))
-    parents = {row["class_id"]: row["class_id"] for row in rows.values()}
-
-    def root(doc_id: int) -> int:
-        node = rows[doc_id]["class_id"]
-        while parents[node] != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for doc_id, row in rows.items():
-        for partner in row["partners"]:
-            first, second = root(doc_id), root(partner)
-            if first != second and rule.matches(shingles[doc_id], shingles[partner]):
-                parents[max(first, second)] = min(first, second)
+    """Links that span the near copies of a tile.
+
+    Partners that are connected already are not aligned. Nor are those that share too few shingles, since each
+    shingle of the longer text that has no equal in the other costs an edit.
+    """
+    rows = list(tile)
+    ids, classes = (np.array([row[name] for row in rows]) for name in ("doc_id", "class_id"))
+    shingles = list(rule.shingles(pa.array([row["text"] for row in rows])))
+    sizes = np.array([len(sequence) for sequence in shingles])
+    starts, codes = arrays.offsets_of(sizes), np.unique(np.concatenate(shingles), return_inverse=True)[1]
+    last_holder = np.full(len(codes), -1)
+    for place, row in enumerate(rows):
+        partners = np.searchsorted(ids, np.array(row["partners"], np.int64))
+        last_holder[codes[starts[place] : starts[place + 1]]] = place
+        is_shared = last_holder[codes[arrays.ranges(starts[partners], sizes[partners])]] == place
+        shared = np.add.reduceat(is_shared, arrays.offsets_of(sizes[partners])[:-1], dtype=np.int64)
+        longer = np.maximum(sizes[partners], sizes[place])
+        budgets = rule.budget(longer)
+        close = longer - shared <= budgets
+        for partner, budget in zip(partners[close], budgets[close].tolist()):
+            first, second = classes[[place, partner]].tolist()
+            if first != second and within_edits(shingles[place], shingles[partner], budget):
+                classes[classes == first] = second
                 yield {"first": first, "second": second}

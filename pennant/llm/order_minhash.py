@@ -15,7 +15,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from pennant.llm import arrays
-from pennant.llm.alignment import within_edits
 
 _MINIMA = 64
 _HASHES_AT_ONCE = 1 << 16
@@ -75,9 +74,9 @@ class NearRule:
         jaccard = self.similarity / (2 - self.similarity)
         return (others == minima).sum(axis=1) >= _MINIMA * jaccard - 5 * sqrt(_MINIMA * jaccard * (1 - jaccard))
 
-    def matches(self, first: np.ndarray, second: np.ndarray) -> bool:
-        """Whether two sequences of k-mers are similar enough, exactly."""
-        return within_edits(first, second, int((1 - self.similarity) * max(len(first), len(second)) + 1e-6))
+    def budget(self, longer: np.ndarray) -> np.ndarray:
+        """The edits allowed between two texts, by the number of k-mers of the longer."""
+        return ((1 - self.similarity) * longer + 1e-6).astype(np.int64)
 
 
 def _combined(parts: list[np.ndarray]) -> np.ndarray:
