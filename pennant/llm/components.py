@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pennant.llm.groups import per_key
 from pennant.llm.workspace import Workspace
 
 
@@ -24,7 +25,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def _least_roots(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least"))
+    return per_key(edges, "node", F.min("root").alias("least")).withColumnRenamed("node", name)
 
 
 def _large_stars(edges: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running Python over many small groups of rows, without the cost of one Arrow exchange per group."""
+"""Work on groups of rows, of which there may be very many, and some very large."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice
@@ -6,12 +6,22 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _ROWS_AT_ONCE = 256
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """One row of aggregates per key, to be joined back to rows of which one key may hold many.
+
+    Spark splits the skewed partitions of a join only if both sides come straight from a shuffle. Passing the
+    key through a generator keeps it from running the join on top of the aggregation's own.
+    """
+    return rows.groupBy(key).agg(*aggregates).withColumn(key, F.explode(F.array(key)))
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -19,7 +29,10 @@ def map_groups(
     function: Callable[[Iterator[dict]], Iterable[dict]],
     schema: str,
 ) -> DataFrame:
-    """The rows that `function` makes of each group's rows, which it gets as a stream in the given order."""
+    """The rows that `function` makes of each group's rows, which it gets as a stream in the given order.
+
+    Unlike `applyInArrow`, this has no cost per group.
+    """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pennant.llm.groups import per_key
 from pennant.llm.workspace import Workspace
 
 
@@ -96,7 +97,7 @@ def _recurring_fingerprints(hashed: DataFrame, rule: RunRule) -> DataFrame:
         lambda position: F.struct(position.alias("position"), lines[position].hash.alias("hash")),
     )
     fingerprints = hashed.select("doc", F.inline(picked))
-    recurring = fingerprints.groupBy("hash").count().where(F.col("count") > 1)
+    recurring = per_key(fingerprints, "hash", F.count("*").alias("count")).where(F.col("count") > 1)
     # A common fingerprint meets one row here, not its other occurrences, and Spark splits its partition.
     matched = fingerprints.join(recurring, "hash", "left_semi")
     return matched.groupBy("doc").agg(F.collect_set("position").alias("positions"))
@@ -129,7 +130,7 @@ def _extend(hashed: DataFrame, matched: DataFrame, rule: RunRule) -> DataFrame:
 
 def _later_copies(runs: DataFrame) -> DataFrame:
     """Per document, the numbers of the lines to be `removed`."""
-    originals = runs.groupBy("hash").agg(F.min("place").alias("original"))
+    originals = per_key(runs, "hash", F.min("place").alias("original"))
     copies = runs.join(originals, "hash").where(F.col("place") != F.col("original"))
     numbers = copies.select("place.doc", F.explode(F.sequence("place.first", "place.last")).alias("number"))
     return numbers.groupBy("doc").agg(F.sort_array(F.collect_set("number")).alias("removed"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pennant.llm import arrays
 from pennant.llm.alignment import within_edits
 from pennant.llm.components import component_roots
-from pennant.llm.groups import map_groups
+from pennant.llm.groups import map_groups, per_key
 from pennant.llm.order_minhash import NearRule
 from pennant.llm.workspace import Workspace
 
@@ -43,7 +43,7 @@ def near_duplicate_classes(
     workspace = Workspace(docs.sparkSession, "near-duplicates")
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     sketches = workspace.keep("sketches", _sketches(texts, rule))
-    originals = sketches.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
+    originals = per_key(sketches, "digest", F.min("doc_id").alias("class_id"))
     copies = workspace.keep("copies", sketches.join(originals, "digest").select("doc_id", "class_id"))
     representatives = sketches.join(copies.where("doc_id = class_id"), "doc_id", "left_semi")
 
@@ -92,7 +92,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     weight = F.greatest("shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
     members = sketches.select(F.explode("signatures").alias("bucket"), "doc_id", weight)
     totals = F.min("doc_id").alias("pivot"), F.sum("weight").alias("total"), F.count("*").alias("members")
-    return members.join(members.groupBy("bucket").agg(*totals).where("members > 1").drop("members"), "bucket")
+    return members.join(per_key(members, "bucket", *totals).where("members > 1").drop("members"), "bucket")
 
 
 def _block(blocks: Column) -> Column:
@@ -116,7 +116,9 @@ def _pivot_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
 def _class_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     """Tiles for every two blocks of a bucket, except that blocks of its largest class don't meet."""
     classes = members.groupBy("bucket", "class_id").agg(F.sum("weight").alias("weight"))
-    mixed = classes.groupBy("bucket").agg(
+    mixed = per_key(
+        classes,
+        "bucket",
         F.max(F.struct("weight", "class_id")).class_id.alias("largest"),
         F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("minor_blocks"),
         F.ceil(F.max("weight") / tile_shingles).alias("major_blocks"),
