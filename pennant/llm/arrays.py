@@ -130,5 +130,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     continues[offsets] = False
     starts = np.flatnonzero(in_word & ~continues[: len(data)])
     sizes = np.flatnonzero(in_word & ~continues[1 : len(data) + 1]) + 1 - starts
-    placed_bytes = ranges(np.zeros_like(sizes), sizes) << 8 | data[in_word]
-    return np.add.reduceat(mix(placed_bytes), offsets_of(sizes)[:-1]), np.searchsorted(starts, offsets)
+
+    # Words are read eight bytes at a time, each such chunk hashed with the number of bytes from it on.
+    eight_bytes = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    chunks = (sizes + 7) // 8
+    skipped = 8 * ranges(np.zeros_like(chunks), chunks)
+    remaining = (np.repeat(sizes, chunks) - skipped).view(np.uint64)
+    values = eight_bytes[np.repeat(starts, chunks) + skipped] << 8 * (8 - np.minimum(remaining, 8))
+    return np.add.reduceat(mix(mix(values) + remaining), offsets_of(chunks)[:-1]), np.searchsorted(starts, offsets)

@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.llm import arrays
-from pennant.llm.shards import pack, packed, pair_keys, shard_of, token_keys, unpack, whole
+from pennant.llm.shards import lengths, pack, packed, pair_keys, shard_of, token_keys, unpack, whole
 from pennant.llm.workspace import Workspace
 
-WEIGHTS = packed("keys array<long>, counts array<long>, weights array<float>, magnitudes array<long>")
+WEIGHTS = packed("keys", "counts", "weights") + ", magnitudes array<long>"
 
-_POSTINGS = packed("keys array<long>, ids array<long>, text_hashes array<long>")
+_POSTINGS = packed("keys", "ids", "text_hashes")
 _SUMS = "id long, text_hash long, known long, base double, model double"
 _SENT_AT_ONCE_BYTES = 2 << 20
 
@@ -34,9 +34,8 @@ Weights = tuple[np.ndarray, np.ndarray, np.ndarray]
 def weights_row(shard: int, keys: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> pa.Table:
     """A row of `WEIGHTS`: sorted keys, their training counts and weights, and the counts by bit length."""
     order = np.argsort(keys)
-    magnitudes = np.bincount(np.log2(counts).astype(np.int64))
-    columns = {"keys": keys[order], "counts": counts[order], "weights": weights[order].astype(np.float32)}
-    return whole(shard, **columns, magnitudes=magnitudes)
+    row = whole(shard, keys=keys[order], counts=counts[order], weights=weights[order])
+    return row.append_column("magnitudes", pa.array([np.bincount(np.log2(counts).astype(np.int64))]))
 
 
 @dataclass(frozen=True)
@@ -184,7 +183,7 @@ def _remote_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 held.append(rows)
                 weights = _sorted_weights(pa.Table.from_batches(held))
                 continue
-            for part in arrays.slices(rows["keys"].value_lengths().to_numpy(), 1 << 19):
+            for part in arrays.slices(lengths(rows, "keys"), 1 << 19):
                 keys, ids, text_hashes = unpack(rows[part], "keys", "ids", "text_hashes")
                 firsts = arrays.run_starts(text_hashes)
                 sums = _sums(weights, keys, np.append(firsts, len(keys)))

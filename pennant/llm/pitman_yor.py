@@ -17,24 +17,24 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.llm import arrays
 from pennant.llm.language_model import WEIGHTS, LanguageModel, weights_row
 from pennant.llm.seating import PitmanYor
-from pennant.llm.shards import pack, packed, pair_keys, shard_of, token_keys, unpack, whole
+from pennant.llm.shards import encode, lengths, pack, packed, pair_keys, shard_of, token_keys, unpack, whole
 from pennant.llm.workspace import Workspace
 
 _COUNTED_AT_ONCE_BYTES = 6 << 20
 
-_PAIRS = packed("contexts array<long>, words array<long>, customers array<long>")
-_DISHES = packed("keys array<long>, contexts array<int>, words array<int>, customers array<long>")
-_USES = packed("keys array<long>, counts array<long>")
-_VOCABULARY = packed("keys array<long>, counts array<long>, users array<int>, used array<int>")
-_OFFERS = packed("openings array<float>, parents array<float>")
-_TALLIES = packed("opened array<long>, ordered array<long>, tables array<long>")
-_TOTALS = packed("opened array<long>, ordered array<long>, parent_tables array<long>")
+_PAIRS = packed("contexts", "words", "customers")
+_DISHES = packed("keys", "context_at", "word_at", "customers")
+_USES = packed("keys", "counts")
+_VOCABULARY = packed("keys", "counts", "users", "used") + ", sums array<long>"
+_OFFERS = packed("openings", "parents")
+_TALLIES = packed("opened", "ordered", "tables")
+_TOTALS = packed("opened", "ordered", "parent_tables") + ", sums array<long>"
 
 
 @dataclass(frozen=True)
@@ -81,13 +81,11 @@ def train_language_model(
     dishes = workspace.keep("dishes", pairs.groupBy("shard").applyInArrow(_merge_pairs, _DISHES))
     uses = _per_row(dishes, partial(_declare_uses, shards), _USES)
     vocabulary = workspace.keep("vocabulary", uses.groupBy("shard").applyInArrow(_merge_uses, _VOCABULARY))
-    tokens, types = _grand_totals(vocabulary, _sum("counts"), F.size("keys"))
+    tokens, types = _grand_totals(vocabulary)
 
-    # The chain starts from a rough guess, which is as good as any seating once it has burnt in.
-    guess = F.transform("counts", lambda count: F.ceil(F.pow(count, contexts.discount)))
-    totals = vocabulary.select("shard", guess.alias("opened"), guess.alias("ordered"))
-    totals = totals.withColumn("parent_tables", F.array_repeat(F.lit(1), F.size("ordered")))
-    sampler = _Sampler(contexts, parent, seed, types, 0, *_grand_totals(totals, _sum("ordered")), types)
+    totals = _per_row(vocabulary.select("shard", "sender", "counts"), partial(_guess_totals, contexts), _TOTALS)
+    totals = workspace.keep("totals-0", totals.drop("sender"))
+    sampler = _Sampler(contexts, parent, seed, types, 0, *_grand_totals(totals))
     routes, seatings = vocabulary.select("shard", "sender", "users", "used"), []
     for sweep in range(1, burn_in + samples + 1):
         offers = _per_row(routes.join(totals, "shard"), partial(_draw_offers, sampler), _OFFERS)
@@ -96,7 +94,7 @@ def train_language_model(
         reseat_parent = partial(_reseat_parent, sampler)
         totals = _per_shard(routes.drop("users"), tallies.drop("tables"), reseat_parent, _TOTALS)
         totals = workspace.keep(f"totals-{sweep}", totals.drop("sender"))
-        customers, tables = _grand_totals(totals, _sum("ordered"), _sum("parent_tables"))
+        customers, tables = _grand_totals(totals)
         sampler = replace(sampler, sweep=sweep, parent_customers=customers, parent_tables=tables)
         if sweep > burn_in:
             seatings.append((sampler, totals, tallies))
@@ -109,21 +107,22 @@ def train_language_model(
     return LanguageModel(weights, shards, tokens, types, float(np.log10(_unknown_probability(samplers))))
 
 
-def _sum(array: str) -> Column:
-    return F.aggregate(array, F.lit(0).cast("long"), lambda total, value: total + value)
+def _with_sums(row: pa.Table, *sums: int) -> pa.Table:
+    return row.append_column("sums", pa.array([sums], pa.list_(pa.int64())))
 
 
-def _grand_totals(rows: DataFrame, *values: Column) -> list[int]:
-    return [total or 0 for total in rows.agg(*map(F.sum, values)).first()]
+def _grand_totals(rows: DataFrame) -> list[int]:
+    """The two `sums` of all shards."""
+    return [total or 0 for total in rows.agg(*(F.sum(F.col("sums")[place]) for place in range(2))).first()]
 
 
 def _per_row(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """The batches that `function` makes of each row's shard and the row."""
+    """The rows that `function` makes of each row's shard and the row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, shard in enumerate(batch["shard"].to_pylist()):
-                yield function(shard, batch.slice(row, 1))
+                yield from pa.table(function(shard, batch.slice(row, 1))).to_batches()
 
     return rows.mapInArrow(run, schema)
 
@@ -153,23 +152,17 @@ def _count_pairs(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 def _merge_pairs(pairs: pa.Table) -> pa.Table:
     """A shard's dishes, in order, with their contexts and words as places in the shard's own `keys`."""
-    coded = pa.chunked_array([pc.list_flatten(pairs[name]).combine_chunks() for name in ("contexts", "words")])
-    coded = coded.dictionary_encode().combine_chunks()
+    coded = pa.array(np.concatenate(unpack(pairs, "contexts", "words"))).dictionary_encode()
     keys, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
     contexts, words = ranks[coded.indices.to_numpy()].reshape(2, -1)
     dishes, places = np.unique(contexts << 32 | words, return_inverse=True)
-    return whole(
-        pairs["shard"][0].as_py(),
-        keys=keys,
-        contexts=(dishes >> 32).astype(np.int32),
-        words=dishes.astype(np.int32),
-        customers=_add_up(places, *unpack(pairs, "customers")),
-    )
+    words, customers = dishes & 0xFFFFFFFF, _add_up(places, *unpack(pairs, "customers"))
+    return whole(pairs["shard"][0].as_py(), keys=keys, context_at=dishes >> 32, word_at=words, customers=customers)
 
 
 def _declare_uses(shards: int, shard: int, dishes: pa.RecordBatch) -> pa.RecordBatch:
     """Every token is once a context, so a restaurant's customers are also its word's count."""
-    keys, contexts, customers = unpack(dishes, "keys", "contexts", "customers")
+    keys, contexts, customers = unpack(dishes, "keys", "context_at", "customers")
     return pack(shard_of(keys, shards), shard, keys=keys, counts=_add_up(contexts, customers, len(keys)))
 
 
@@ -178,16 +171,26 @@ def _merge_uses(uses: pa.Table) -> pa.Table:
     uses = uses.sort_by("sender")
     used_keys, counts = unpack(uses, "keys", "counts")
     keys, used = np.unique(used_keys, return_inverse=True)
-    users = np.repeat(uses["sender"].to_numpy(), pc.list_value_length(uses["keys"]).to_numpy())
-    routes = {"users": users.astype(np.int32), "used": used.astype(np.int32)}
-    return whole(uses["shard"][0].as_py(), keys=keys, counts=_add_up(used, counts), **routes)
+    users = np.repeat(uses["sender"].to_numpy(), lengths(uses, "keys"))
+    row = whole(uses["shard"][0].as_py(), keys=keys, counts=_add_up(used, counts), users=users, used=used)
+    return _with_sums(row, counts.sum(), len(keys))
+
+
+def _totals(shard: int, opened: np.ndarray, ordered: np.ndarray, parent_tables: np.ndarray) -> pa.Table:
+    row = whole(shard, opened=opened, ordered=ordered, parent_tables=parent_tables)
+    return _with_sums(row, ordered.sum(), parent_tables.sum())
+
+
+def _guess_totals(contexts: PitmanYor, shard: int, words: pa.RecordBatch) -> pa.Table:
+    """The chain starts from a rough guess, which is as good as any seating once it has burnt in."""
+    guess = np.ceil(unpack(words, "counts")[0] ** contexts.discount).astype(np.int64)
+    return _totals(shard, guess, guess, np.ones_like(guess))
 
 
 def _offer(shard: int, routes: pa.Table, openings: np.ndarray, parents: np.ndarray) -> pa.RecordBatch:
     """Tell the users of each word the weight of a new table in its restaurant, and its parent probability."""
     users, used = unpack(routes, "users", "used")
-    columns = {"openings": openings.astype(np.float32)[used], "parents": parents.astype(np.float32)[used]}
-    return pack(users.astype(np.int64), shard, **columns)
+    return pack(users.astype(np.int64), shard, openings=openings[used], parents=parents[used])
 
 
 def _draw_offers(sampler: _Sampler, shard: int, words: pa.RecordBatch) -> pa.RecordBatch:
@@ -198,7 +201,7 @@ def _draw_offers(sampler: _Sampler, shard: int, words: pa.RecordBatch) -> pa.Rec
 
 
 def _new_table_weights(dishes: pa.Table, offers: pa.Table) -> np.ndarray:
-    contexts, words = unpack(dishes, "contexts", "words")
+    contexts, words = unpack(dishes, "context_at", "word_at")
     openings, parents = unpack(offers, "openings", "parents")
     return openings[contexts].astype(np.float64) * parents[words]
 
@@ -206,19 +209,13 @@ def _new_table_weights(dishes: pa.Table, offers: pa.Table) -> np.ndarray:
 def _reseat_dishes(sampler: _Sampler, shard: int, dishes: pa.Table, offers: pa.Table) -> pa.Table:
     """Answer each offer with the tables that its words `opened` as contexts and were `ordered` by as dishes."""
     offers = offers.sort_by("sender")
-    contexts, words, customers = unpack(dishes, "contexts", "words", "customers")
+    contexts, words, customers = unpack(dishes, "context_at", "word_at", "customers")
     weights = _new_table_weights(dishes, offers)
     tables = sampler.contexts.draw_tables(customers, weights, sampler.chance(2, shard))
-    offsets = arrays.offsets_of(pc.list_value_length(offers["parents"]).to_numpy())
-    return pa.table(
-        {
-            "shard": offers["sender"],
-            "sender": offers["shard"],
-            "opened": arrays.lists(offsets, _add_up(contexts, tables, offsets[-1])),
-            "ordered": arrays.lists(offsets, _add_up(words, tables, offsets[-1])),
-            "tables": arrays.lists(np.searchsorted(contexts, offsets), tables),
-        }
-    )
+    offsets = arrays.offsets_of(lengths(offers, "parents"))
+    opened, ordered = (_add_up(places, tables, offsets[-1]) for places in (contexts, words))
+    answers = {"shard": offers["sender"], "sender": offers["shard"]} | encode(offsets, opened=opened, ordered=ordered)
+    return pa.table(answers | encode(np.searchsorted(contexts, offsets), tables=tables))
 
 
 def _reseat_parent(sampler: _Sampler, shard: int, routes: pa.Table, tallies: pa.Table) -> pa.Table:
@@ -226,7 +223,7 @@ def _reseat_parent(sampler: _Sampler, shard: int, routes: pa.Table, tallies: pa.
     opened, ordered = (_add_up(used, values) for values in unpack(tallies, "opened", "ordered"))
     weight = sampler.parent.draw_opening(sampler.parent_tables, sampler.chance(3)) / (sampler.types + 1)
     tables = sampler.parent.draw_tables(ordered, np.full(len(ordered), weight), sampler.chance(4, shard))
-    return whole(shard, opened=opened, ordered=ordered, parent_tables=tables)
+    return _totals(shard, opened, ordered, tables)
 
 
 def _averaged_weights(vocabulary: DataFrame, dishes: DataFrame, seatings: list[tuple]) -> DataFrame:
@@ -269,7 +266,7 @@ def _word_weights(samplers: Sequence[_Sampler], shard: int, words: pa.Table, tot
 
 
 def _dish_weights(samplers: Sequence[_Sampler], shard: int, dishes: pa.Table, received: pa.Table) -> pa.Table:
-    keys, contexts, words, customers = unpack(dishes, "keys", "contexts", "words", "customers")
+    keys, contexts, words, customers = unpack(dishes, "keys", "context_at", "word_at", "customers")
     sample = pc.field("sample")
     tables = sum(unpack(received.filter(sample == n), "tables")[0] for n in range(len(samplers)))
     seated = customers - samplers[0].contexts.discount * tables / len(samplers)

@@ -13,6 +13,10 @@ from pennant.llm import arrays
 # The key of the token that ends a text, and that is the context of its first word.
 _END = 0x5DEECE66D5DEECE6
 
+# Arrays hold 64-bit integers, except those of places within a shard and those of weights.
+_NARROW_COLUMNS = dict.fromkeys(["context_at", "word_at", "users", "used"], "<i4")
+_NARROW_COLUMNS |= dict.fromkeys(["openings", "parents", "weights"], "<f4")
+
 
 def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every token of the texts the key of the token before it and its own, both even; and their offsets.
@@ -41,26 +45,56 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 def pack(addresses: np.ndarray, sender: int, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per run of sorted `addresses`: that `shard`, the `sender`, and its part of each column."""
     starts = arrays.run_starts(addresses)
-    offsets = np.append(starts, len(addresses))
-    parts = {name: arrays.lists(offsets, values) for name, values in columns.items()}
+    parts = encode(np.append(starts, len(addresses)), **columns)
     return pa.record_batch({"shard": addresses[starts], "sender": np.full(len(starts), sender), **parts})
 
 
-def packed(columns: str) -> str:
-    """The schema of rows from `pack` with these further columns."""
-    return f"shard long, sender long, {columns}"
+def whole(shard: int, **columns: np.ndarray) -> pa.Table:
+    """The one row in which a shard keeps arrays of any lengths."""
+    row = {"shard": [shard], "sender": [shard]}
+    for name, values in columns.items():
+        row |= encode(np.array([0, len(values)]), **{name: values})
+    return pa.table(row)
 
 
-def unpack(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
-    """The named arrays of all rows end to end, in the order of their senders."""
-    senders = rows["sender"].to_numpy()
-    rows = rows.select(names)
-    if (np.diff(senders) < 0).any():
-        rows = rows.take(np.argsort(senders, kind="stable"))
-    return [pc.list_flatten(column).to_numpy() for column in rows.columns]
+def packed(*names: str) -> str:
+    """The schema of rows with these arrays."""
+    return ", ".join(["shard long", "sender long", *(f"{name} binary" for name in names)])
 
 
-def whole(shard: int, **columns: np.ndarray) -> pa.Table:
-    """The one row in which a shard keeps arrays of any lengths."""
-    parts = {name: arrays.lists(np.array([0, len(values)]), values) for name, values in columns.items()}
-    return pa.table({"shard": [shard], "sender": [shard], **parts})
+def encode(offsets: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+    """Each column cut at the offsets. A part holds its numbers' first bytes, then their second ones and so on.
+
+    Spark moves a binary value in one copy but an array element by element, and bytes in this order compress well.
+    """
+    bounds, encoded = pa.py_buffer(offsets.astype(np.int32)), {}
+    for name, values in columns.items():
+        values = np.ascontiguousarray(values, _type_of(name))
+        planes = values.view(np.uint8).reshape(-1, values.itemsize).T.copy()
+        parts = (pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(p)]) for p in planes)
+        encoded[name] = pc.binary_join_element_wise(*parts, b"")
+    return encoded
+
+
+def unpack(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    """The named arrays of all rows end to end, in the order of their senders."""
+    order, columns = np.argsort(rows["sender"].to_numpy(), kind="stable"), []
+    for name in names:
+        width = _type_of(name).itemsize
+        data, _ = arrays.raw_bytes(pa.chunked_array(rows[name]).combine_chunks())
+        bounds = arrays.offsets_of(np.repeat(lengths(rows, name), width))
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, data))])
+        values = np.empty((len(data) // width, width), np.uint8)
+        for byte in range(width):
+            values[:, byte] = arrays.raw_bytes(pieces.take(order * width + byte))[0]
+        columns.append(values.view(_type_of(name)).ravel())
+    return columns
+
+
+def lengths(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    """The length of each row's array."""
+    return pc.binary_length(rows[name]).to_numpy() // _type_of(name).itemsize
+
+
+def _type_of(name: str) -> np.dtype:
+    return np.dtype(_NARROW_COLUMNS.get(name, "<i8"))
