@@ -71,7 +71,7 @@ def textbook_scores(training: list[str], texts: list[str], prior: PitmanYor) ->
     parent = Restaurant(prior, 1 / (len({word for _, word in customers}) + 1), chance)
     asked = {pair: [] for text in texts for pair in pairs(text)}
     restaurants = {context: Restaurant(prior, parent, chance) for context, _ in [*customers, *asked]}
-    for sweep in range(100):
+    for sweep in range(600):
         for context, word in customers:
             if sweep:
                 restaurants[context].unseat(word)
