@@ -46,7 +46,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     replacements = workspace.keep("replacements", placed.groupBy("doc").agg(in_order))
     workspace.release("mentions", *tables)
 
-    rows = docs.select(identity, F.struct("*").alias("row")).join(replacements, "doc", "left")
+    # The replacements grow with the corpus, and their compressed size says little, so they are never broadcast.
+    rows = docs.select(identity, F.struct("*").alias("row")).join(replacements.hint("merge"), "doc", "left")
     text = F.col("row.text")
     pieces = F.zip_with(F.split(text, mention_pattern(text)), "surrogates", lambda a, b: F.concat_ws("", a, b))
     rewritten = F.when(F.isnull("surrogates"), text).otherwise(F.array_join(pieces, ""))
