@@ -15,7 +15,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.llm import arrays
@@ -25,6 +25,7 @@ from pennant.llm.workspace import Workspace
 WEIGHTS = packed("keys", "counts", "weights") + ", magnitudes array<long>"
 
 _POSTINGS = packed("keys", "ids", "text_hashes")
+_PARTIAL_SUMS = packed("known", "base", "model", "ids", "text_hashes")
 _SUMS = "id long, text_hash long, known long, base double, model double"
 _SENT_AT_ONCE_BYTES = 2 << 20
 
@@ -78,13 +79,17 @@ class LanguageModel:
             postings = texts.mapInArrow(partial(_postings, head, self.shards, passes, turn), _POSTINGS)
             weights = self.weights.where(F.col("shard") % passes == turn).drop("magnitudes")
             met = weights.unionByName(postings, allowMissingColumns=True).repartition("shard")
-            sums = met.sortWithinPartitions("shard", F.isnull("weights")).mapInArrow(_remote_sums, _SUMS)
-            parts.append(workspace.keep(f"pass-{turn}", _per_text(sums)))
+            met = met.sortWithinPartitions("shard", F.isnull("weights"))
+            sums = met.mapInArrow(partial(_remote_sums, self.shards), _PARTIAL_SUMS).repartition("shard")
+            parts.append(workspace.keep(f"pass-{turn}", sums.mapInArrow(_gathered_sums, _SUMS)))
 
         # Rows equal in id and text have been added up together.
         every_part = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        copies = F.count("n_tokens").alias("copies")
-        totals = _per_text(every_part, copies, *(F.max(name).alias(name) for name in ("doc_id", "n_tokens")))
+        totals = every_part.groupBy("id", "text_hash").agg(
+            F.count("n_tokens").alias("copies"),
+            *(F.max(name).alias(name) for name in ("doc_id", "n_tokens")),
+            *(F.sum(name).alias(name) for name in ("known", "base", "model")),
+        )
         copies, n_tokens = F.col("copies"), F.col("n_tokens")
         score = F.col("model") / copies + n_tokens * self.unknown
         return totals.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).select(
@@ -111,11 +116,6 @@ class LanguageModel:
         return _sorted_weights(rows.mapInArrow(frequent, rows.schema).toArrow())
 
 
-def _per_text(sums: DataFrame, *others: Column) -> DataFrame:
-    added = (F.sum(name).alias(name) for name in ("known", "base", "model"))
-    return sums.groupBy("id", "text_hash").agg(*added, *others)
-
-
 def _sorted_weights(rows: pa.Table) -> Weights:
     keys, counts, weights = unpack(rows, "keys", "counts", "weights")
     order = np.argsort(keys, kind="stable")
@@ -169,15 +169,18 @@ def _postings(
         yield pack(addresses[sent], 0, keys=keys[sent], ids=ids, text_hashes=text_hashes)
 
 
-def _remote_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A shard's weights come first and are held; its postings stream past, however many they are."""
+def _remote_sums(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard's weights come first and are held; its postings stream past, however many they are.
+
+    A text gets at most one partial sum per shard and one per posting. These are sent on by the text's hash.
+    """
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        shards, is_posting = batch["shard"].to_numpy(), batch["weights"].is_null().to_numpy(False)
-        starts = arrays.run_starts(2 * shards + is_posting)
+        owners, is_posting = batch["shard"].to_numpy(), batch["weights"].is_null().to_numpy(False)
+        starts = arrays.run_starts(2 * owners + is_posting)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             rows = batch[start:end]
-            if not held or held[0]["shard"][0].as_py() != shards[start]:
+            if not held or held[0]["shard"][0].as_py() != owners[start]:
                 held, weights = [], _sorted_weights(rows[:0])
             if not is_posting[start]:
                 held.append(rows)
@@ -187,4 +190,15 @@ def _remote_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys, ids, text_hashes = unpack(rows[part], "keys", "ids", "text_hashes")
                 firsts = arrays.run_starts(text_hashes)
                 sums = _sums(weights, keys, np.append(firsts, len(keys)))
-                yield pa.record_batch({"id": ids[firsts], "text_hash": text_hashes[firsts]} | sums)
+                sums |= {"ids": ids[firsts], "text_hashes": text_hashes[firsts]}
+                addresses = sums["text_hashes"] % shards
+                order = np.argsort(addresses)
+                yield pack(addresses[order], 0, **{name: values[order] for name, values in sums.items()})
+
+
+def _gathered_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    identity, added = ["id", "text_hash"], ["known", "base", "model"]
+    for batch in batches:
+        sums = pa.table(unpack(batch, "ids", "text_hashes", *added), [*identity, *added])
+        totals = sums.group_by(identity, use_threads=False).aggregate([(name, "sum") for name in added])
+        yield from totals.rename_columns([name.removesuffix("_sum") for name in totals.column_names]).to_batches()

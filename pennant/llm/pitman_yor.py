@@ -64,7 +64,7 @@ def train_language_model(
     burn_in: int = 3,
     samples: int = 3,
     seed: int = 0,
-    shard_bytes: int = 12 << 20,
+    shard_bytes: int = 9 << 20,
 ) -> LanguageModel:
     """Learn from every `text` of `docs`. A null text is empty, and a repeated row counts again.
 

@@ -13,9 +13,10 @@ from pennant.llm import arrays
 # The key of the token that ends a text, and that is the context of its first word.
 _END = 0x5DEECE66D5DEECE6
 
-# Arrays hold 64-bit integers, except those of places within a shard and those of weights.
-_NARROW_COLUMNS = dict.fromkeys(["context_at", "word_at", "users", "used"], "<i4")
-_NARROW_COLUMNS |= dict.fromkeys(["openings", "parents", "weights"], "<f4")
+# Arrays hold 64-bit integers, except those of places within a shard, of weights and of their sums.
+_TYPES = dict.fromkeys(["context_at", "word_at", "users", "used"], "<i4")
+_TYPES |= dict.fromkeys(["openings", "parents", "weights"], "<f4")
+_TYPES |= dict.fromkeys(["base", "model"], "<f8")
 
 
 def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,4 +98,4 @@ def lengths(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
 
 
 def _type_of(name: str) -> np.dtype:
-    return np.dtype(_NARROW_COLUMNS.get(name, "<i8"))
+    return np.dtype(_TYPES.get(name, "<i8"))

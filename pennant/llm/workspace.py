@@ -5,8 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pennant.session import session_settings
 from pennant.sources.scratch import scratch_folder
 
-# Once a table is written nothing needs the shuffles behind it, so Spark may free their disk at once.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    # Once a table is written nothing needs the shuffles behind it, so Spark may free their disk at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is copied several times on its way to Python and back, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
 
 # Version 2 of the format stores sorted integers as differences. Some tables have rows of many megabytes, so
 # the size of a row group is checked from its first row on.
@@ -28,7 +32,7 @@ class Workspace:
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute `rows` now into the table `name` and read them back, which cuts their lineage."""
         path = f"{self._folder}/{name}"
-        with session_settings(self._spark, _FREE_SHUFFLES):
+        with session_settings(self._spark, _WHILE_WRITING):
             rows.write.options(**_COMPACT_FILES).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
