@@ -33,8 +33,8 @@ class LeakRule:
     """What counts as a leak. Case is ignored, and every run of other than letters and digits is one space.
 
     Attributes:
-        passage_chars: An item is cut into passages of this length, about 13 words, that overlap by half. One
-            of them is enough, so part of an item is found too. A shorter item is one passage.
+        passage_chars: Every stretch of an item of this length, about 13 words, is a passage, wherever it starts.
+            One of them is enough, so part of an item is found too. A shorter item is one passage.
         error_rate: The edits allowed per character of a passage; fewer in one so short that they could
             spoil all its q-grams.
         gram_chars: The length q of the q-grams.
@@ -97,28 +97,32 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, block_chars:
 
 
 class _PassageIndex:
-    """The passages of some items, and for each hashed q-gram the places where it occurs in them."""
+    """The passages of some items, and for each hashed q-gram the places where it occurs in them.
+
+    Passages that start at neighbouring characters are indexed together, as the one section that they cover.
+    A section has all the hits of each of its passages, so filtering sections misses none.
+    """
 
     def __init__(self, items: pa.Table, rule: LeakRule):
         self.rule, self.item_ids = rule, items["item_id"].combine_chunks()
         self.is_alphanumeric = np.char.isalnum(np.arange(0x110000, dtype=np.uint32).view("U1"))
         characters, offsets, _ = self._normalise(items["text"].combine_chunks())
 
-        passages = [
-            (item, *passage)
+        sections = [
+            (item, *section)
             for item in range(len(items))
-            for passage in self._cut(characters, offsets[item], offsets[item + 1])
+            for section in self._cut(characters, offsets[item], offsets[item + 1])
         ]
-        self.items, starts, self.lengths = np.array(passages, np.int64).reshape(-1, 3).T
-        self.passages = characters.take(starts[:, None] + np.arange(rule.passage_chars), mode="clip")
+        self.items, self.starts, self.counts, self.lengths = np.array(sections, np.int64).reshape(-1, 4).T
+        self.characters = characters
         self.budgets = rule.budget(self.lengths)
         self.needed = self.lengths + 1 - rule.gram_chars * (self.budgets + 1)
 
-        # A place is the passage's number in the high half of an integer. Adding a position in a document to
-        # it gives, in the low half, the diagonal of that hit plus `passage_chars`.
-        grams = self.lengths + 1 - rule.gram_chars
-        first_places = np.arange(len(starts)) << 32 | rule.passage_chars
-        slots = self._slots(characters)[arrays.ranges(starts, grams)]
+        # A place is the section's number in the high half of an integer. Adding a position in a document to
+        # it gives, in the low half, the diagonal of that hit plus twice `passage_chars`.
+        grams = self.lengths + self.counts - rule.gram_chars
+        first_places = np.arange(len(sections)) << 32 | 2 * rule.passage_chars
+        slots = self._slots(characters)[arrays.ranges(self.starts, grams)]
         self.places = -arrays.ranges(-first_places, grams)[np.argsort(slots)]
         sizes = np.bincount(slots, minlength=1 << _SLOT_BITS)
         self.occupied, self.slot_offsets = sizes > 0, arrays.offsets_of(sizes).astype(np.int32)
@@ -127,11 +131,10 @@ class _PassageIndex:
         """The leaks of each text."""
         characters, offsets, origins = self._normalise(texts)
         leaks: list[dict[int, tuple[int, int, int]]] = [{} for _ in range(len(texts))]
-        for passages, diagonals in self._dense_bands(characters):
-            for row, passage, end, edits in self._verify(characters, offsets, passages, diagonals):
-                span = np.clip([end - self.lengths[passage], end - 1], offsets[row], offsets[row + 1] - 1)
+        for sections, skipped, diagonals in self._candidates(characters):
+            for row, item, first, end, edits in self._verify(characters, offsets, sections, skipped, diagonals):
+                span = np.clip([first, end - 1], offsets[row], offsets[row + 1] - 1)
                 start, last = (origins[span] - origins[offsets[row]]).tolist()
-                item = self.items[passage]
                 known = leaks[row].get(item, (start, last, edits))
                 leaks[row][item] = (min(known[0], start), max(known[1], last + 1), min(known[2], edits))
         fields = [("item_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int32())]
@@ -148,14 +151,15 @@ class _PassageIndex:
         origins = np.flatnonzero(kept[:-1])
         return np.where(in_word, characters, _SPACE).take(origins), np.searchsorted(origins, offsets), origins
 
-    def _cut(self, characters: np.ndarray, start: int, end: int) -> list[tuple[int, int]]:
-        """The start and length of each passage of one item."""
+    def _cut(self, characters: np.ndarray, start: int, end: int) -> list[tuple[int, int, int]]:
+        """The start of each section of one item, and the number and length of its passages."""
         letters = start + np.flatnonzero(characters[start:end] != _SPACE)
         if not len(letters) or letters[-1] + 1 - letters[0] < self.rule.min_chars:
             return []
         start, end = letters[0], letters[-1] + 1
         length = min(self.rule.passage_chars, end - start)
-        return [(first, length) for first in [*range(start, end - length, length // 2), end - length]]
+        stop, step = end - length + 1, length // 2
+        return [(first, min(step, stop - first), length) for first in range(start, stop, step)]
 
     def _slots(self, characters: np.ndarray) -> np.ndarray:
         for hashes in arrays.gram_hashes(characters, self.rule.gram_chars):
@@ -163,7 +167,7 @@ class _PassageIndex:
         return longest >> (32 - _SLOT_BITS)
 
     def _dense_bands(self, characters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of each band with as many hits as the lemma demands.
+        """The section and first diagonal of each band with as many hits as the lemma demands.
 
         Every hit opens a band, so bands overlap and no match is split between two of them.
         """
@@ -175,23 +179,57 @@ class _PassageIndex:
             part = slice(part.start, part.stop + 2 * self.rule.passage_chars)
             places = self.places[arrays.ranges(firsts[part], sizes[part])]
             hits = np.sort(places + np.repeat(positions[part], sizes[part]))
-            passages = hits >> 32
-            last_needed = np.arange(len(hits)) + self.needed[passages] - 1
-            within_band = hits.take(last_needed, mode="clip") - hits <= self.budgets[passages]
+            sections = hits >> 32
+            last_needed = np.arange(len(hits)) + self.needed[sections] - 1
+            within_band = hits.take(last_needed, mode="clip") - hits <= self.budgets[sections]
             bands = arrays.distinct(hits[within_band & (last_needed < len(hits))])
             for first in range(0, len(bands), _BANDS_AT_ONCE):
                 some = bands[first : first + _BANDS_AT_ONCE]
-                yield some >> 32, (some & 0xFFFFFFFF) - self.rule.passage_chars
+                yield some >> 32, (some & 0xFFFFFFFF) - 2 * self.rule.passage_chars
+
+    def _candidates(self, characters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The passages that a dense band may hold: each one's section, its start in that, and its diagonal.
+
+        All passages of a section share its middle, so none can match if that alone takes too many edits.
+        """
+        for sections, diagonals in self._dense_bands(characters):
+            last = self.counts[sections] - 1
+            regions = characters.take(self._around(diagonals + last), mode="clip")
+            edits, _ = self._align(self.starts[sections] + last, self.lengths[sections] - last, regions)
+            possible = edits <= self.budgets[sections]
+            sections, diagonals = sections[possible], diagonals[possible]
+            for part in arrays.slices(self.counts[sections], _BANDS_AT_ONCE):
+                counts = self.counts[sections[part]]
+                skipped = arrays.ranges(np.zeros_like(counts), counts)
+                yield np.repeat(sections[part], counts), skipped, np.repeat(diagonals[part], counts) + skipped
 
     def _verify(
-        self, characters: np.ndarray, offsets: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+        self,
+        characters: np.ndarray,
+        offsets: np.ndarray,
+        sections: np.ndarray,
+        skipped: np.ndarray,
+        diagonals: np.ndarray,
     ) -> list[list[int]]:
-        """The text's row, the passage, its end and its edits, for the bands that really hold a match."""
-        lengths, reach = self.lengths[passages], self.budgets.max()
+        """For passages that really match: the text's row, the item, their start and end, and their fewest edits."""
+        lengths, positions = self.lengths[sections], self._around(diagonals)
         rows = arrays.owners(offsets, np.clip(diagonals + lengths // 2, 0, len(characters) - 1))
-        positions = diagonals[:, None] + np.arange(-reach, self.rule.passage_chars + reach)
         inside = (positions >= offsets[rows, None]) & (positions < offsets[rows + 1, None])
         regions = np.where(inside, characters.take(positions, mode="clip"), _OUTSIDE)
-        edits, ends = align_in_bands(self.passages[passages], lengths, regions)
-        matches = np.column_stack([rows, passages, diagonals - reach + ends, edits])
-        return matches[edits <= self.budgets[passages]].tolist()
+        edits, ends = self._align(self.starts[sections] + skipped, lengths, regions)
+        ends += positions[:, 0]
+        matches = np.column_stack([rows, self.items[sections], ends - lengths, ends, edits])
+        matches = matches[edits <= self.budgets[sections]]
+        firsts = arrays.run_starts(matches[:, 0] << 32 | matches[:, 1])
+        merged = np.minimum.reduceat(matches, firsts)
+        merged[:, 3] = np.maximum.reduceat(matches[:, 3], firsts)
+        return merged.tolist()
+
+    def _around(self, diagonals: np.ndarray) -> np.ndarray:
+        """The positions that a passage can cover if it touches each of these diagonals."""
+        reach = self.budgets.max()
+        return diagonals[:, None] + np.arange(-reach, self.rule.passage_chars + reach)
+
+    def _align(self, starts: np.ndarray, lengths: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        patterns = self.characters.take(starts[:, None] + np.arange(self.rule.passage_chars), mode="clip")
+        return align_in_bands(patterns, lengths, regions)

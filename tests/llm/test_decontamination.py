@@ -26,7 +26,7 @@ def benchmark(spark, rows):
 def fewest_edits(item: str, text: str, rule: LeakRule) -> int | None:
     item, text = re.sub(" +", " ", item).strip(), re.sub(" +", " ", text)
     length = min(rule.passage_chars, len(item))
-    starts = [*range(0, len(item) - length, length // 2), len(item) - length]
+    starts = range(len(item) - length + 1)
     edits = min(edit_distance(item[start : start + length], text, anywhere=True) for start in starts)
     return edits if edits <= min(int(length * rule.error_rate), length // rule.gram_chars - 1) else None
 
@@ -60,7 +60,21 @@ def test_reformatted_partial_and_deeply_buried_passages_are_located(spark):
     texts = [f"... {shouted} ...", f"see {ITEM[50:190]}", f"{filler} {ITEM}", ITEM[:60], ITEM[60:110]]
     marked = mark_leaks(documents(spark, enumerate(texts)).coalesce(1), benchmark(spark, [(7, ITEM)]))
     spans = [[row.text[leak.start : leak.end] for leak in row.leaks] for row in marked.collect()]
-    assert spans == [[shouted], [ITEM[80:160]], [ITEM], [], []]
+    assert spans == [[shouted], [texts[1]], [ITEM], [], []]
+
+
+@pytest.mark.parametrize("edits", [0, 8])
+def test_a_passage_is_found_at_every_offset_of_its_item(spark, edits):
+    def quote(start: int) -> str:
+        passage = list(ITEM[start : start + 80])
+        letters = [place for place, character in enumerate(passage) if character != " "]
+        for place in letters[4::7][:edits]:
+            passage[place] = "0"
+        return "1" * 20 + "".join(passage) + "1" * 20
+
+    docs = documents(spark, [(start, quote(start)) for start in range(len(ITEM) - 79)])
+    marked = mark_leaks(docs, benchmark(spark, [(7, ITEM)])).collect()
+    assert [[(leak.item_id, leak.edits) for leak in row.leaks] for row in marked] == [[(7, edits)]] * (len(ITEM) - 79)
 
 
 def test_a_text_of_one_letter_matches_an_item_of_that_letter(spark):
