@@ -208,7 +208,7 @@ KINDS = [
         "secret",
         ".+",
         partial(_scramble, _CODE, _KEY_PREFIXES, ""),
-        search=rf"(?:{_KEY_PREFIXES})[\w-]{{16,512}}|{_AFTER_SECRET_NAME}(?=[\w/+-]{{0,40}}\d)[\w/+-]{{8,512}}",
+        search=rf"(?:{_KEY_PREFIXES})[\w-]{{16,}}+|{_AFTER_SECRET_NAME}(?=[A-Za-z_/+-]*+\d)[\w/+-]{{8,}}+",
     ),
 ]
 
