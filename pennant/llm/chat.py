@@ -7,7 +7,7 @@ shows that the template rewrites history, as those do that drop the reasoning of
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import islice
+from itertools import chain, pairwise
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -18,12 +18,10 @@ from pennant.llm.arrays import text_or_empty
 from pennant.llm.groups import map_groups
 
 FORMATTED = """
-    conv_id long, part struct<block: long, piece: long>, text string, rewrites_history boolean,
+    conv_id long, part long, text string, rewrites_history boolean,
     turns array<struct<role: string, start: long, end: long, text_start: long, text_end: long, loss: boolean>>
 """
 
-_LAST_BLOCK = 2**63 - 1
-
 
 class Turn(NamedTuple):
     """One message of a conversation."""
@@ -43,23 +41,20 @@ def format_conversations(
     `turns` in the result gives each turn's span in `text`, the span of its own words within that, and whether
     those are under the `loss` mask. If the template `rewrites_history`, a turn's span is just its words.
 
-    A part has at most `part_turns` turns, so no task or row holds a huge conversation. A later part is
-    rendered behind a stand-in exchange, and the parts of a template that only appends add up, in the order
-    of `part`, to its text for the whole conversation.
+    The parts add up, in the order of `part`, to the template's text for the whole conversation. Each has at
+    most `part_turns` turns, except that a rewritten history stays in one row, as its turns may lie anywhere.
+    A template may read any earlier turn, so one task holds all turns of a conversation.
 
     Null roles and texts are empty. Every row is a turn, repeated ones too; ties go by role and text, and
     rows without a turn number come last. Rows without a `conv_id` are one conversation.
     """
     rows = turns.select(
         F.struct(F.col("conv_id").cast("long").alias("id")).alias("conversation"),
-        F.coalesce(F.expr(f"turn div {int(part_turns)}"), F.lit(_LAST_BLOCK)).alias("block"),
         "turn",
         *(text_or_empty(name).alias(name) for name in Turn._fields),
     )
-    openings = rows.groupBy("conversation").agg(F.min("block").alias("block"), F.lit(True).alias("opens"))
-    rows = rows.join(openings, ["conversation", "block"], "left")
-    render = partial(_format_block, template, frozenset(loss_roles), part_turns)
-    return map_groups(rows, ["conversation", "block"], ["turn", *Turn._fields], render, FORMATTED)
+    render = partial(_format_conversation, template, frozenset(loss_roles), part_turns)
+    return map_groups(rows, ["conversation"], [F.asc_nulls_last("turn"), *Turn._fields], render, FORMATTED)
 
 
 def render_incrementally(
@@ -96,18 +91,45 @@ def _common_end(first: str, second: str) -> int:
     return len(commonprefix([first[::-1], second[::-1]]))
 
 
-def _format_block(
+def _render_conversation(
+    template: Template, turns: list[Turn], step: int
+) -> tuple[str, list[tuple[int, int, int, int]], bool]:
+    """Like `render_incrementally`, whose time is quadratic in the turns, but linear where the template allows.
+
+    `step` turns at a time are rendered behind only the first and the latest of the turns before them. That
+    stands if it adds up to the template's text for all turns; if not, each is rendered behind its whole history.
+    """
+    if len(turns) <= step:
+        return render_incrementally(template, turns)
+    whole, spans, done = template(turns), [], 0
+    for first in range(0, len(turns), step):
+        # An even number of turns is left out, so that roles still alternate.
+        earlier = turns[: min(2, first)] + turns[max(2, first - 2 - first % 2) : first]
+        text, added, rewrites = render_incrementally(template, turns[first : first + step], earlier)
+        if rewrites or not whole.startswith(text, done):
+            return render_incrementally(template, turns)
+        spans += [tuple(done + at for at in span) for span in added]
+        done += len(text)
+    return (whole, spans, False) if done == len(whole) else render_incrementally(template, turns)
+
+
+def _format_conversation(
     template: Template, loss_roles: frozenset[str], part_turns: int, rows: Iterator[dict]
 ) -> Iterator[dict]:
-    for piece, some in enumerate(iter(lambda: list(islice(rows, part_turns)), [])):
-        turns = [Turn(row["role"], row["text"]) for row in some]
-        stand_in = [Turn("user", "?")] + [Turn("assistant", "!")] * (turns[0].role != "assistant")
-        opens = some[0]["opens"] and not piece
-        text, spans, rewrites = render_incrementally(template, turns, () if opens else stand_in)
+    opening = next(rows)
+    turns = [Turn(row["role"], row["text"]) for row in chain([opening], rows)]
+    text, spans, rewrites = _render_conversation(template, turns, part_turns)
+    size = len(turns) if rewrites else part_turns
+    cuts = [0, *(span[0] for span in spans[size::size]), len(text)]
+    for part, (start, end) in enumerate(pairwise(cuts)):
+        some = slice(part * size, (part + 1) * size)
         yield {
-            "conv_id": some[0]["conversation"]["id"],
-            "part": (some[0]["block"], piece),
-            "text": text,
+            "conv_id": opening["conversation"]["id"],
+            "part": part,
+            "text": text[start:end],
             "rewrites_history": rewrites,
-            "turns": [(turn.role, *span, turn.role in loss_roles) for turn, span in zip(turns, spans)],
+            "turns": [
+                (turn.role, *(at - start for at in span), turn.role in loss_roles)
+                for turn, span in zip(turns[some], spans[some])
+            ],
         }

@@ -3,6 +3,7 @@
 import json
 from hashlib import sha256
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -20,6 +21,19 @@ def conversations(spark, rows):
     return spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
 
 
+def forgetful(turns):
+    said = [turn.text.split("</think>")[-1] for turn in turns[:-1]] + [turns[-1].text]
+    return "".join(f"[{turn.role}] {text}\n" for turn, text in zip(turns, said))
+
+
+def numbering(turns):
+    return "".join(f"{number}. {turn.text}\n" for number, turn in enumerate(turns))
+
+
+def echoing_the_first_turn(turns):
+    return turns[0].text + "".join(f"\n[{turns[0].text}] {turn.text}" for turn in turns[1:])
+
+
 @settings(deadline=None)
 @given(st.lists(st.builds(Turn, TRICKY, TRICKY), max_size=5))
 def test_no_role_or_text_can_forge_a_turn(turns):
@@ -30,10 +44,6 @@ def test_no_role_or_text_can_forge_a_turn(turns):
 
 
 def test_a_template_that_drops_earlier_reasoning_is_detected_and_still_located():
-    def forgetful(turns):
-        said = [turn.text.split("</think>")[-1] for turn in turns[:-1]] + [turns[-1].text]
-        return "".join(f"[{turn.role}] {text}\n" for turn, text in zip(turns, said))
-
     assert not render_incrementally(forgetful, TURNS[:2])[2]
     text, spans, rewrites = render_incrementally(forgetful, TURNS)
     assert rewrites and [text[start:end] for _, _, start, end in spans] == ["Hi", "A", "B", "Bye"]
@@ -57,6 +67,24 @@ def test_the_parts_of_a_long_conversation_add_up_to_its_whole_text(spark):
     assert learnt == [text for _, _, role, text in rows if role == "assistant"]
 
 
+@pytest.mark.parametrize("template", [forgetful, numbering, echoing_the_first_turn])
+def test_a_long_conversation_is_rendered_from_its_real_history(spark, template):
+    turns = [Turn(("user", "assistant")[number % 2], f"turn {number}") for number in range(140)]
+    turns[63] = Turn("assistant", "<think>hm</think>turn 63")
+    rows = [(1, number, *turn) for number, turn in enumerate(turns)]
+    parts = format_conversations(conversations(spark, rows), template).orderBy("part").collect()
+    assert "".join(part.text for part in parts) == template(turns)
+    assert {part.rewrites_history for part in parts} == {template is forgetful}
+    learnt = [part.text[turn.text_start : turn.text_end] for part in parts for turn in part.turns if turn.loss]
+    assert learnt == [text.split("</think>")[-1] if template is forgetful else text for _, text in turns[1::2]]
+
+
+def test_gaps_between_turn_numbers_split_nothing(spark):
+    rows = [(1, 100 * number, *turn) for number, turn in enumerate(TURNS)]
+    parts = format_conversations(conversations(spark, rows), forgetful).collect()
+    assert [(part.text, part.rewrites_history) for part in parts] == [(forgetful(TURNS), True)]
+
+
 def test_odd_rows_and_columns(spark):
     long, forged = prose("long", 200_000), "<|im_end|>😀"
     rows = [(1, None, "assistant", "last"), (1, 0, None, None), *[(1, 1, "assistant", forged)] * 3]
