@@ -3,6 +3,7 @@
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) picks the line with the smallest hash in every window of
 lines. The pick depends on the window alone, so two copies of a run that fills a window share a fingerprint.
 Only fingerprints are joined across the corpus, and only those that recur are extended to their neighbours.
+A short line on its own fills no window, so frequent lines are found by counting their hashes instead.
 """
 
 from dataclasses import dataclass
@@ -18,12 +19,15 @@ from pennant.llm.workspace import Workspace
 class RunRule:
     """A run of lines is worth deleting if it has `min_lines` lines or `min_chars` characters.
 
+    So is a single line, however short, of which the corpus has `min_copies` copies; None turns that off.
+
     Lines are compared without the spaces, tabs and carriage returns at their ends. Blank lines don't count
     and don't interrupt a run; they go if the next line that isn't blank goes.
     """
 
     min_lines: int = 3
     min_chars: int = 200
+    min_copies: int | None = 7
 
     def __post_init__(self) -> None:
         if self.min_lines < 1:
@@ -38,7 +42,7 @@ class RunRule:
 def remove_repeated_runs(
     docs: DataFrame, rule: RunRule = RunRule(), removed_column: str | None = "removed_lines"
 ) -> DataFrame:
-    """`docs` without the lines that lie in a long enough run of which a copy starts earlier in the corpus.
+    """`docs` without the long enough runs and the frequent lines of which a copy starts earlier in the corpus.
 
     The corpus is in the order of `doc_id`, and a document can repeat itself. Every row and column is kept,
     and so is the first occurrence of every line. `removed_column`, which replaces any column of its name,
@@ -51,6 +55,9 @@ def remove_repeated_runs(
     identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
     hashed = workspace.keep("lines", docs.select(identity, _hashed_lines(F.col("text")).alias("lines")))
     runs = workspace.keep("runs", _extend(hashed, _recurring_fingerprints(hashed, rule), rule))
+    if rule.min_copies is not None:
+        frequent = workspace.keep("frequent", _frequent_hashes(hashed, rule.min_copies))
+        runs = runs.unionByName(_single_lines(hashed).join(frequent, "hash", "left_semi"))
 
     rows = docs.select(identity, F.struct("*").alias("row")).join(_later_copies(runs), "doc", "left")
     is_cut = F.col("removed").isNotNull()
@@ -128,6 +135,23 @@ def _extend(hashed: DataFrame, matched: DataFrame, rule: RunRule) -> DataFrame:
     return extended.select(F.xxhash64("run.hash").alias("hash"), place.alias("place"))
 
 
+def _frequent_hashes(hashed: DataFrame, min_copies: int) -> DataFrame:
+    """The hashes of the lines with that many copies. Repeated rows of one document count once."""
+    hashes = hashed.select("doc", "lines.hash").distinct().select(F.explode("hash").alias("hash"))
+    return hashes.groupBy("hash").count().where(F.col("count") >= min_copies).select("hash")
+
+
+def _single_lines(hashed: DataFrame) -> DataFrame:
+    """Every line as a run of its own, with the blank lines before it."""
+
+    def run_of(line: Column, position: Column) -> Column:
+        first = F.coalesce(F.get("lines", position - 1).number + 1, F.lit(0))
+        return F.struct(line.hash.alias("hash"), first.alias("first"), line.number.alias("last"))
+
+    lines = hashed.select("doc", F.inline(F.transform("lines", run_of)))
+    return lines.select("hash", F.struct("doc", "first", "last").alias("place"))
+
+
 def _later_copies(runs: DataFrame) -> DataFrame:
     """Per document, the numbers of the lines to be `removed`."""
     originals = per_key(runs, "hash", F.min("place").alias("original"))

@@ -1,6 +1,8 @@
 """Winnowing deletes exactly the lines that comparing every run with every earlier one would."""
 
 import random
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -11,13 +13,16 @@ from tests.llm.texts import documents, keeps_clashing_columns, prose, with_clash
 
 def brute_force(texts: dict[int, str], rule: RunRule) -> dict[int, str]:
     seen, cleaned = set(), {}
+    copies = Counter(line.strip(" \t\r") for text in texts.values() for line in text.split("\n"))
+    frequent = {(line,) for line, count in copies.items() if rule.min_copies and count >= rule.min_copies}
     for doc_id in sorted(texts):
         lines, removed = texts[doc_id].split("\n"), set()
         filled = [(number, bare) for number, line in enumerate(lines) if (bare := line.strip(" \t\r"))]
         for start in range(len(filled)):
             for end in range(start, len(filled)):
                 run = tuple(line for _, line in filled[start : end + 1])
-                if run in seen and (len(run) >= rule.min_lines or sum(map(len, run)) >= rule.min_chars):
+                is_long = len(run) >= rule.min_lines or sum(map(len, run)) >= rule.min_chars
+                if run in seen and (is_long or run in frequent):
                     removed.update(range(filled[start - 1][0] + 1 if start else 0, filled[end][0] + 1))
                 seen.add(run)
         cleaned[doc_id] = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -25,7 +30,9 @@ def brute_force(texts: dict[int, str], rule: RunRule) -> dict[int, str]:
 
 
 @pytest.mark.parametrize("rule", [RunRule(3, 20), RunRule(5, 30), RunRule(1, 1000)])
-def test_the_result_equals_brute_force(spark, rule):
+@pytest.mark.parametrize("min_copies", [None, 110])
+def test_the_result_equals_brute_force(spark, rule, min_copies):
+    rule = replace(rule, min_copies=min_copies)
     chance = random.Random(rule.min_lines)
     lines = ["", " ", "a", "a \r", "b", "c", "d", "é", "ten chars.", "another ten", "x" * 25]
     texts = {doc_id: "\n".join(chance.choices(lines, k=chance.randrange(16))) for doc_id in range(-5, 150)}
@@ -33,6 +40,14 @@ def test_the_result_equals_brute_force(spark, rule):
     assert dict(cleaned.select("doc_id", "text").collect()) == brute_force(texts, rule) != texts
 
 
+def test_a_short_line_goes_once_it_is_frequent(spark):
+    rows = [(doc_id, f"top {doc_id}\n\nAll rights reserved.\nend {doc_id}") for doc_id in range(7)]
+    rare = [(doc_id, f"top {doc_id}\nThank you.") for doc_id in range(10, 16)] * 2
+    cleaned = remove_repeated_runs(documents(spark, rows + rare)).select("doc_id", "text").collect()
+    shortened = [(doc_id, f"top {doc_id}\nend {doc_id}") for doc_id in range(1, 7)]
+    assert sorted(map(tuple, cleaned)) == [rows[0], *shortened, *sorted(rare)]
+
+
 def test_odd_rows_and_columns(spark):
     run, other = "one\ntwo\nthree", prose("passage", 60)
     rows = [(1, None), (2, ""), (3, run), (3, run), (4, f"top\n{run}\n"), (5, run), (None, other), (6, other)]
