@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pennant import schemas
 from pennant.functions.times import as_utc
-from pennant.sources.paths import modified_at
+from pennant.sources.listing import list_files
 
 _LEVELS = {"league_id": "bigint", "feed_id": "bigint", "snapshot_date": "date"}
 
@@ -30,16 +30,9 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that Spark lists but gives no row for. This reads no file's content."""
-    files = spark.read.format("binaryFile").load(folder)
-    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "file_path string")
-
-    def plain(uri: str) -> Column:
-        return F.regexp_replace(uri, ":///", ":/")
-
-    scanned = files.select(plain("_metadata.file_path").alias("scanned"))
-    skipped = listed.join(scanned, plain("file_path") == F.col("scanned"), "left_anti")
-    rows = [(uri, modified_at(spark, uri), "") for (uri,) in skipped.collect()]
-    empty = spark.createDataFrame(rows, "file_path string, landed_at timestamp_ntz, payload string")
+    files = list_files(spark, folder, len(_LEVELS) + 1).where(F.col("length") == 0)
+    landed_at = as_utc(F.col("modified_at")).alias("landed_at")
+    empty = files.select(F.col("uri").alias("file_path"), landed_at, F.lit("").alias("payload"))
     for name, data_type in _LEVELS.items():
         empty = empty.withColumn(name, F.regexp_extract("file_path", f".*/{name}=([^/]+)/", 1).cast(data_type))
     return empty

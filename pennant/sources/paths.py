@@ -1,7 +1,5 @@
 """Looking at files and folders through Hadoop, so that any path that Spark can read will do."""
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import SparkSession
 
 
@@ -12,13 +10,6 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
-def modified_at(spark: SparkSession, uri: str) -> datetime:
-    """When a file was last written, in UTC."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
-    return datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
-
-
 def sql_text(path: str) -> str:
     """A path as an SQL literal, for the clauses that take no parameter."""
     return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -136,6 +136,23 @@ def test_an_empty_file_is_quarantined(spark, warehouse, tmp_path):
     assert rejected == [(3, datetime(2026, 7, 2, 8), "", ["unreadable"])]
 
 
+def test_empty_files_are_listed_on_the_executors_in_any_store(spark, tmp_path, monkeypatch):
+    for feed_id in range(3):
+        folder = Path(tmp_path, "landed 100%", "league_id=7", f"feed_id={feed_id}", "snapshot_date=2026-07-02")
+        folder.mkdir(parents=True)
+        for name in ("empty.json", "_SUCCESS", ".hidden", "next.json._COPYING_"):
+            (folder / name).touch()
+            os.utime(folder / name, (0, datetime(2026, 7, 2, feed_id, tzinfo=UTC).timestamp()))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landing.link./store", tmp_path.as_uri())
+    with monkeypatch.context() as patch:
+        for name in ("inputFiles", "collect"):
+            patch.setattr(type(spark.range(0)), name, lambda _: pytest.fail("The paths left the executors."))
+        payloads = read_document_files(spark, "viewfs://landing/store/landed 100%")
+    assert rows_of(payloads, "league_id", "feed_id", "snapshot_date", "landed_at", "payload") == [
+        (7, feed_id, july(2), datetime(2026, 7, 2, feed_id), "") for feed_id in range(3)
+    ]
+
+
 def test_tables_saved_per_day_become_snapshots(spark):
     spark.sql("CREATE DATABASE saved_days")
     columns = "Team string, Wins int, Losses int, WinPct double"
