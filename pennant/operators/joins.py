@@ -3,15 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennant.operators.skew import hot_keys
+from pennant.operators.skew import hot_keys, row_bytes
 from pennant.session import broadcast_bytes
 from pennant.sources.scratch import pin_measured
 
-_ROW_OVERHEAD_BYTES = 32
-
 # A hot key's lookup rows are copied once per salt, and no stage has use for more parts than this.
 _MAX_SALTS = 65536
 
@@ -42,11 +40,6 @@ class Lookup:
         return self.rows.hint("broadcast" if self.is_small else "merge")
 
 
-def row_bytes(columns: Sequence[str]) -> Column:
-    """About how many bytes a row of these columns takes in memory."""
-    return F.octet_length(F.struct(*columns).cast("string")).cast("long") + _ROW_OVERHEAD_BYTES + 8 * len(columns)
-
-
 def join_lookup(
     rows: DataFrame, lookup: DataFrame | Lookup, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -4,33 +4,87 @@ A sample of the key columns is far cheaper than the shuffle it can save. It only
 that give the same result, and the larger a key is, the more surely the sample sees it.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennant.session import group_rows
+from pennant.session import broadcast_bytes, group_rows, task_rows
+from pennant.sources.scratch import pin_measured
 
 # A key with as many rows as one task should take leaves about this many in a sample.
 SAMPLES_PER_TASK = 32
 
+_ROW_OVERHEAD_BYTES = 32
+
+Job = Callable[[DataFrame], DataFrame]
+
+
+def row_bytes(columns: Sequence[str]) -> Column:
+    """About how many bytes a row of these columns takes in memory."""
+    return F.octet_length(F.struct(*columns).cast("string")).cast("long") + _ROW_OVERHEAD_BYTES + 8 * len(columns)
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose rows should be shared by several `tasks`, and by about how many."""
-    limit = group_rows(rows.sparkSession)
-    fraction = min(1.0, SAMPLES_PER_TASK / limit)
-    sample = rows.select(*keys).sample(fraction, seed=0)
-    tasks = F.ceil(F.count("*") / (fraction * limit))
-    return sample.groupBy(*keys).agg(tasks.alias("tasks")).where(F.col("tasks") > 1)
+    return _sampled_keys(rows, keys).withColumn("tasks", F.ceil("tasks")).where(F.col("tasks") > 1)
+
+
+def size_up(rows: DataFrame, keys: Sequence[str]) -> tuple[int, bool]:
+    """About how many rows there are, and whether any of their keys is hot."""
+    total, largest = _sampled_keys(rows, keys).agg(F.sum("tasks"), F.max("tasks")).first()
+    return int((total or 0) * group_rows(rows.sparkSession)), (largest or 0) > 1
+
+
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """How many tasks keep to `spark.pennant.taskRows` each, in whole waves of the cluster's cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(row_count / task_rows(spark) / cores))
 
 
-def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle by `keys` once, for all the finer aggregations and windows that follow.
+def deal(rows: DataFrame, keys: Sequence[str], row_count: int, *, in_order: bool = False) -> DataFrame:
+    """Shuffle by the hash of `keys`, or into ranges `in_order`, to as many tasks as `row_count` rows need.
 
-    If any key is hot, the rows are returned as they are. The first aggregation then reduces them where
-    they lie and shuffles by its own finer keys, at the price of a second shuffle afterwards.
+    Spark sizes tasks by compressed bytes and has a fixed most of them, which leaves millions of rows in each.
     """
-    return rows.repartition(*keys) if hot_keys(rows, keys).isEmpty() else rows
+    spark, shuffle = rows.sparkSession, rows.repartitionByRange if in_order else rows.repartition
+    return shuffle(task_count(spark, row_count), *keys) if row_count > task_rows(spark) else shuffle(*keys)
+
+
+def gather(
+    rows: DataFrame,
+    keys: Sequence[str],
+    job: Job | None = None,
+    hot_job: Job | None = None,
+    *,
+    in_order: bool = False,
+    regroup: bool = False,
+) -> DataFrame:
+    """`deal` the rows by `keys` once, for all the finer aggregations and windows of a `job`, and run it.
+
+    The job must treat each key's rows on their own. Only the rows of hot keys stay where they lie. They go to
+    `hot_job`, by default the same job, whose first aggregation reduces them there. If the hot keys are too many
+    to broadcast, all rows go that way. With `regroup`, for a job that leaves few rows of any key, the result is
+    dealt by `keys` in either case.
+
+    Without a job, the dealt rows are returned, or if any key is hot, the rows as they are.
+    """
+    row_count, any_hot = size_up(rows, keys)
+    if not any_hot:
+        dealt = deal(rows, keys, row_count, in_order=in_order)
+        return job(dealt) if job else dealt
+    if job is None:
+        return rows
+    hot_job, names = hot_job or job, [f"_hot_{key}" for key in keys]
+    hot, size = pin_measured(hot_keys(rows, keys).select(*keys).toDF(*names), F.sum(row_bytes(names)))
+    if (size or 0) > broadcast_bytes(rows.sparkSession):
+        result = hot_job(rows)
+    else:
+        is_hot = [F.col(key).eqNullSafe(F.col(name)) for key, name in zip(keys, names)]
+        ordinary, oversized = (rows.join(hot.hint("broadcast"), is_hot, how) for how in ("left_anti", "left_semi"))
+        result = job(deal(ordinary, keys, row_count, in_order=in_order)).unionByName(hot_job(oversized))
+    return deal(result, keys, row_count, in_order=in_order) if regroup else result
 
 
 def distinct_counter(rows: DataFrame, keys: Sequence[str], column: str) -> Column:
@@ -42,3 +96,11 @@ def distinct_counter(rows: DataFrame, keys: Sequence[str], column: str) -> Colum
     if hot_keys(rows, keys).isEmpty():
         return F.size(F.collect_set(column)).cast("long")
     return F.count_distinct(column)
+
+
+def _sampled_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of a sample, and the fractional number of `tasks` that the rows of each would fill."""
+    limit = group_rows(rows.sparkSession)
+    fraction = min(1.0, SAMPLES_PER_TASK / limit)
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    return sample.groupBy(*keys).agg((F.count("*") / (fraction * limit)).alias("tasks"))

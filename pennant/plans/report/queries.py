@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.functions.times import moment
-from pennant.operators.skew import distinct_counter
+from pennant.operators.skew import distinct_counter, gather
 from pennant.plans.days import dated_rows
 from pennant.plans.ingest.documents import judge_payloads
 from pennant.plans.ingest.job import accepted_days
 from pennant.plans.report import cards, charts, estimates, selectors
 from pennant.plans.report.selection import SAVED_SELECTION, apply_selections
 from pennant.plans.report.team_summary import TeamSummary
-from pennant.schemas import FEED_TEAM, LEAGUE_DAY, MEASURES
+from pennant.schemas import FEED_TEAM, LEAGUE_DAY, LEAGUE_TEAM, MEASURES
 from pennant.sources.dataset import read_history, read_payloads, read_table
 from pennant.sources.scratch import scratch_folder
 from pennant.sources.tables import store
@@ -96,7 +96,11 @@ def summarize_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "min_win_pct": F.min("win_pct"),
         "max_win_pct": F.max("win_pct"),
     }
-    return charts.summarize(dated, LEAGUE_DAY, measures, having=F.col("max_win_pct") > RUNAWAY_WIN_PCT)
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return charts.summarize(rows, LEAGUE_DAY, measures, having=F.col("max_win_pct") > RUNAWAY_WIN_PCT)
+
+    return gather(dated, LEAGUE_DAY, totals, hot_job=lambda rows: totals(gather(rows, LEAGUE_TEAM)))
 
 
 def standings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.pennant.broadcastBytes"
 GROUP_ROWS = "spark.pennant.groupRows"
+TASK_ROWS = "spark.pennant.taskRows"
 BUCKET_FEEDS = "spark.pennant.bucketFeeds"
 
 SESSION_SETTINGS = {
@@ -50,6 +51,11 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, "50000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows one task sorts or aggregates."""
+    return int(spark.conf.get(TASK_ROWS, "500000"))
+
+
 def bucket_feeds(spark: SparkSession) -> int:
     """About how many feeds share a folder in a new warehouse."""
     return int(spark.conf.get(BUCKET_FEEDS, "2000"))

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pennant.operators.joins import Lookup, join_lookup, row_bytes
+from pennant.operators.joins import Lookup, join_lookup
+from pennant.operators.skew import row_bytes
 from pennant.session import run_together
 from pennant.sources.dataset import read_files, table_path
 from pennant.sources.paths import last_match, sql_text
