@@ -61,7 +61,8 @@ class TeamSummary:
 
         stale = Lookup.of(differing.where(F.isnotnull("merged")).select("league_id").distinct())
         recent = history.where(F.col("ingested_at") >= moment(datetime.fromisoformat(earliest)))
-        added = _one_per_row(join_lookup(recent, differing.select(_LOAD), _LOAD, "left_semi"))
+        read_until = merged.agg(F.max("ingested_at")).first()[0]
+        added = _one_per_row(_rows_of_loads(recent, differing.select(_LOAD), read_until))
         parts = added.unionByName(self._table("teams", edition).read())
         if stale.size:
             redone = _one_per_row(join_lookup(history, stale, ["league_id"], "left_semi"))
@@ -87,6 +88,20 @@ class TeamSummary:
         return Table(self.spark, f"{self.path}/{'odd' if edition % 2 else 'even'}/{name}", _SCHEMAS[name])
 
 
+def _rows_of_loads(history: DataFrame, unmerged: DataFrame, read_until: datetime | None) -> DataFrame:
+    """The rows of the `unmerged` loads, for a summary whose newest load is of the time `read_until`.
+
+    Every later row is new, so only the loads that were stored late have to be looked up.
+    """
+    if read_until is None:
+        return history
+    is_later = F.col("ingested_at") > moment(read_until)
+    later, stored_late = history.where(is_later), Lookup.of(unmerged.where(~is_later))
+    if not stored_late.size:
+        return later
+    return later.unionByName(join_lookup(history.where(~is_later), stored_late, _LOAD, "left_semi"))
+
+
 def _one_per_row(history: DataFrame) -> DataFrame:
     """Each history row as a summary of itself."""
     return history.select(

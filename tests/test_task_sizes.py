@@ -7,10 +7,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pennant.operators.joins import join_lookup
 from pennant.operators.skew import gather
+from pennant.plans.report import team_summary
 from pennant.plans.report import queries as report
+from pennant.schemas import HISTORY
 from pennant.session import GROUP_ROWS, TASK_ROWS, session_settings
 from pennant.sources.dataset import read_history
+from tests.builders import frame, history_row
 from tests.compare import assert_matches_sql, rows_of
 from tests.test_plans import plan_of
 from tests.test_queries_match_sql import STATEMENTS
@@ -52,3 +56,25 @@ def test_league_totals_take_as_many_tasks_as_their_rows_need(spark, small_data,
         result = report.summarize_history(spark, small_data)
     assert capacity(result) > 0.8 * read_history(spark, small_data).count()
     assert assert_matches_sql(result, STATEMENTS[report.summarize_history], small_data)
+
+
+def spy_on_joins(monkeypatch, module) -> list[tuple[DataFrame, DataFrame]]:
+    """Collects the rows that `module` looks up, each with the result of the join."""
+    calls = []
+
+    def join(rows: DataFrame, *arguments) -> DataFrame:
+        calls.append((rows, join_lookup(rows, *arguments)))
+        return calls[-1][1]
+
+    monkeypatch.setattr(module, "join_lookup", join)
+    return calls
+
+
+def test_a_summary_looks_up_no_row_that_is_newer_than_all_it_holds(spark, tmp_path, monkeypatch):
+    summary, calls = team_summary.TeamSummary(spark, str(tmp_path)), spy_on_joins(monkeypatch, team_summary)
+    rows = [history_row("Ants", day, 1, day=day) for day in (1, 3, 2, 4)]
+    assert summary.refresh(frame(spark, HISTORY, rows[:1])) and summary.refresh(frame(spark, HISTORY, rows[:2]))
+    assert not calls
+    assert summary.refresh(frame(spark, HISTORY, rows))
+    assert [rows_of(looked_up, "wins") for looked_up, _ in calls] == [[(2.0,), (3.0,)]]
+    assert rows_of(summary.read(), "row_count", "max_wins") == [(4, 4.0)]
