@@ -2,17 +2,23 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant.operators.skew import hot_keys, row_bytes
 from pennant.session import broadcast_bytes
-from pennant.sources.scratch import pin_measured
+from pennant.sources.scratch import pin, pin_measured
 
 # A hot key's lookup rows are copied once per salt, and no stage has use for more parts than this.
 _MAX_SALTS = 65536
 
+# A Bloom filter is a table of 64-bit words, one for so many bytes of a lookup. Each key sets a few bits of one.
+_LOOKUP_BYTES_PER_WORD = 128
+_WORD_ROW_BYTES = 48
+_BITS_PER_KEY = 4
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -46,13 +52,16 @@ def join_lookup(
     """Join `rows` to a `lookup` table of any size, when one key may hold much of `rows`.
 
     A lookup that measures small is broadcast, and `rows` isn't shuffled. Otherwise both sides are shuffled,
-    and the keys too large for one task are salted. `how` is inner, left, left_semi or left_anti.
+    and the keys too large for one task are salted. If the join drops rows without a match, most of them go
+    before that shuffle. `how` is inner, left, left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
     if not isinstance(lookup, Lookup):
         lookup = Lookup.of(lookup)
     if not lookup.is_small:
+        if how in ("inner", "left_semi"):
+            rows = _possible_matches(rows, lookup, on)
         hot = Lookup.of(hot_keys(rows, on).withColumnRenamed("tasks", "_salts"))
         if hot.size:
             return _salted_join(rows, lookup.rows, hot.hinted(), list(on), how)
@@ -65,6 +74,21 @@ def absent_keys(keys: DataFrame, rows: DataFrame) -> DataFrame:
     return found.groupBy(keys.columns).agg(F.bool_or("_found").alias("_found")).where("NOT _found").drop("_found")
 
 
+def _possible_matches(rows: DataFrame, lookup: Lookup, on: Sequence[str]) -> DataFrame:
+    """Every row that has a match and few others, by a Bloom filter that is small enough to broadcast."""
+    words = min(broadcast_bytes(rows.sparkSession) // _WORD_ROW_BYTES, lookup.size // _LOOKUP_BYTES_PER_WORD)
+    # Equal values of different types have different hashes.
+    if words < 1 or rows.select(*on).dtypes != lookup.rows.select(*on).dtypes:
+        return rows
+    key, one = F.xxhash64(*on), F.lit(1).cast("long")
+    places = (F.shiftrightunsigned(key, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
+    word = F.shiftrightunsigned(key, 6 * _BITS_PER_KEY) % words
+    bloom = pin(lookup.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(bloom.hint("broadcast"), may_match, "left_semi")
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, hot: DataFrame, on: list[str], how: str) -> DataFrame:
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(_MAX_SALTS))
     # The input partition sets exact copies apart. Unlike a random number or a row's position, it and the

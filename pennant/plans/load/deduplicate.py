@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from pennant.functions.times import earliness
 from pennant.operators.joins import join_lookup
+from pennant.operators.skew import gather
 from pennant.plans.days import dated_rows
-from pennant.schemas import FEED_DAY, HISTORY, MEASURES
+from pennant.schemas import FEED_DAY, FEED_TEAM, HISTORY, MEASURES
 from pennant.sources.dataset import table_path
 from pennant.sources.tables import Table, by_date, store
 
 _KEY = [*FEED_DAY, "team"]
+_DATE_FIRST = ["snapshot_date", *FEED_TEAM]
 _VALUES = ["league_id", *MEASURES, "season", "ingested_at"]
 
 
@@ -19,8 +21,8 @@ def deduplicate(history: DataFrame, target: str) -> DataFrame:
 
     The clean history has a folder per date. Everything left out goes to the table `history_quarantine`.
     """
-    path = table_path(target, "standings_history")
-    table = Table(history.sparkSession, path, f"{HISTORY}, copies bigint", (by_date("snapshot_date"),))
+    path, schema = table_path(target, "standings_history"), f"{HISTORY}, copies bigint"
+    table = Table(history.sparkSession, path, schema, (by_date("snapshot_date"),), rebalance=False)
     if set(history.inputFiles()) & set(table.read().inputFiles()):
         raise ValueError(f"The history cannot be rewritten in place; choose a target other than {target}.")
     table.overwrite(first_loads(history))
@@ -32,21 +34,24 @@ def deduplicate(history: DataFrame, target: str) -> DataFrame:
 def first_loads(history: DataFrame) -> DataFrame:
     """The earliest-loaded row of each feed, date and team, and the number of `copies` it had.
 
-    Ties go to the greatest wins, losses, win percentage, season and league.
+    Ties go to the greatest wins, losses, win percentage, season and league. Each task gets a range of dates and
+    feeds, so the result can be written by date without another shuffle.
     """
     kept = F.max(F.struct(earliness(F.col("ingested_at")), *MEASURES, "season", "league_id", "ingested_at"))
-    return (
-        dated_rows(history)
-        .groupBy(_KEY)
-        .agg(*(kept[name].alias(name) for name in _VALUES), F.count("*").alias("copies"))
-    )
+    columns = [*(kept[name].alias(name) for name in _VALUES), F.count("*").alias("copies")]
+
+    def choose(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(_DATE_FIRST).agg(*columns).select(*_KEY, *_VALUES, "copies")
+
+    return gather(dated_rows(history), _DATE_FIRST, choose, in_order=True, regroup=True)
 
 
 def left_out(history: DataFrame, clean: DataFrame) -> DataFrame:
     """The rows of `history` that aren't in `clean`, each once, with its number of `copies` and a `reason`."""
     contested = clean.where(F.col("copies") > 1).select(*_KEY, F.struct(*_VALUES).alias("kept"))
     undated = F.isnull("snapshot_date")
-    suspects = join_lookup(history, contested, _KEY, "left").where(undated | F.isnotnull("kept"))
+    repeated = join_lookup(dated_rows(history), contested, _KEY)
+    suspects = repeated.unionByName(history.where(undated), allowMissingColumns=True)
     is_kept = F.bool_or(F.struct(*_VALUES).eqNullSafe(F.col("kept")))
     counted = suspects.groupBy(*_KEY, *_VALUES).agg((F.count("*") - is_kept.cast("long")).alias("copies"))
     reason = F.when(undated, "undated").otherwise("duplicate")

@@ -79,6 +79,7 @@ class Table:
             existing table without copying or changing it.
         release: If given, every write adds subfolders of its own, marked for this release. Each appears by
             one rename, so the rows that a write adds to a folder show all together, however many they are.
+        rebalance: Whether a write first shuffles the rows by folder. Rows that come in folder order need not be.
     """
 
     spark: SparkSession
@@ -88,6 +89,7 @@ class Table:
     archive: str | None = None
     format: str = "parquet"
     release: int | None = None
+    rebalance: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -281,7 +283,7 @@ class Table:
         return written.get["folders"]
 
     def _writer(self, rows: DataFrame, written: Observation) -> DataFrameWriter:
-        if not all(partition.per_write for partition in self.partitions):
+        if self.rebalance and not all(partition.per_write for partition in self.partitions):
             # Gives a small folder one file, and splits a large one over as many tasks as it needs.
             rows = rows.hint("rebalance", *self._levels)
         folders = F.collect_set(_folder_name(self._levels)).alias("folders")

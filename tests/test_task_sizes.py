@@ -4,19 +4,20 @@ import re
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from pennant.operators.joins import join_lookup
 from pennant.operators.skew import gather
+from pennant.plans.load import deduplicate
 from pennant.plans.report import team_summary
 from pennant.plans.report import queries as report
 from pennant.schemas import HISTORY
-from pennant.session import GROUP_ROWS, TASK_ROWS, session_settings
+from pennant.session import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS, session_settings
 from pennant.sources.dataset import read_history
 from tests.builders import frame, history_row
 from tests.compare import assert_matches_sql, rows_of
-from tests.test_plans import plan_of
+from tests.test_plans import nodes, plan_of
 from tests.test_queries_match_sql import STATEMENTS
 
 ROWS_PER_TASK = 400
@@ -78,3 +79,41 @@ def test_a_summary_looks_up_no_row_that_is_newer_than_all_it_holds(spark, tmp_pa
     assert summary.refresh(frame(spark, HISTORY, rows))
     assert [rows_of(looked_up, "wins") for looked_up, _ in calls] == [[(2.0,), (3.0,)]]
     assert rows_of(summary.read(), "row_count", "max_wins") == [(4, 4.0)]
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Run `result`, and count the rows of its largest shuffle."""
+    result.collect()
+    counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(result))
+    return max(int(float(count)) for count in counts)
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_rows_without_a_match_are_not_shuffled_to_a_large_lookup(spark, how):
+    with session_settings(spark, {BROADCAST_BYTES: "4000"}):
+        joined = join_lookup(spark.range(20_000), spark.range(0, 20_000, 100), ["id"], how)
+    assert shuffled_rows(joined) < 400
+    assert rows_of(joined) == [(key,) for key in range(0, 20_000, 100)]
+
+
+def test_a_large_lookup_matches_keys_of_another_type(spark):
+    lookup = spark.range(200).select(F.col("id").cast("int"))
+    with session_settings(spark, {BROADCAST_BYTES: "4000"}):
+        assert join_lookup(spark.range(1000), lookup, ["id"]).count() == 200
+
+
+def test_the_clean_history_is_chosen_and_written_after_one_shuffle(spark, small_data, tmp_path, monkeypatch):
+    written, save = [], DataFrameWriter.save
+
+    def record(writer: DataFrameWriter, *arguments, **options) -> None:
+        written.append(nodes(writer._df).count("Exchange"))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", record)
+    history = read_history(spark, small_data)
+    with session_settings(spark, {BROADCAST_BYTES: "4000"}):
+        clean = deduplicate.deduplicate(history.union(history.where("wins = 9")), str(tmp_path))
+    assert written == [1]
+    left_out = spark.read.parquet(str(tmp_path / "history_quarantine.parquet"))
+    set_aside = sum(count for (count,) in rows_of(left_out, "copies"))
+    assert clean.count() + set_aside == history.count() + history.where("wins = 9").count()
