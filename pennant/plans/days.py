@@ -24,8 +24,10 @@ def dated_rows(history: DataFrame) -> DataFrame:
 
 def team_days(history: DataFrame, *extra: Column) -> DataFrame:
     """One row per feed, team and date with its wins and losses, and any `extra` aggregates of its rows."""
-    totals = (F.max(name).alias(name) for name in TOTALS)
-    return gather(dated_rows(history), FEED_TEAM).groupBy(TEAM_DAY).agg(*totals, *extra)
+    totals = [F.max(name).alias(name) for name in TOTALS]
+    return gather(
+        dated_rows(history), FEED_TEAM, lambda rows: rows.groupBy(TEAM_DAY).agg(*totals, *extra), regroup=True
+    )
 
 
 def in_date_order() -> WindowSpec:

@@ -12,6 +12,7 @@ from pennant.operators.skew import gather
 from pennant.plans.load import deduplicate
 from pennant.plans.report import team_summary
 from pennant.plans.report import queries as report
+from pennant.plans.trends import queries as trends
 from pennant.schemas import HISTORY
 from pennant.session import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS, session_settings
 from pennant.sources.dataset import read_history
@@ -117,3 +118,17 @@ def test_the_clean_history_is_chosen_and_written_after_one_shuffle(spark, small_
     left_out = spark.read.parquet(str(tmp_path / "history_quarantine.parquet"))
     set_aside = sum(count for (count,) in rows_of(left_out, "copies"))
     assert clean.count() + set_aside == history.count() + history.where("wins = 9").count()
+
+
+SERIES = [
+    trends.longest_streaks,
+]
+
+
+@pytest.mark.parametrize("group_rows", ["300", "100"], ids=["no hot team", "hot teams"])
+@pytest.mark.parametrize("query", SERIES, ids=lambda query: query.__name__)
+def test_series_take_as_many_tasks_as_their_rows_need(spark, small_data, query, group_rows):
+    with session_settings(spark, {GROUP_ROWS: group_rows}):
+        result = query(spark, small_data)
+    assert capacity(result) > 0.8 * read_history(spark, small_data).count()
+    assert assert_matches_sql(result, STATEMENTS[query], small_data)
