@@ -3,17 +3,21 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennant.operators.skew import hot_keys, row_bytes
+from pennant.operators.skew import deal, hot_keys, row_bytes, size_up
 from pennant.session import broadcast_bytes
 from pennant.sources.scratch import pin, pin_measured
 
 # A hot key's lookup rows are copied once per salt, and no stage has use for more parts than this.
 _MAX_SALTS = 65536
 
+# So many bytes of a lookup weigh on a task like one more row.
+_LOOKUP_BYTES_PER_ROW = 100
+
 # A Bloom filter is a table of 64-bit words, one for so many bytes of a lookup. Each key sets a few bits of one.
 _LOOKUP_BYTES_PER_WORD = 128
 _WORD_ROW_BYTES = 48
@@ -51,21 +55,25 @@ def join_lookup(
 ) -> DataFrame:
     """Join `rows` to a `lookup` table of any size, when one key may hold much of `rows`.
 
-    A lookup that measures small is broadcast, and `rows` isn't shuffled. Otherwise both sides are shuffled,
-    and the keys too large for one task are salted. If the join drops rows without a match, most of them go
-    before that shuffle. `how` is inner, left, left_semi or left_anti.
+    A lookup that measures small is broadcast, and `rows` isn't shuffled. Otherwise both sides are shuffled to
+    as many tasks as they need, and the keys too large for one task are salted. If the join drops rows without
+    a match, most of them go before that shuffle. `how` is inner, left, left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
     if not isinstance(lookup, Lookup):
         lookup = Lookup.of(lookup)
-    if not lookup.is_small:
-        if how in ("inner", "left_semi"):
-            rows = _possible_matches(rows, lookup, on)
+    if lookup.is_small:
+        return rows.join(lookup.hinted(), list(on), how)
+    if how in ("inner", "left_semi"):
+        rows = _possible_matches(rows, lookup, on)
+    row_count, any_hot = size_up(rows, on)
+    row_count += lookup.size // _LOOKUP_BYTES_PER_ROW
+    if any_hot:
         hot = Lookup.of(hot_keys(rows, on).withColumnRenamed("tasks", "_salts"))
-        if hot.size:
-            return _salted_join(rows, lookup.rows, hot.hinted(), list(on), how)
-    return rows.join(lookup.hinted(), list(on), how)
+        return _salted_join(rows, lookup.rows, hot.hinted(), list(on), how, row_count)
+    # Spark shuffles `rows` to match the dealt lookup, and then merges none of the tasks.
+    return rows.join(deal(lookup.rows, on, row_count).hint("merge"), list(on), how)
 
 
 def absent_keys(keys: DataFrame, rows: DataFrame) -> DataFrame:
@@ -89,11 +97,16 @@ def _possible_matches(rows: DataFrame, lookup: Lookup, on: Sequence[str]) -> Dat
     return rows.join(bloom.hint("broadcast"), may_match, "left_semi")
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, hot: DataFrame, on: list[str], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, hot: DataFrame, on: list[str], how: str, row_count: int
+) -> DataFrame:
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(_MAX_SALTS))
     # The input partition sets exact copies apart. Unlike a random number or a row's position, it and the
     # content are the same when a lost task is run again, so the row goes to the same place.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
-    salted = rows.join(hot, on, "left").withColumn("_salt", salt)
+    anywhere = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    has_key = reduce(and_, map(F.isnotnull, on))
+    salt = F.pmod(anywhere, F.when(has_key, salts).otherwise(_MAX_SALTS))
+    salted = rows.join(hot, on, "left").withColumn("_salt", salt).drop("_salts")
     copies = lookup.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
+    key = [*on, "_salt"]
+    return salted.join(deal(copies.drop("_salts"), key, row_count).hint("merge"), key, how).drop("_salt")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pennant.operators.joins import join_lookup
 from pennant.operators.skew import gather
 from pennant.plans.load import deduplicate
+from pennant.plans.load import queries as load
+from pennant.plans.quality import verdicts
 from pennant.plans.report import team_summary
 from pennant.plans.report import queries as report
 from pennant.plans.trends import queries as trends
@@ -132,3 +134,27 @@ def test_series_take_as_many_tasks_as_their_rows_need(spark, small_data, query,
         result = query(spark, small_data)
     assert capacity(result) > 0.8 * read_history(spark, small_data).count()
     assert assert_matches_sql(result, STATEMENTS[query], small_data)
+
+
+LOADS = [
+    load.load_history_first_run,
+]
+
+
+@pytest.mark.parametrize("query", LOADS, ids=lambda query: query.__name__)
+def test_loads_judge_snapshots_in_tasks_of_bounded_size(spark, small_data, monkeypatch, query):
+    counted, count = [], verdicts.team_counts
+    monkeypatch.setattr(verdicts, "team_counts", lambda raw: counted.append(count(raw)) or counted[-1])
+    with session_settings(spark, {TASK_ROWS: "100", BROADCAST_BYTES: "1000"}):
+        assert_matches_sql(query(spark, small_data), STATEMENTS[query], small_data)
+    assert largest_task(*counted) < 400
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("key", ["id", "if(id % 2 = 0, 0, id)", "if(id % 2 = 0, NULL, id)"])
+def test_a_large_lookup_is_joined_in_tasks_of_bounded_size(spark, key, how):
+    rows, lookup = spark.range(8000).selectExpr(f"{key} AS key", "id"), spark.range(4000).toDF("key")
+    with session_settings(spark, {BROADCAST_BYTES: "4000"}):
+        joined = join_lookup(rows, lookup, ["key"], how)
+    assert largest_task(joined) < 4 * ROWS_PER_TASK
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
