@@ -51,8 +51,9 @@ def merge_corrections(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 def _apply(history: Table, compared: DataFrame) -> None:
     """Rewrite the loaded days that differ, and append the days that are wholly new."""
     days = locate(compared.dropna(subset="change_type").select(FEED_DAY).distinct(), history)
-    surviving = compared.where(~F.col("change_type").eqNullSafe("delete"))
-    history.replace(join_lookup(surviving, days, FEED_DAY, "left_semi"), FEED_DAY, keys=days)
+    # A changed row lies in a changed day, so only the unchanged ones have to be looked up.
+    unchanged = join_lookup(compared.where(F.isnull("change_type")), days, FEED_DAY, "left_semi")
+    history.replace(compared.where(F.col("change_type") != "delete").unionByName(unchanged), FEED_DAY, keys=days)
 
 
 def _compare(wanted: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pennant.operators.joins import join_lookup
 from pennant.operators.skew import gather
-from pennant.plans.load import deduplicate
+from pennant.plans.load import corrections, deduplicate
 from pennant.plans.load import queries as load
 from pennant.plans.quality import verdicts
 from pennant.plans.report import team_summary
@@ -18,7 +18,7 @@ from pennant.plans.trends import queries as trends
 from pennant.schemas import HISTORY
 from pennant.session import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS, session_settings
 from pennant.sources.dataset import read_history
-from tests.builders import frame, history_row
+from tests.builders import NEXT_RUN, RUN, SOUND, frame, history_row, name_of, put_snapshots
 from tests.compare import assert_matches_sql, rows_of
 from tests.test_plans import nodes, plan_of
 from tests.test_queries_match_sql import STATEMENTS
@@ -159,3 +159,14 @@ def test_a_large_lookup_is_joined_in_tasks_of_bounded_size(spark, key, how):
         joined = join_lookup(rows, lookup, ["key"], how)
     assert largest_task(joined) < 4 * ROWS_PER_TASK
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+
+
+def test_a_merge_looks_up_the_days_of_unchanged_rows_only(warehouse, monkeypatch):
+    put_snapshots(warehouse, {(1, name_of(1)): SOUND})
+    corrections.merge_corrections(warehouse, RUN)
+    put_snapshots(warehouse, {(1, name_of(1)): [SOUND[0], ("Cats", 2.0, 2.0)], (1, name_of(2)): SOUND})
+    calls = spy_on_joins(monkeypatch, corrections)
+    corrections.merge_corrections(warehouse, NEXT_RUN)
+    assert rows_of(calls[-1][0], "team", "change_type") == [("Ants", None)]
+    expected = [("Ants", RUN), ("Ants", NEXT_RUN), ("Bees", NEXT_RUN), ("Cats", NEXT_RUN)]
+    assert rows_of(warehouse.history.read(), "team", "ingested_at") == expected
