@@ -35,8 +35,13 @@ class Ranking:
     descending: bool = False
     maxima: Mapping[str, Column] = field(default_factory=dict)
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add `rank`, counted from 1, `group_size` and the `maxima`."""
+    def apply(self, rows: DataFrame, *, small_groups: bool = False) -> DataFrame:
+        """Add `rank`, counted from 1, `group_size` and the `maxima`.
+
+        A caller who has set the oversized groups aside spares the sample with `small_groups`.
+        """
+        if small_groups:
+            return self._rank_whole(rows)
         cuts = Lookup.of(self._cuts(rows))
         if not cuts.size:
             return self._rank_whole(rows)

@@ -16,11 +16,19 @@ SEASON_GAMES = 162
 
 def daily_table(history: DataFrame) -> DataFrame:
     """Every team's rank by win percentage on every date, and its games behind the best record."""
-    dated = gather(dated_rows(history), LEAGUE_DAY)
-    teams = dated.groupBy(*LEAGUE_DAY, "team").agg(*(F.max(name).alias(name) for name in MEASURES))
     margin = F.col("wins") - F.col("losses")
     ranking = Ranking(LEAGUE_DAY, "win_pct", LEAGUE_TEAM, descending=True, maxima={"best_margin": margin})
-    return ranking.apply(teams).select(
+
+    def teams(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*LEAGUE_DAY, "team").agg(*(F.max(name).alias(name) for name in MEASURES))
+
+    ranked = gather(
+        dated_rows(history),
+        LEAGUE_DAY,
+        job=lambda rows: ranking.apply(teams(rows), small_groups=True),
+        hot_job=lambda rows: ranking.apply(teams(gather(rows, LEAGUE_TEAM))),
+    )
+    return ranked.select(
         *LEAGUE_DAY,
         "team",
         *MEASURES,

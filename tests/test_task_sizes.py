@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from pennant.operators import ranking
 from pennant.operators.joins import join_lookup
 from pennant.operators.skew import gather
 from pennant.plans.load import corrections, deduplicate
@@ -14,6 +15,7 @@ from pennant.plans.load import queries as load
 from pennant.plans.quality import verdicts
 from pennant.plans.report import team_summary
 from pennant.plans.report import queries as report
+from pennant.plans.trends import leagues
 from pennant.plans.trends import queries as trends
 from pennant.schemas import HISTORY
 from pennant.session import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS, session_settings
@@ -170,3 +172,14 @@ def test_a_merge_looks_up_the_days_of_unchanged_rows_only(warehouse, monkeypatch
     assert rows_of(calls[-1][0], "team", "change_type") == [("Ants", None)]
     expected = [("Ants", RUN), ("Ants", NEXT_RUN), ("Bees", NEXT_RUN), ("Cats", NEXT_RUN)]
     assert rows_of(warehouse.history.read(), "team", "ingested_at") == expected
+
+
+def test_one_large_league_sends_no_other_through_the_sliced_ranking(spark, monkeypatch):
+    sizes = {league: 1500 if league == 0 else 10 for league in range(40)}
+    rows = [history_row(str(n), n, 1, league_id=league) for league, size in sizes.items() for n in range(size)]
+    sliced, pin = [], ranking.pin
+    monkeypatch.setattr(ranking, "pin", lambda teams: sliced.append(pin(teams)) or sliced[-1])
+    table = leagues.daily_table(frame(spark, HISTORY, rows))
+    assert [teams.count() for teams in sliced] == [1500]
+    expected = [(league, rank + 1, rank / 2) for league, size in sizes.items() for rank in range(size)]
+    assert rows_of(table, "league_id", "league_rank", "games_behind") == expected
