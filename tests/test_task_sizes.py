@@ -142,6 +142,7 @@ def test_series_take_as_many_tasks_as_their_rows_need(spark, small_data, query,
 LOADS = [
     load.load_history_first_run,
     load.load_history_incremental,
+    load.load_history_restart,
 ]
 
 
