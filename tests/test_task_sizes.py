@@ -187,3 +187,9 @@ def test_one_large_league_sends_no_other_through_the_sliced_ranking(spark, monke
     assert [teams.count() for teams in sliced] == [1500]
     expected = [(league, rank + 1, rank / 2) for league, size in sizes.items() for rank in range(size)]
     assert rows_of(table, "league_id", "league_rank", "games_behind") == expected
+
+
+def test_intervals_are_written_by_tasks_of_bounded_size(spark, small_data):
+    stored = trends.record_validity_intervals(spark, small_data)
+    assert max(rows_of(stored.groupBy(F.input_file_name()).count(), "count")) < (3 * ROWS_PER_TASK,)
+    assert assert_matches_sql(stored, STATEMENTS[trends.record_validity_intervals], small_data) > 3 * ROWS_PER_TASK
