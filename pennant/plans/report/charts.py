@@ -10,6 +10,7 @@ from pennant.functions.colours import DivergingScale
 from pennant.functions.times import earliness
 from pennant.operators.joins import join_lookup
 from pennant.operators.picks import best_per_key
+from pennant.operators.skew import gather
 from pennant.plans.days import dated_rows
 from pennant.schemas import FEED_TEAM, LEAGUE_DAY, LEAGUE_TEAM, MEASURES
 from pennant.sources.scratch import pin
@@ -62,6 +63,10 @@ def standings_known_at(history: DataFrame, moments: Sequence[date]) -> DataFrame
     loaded_on = F.col("ingested_at").cast("date")
     first_known = F.coalesce(*(F.when(loaded_on < day, day) for day in sorted(moments)))
     known = history.where(loaded_on < max(moments)).withColumn("first_known", first_known)
-    winners = current_records(known, [*FEED_TEAM, "first_known"])
-    standing = winners.withColumn("as_of", F.explode(F.lit(list(moments))))
-    return current_records(standing.where(F.col("as_of") >= F.col("first_known")), ["as_of", *FEED_TEAM])
+
+    def standings(rows: DataFrame) -> DataFrame:
+        winners = current_records(rows, [*FEED_TEAM, "first_known"])
+        standing = winners.withColumn("as_of", F.explode(F.lit(list(moments))))
+        return current_records(standing.where(F.col("as_of") >= F.col("first_known")), ["as_of", *FEED_TEAM])
+
+    return gather(dated_rows(known), FEED_TEAM, standings)

@@ -194,3 +194,11 @@ def test_intervals_are_written_by_tasks_of_bounded_size(spark, small_data):
     stored = trends.record_validity_intervals(spark, small_data)
     assert max(rows_of(stored.groupBy(F.input_file_name()).count(), "count")) < (3 * ROWS_PER_TASK,)
     assert assert_matches_sql(stored, STATEMENTS[trends.record_validity_intervals], small_data) > 3 * ROWS_PER_TASK
+
+
+def test_past_standings_are_sorted_only_in_tasks_of_bounded_size(spark, small_data):
+    result = report.standings_as_of(spark, small_data)
+    operators = nodes(result)
+    assert operators.count("Exchange") == 1 and operators.index("Exchange") < operators.index("Sort")
+    assert capacity(result) > 0.8 * read_history(spark, small_data).where("ingested_at < '2026-07-01'").count()
+    assert assert_matches_sql(result, STATEMENTS[report.standings_as_of], small_data)
