@@ -44,15 +44,20 @@ def with_gains(days: DataFrame) -> DataFrame:
 def records_on(history: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Per team, `records`: for each of the dates, the (wins, losses) of its latest day up to then, or null.
 
-    Each row competes only within its own stretch between two dates, so a few rows per team are shuffled.
+    Each row competes only within its own stretch between two dates. Choosing the latest sorts the rows, so they
+    are gathered first: a task that scans well-compressed files holds too many.
     """
     day = F.col("snapshot_date")
     stretch = F.coalesce(*(F.when(day <= end, end) for end in sorted(dates))).alias("stretch_end")
-    latest = (F.max(F.struct(day, name))[name].alias(name) for name in TOTALS)
-    stretches = history.where(day <= max(dates)).groupBy(*FEED_TEAM, stretch).agg(*latest)
+    latest = [F.max(F.struct(day, name))[name].alias(name) for name in TOTALS]
     end = F.col("stretch_end")
     records = F.array(*(F.max_by(F.struct(*TOTALS), F.when(end <= wanted, end)) for wanted in dates))
-    return stretches.groupBy(FEED_TEAM).agg(records.alias("records"))
+
+    def choose(rows: DataFrame) -> DataFrame:
+        stretches = rows.groupBy(*FEED_TEAM, stretch).agg(*latest)
+        return stretches.groupBy(FEED_TEAM).agg(records.alias("records"))
+
+    return gather(history.where(day <= max(dates)), FEED_TEAM, choose)
 
 
 def share_won(wins_gained: Column, losses_gained: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pennant.operators.skew import task_count
 from pennant.plans.days import records_on
 from pennant.schemas import FEED_TEAM
 from pennant.sources.scratch import pin_counted
@@ -31,6 +32,8 @@ def assign_clusters(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> Da
     profiles, count = pin_counted(profiles)
     if not count:
         return profiles.withColumn("cluster_no", F.lit(0))
+    # The profiles come in as many parts as the history needed, and every iteration would pay for each.
+    profiles = profiles.coalesce(task_count(profiles.sparkSession, count))
     kmeans = KMeans(k=clusters, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
     return kmeans.setFeaturesCol("profile").setPredictionCol("cluster_no").fit(profiles).transform(profiles)
 

@@ -12,6 +12,7 @@ from pennant.operators.joins import join_lookup
 from pennant.operators.skew import gather
 from pennant.plans.load import corrections, deduplicate
 from pennant.plans.load import queries as load
+from pennant.plans.models import clusters
 from pennant.plans.quality import verdicts
 from pennant.plans.report import team_summary
 from pennant.plans.report import queries as report
@@ -20,7 +21,7 @@ from pennant.plans.trends import queries as trends
 from pennant.schemas import HISTORY
 from pennant.session import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS, session_settings
 from pennant.sources.dataset import read_history
-from tests.builders import NEXT_RUN, RUN, SOUND, frame, history_row, name_of, put_snapshots
+from tests.builders import NEXT_RUN, RUN, SOUND, frame, history_row, july, name_of, put_snapshots
 from tests.compare import assert_matches_sql, rows_of
 from tests.test_plans import nodes, plan_of
 from tests.test_queries_match_sql import STATEMENTS
@@ -202,3 +203,10 @@ def test_past_standings_are_sorted_only_in_tasks_of_bounded_size(spark, small_da
     assert operators.count("Exchange") == 1 and operators.index("Exchange") < operators.index("Sort")
     assert capacity(result) > 0.8 * read_history(spark, small_data).where("ingested_at < '2026-07-01'").count()
     assert assert_matches_sql(result, STATEMENTS[report.standings_as_of], small_data)
+
+
+def test_season_profiles_are_sorted_only_in_tasks_of_bounded_size(spark, small_data):
+    history = read_history(spark, small_data)
+    profiles = clusters.season_profiles(history, [july(1), july(31)])
+    assert nodes(profiles).index("Exchange") < nodes(profiles).index("Sort")
+    assert capacity(profiles) > 0.8 * history.count()
