@@ -12,7 +12,7 @@ from pennant.operators.joins import join_lookup
 from pennant.operators.skew import gather
 from pennant.plans.load import corrections, deduplicate
 from pennant.plans.load import queries as load
-from pennant.plans.models import clusters
+from pennant.plans.models import clusters, forecast
 from pennant.plans.quality import verdicts
 from pennant.plans.report import team_summary
 from pennant.plans.report import queries as report
@@ -210,3 +210,11 @@ def test_season_profiles_are_sorted_only_in_tasks_of_bounded_size(spark, small_d
     profiles = clusters.season_profiles(history, [july(1), july(31)])
     assert nodes(profiles).index("Exchange") < nodes(profiles).index("Sort")
     assert capacity(profiles) > 0.8 * history.count()
+
+
+def test_a_forecast_sorts_only_in_tasks_of_bounded_size(spark, small_data, tmp_path):
+    history = read_history(spark, small_data)
+    forecast.train(history, july(1), str(tmp_path))
+    scored = forecast.score(history, july(1), str(tmp_path))
+    assert nodes(scored).index("Exchange") < nodes(scored).index("Sort")
+    assert capacity(scored) > 0.8 * history.count()
