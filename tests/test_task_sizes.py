@@ -13,7 +13,8 @@ from pennant.operators.skew import gather
 from pennant.plans.load import corrections, deduplicate
 from pennant.plans.load import queries as load
 from pennant.plans.models import clusters, forecast
-from pennant.plans.quality import verdicts
+from pennant.plans.quality import layouts, verdicts
+from pennant.plans.quality import queries as quality
 from pennant.plans.report import team_summary
 from pennant.plans.report import queries as report
 from pennant.plans.trends import leagues
@@ -218,3 +219,10 @@ def test_a_forecast_sorts_only_in_tasks_of_bounded_size(spark, small_data, tmp_p
     scored = forecast.score(history, july(1), str(tmp_path))
     assert nodes(scored).index("Exchange") < nodes(scored).index("Sort")
     assert capacity(scored) > 0.8 * history.count()
+
+
+def test_snapshots_are_sorted_by_layout_in_tasks_of_bounded_size(spark, small_data, monkeypatch):
+    calls, query = spy_on_joins(monkeypatch, layouts), quality.union_snapshots_evolving
+    with session_settings(spark, {TASK_ROWS: "100", BROADCAST_BYTES: "1000"}):
+        assert assert_matches_sql(query(spark, small_data), STATEMENTS[query], small_data) > 1000
+    assert [largest_task(joined) < 400 for _, joined in calls] == [True]
