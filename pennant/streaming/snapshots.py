@@ -26,13 +26,19 @@ def snapshot_stream(warehouse: Warehouse) -> StreamJob:
     """
     return StreamJob(
         schema=PAYLOADS,
-        transform=partial(judge_payloads, spec=warehouse.spec),
+        transform=partial(_judge, warehouse),
         output_mode="append",
         store_batch=lambda judged, _: _store(warehouse, judged),
         result=warehouse.history,
     )
 
 
+def _judge(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
+    # Documents compress so well that a large batch lies in a few row groups, each of which one task would parse.
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    return judge_payloads(payloads.repartition(cores, "payload_id"), warehouse.spec)
+
+
 def _store(warehouse: Warehouse, judged: DataFrame) -> None:
     # Each table is brought up to date against its own contents, so a replay finishes whichever fell behind.
     days = locate(accepted_days(judged, warehouse.spec, first=True), warehouse.history)

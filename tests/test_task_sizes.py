@@ -19,10 +19,11 @@ from pennant.plans.report import team_summary
 from pennant.plans.report import queries as report
 from pennant.plans.trends import leagues
 from pennant.plans.trends import queries as trends
-from pennant.schemas import HISTORY
+from pennant.schemas import HISTORY, PAYLOADS
 from pennant.session import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS, session_settings
 from pennant.sources.dataset import read_history
-from tests.builders import NEXT_RUN, RUN, SOUND, frame, history_row, july, name_of, put_snapshots
+from pennant.streaming.snapshots import snapshot_stream
+from tests.builders import NEXT_RUN, RUN, SOUND, frame, history_row, july, name_of, payload, put_snapshots
 from tests.compare import assert_matches_sql, rows_of
 from tests.test_plans import nodes, plan_of
 from tests.test_queries_match_sql import STATEMENTS
@@ -226,3 +227,9 @@ def test_snapshots_are_sorted_by_layout_in_tasks_of_bounded_size(spark, small_da
     with session_settings(spark, {TASK_ROWS: "100", BROADCAST_BYTES: "1000"}):
         assert assert_matches_sql(query(spark, small_data), STATEMENTS[query], small_data) > 1000
     assert [largest_task(joined) < 400 for _, joined in calls] == [True]
+
+
+def test_a_stream_parses_the_documents_of_one_file_on_all_cores(spark, warehouse):
+    landed = frame(spark, PAYLOADS, [payload(number) for number in range(100)]).coalesce(1)
+    judged = snapshot_stream(warehouse).transform(landed).where("accepted")
+    assert judged.count() == 100 and largest_task(judged) < 50
