@@ -144,7 +144,7 @@ class Table:
     def append(self, rows: DataFrame) -> int:
         """Add rows, leaving every stored file untouched, and return their number."""
         written = Observation()
-        writer = self._writer(self._laid_out(rows), written)
+        writer = self._writer(self._laid_out(rows), written, F.count("*").alias("rows"))
         if self.release is None:
             # By default all appends stage their files in the same folder, and a commit moves in whatever lies
             # there, including what a killed run left. A number of its own gives this append its own folder.
@@ -267,27 +267,29 @@ class Table:
     def _rewrite(self, rows: DataFrame, on: Sequence[str], displaced: Lookup, folders: list[str]) -> None:
         """Write laid-out rows, and with them what `folders` hold besides the `displaced` keys."""
         neighbours = join_lookup(self._scan().where(self._within(folders)), displaced, on, "left_anti")
-        written = self._overwrite(neighbours.unionByName(rows), "dynamic")
+        # Spark interprets an observation row by row, so the names are made of the distinct values only.
+        written, places = Observation(), F.collect_set(F.struct(*self._levels))
+        names = F.transform(places, lambda place: _folder_name({name: place[name] for name in self._levels}))
+        self._overwrite(neighbours.unionByName(rows), "dynamic", written, names.alias("folders"))
         # Spark only replaces the folders that get rows, so the others are overwritten with none.
         nothing = rows.drop(*self._levels).limit(0)
-        emptied = (f"{self.path}/{folder}" for folder in set(folders) - set(written))
+        emptied = (f"{self.path}/{folder}" for folder in set(folders) - set(written.get["folders"]))
         run_together(self.spark, *(partial(nothing.write.save, path, self.format, "overwrite") for path in emptied))
 
-    def _overwrite(self, rows: DataFrame, scope: str) -> list[str]:
+    def _overwrite(self, rows: DataFrame, scope: str, *observed: Observation | Column) -> None:
         if self.archive:
             raise ValueError(f"{self.path} builds on the read-only {self.archive}; it can only be added to.")
         if scope == "dynamic" and not self.partitions:
             raise ValueError(f"{self.path} has no partitions to replace.")
-        written = Observation()
-        self._writer(rows, written).save(self.path, mode="overwrite", partitionOverwriteMode=scope)
-        return written.get["folders"]
+        self._writer(rows, *observed).save(self.path, mode="overwrite", partitionOverwriteMode=scope)
 
-    def _writer(self, rows: DataFrame, written: Observation) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, *observed: Observation | Column) -> DataFrameWriter:
+        """A writer for laid-out rows. `observed` may name an observation, and what it is to measure of them."""
         if self.rebalance and not all(partition.per_write for partition in self.partitions):
             # Gives a small folder one file, and splits a large one over as many tasks as it needs.
             rows = rows.hint("rebalance", *self._levels)
-        folders = F.collect_set(_folder_name(self._levels)).alias("folders")
-        rows = rows.observe(written, F.count("*").alias("rows"), folders)
+        if observed:
+            rows = rows.observe(*observed)
         return rows.write.format(self.format).partitionBy(self._levels).option(_MARK_SUCCESS, True)
 
 

@@ -233,3 +233,15 @@ def test_a_stream_parses_the_documents_of_one_file_on_all_cores(spark, warehouse
     landed = frame(spark, PAYLOADS, [payload(number) for number in range(100)]).coalesce(1)
     judged = snapshot_stream(warehouse).transform(landed).where("accepted")
     assert judged.count() == 100 and largest_task(judged) < 50
+
+
+def test_an_append_does_not_work_out_the_folder_name_of_every_row(spark, warehouse, monkeypatch):
+    plans, save = [], DataFrameWriter.save
+
+    def record(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", record)
+    assert warehouse.history.append(frame(spark, warehouse.history.schema, [history_row("Ants", 1, 1)])) == 1
+    assert ["collect_set" in plan for plan in plans] == [False]
