@@ -43,7 +43,7 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     return cores * max(1, math.ceil(row_count / task_rows(spark) / cores))
 
 
-def deal(rows: DataFrame, keys: Sequence[str], row_count: int, *, in_order: bool = False) -> DataFrame:
+def deal(rows: DataFrame, keys: Sequence[Column | str], row_count: int, *, in_order: bool = False) -> DataFrame:
     """Shuffle by the hash of `keys`, or into ranges `in_order`, to as many tasks as `row_count` rows need.
 
     Spark sizes tasks by compressed bytes and has a fixed most of them, which leaves millions of rows in each.

@@ -114,6 +114,7 @@ def _load_days(warehouse: Warehouse, snapshots: DataFrame, run_time: datetime) -
     unloaded = absent_keys(days.rows.select(FEED_DAY), history.read_partitions_of(days))
     name = snapshot_name(F.col("snapshot_date"), warehouse.spec.prefix)
     pending = locate(unloaded.withColumn("snapshot_name", name), warehouse.raw)
-    inserted = history.append(history_rows(warehouse, pending, run_time)) if pending.size else 0
+    expected_rows = pending.row_count * warehouse.spec.expected_teams
+    inserted = history.append(history_rows(warehouse, pending, run_time), expected_rows) if pending.size else 0
     logger.info("Inserted %d rows into %s", inserted, history.path)
     return inserted

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pennant.operators.joins import Lookup, join_lookup
-from pennant.operators.skew import row_bytes
-from pennant.session import run_together
+from pennant.operators.skew import deal, row_bytes
+from pennant.session import run_together, task_rows
 from pennant.sources.dataset import read_files, table_path
 from pennant.sources.paths import last_match, sql_text
 from pennant.sources.releases import LOAD_ID, Release, release_label
@@ -56,16 +56,17 @@ def by_bucket(column: str, buckets: int) -> Partition:
 
 @dataclass(frozen=True)
 class Located(Lookup):
-    """A checkpointed table that also knows, by the path of other tables, which of their folders it falls in."""
+    """A checkpointed table that also knows its `row_count` and, by other tables' paths, the folders it falls in."""
 
+    row_count: int
     folders: Mapping[str, list[str]]
 
 
 def locate(rows: DataFrame, *tables: "Table") -> Located:
     """Compute, measure and locate `rows` in one pass. There are at most dates times buckets folders."""
     folders = (F.collect_set(table.folder_of(rows)) for table in tables)
-    pinned, size, *found = pin_measured(rows, F.sum(row_bytes(rows.columns)), *folders)
-    return Located(pinned, size or 0, {table.path: names or [] for table, names in zip(tables, found)})
+    pinned, size, count, *found = pin_measured(rows, F.sum(row_bytes(rows.columns)), F.count("*"), *folders)
+    return Located(pinned, size or 0, count or 0, {table.path: names or [] for table, names in zip(tables, found)})
 
 
 @dataclass(frozen=True)
@@ -141,10 +142,18 @@ class Table:
         levels = takewhile(lambda p: p.derived is not None or p.name in rows.columns, self.partitions)
         return _folder_name({p.name: F.col(p.name) if p.derived is None else p.derived for p in levels})
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows, leaving every stored file untouched, and return their number."""
-        written = Observation()
-        writer = self._writer(self._laid_out(rows), written, F.count("*").alias("rows"))
+    def append(self, rows: DataFrame, expected_rows: int = 0) -> int:
+        """Add rows, leaving every stored file untouched, and return their number.
+
+        A task sorts all that it writes. If the `expected_rows` are too many for one, they decide the number of
+        tasks, which Spark would otherwise choose by compressed bytes.
+        """
+        table, rows, written = self, self._laid_out(rows), Observation()
+        if expected_rows > task_rows(self.spark):
+            # The hash keeps a folder's rows together, and a run of small folders from falling to one task.
+            order = [F.xxhash64(*self._levels), *self.columns]
+            table, rows = replace(self, rebalance=False), deal(rows, order, expected_rows, in_order=True)
+        writer = table._writer(rows, written, F.count("*").alias("rows"))
         if self.release is None:
             # By default all appends stage their files in the same folder, and a commit moves in whatever lies
             # there, including what a killed run left. A number of its own gives this append its own folder.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pennant.operators import ranking
 from pennant.operators.joins import join_lookup
 from pennant.operators.skew import gather
-from pennant.plans.load import corrections, deduplicate
+from pennant.plans.load import corrections, deduplicate, jobs
 from pennant.plans.load import queries as load
 from pennant.plans.models import clusters, forecast
 from pennant.plans.quality import layouts, verdicts
@@ -245,3 +245,13 @@ def test_an_append_does_not_work_out_the_folder_name_of_every_row(spark, warehou
     monkeypatch.setattr(DataFrameWriter, "save", record)
     assert warehouse.history.append(frame(spark, warehouse.history.schema, [history_row("Ants", 1, 1)])) == 1
     assert ["collect_set" in plan for plan in plans] == [False]
+
+
+def test_a_large_day_is_appended_by_tasks_of_bounded_size(spark, warehouse):
+    put_snapshots(warehouse, {(feed, name_of(1)): SOUND for feed in range(2000)})
+    assert jobs.load_incremental(warehouse, RUN).inserted_rows == 4000
+    stored = warehouse.history.read()
+    assert max(rows_of(stored.groupBy(F.input_file_name()).count(), "count")) < (2 * ROWS_PER_TASK,)
+    assert rows_of(stored, "feed_id", "team", "wins") == rows_of(warehouse.raw.read(), "feed_id", "team", "wins")
+    assert len({path.rpartition("/")[0] for path in stored.inputFiles()}) == warehouse.buckets
+    assert jobs.load_incremental(warehouse, RUN).inserted_rows == 0
