@@ -61,9 +61,9 @@ def load_stranded(warehouse: Warehouse, run_time: datetime) -> int:
     That covers runs that broke off after logging, and sound days of feeds that a failure stopped.
     Nothing is judged again, and logged failures block nothing.
     """
-    listed = list_snapshots(warehouse.catalog.read(), warehouse.spec)
-    ever_passed = warehouse.log.read().where(passed()).select(SNAPSHOT).distinct()
-    return _load_days(warehouse, listed.join(ever_passed, SNAPSHOT), run_time)
+    listed = list_snapshots(warehouse.catalog.read(), warehouse.spec).select(SNAPSHOT)
+    passes = warehouse.log.read().where(passed()).select(SNAPSHOT)
+    return _load_days(warehouse, join_lookup(passes, listed, SNAPSHOT, "left_semi"), run_time)
 
 
 def finish_unpublished(warehouse: Warehouse) -> int:

@@ -15,6 +15,7 @@ from pennant.plans.load import queries as load
 from pennant.plans.models import clusters, forecast
 from pennant.plans.quality import layouts, verdicts
 from pennant.plans.quality import queries as quality
+from pennant.plans.quality.log import extend_log
 from pennant.plans.report import team_summary
 from pennant.plans.report import queries as report
 from pennant.plans.trends import leagues
@@ -255,3 +256,14 @@ def test_a_large_day_is_appended_by_tasks_of_bounded_size(spark, warehouse):
     assert rows_of(stored, "feed_id", "team", "wins") == rows_of(warehouse.raw.read(), "feed_id", "team", "wins")
     assert len({path.rpartition("/")[0] for path in stored.inputFiles()}) == warehouse.buckets
     assert jobs.load_incremental(warehouse, RUN).inserted_rows == 0
+
+
+def test_a_restart_matches_the_log_to_the_catalog_in_tasks_of_bounded_size(spark, warehouse, monkeypatch):
+    put_snapshots(warehouse, {(feed, name_of(1)): SOUND for feed in range(2000)})
+    warehouse.log.append(extend_log(warehouse, RUN))
+    assert warehouse.log.read().count() == 4000
+    matched, date = [], jobs.with_name_date
+    monkeypatch.setattr(jobs, "with_name_date", lambda found, spec: matched.append(found) or date(found, spec))
+    with session_settings(spark, {BROADCAST_BYTES: "4000"}):
+        assert jobs.load_stranded(warehouse, NEXT_RUN) == 4000
+    assert largest_task(*matched) < ROWS_PER_TASK
