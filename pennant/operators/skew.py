@@ -52,6 +52,13 @@ def deal(rows: DataFrame, keys: Sequence[Column | str], row_count: int, *, in_or
     return shuffle(task_count(spark, row_count), *keys) if row_count > task_rows(spark) else shuffle(*keys)
 
 
+def split_scan(scan: DataFrame) -> DataFrame:
+    """`deal` a scan by whole rows if its tasks hold too many to sort; leave any other scan as it is."""
+    row_count = scan.count()
+    fits = row_count <= task_rows(scan.sparkSession) * scan.rdd.getNumPartitions()
+    return scan if fits else deal(scan, scan.columns, row_count)
+
+
 def gather(
     rows: DataFrame,
     keys: Sequence[str],

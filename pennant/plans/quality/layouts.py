@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.operators.joins import Lookup, join_lookup
+from pennant.operators.skew import split_scan
 from pennant.plans.quality.discovery import NAME_ORDER
 from pennant.schemas import RAW, REQUIRED, SNAPSHOT
 from pennant.session import run_together
@@ -67,7 +68,8 @@ def write_by_layout(snapshots: DataFrame, raw: DataFrame, target: str) -> list[s
 
     # Sorting the rows by layout once spares a scan and a join of all of `raw` for every layout.
     staging = scratch_folder(spark, "layouts")
-    rows = join_lookup(raw, labelled, SNAPSHOT)
+    # A broadcast join would leave that sort to the tasks of the scan, however many rows they hold.
+    rows = join_lookup(split_scan(raw) if labelled.is_small else raw, labelled, SNAPSHOT)
     rows.write.partitionBy("layout").parquet(staging)
     staged = spark.read.schema(rows.schema).parquet(staging)
 

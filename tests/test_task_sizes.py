@@ -267,3 +267,10 @@ def test_a_restart_matches_the_log_to_the_catalog_in_tasks_of_bounded_size(spark
     with session_settings(spark, {BROADCAST_BYTES: "4000"}):
         assert jobs.load_stranded(warehouse, NEXT_RUN) == 4000
     assert largest_task(*matched) < ROWS_PER_TASK
+
+
+def test_a_scan_is_split_before_the_sort_by_layout_when_the_catalog_is_broadcast(spark, small_data, monkeypatch):
+    calls, query = spy_on_joins(monkeypatch, layouts), quality.union_snapshots_evolving
+    with session_settings(spark, {TASK_ROWS: "100"}):
+        assert assert_matches_sql(query(spark, small_data), STATEMENTS[query], small_data) > 1000
+    assert [largest_task(joined) < 400 for _, joined in calls] == [True]
