@@ -3,16 +3,18 @@
 The library works with any session and leaves its SQL settings as it finds them.
 """
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.pennant.broadcastBytes"
 GROUP_ROWS = "spark.pennant.groupRows"
 TASK_ROWS = "spark.pennant.taskRows"
+SCAN_BYTES = "spark.pennant.scanBytes"
 BUCKET_FEEDS = "spark.pennant.bucketFeeds"
 
 SESSION_SETTINGS = {
@@ -34,6 +36,9 @@ SESSION_SETTINGS = {
 
 _CONCURRENT_ACTIONS = 8
 
+# So many tiny files may share a scan task, as with Spark's default sizes.
+_FILES_PER_TASK = 32
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the choice is left to spark-submit."""
@@ -56,6 +61,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "500000"))
 
 
+def scan_bytes(spark: SparkSession) -> int:
+    """About how many stored bytes of the history one task scans at most."""
+    return int(spark.conf.get(SCAN_BYTES, str(16 << 20)))
+
+
 def bucket_feeds(spark: SparkSession) -> int:
     """About how many feeds share a folder in a new warehouse."""
     return int(spark.conf.get(BUCKET_FEEDS, "2000"))
@@ -77,8 +87,31 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def scan_session(spark: SparkSession) -> SparkSession:
+    """A new session with the SQL and storage settings of `spark`, which splits files at `scan_bytes` or finer."""
+    # Making a session also points `RDD.toDF` at it, for the whole process.
+    to_frame, reader = RDD.toDF, spark.newSession()
+    RDD.toDF = to_frame
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            reader.conf.set(name, value)
+    limits = {
+        "spark.sql.files.maxPartitionBytes": scan_bytes(spark),
+        "spark.sql.files.openCostInBytes": scan_bytes(spark) // _FILES_PER_TASK,
+    }
+    for name, most in limits.items():
+        reader.conf.set(name, min(most, _byte_count(spark.conf.get(name))))
+    return reader
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, wait for all of them and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _byte_count(size: str) -> int:
+    """The bytes in a size as Spark's settings give it, such as 4096, 128k or 32MB."""
+    number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

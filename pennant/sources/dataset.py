@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pennant.schemas import INPUT_TABLES
+from pennant.session import scan_session
 from pennant.sources.releases import LOAD_ID, Release
 
 
@@ -27,8 +28,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded standings: normally one row per feed, team and day."""
-    return read_table(spark, data_dir, "standings_history")
+    """The loaded standings: normally one row per feed, team and day.
+
+    A task scans no more than about `spark.pennant.scanBytes` of them. They compress so well that Spark would give
+    it tens of millions of rows, and a task that feeds a wide shuffle holds all its rows in memory.
+    """
+    rows = read_table(scan_session(spark), data_dir, "standings_history")
+    # Files are split as the session that opened them says. A union with no rows brings the scan into `spark`.
+    return spark.createDataFrame([], rows.schema).limit(0).union(rows)
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
