@@ -72,6 +72,14 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[run_starts(values)]
 
 
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """The stable order of non-negative integers. Sorting them with their places in spare bits beats `np.argsort`."""
+    bits = len(values).bit_length()
+    if values.max(initial=0) >> (63 - bits):
+        return np.argsort(values, kind="stable")
+    return np.sort(values << bits | np.arange(len(values))) & ((1 << bits) - 1)
+
+
 def find(keys: np.ndarray, probes: np.ndarray) -> np.ndarray:
     """The index of each probe in the sorted `keys`, or -1."""
     if not len(keys):
@@ -133,8 +141,13 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     # Words are read eight bytes at a time, each such chunk hashed with the number of bytes from it on.
     eight_bytes = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
-    chunks = (sizes + 7) // 8
-    skipped = 8 * ranges(np.zeros_like(chunks), chunks)
-    remaining = (np.repeat(sizes, chunks) - skipped).view(np.uint64)
-    values = eight_bytes[np.repeat(starts, chunks) + skipped] << 8 * (8 - np.minimum(remaining, 8))
-    return np.add.reduceat(mix(mix(values) + remaining), offsets_of(chunks)[:-1]), np.searchsorted(starts, offsets)
+
+    def chunk_hashes(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        remaining = remaining.view(np.uint64)
+        return mix(mix(eight_bytes[places] << 8 * (8 - np.minimum(remaining, 8))) + remaining)
+
+    hashes, long = chunk_hashes(starts, sizes), np.flatnonzero(sizes > 8)
+    chunks = (sizes[long] - 1) // 8
+    words, skipped = np.repeat(long, chunks), 8 * ranges(np.ones_like(chunks), chunks)
+    np.add.at(hashes, words, chunk_hashes(starts[words] + skipped, sizes[words] - skipped))
+    return hashes, np.searchsorted(starts, offsets)

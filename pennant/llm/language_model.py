@@ -19,19 +19,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant.llm import arrays
-from pennant.llm.shards import lengths, pack, packed, pair_keys, shard_of, token_keys, unpack, whole
+from pennant.llm.shards import KeyIndex, encode, lengths, pack, packed, pair_keys, shard_of, token_keys, unpack, whole
 from pennant.llm.workspace import Workspace
 
 WEIGHTS = packed("keys", "counts", "weights") + ", magnitudes array<long>"
 
-_POSTINGS = packed("keys", "ids", "text_hashes")
-_PARTIAL_SUMS = packed("known", "base", "model", "ids", "text_hashes")
-_SUMS = "id long, text_hash long, known long, base double, model double"
+_ADDED = ["tokens", "known", "base", "model"]
+_SUM_ARRAYS = [*_ADDED, "ids", "text_hashes"]
+_POSTED_ARRAYS = ["keys", "sizes", *_SUM_ARRAYS]
+_POSTINGS = packed(*_POSTED_ARRAYS)
+_PARTIAL_SUMS = packed(*_SUM_ARRAYS)
+_SUMS = "id long, text_hash long, tokens long, known long, base double, model double"
 _SENT_AT_ONCE_BYTES = 2 << 20
 
 Weights = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+class _Lookup:
+    """What sorted keys add to the sums of a text. Behind the last key stand zeros, for all others."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, weights: np.ndarray):
+        self.index = KeyIndex(keys)
+        self._base = np.append(np.log10(counts + 1), 0)
+        self._model = np.append(weights, np.float32(0))
+
+    def sums(self, places: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
+        """For each run of places in the index: its known words, their log10(count + 1), and all keys' weights."""
+        base = self._base.take(places)
+        return {
+            "known": np.add.reduceat((base > 0).astype(np.int64), starts),
+            "base": np.add.reduceat(base, starts),
+            "model": np.add.reduceat(self._model.take(places).astype(np.float64), starts),
+        }
+
+
 def weights_row(shard: int, keys: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> pa.Table:
     """A row of `WEIGHTS`: sorted keys, their training counts and weights, and the counts by bit length."""
     order = np.argsort(keys)
@@ -74,27 +95,25 @@ class LanguageModel:
             F.xxhash64("doc_id", "text").alias("text_hash"),
             arrays.text_or_empty("text").alias("text"),
         )
-        parts = [texts.mapInArrow(partial(_local_sums, head), f"doc_id long, n_tokens long, {_SUMS}")]
+        parts = [texts.drop("text").withColumn("copies", F.lit(1))]
         for turn in range(min(passes, self.shards)):
             postings = texts.mapInArrow(partial(_postings, head, self.shards, passes, turn), _POSTINGS)
             weights = self.weights.where(F.col("shard") % passes == turn).drop("magnitudes")
             met = weights.unionByName(postings, allowMissingColumns=True).repartition("shard")
-            met = met.sortWithinPartitions("shard", F.isnull("weights"))
+            met = met.sortWithinPartitions("shard", F.isnull("weights"), F.isnull("keys"))
             sums = met.mapInArrow(partial(_remote_sums, self.shards), _PARTIAL_SUMS).repartition("shard")
             parts.append(workspace.keep(f"pass-{turn}", sums.mapInArrow(_gathered_sums, _SUMS)))
 
         # Rows equal in id and text have been added up together.
         every_part = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         totals = every_part.groupBy("id", "text_hash").agg(
-            F.count("n_tokens").alias("copies"),
-            *(F.max(name).alias(name) for name in ("doc_id", "n_tokens")),
-            *(F.sum(name).alias(name) for name in ("known", "base", "model")),
+            F.max("doc_id").alias("doc_id"), *(F.sum(name).alias(name) for name in ("copies", *_ADDED))
         )
-        copies, n_tokens = F.col("copies"), F.col("n_tokens")
+        copies, n_tokens = F.col("copies"), F.expr("tokens div copies")
         score = F.col("model") / copies + n_tokens * self.unknown
         return totals.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).select(
             "doc_id",
-            "n_tokens",
+            n_tokens.alias("n_tokens"),
             F.expr("known div copies").alias("n_known"),
             (F.col("base") / copies - n_tokens * np.log10(self.tokens + self.types + 1)).alias("base_score"),
             score.alias("score"),
@@ -122,25 +141,6 @@ def _sorted_weights(rows: pa.Table) -> Weights:
     return keys[order], np.where(keys & 1, 0, counts)[order], weights[order]
 
 
-def _find(weights: Weights, keys: np.ndarray) -> np.ndarray:
-    """Searching in the order of the keys is several times faster, as it reads the table front to back."""
-    order, places = np.argsort(keys), np.empty(len(keys), np.int64)
-    places[order] = arrays.find(weights[0], keys[order])
-    return places
-
-
-def _sums(weights: Weights, keys: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
-    """For each range of keys: its known words, their log10(count + 1), and the weights of all known keys."""
-    places, size = _find(weights, keys), len(offsets) - 1
-    texts = np.repeat(np.arange(size), np.diff(offsets))[places >= 0]
-    counts, found = (values[places[places >= 0]] for values in weights[1:])
-    return {
-        "known": np.bincount(texts[counts > 0], minlength=size),
-        "base": np.bincount(texts, np.log10(counts + 1), size).astype(np.float64),
-        "model": np.bincount(texts, found, size).astype(np.float64),
-    }
-
-
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of documents, the keys of all their words and pairs, and each document's offset in those."""
     for batch in batches:
@@ -149,56 +149,78 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch[part], np.column_stack([words, pair_keys(contexts, words)]).ravel(), 2 * offsets
 
 
-def _local_sums(head: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs, keys, offsets in _keyed(batches):
-        identity = {"doc_id": docs["doc_id"], "n_tokens": np.diff(offsets) // 2}
-        identity |= {"id": docs["id"], "text_hash": docs["text_hash"]}
-        yield pa.record_batch(identity | _sums(head.value, keys, offsets))
-
-
 def _postings(
     head: Broadcast, shards: int, passes: int, turn: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Of the keys whose shards have their `turn`: the sums of those in the `head`, and postings of the others."""
+    frequent, has_turn = _Lookup(*head.value), np.arange(shards) % passes == turn
     for docs, keys, offsets in _keyed(batches):
+        due = np.flatnonzero(has_turn.take(shard_of(keys, shards)))
+        if not len(due):
+            continue
+        keys, rows = keys[due], np.repeat(np.arange(len(docs)), np.diff(np.searchsorted(due, offsets)))
+        places, starts = frequent.index.find(keys), arrays.run_starts(rows)
+        sums = frequent.sums(places, starts) | _identities(docs, rows[starts])
+        sums["tokens"] = np.add.reduceat(~keys & 1, starts)
+        # Any shard can pass these sums on.
+        yield _posted(pack(np.full(len(starts), sums["text_hashes"][0] % shards), 0, **sums))
+
+        sent = np.flatnonzero(places == len(frequent.index))
+        sent = sent[arrays.sort_order(shard_of(keys[sent], shards))]
+        keys, rows = keys[sent], rows[sent]
         addresses = shard_of(keys, shards)
-        sent = np.flatnonzero(addresses % passes == turn)
-        sent = sent[_find(head.value, keys[sent]) < 0]
-        sent = np.sort(addresses[sent] << 32 | sent) & 0xFFFFFFFF
-        rows = np.repeat(np.arange(len(docs)), np.diff(offsets))[sent]
-        ids, text_hashes = (docs[name].to_numpy()[rows] for name in ("id", "text_hash"))
-        yield pack(addresses[sent], 0, keys=keys[sent], ids=ids, text_hashes=text_hashes)
+        starts = arrays.run_starts(addresses << 32 | rows)
+        runs = pack(addresses[starts], 0, sizes=np.diff(starts, append=len(keys)), **_identities(docs, rows[starts]))
+        yield _posted(runs, **encode(np.append(arrays.run_starts(addresses), len(keys)), keys=keys))
+
+
+def _identities(docs: pa.RecordBatch, rows: np.ndarray) -> dict[str, np.ndarray]:
+    return {"ids": docs["id"].to_numpy()[rows], "text_hashes": docs["text_hash"].to_numpy()[rows]}
+
+
+def _posted(rows: pa.RecordBatch, **further: pa.Array) -> pa.RecordBatch:
+    """The rows as `_POSTINGS`, with nulls for the arrays that they lack."""
+    nulls = dict.fromkeys(_POSTED_ARRAYS, pa.nulls(len(rows), pa.binary()))
+    columns = nulls | dict(zip(rows.column_names, rows.columns)) | further
+    return pa.record_batch(columns).select(["shard", "sender", *_POSTED_ARRAYS])
 
 
 def _remote_sums(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A shard's weights come first and are held; its postings stream past, however many they are.
+    """A shard's weights come first and are held; its postings stream past, however many they are, then ready sums.
 
     A text gets at most one partial sum per shard and one per posting. These are sent on by the text's hash.
     """
-    held: list[pa.RecordBatch] = []
+    owner = None
     for batch in batches:
-        owners, is_posting = batch["shard"].to_numpy(), batch["weights"].is_null().to_numpy(False)
-        starts = arrays.run_starts(2 * owners + is_posting)
+        owners = batch["shard"].to_numpy()
+        is_mail, is_sum = (batch[name].is_null().to_numpy(False) for name in ("weights", "keys"))
+        starts = arrays.run_starts(3 * owners + is_mail + is_sum)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             rows = batch[start:end]
-            if not held or held[0]["shard"][0].as_py() != owners[start]:
-                held, weights = [], _sorted_weights(rows[:0])
-            if not is_posting[start]:
+            if owner != owners[start]:
+                owner, held, lookup = owners[start], [], None
+            if is_sum[start]:
+                yield rows.select(["shard", "sender", *_SUM_ARRAYS])
+            elif is_mail[start]:
+                lookup = lookup or _Lookup(*_sorted_weights(pa.Table.from_batches(held, batch.schema)))
+                yield from _answers(lookup, shards, rows)
+            else:
                 held.append(rows)
-                weights = _sorted_weights(pa.Table.from_batches(held))
-                continue
-            for part in arrays.slices(lengths(rows, "keys"), 1 << 19):
-                keys, ids, text_hashes = unpack(rows[part], "keys", "ids", "text_hashes")
-                firsts = arrays.run_starts(text_hashes)
-                sums = _sums(weights, keys, np.append(firsts, len(keys)))
-                sums |= {"ids": ids[firsts], "text_hashes": text_hashes[firsts]}
-                addresses = sums["text_hashes"] % shards
-                order = np.argsort(addresses)
-                yield pack(addresses[order], 0, **{name: values[order] for name, values in sums.items()})
+
+
+def _answers(lookup: _Lookup, shards: int, postings: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for part in arrays.slices(lengths(postings, "keys"), 1 << 19):
+        keys, sizes, ids, text_hashes = unpack(postings[part], "keys", "sizes", "ids", "text_hashes")
+        sums = {"tokens": np.zeros_like(ids)} | lookup.sums(lookup.index.find(keys), arrays.offsets_of(sizes)[:-1])
+        sums |= {"ids": ids, "text_hashes": text_hashes}
+        addresses = text_hashes % shards
+        order = arrays.sort_order(addresses)
+        yield pack(addresses[order], 0, **{name: sums[name][order] for name in _SUM_ARRAYS})
 
 
 def _gathered_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    identity, added = ["id", "text_hash"], ["known", "base", "model"]
+    identity = ["id", "text_hash"]
     for batch in batches:
-        sums = pa.table(unpack(batch, "ids", "text_hashes", *added), [*identity, *added])
-        totals = sums.group_by(identity, use_threads=False).aggregate([(name, "sum") for name in added])
+        sums = pa.table(unpack(batch, "ids", "text_hashes", *_ADDED), [*identity, *_ADDED])
+        totals = sums.group_by(identity, use_threads=False).aggregate([(name, "sum") for name in _ADDED])
         yield from totals.rename_columns([name.removesuffix("_sum") for name in totals.column_names]).to_batches()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pennant.llm import arrays
 from pennant.llm.language_model import WEIGHTS, LanguageModel, weights_row
 from pennant.llm.seating import PitmanYor
-from pennant.llm.shards import encode, lengths, pack, packed, pair_keys, shard_of, token_keys, unpack, whole
+from pennant.llm.shards import KeyIndex, encode, lengths, pack, packed, pair_keys, shard_of, token_keys, unpack, whole
 from pennant.llm.workspace import Workspace
 
 _COUNTED_AT_ONCE_BYTES = 6 << 20
@@ -142,22 +142,28 @@ def _count_pairs(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         for part in arrays.text_slices(batch["text"], _COUNTED_AT_ONCE_BYTES):
             contexts, words, _ = token_keys(batch["text"][part])
             pairs = pair_keys(contexts, words)
-            # Within a shard, equal contexts are put side by side, where they compress well.
-            order = np.argsort(shard_of(pairs, shards) << 38 | contexts >> 44 << 19 | pairs >> 1 & 0x7FFFF)
+            # Within a shard, equal contexts are put side by side, where they compress well. Pairs that these few
+            # bits don't tell apart may be sent in several counts, which their shard adds up.
+            addresses, bits = shard_of(pairs, shards), (63 - len(pairs).bit_length() - shards.bit_length()) // 2
+            places = (addresses << bits | contexts >> (63 - bits)) << bits | pairs >> 1 & ((1 << bits) - 1)
+            order = arrays.sort_order(places)
             starts = arrays.run_starts(pairs[order])
             firsts, customers = order[starts], np.diff(starts, append=len(order))
-            columns = {"contexts": contexts[firsts], "words": words[firsts], "customers": customers}
-            yield pack(shard_of(pairs[firsts], shards), 0, **columns)
+            yield pack(addresses[firsts], 0, contexts=contexts[firsts], words=words[firsts], customers=customers)
 
 
 def _merge_pairs(pairs: pa.Table) -> pa.Table:
     """A shard's dishes, in order, with their contexts and words as places in the shard's own `keys`."""
-    coded = pa.array(np.concatenate(unpack(pairs, "contexts", "words"))).dictionary_encode()
-    keys, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-    contexts, words = ranks[coded.indices.to_numpy()].reshape(2, -1)
-    dishes, places = np.unique(contexts << 32 | words, return_inverse=True)
-    words, customers = dishes & 0xFFFFFFFF, _add_up(places, *unpack(pairs, "customers"))
-    return whole(pairs["shard"][0].as_py(), keys=keys, context_at=dishes >> 32, word_at=words, customers=customers)
+    contexts, words, customers = unpack(pairs, "contexts", "words", "customers")
+    keys = arrays.distinct(np.concatenate([contexts[arrays.run_starts(contexts)], words]))
+    index, bits = KeyIndex(keys), len(keys).bit_length()
+    dishes = index.find(contexts) << bits | index.find(words)
+    order = arrays.sort_order(dishes)
+    dishes = dishes[order]
+    starts = arrays.run_starts(dishes)
+    dishes, customers = dishes[starts], np.add.reduceat(customers[order], starts)
+    contexts, words = dishes >> bits, dishes & ((1 << bits) - 1)
+    return whole(pairs["shard"][0].as_py(), keys=keys, context_at=contexts, word_at=words, customers=customers)
 
 
 def _declare_uses(shards: int, shard: int, dishes: pa.RecordBatch) -> pa.RecordBatch:
@@ -190,7 +196,7 @@ def _guess_totals(contexts: PitmanYor, shard: int, words: pa.RecordBatch) -> pa.
 def _offer(shard: int, routes: pa.Table, openings: np.ndarray, parents: np.ndarray) -> pa.RecordBatch:
     """Tell the users of each word the weight of a new table in its restaurant, and its parent probability."""
     users, used = unpack(routes, "users", "used")
-    return pack(users.astype(np.int64), shard, openings=openings[used], parents=parents[used])
+    return pack(users.astype(np.int64), shard, openings=openings.take(used), parents=parents.take(used))
 
 
 def _draw_offers(sampler: _Sampler, shard: int, words: pa.RecordBatch) -> pa.RecordBatch:
@@ -200,17 +206,16 @@ def _draw_offers(sampler: _Sampler, shard: int, words: pa.RecordBatch) -> pa.Rec
     return _offer(shard, words, sampler.contexts.draw_opening(opened, chance), parents)
 
 
-def _new_table_weights(dishes: pa.Table, offers: pa.Table) -> np.ndarray:
-    contexts, words = unpack(dishes, "context_at", "word_at")
+def _new_table_weights(contexts: np.ndarray, words: np.ndarray, offers: pa.Table) -> np.ndarray:
     openings, parents = unpack(offers, "openings", "parents")
-    return openings[contexts].astype(np.float64) * parents[words]
+    return openings.take(contexts).astype(np.float64) * parents.take(words)
 
 
 def _reseat_dishes(sampler: _Sampler, shard: int, dishes: pa.Table, offers: pa.Table) -> pa.Table:
     """Answer each offer with the tables that its words `opened` as contexts and were `ordered` by as dishes."""
     offers = offers.sort_by("sender")
     contexts, words, customers = unpack(dishes, "context_at", "word_at", "customers")
-    weights = _new_table_weights(dishes, offers)
+    weights = _new_table_weights(contexts, words, offers)
     tables = sampler.contexts.draw_tables(customers, weights, sampler.chance(2, shard))
     offsets = arrays.offsets_of(lengths(offers, "parents"))
     opened, ordered = (_add_up(places, tables, offsets[-1]) for places in (contexts, words))
@@ -270,5 +275,5 @@ def _dish_weights(samplers: Sequence[_Sampler], shard: int, dishes: pa.Table, re
     sample = pc.field("sample")
     tables = sum(unpack(received.filter(sample == n), "tables")[0] for n in range(len(samplers)))
     seated = customers - samplers[0].contexts.discount * tables / len(samplers)
-    gains = np.log10(1 + seated / _new_table_weights(dishes, received.filter(sample.is_null())))
+    gains = np.log10(1 + seated / _new_table_weights(contexts, words, received.filter(sample.is_null())))
     return weights_row(shard, pair_keys(keys[contexts], keys[words]), customers, gains)

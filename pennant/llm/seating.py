@@ -41,15 +41,20 @@ class PitmanYor:
     def draw_tables(self, customers: np.ndarray, weights: np.ndarray, chance: np.random.Generator) -> np.ndarray:
         """Reseat the customers of many dishes, whose new tables have these `weights`, and count the tables."""
         tables, stirling = np.minimum(customers, 1), self._log_stirling()
+        shared = np.flatnonzero(customers > 1)
+        sizes = customers[shared]
         for width in 2 ** np.arange(1, _TABULATED_CUSTOMERS.bit_length()):
-            alike = np.flatnonzero((customers > width // 2) & (customers <= width))
+            alike = shared[np.flatnonzero((sizes > width // 2) & (sizes <= width))]
             for part in arrays.slices(customers[alike], _CELLS_AT_ONCE):
+                # One row per number of tables, as NumPy is slow along many short rows.
                 dishes = alike[part]
-                odds = stirling[customers[dishes], 1 : width + 1]
-                odds += np.log(weights[dishes, None]) * np.arange(width)
-                cumulative = np.exp(odds - odds.max(axis=1, keepdims=True)).cumsum(axis=1)
-                tables[dishes] += (cumulative < chance.random((len(dishes), 1)) * cumulative[:, -1:]).sum(axis=1)
-        crowded = customers > _TABULATED_CUSTOMERS
+                odds = stirling.T[1 : width + 1].take(customers[dishes], axis=1)
+                odds += np.arange(width)[:, None] * np.log(weights[dishes])
+                cumulative = np.exp(odds - odds.max(axis=0))
+                for fewer, more in zip(cumulative, cumulative[1:]):
+                    more += fewer
+                tables[dishes] += (cumulative < chance.random(len(dishes)) * cumulative[-1]).sum(axis=0)
+        crowded = shared[sizes > _TABULATED_CUSTOMERS]
         shares = self._share_opening(customers[crowded], weights[crowded])
         tables[crowded] += chance.binomial(customers[crowded] - 1, shares)
         return tables

@@ -18,6 +18,9 @@ _TYPES = dict.fromkeys(["context_at", "word_at", "users", "used"], "<i4")
 _TYPES |= dict.fromkeys(["openings", "parents", "weights"], "<f4")
 _TYPES |= dict.fromkeys(["base", "model"], "<f8")
 
+# The arrays for so many probes stay in the processor's caches.
+_FOUND_AT_ONCE = 1 << 13
+
 
 def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every token of the texts the key of the token before it and its own, both even; and their offsets.
@@ -43,6 +46,33 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return (keys >> 32) * shards >> 31
 
 
+class KeyIndex:
+    """Finds sorted keys by their leading bits. As keys are evenly spread, few need a binary search."""
+
+    def __init__(self, keys: np.ndarray):
+        self._least, greatest = keys[[0, -1]].tolist() if len(keys) else (0, 0)
+        self._shift = max((greatest - self._least).bit_length() - len(keys).bit_length() - 1, 0)
+        self._firsts = arrays.offsets_of(np.bincount((keys - self._least) >> self._shift)).astype(np.int32)
+        self._keys = np.append(keys, np.iinfo(np.int64).max)
+
+    def __len__(self) -> int:
+        return len(self._keys) - 1
+
+    def find(self, probes: np.ndarray) -> np.ndarray:
+        """The place of each probe among the keys, or the place behind the last key if it is none of them."""
+        places = np.empty(len(probes), np.int64)
+        for start in range(0, len(probes), _FOUND_AT_ONCE):
+            places[start : start + _FOUND_AT_ONCE] = self._find(probes[start : start + _FOUND_AT_ONCE])
+        return places
+
+    def _find(self, probes: np.ndarray) -> np.ndarray:
+        places = self._firsts.take((probes - self._least) >> self._shift, mode="clip").astype(np.int64)
+        places += self._keys.take(places) < probes
+        further = np.flatnonzero(self._keys.take(places) < probes)
+        places[further] = np.searchsorted(self._keys, probes[further])
+        return np.maximum(places, (self._keys.take(places) != probes) * len(self))
+
+
 def pack(addresses: np.ndarray, sender: int, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per run of sorted `addresses`: that `shard`, the `sender`, and its part of each column."""
     starts = arrays.run_starts(addresses)
@@ -67,13 +97,15 @@ def encode(offsets: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
     """Each column cut at the offsets. A part holds its numbers' first bytes, then their second ones and so on.
 
     Spark moves a binary value in one copy but an array element by element, and bytes in this order compress well.
+    High bytes that are zero in the whole column are left out; a part starts with how many bytes its numbers keep.
     """
     bounds, encoded = pa.py_buffer(offsets.astype(np.int32)), {}
     for name, values in columns.items():
         values = np.ascontiguousarray(values, _type_of(name))
-        planes = values.view(np.uint8).reshape(-1, values.itemsize).T.copy()
+        width = (int(values.view(f"<u{values.itemsize}").max(initial=1)).bit_length() + 7) // 8
+        planes = values.view(np.uint8).reshape(-1, values.itemsize).T[:width].copy()
         parts = (pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(p)]) for p in planes)
-        encoded[name] = pc.binary_join_element_wise(*parts, b"")
+        encoded[name] = pc.binary_join_element_wise(bytes([width]), *parts, b"")
     return encoded
 
 
@@ -81,20 +113,32 @@ def unpack(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
     """The named arrays of all rows end to end, in the order of their senders."""
     order, columns = np.argsort(rows["sender"].to_numpy(), kind="stable"), []
     for name in names:
-        width = _type_of(name).itemsize
-        data, _ = arrays.raw_bytes(pa.chunked_array(rows[name]).combine_chunks())
-        bounds = arrays.offsets_of(np.repeat(lengths(rows, name), width))
+        data, _ = arrays.raw_bytes(_in_one_piece(rows[name]))
+        widths, sizes = _widths(rows[name]), lengths(rows, name)
+        headers, piece_sizes = arrays.offsets_of(widths + 1)[:-1], np.repeat(sizes, widths + 1)
+        piece_sizes[headers] = 1
+        bounds = arrays.offsets_of(piece_sizes)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, data))])
-        values = np.empty((len(data) // width, width), np.uint8)
-        for byte in range(width):
-            values[:, byte] = arrays.raw_bytes(pieces.take(order * width + byte))[0]
+        values = np.zeros((sizes.sum(), _type_of(name).itemsize), np.uint8)
+        for byte in range(widths.max(initial=0)):
+            kept = widths[order] > byte
+            filled = slice(None) if kept.all() else np.repeat(kept, sizes[order])
+            values[:, byte][filled] = arrays.raw_bytes(pieces.take(headers[order[kept]] + 1 + byte))[0]
         columns.append(values.view(_type_of(name)).ravel())
     return columns
 
 
 def lengths(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     """The length of each row's array."""
-    return pc.binary_length(rows[name]).to_numpy() // _type_of(name).itemsize
+    return (pc.binary_length(rows[name]).to_numpy() - 1) // _widths(rows[name])
+
+
+def _widths(parts: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return arrays.raw_bytes(_in_one_piece(pc.binary_slice(parts, 0, 1)))[0]
+
+
+def _in_one_piece(parts: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return parts.combine_chunks() if isinstance(parts, pa.ChunkedArray) else parts
 
 
 def _type_of(name: str) -> np.dtype:

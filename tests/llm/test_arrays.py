@@ -5,8 +5,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pennant.llm.arrays import word_hashes
-from pennant.llm.shards import pack, unpack
+from pennant.llm.arrays import mix, sort_order, word_hashes
+from pennant.llm.shards import KeyIndex, lengths, pack, unpack, whole
 
 PARTS = ["a", "é", "\0", "12345678", "87654321", " ", "\n", "\v", "\x1c", "\xa0"]
 
@@ -26,3 +26,40 @@ def test_packed_arrays_are_unpacked_in_the_order_of_their_senders():
     mail = [pack(np.array([0, 0, 4]), sender, keys=keys // sender, weights=weights * sender) for sender in (2, 1)]
     found_keys, found_weights = unpack(pa.Table.from_batches(mail), "keys", "weights")
     assert found_keys.tolist() == [*keys, *keys // 2] and found_weights.tolist() == [*weights, *weights * 2]
+
+
+def test_small_numbers_travel_without_their_high_bytes():
+    counts = np.arange(1000)
+    row = whole(0, counts=counts)
+    assert len(row["counts"][0].as_py()) <= 2 * len(counts) + 1
+    assert unpack(row, "counts")[0].tolist() == counts.tolist()
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 300) | st.integers(-(2**63), 2**63 - 1)), min_size=1))
+def test_rows_with_numbers_of_different_widths_are_unpacked_together(parts):
+    rows = pa.concat_tables(whole(sender, counts=np.array(part, np.int64)) for sender, part in enumerate(parts))
+    assert lengths(rows, "counts").tolist() == list(map(len, parts))
+    assert unpack(rows[::-1], "counts")[0].tolist() == [count for part in parts for count in part]
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 2**63 - 1)), st.integers(0, 62))
+def test_the_sort_order_is_stable_with_and_without_spare_bits(numbers, dropped_bits):
+    values = np.array(numbers, np.int64) >> dropped_bits
+    assert sort_order(values).tolist() == sorted(range(len(values)), key=values.item)
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 50) | st.integers(2**63 - 50, 2**63 - 1) | st.integers(0, 2**63 - 1)))
+def test_the_index_finds_keys_however_unevenly_they_are_spread(probes):
+    keys = sorted(set(probes[1::2]))
+    found = KeyIndex(np.array(keys, np.int64)).find(np.array(probes, np.int64))
+    assert found.tolist() == [keys.index(probe) if probe in keys else len(keys) for probe in probes]
+
+
+def test_the_index_finds_many_keys_at_once():
+    probes = (mix(np.arange(50_000)) >> 1).view(np.int64)
+    keys = np.sort(probes[::2])
+    found = KeyIndex(keys).find(probes)
+    assert (keys[found[::2]] == probes[::2]).all() and (found[1::2] == len(keys)).all()

@@ -137,6 +137,17 @@ def test_odd_rows_and_columns(spark):
     assert_unigram_columns(scored, texts, texts[:4] + texts[5:])
 
 
+def test_texts_are_split_into_tokens_in_the_passes_alone(spark):
+    texts = [f"{prose(n % 3, 20)} {prose(n, n)}" for n in range(12)] + ["", UNKNOWN]
+    docs = documents(spark, enumerate(texts))
+    model = train_language_model(docs.where("doc_id < 10"), burn_in=0, samples=1, shard_bytes=300)
+    scored = model.score(docs, broadcast_keys=50, passes=3)
+    assert "MapInArrow" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    rows, all_broadcast = (frame.orderBy("doc_id").collect() for frame in (scored, model.score(docs, passes=1)))
+    assert_unigram_columns(rows, texts, texts[:10])
+    assert [row.score for row in rows] == pytest.approx([row.score for row in all_broadcast], rel=1e-11)
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []), burn_in=0, samples=1)
     assert model.score(documents(spark, [])).collect() == []
